@@ -12,6 +12,11 @@ from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.workbooks import receipts, sheet_grid, unpack_workbooks
 
 
+def intake_store(spark: SparkSession, output_folder: str) -> TableStore:
+    """The side tables of a CSV folder, kept under a name that readers of the files pass over."""
+    return TableStore(spark, f"{output_folder}/_intake")
+
+
 def convert_workbooks(
     spark: SparkSession,
     landing_folder: str,
@@ -22,9 +27,9 @@ def convert_workbooks(
     """Publish one CSV file per convertible workbook, named like it, and list the other workbooks.
 
     A rerun writes each file afresh. The list is the table ``rejected_workbooks`` of ``store``, by
-    default one in ``_intake`` under the output folder, where readers of the CSV files do not look.
+    default the output folder's ``intake_store``.
     """
-    store = store or TableStore(spark, f"{output_folder}/_intake")
+    store = store or intake_store(spark, output_folder)
     conversion = convert(read_files(spark, landing_folder), layout)
     with store.change() as change:
         change.replace(REJECTED_WORKBOOKS, conversion.rejected())

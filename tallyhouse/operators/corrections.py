@@ -24,7 +24,8 @@ def override_members(loaded: DataFrame, restated: DataFrame) -> DataFrame:
 def key_moves(loaded: DataFrame, timeline: DataFrame) -> DataFrame:
     """The keys in use that a new timeline no longer has in force, by date, with the ``new_key``."""
     periods = timeline.selectExpr(*MEMBER, "start_date", "end_date", "version_key AS new_key")
-    moved = loaded.join(periods, MEMBER).where(is_in_force()).where("version_key != new_key")
+    held = loaded.select(*MEMBER, "report_date", "version_key")
+    moved = held.join(periods, MEMBER).where(is_in_force()).where("version_key != new_key")
     return moved.select("dimension", "version_key", "report_date", "new_key")
 
 

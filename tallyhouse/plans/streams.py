@@ -2,18 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.warehouse import dimension_tables
-from tallyhouse.model import CSV_FILES, FACTS, STAGED, WORKBOOK_FILES
-from tallyhouse.operators.facts import attach_members
+from tallyhouse.model import CSV_FILES, STAGED, WORKBOOK_FILES
 from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sources.files import escape_path
 from tallyhouse.streaming import ingest, monitors
-from tallyhouse.streaming.warehouse import maintain_warehouse
+from tallyhouse.streaming.warehouse import facts_with_versions, maintain_warehouse
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert each workbook once as it arrives; returns the figures kept per report date."""
     work = Workspace(spark, data_dir, "stream_workbook_ingest")
-    files = work.stream(WORKBOOK_FILES)
+    files = work.stream(WORKBOOK_FILES).withColumn("file_path", escape_path("file_path"))
     ingest.ingest_workbooks(files, work.store, work.folder("exchange")).awaitTermination()
     return work.store.read(ingest.CONVERSION_FIGURES)
 
@@ -50,18 +49,4 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream staging into an empty warehouse; returns the facts with the versions they name."""
     work = Workspace(spark, data_dir, "stream_warehouse_load")
     maintain_warehouse(work.stream(STAGED), work.store).awaitTermination()
-    tables = {
-        dimension: table.withColumnRenamed("start_date", f"{dimension.name}_start_date")
-        for dimension, table in dimension_tables(work.store).items()
-    }
-    return attach_members(work.store.read(FACTS), tables).select(
-        "report_date",
-        "icd_code",
-        "icd_description",
-        "icd_start_date",
-        "sex",
-        "region_code",
-        "region_name",
-        "region_start_date",
-        "cumulative_totals",
-    )
+    return facts_with_versions(work.store)

@@ -3,23 +3,35 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.model import Table
 from tallyhouse.session import apply_defaults
 
+# A stream works off a backlog in batches of this much input per core, so a stop wastes little.
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def read_table(spark: SparkSession, table: Table, location: str) -> DataFrame:
     """Read Parquet with the table's declared schema, which saves a pass to infer one."""
     return spark.read.schema(table.ddl).parquet(location)
 
 
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of new files in batches of a bounded size, which takes files of any age."""
+    # By default Spark passes over, in silence, a file dated a week before the newest it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", batch_bytes)
+
+
 def stream_table(
     spark: SparkSession, table: Table, location: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a growing Parquet folder, or a single Parquet file, as a stream."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, table.ddl, files_per_batch)
     # The file source refuses the plain path of a file, but takes a pattern that matches it.
     return reader.parquet(re.sub(r"\.parquet\Z", ".{parquet}", location))
 

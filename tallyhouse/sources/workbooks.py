@@ -4,6 +4,7 @@ Unzipping is the one step Spark has no function for, so it runs in Python inside
 the cells mean is left to ``operators.sheets``.
 """
 
+import functools
 import io
 import posixpath
 import re
@@ -11,6 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from string import ascii_uppercase, digits
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -35,7 +37,7 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 10_000
-_CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]+)")
+_CHUNK_BYTES = 2**18
 _LAST_ROW = 2**31 - 1
 # How damage shows: in the archive, in the XML, or as a part, string or address that is not there.
 _DAMAGE = (
@@ -112,7 +114,7 @@ def _read_sheets(content: bytes, wanted: str | None) -> dict[str, dict[int, dict
             raise ValueError("an Office file, but not a workbook")
         links = _links(archive, book_part)
         strings_part = dict(links.values()).get("sharedStrings")
-        items = _elements(archive, strings_part, "si") if strings_part else ()
+        items = _children(archive, strings_part, "{*}sst") if strings_part else ()
         strings = [_string_text(item) for item in items]
         sheets = {}
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
@@ -138,23 +140,31 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements with one tag, each forgotten once used so that no whole tree is held."""
-    suffix = "}" + tag
+def _children(archive: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at path ``parent``, let go of as the part is read in chunks."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            for unfinished in document.findall(parent):
+                yield from unfinished[:-1]
+                del unfinished[:-1]
+            parser.feed(chunk)
+    parser.close()
+    for finished in document.findall(parent):
+        yield from finished
 
 
 def _string_text(item: ElementTree.Element) -> str:
     """Plain text and rich-text runs joined; pronunciation guides are not part of the text."""
-    return "".join(
-        (child.text or "") if child.tag.endswith("}t") else child.findtext("{*}t", "")
-        for child in item
-        if child.tag.endswith(("}t", "}r"))
-    )
+    text = ""
+    for child in item:
+        if child.tag.endswith("}t"):
+            text += child.text or ""
+        elif child.tag.endswith(("}r", "}is")):
+            text += _string_text(child)
+    return text
 
 
 def _read_cells(
@@ -162,34 +172,30 @@ def _read_cells(
 ) -> dict[int, dict[int, str]]:
     """Non-empty cells by row and column. A row or cell without an address follows the last."""
     rows: dict[int, dict[int, str]] = {}
-    row_idx = -1
-    for row in _elements(archive, part, "row"):
-        namespace = row.tag.removesuffix("row")
-        row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
-        for cell in row.findall(namespace + "c"):
-            address = cell.get("r")
-            row_idx, col_idx = _position(address) if address else (row_idx, col_idx + 1)
-            if not 0 <= row_idx <= _LAST_ROW:
-                raise ValueError("row number out of range")
-            if text := _cell_text(cell, namespace, strings):
-                rows.setdefault(row_idx, {})[col_idx] = text
+    column_number = functools.cache(_column_number)
+    row_number = 0
+    for row in _children(archive, part, "*/{*}sheetData"):
+        value_tag = row.tag.removesuffix("row") + "v"
+        cells, column, address = {}, -1, ""
+        for cell in row:
+            address, kind = cell.get("r", ""), cell.get("t")
+            column = column_number(address.rstrip(digits)) if address else column + 1
+            text = _string_text(cell) if kind == "inlineStr" else cell.findtext(value_tag)
+            if text := strings[int(text)] if text and kind == "s" else text:
+                cells[column] = text
+        row_number = int(address.lstrip(ascii_uppercase) or row.get("r", row_number + 1))
+        if not 0 < row_number <= _LAST_ROW:
+            raise ValueError("row number out of range")
+        if cells:
+            rows.setdefault(row_number - 1, {}).update(cells)
     return rows
 
 
-def _cell_text(cell: ElementTree.Element, namespace: str, strings: list[str]) -> str | None:
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        return "".join(_string_text(item) for item in cell.findall(namespace + "is"))
-    value = cell.findtext(namespace + "v")
-    return strings[int(value)] if value and kind == "s" else value
-
-
-def _position(address: str) -> tuple[int, int]:
-    """``B7`` is row 6, column 1."""
-    match = _CELL_ADDRESS.fullmatch(address)
-    if not match:
-        raise ValueError(f"not a cell address: {address}")
-    column = 0
-    for letter in match[1]:
-        column = column * 26 + ord(letter) - ord("A") + 1
-    return int(match[2]) - 1, column - 1
+def _column_number(letters: str) -> int:
+    """``A`` is 0 and ``AB`` is 27."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"not a column: {letters}")
+    number = 0
+    for letter in letters:
+        number = number * 26 + ascii_uppercase.index(letter) + 1
+    return number - 1

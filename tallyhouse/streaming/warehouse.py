@@ -5,12 +5,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.validity import is_in_force
 from tallyhouse.jobs.corrections import move_facts
-from tallyhouse.jobs.warehouse import create_warehouse, stored_versions, write_dimensions
+from tallyhouse.jobs.warehouse import (
+    create_warehouse,
+    dimension_tables,
+    stored_versions,
+    write_dimensions,
+)
 from tallyhouse.model import DIMENSIONS, FACTS, QUARANTINE, TYPE_2_DIMENSIONS, Table
 from tallyhouse.operators.cleaning import clean_rows, rejected_rows
 from tallyhouse.operators.corrections import key_moves
 from tallyhouse.operators.dimensions import MEMBER, delivered_members, rebuild_versions
-from tallyhouse.operators.facts import as_facts, attach_keys, timeline_keys
+from tallyhouse.operators.facts import as_facts, attach_keys, attach_members, timeline_keys
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
 from tallyhouse.streaming.runner import start_stream
@@ -36,6 +41,25 @@ def maintain_warehouse(
     return start_stream(staged, store, "warehouse", _load_batch, interval)
 
 
+def facts_with_versions(store: TableStore) -> DataFrame:
+    """The facts with each version named by its code and start, as keys depend on arrival order."""
+    tables = {
+        dimension: table.withColumnRenamed("start_date", f"{dimension.name}_start_date")
+        for dimension, table in dimension_tables(store).items()
+    }
+    return attach_members(store.read(FACTS), tables).select(
+        "report_date",
+        "icd_code",
+        "icd_description",
+        "icd_start_date",
+        "sex",
+        "region_code",
+        "region_name",
+        "region_start_date",
+        "cumulative_totals",
+    )
+
+
 def _load_batch(change: Change, batch: DataFrame) -> None:
     store = change.store
     change.append(QUARANTINE, rejected_rows(batch))

@@ -8,6 +8,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tallyhouse.model import STAR_TABLES
+from tallyhouse.sources.store import TableStore
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in the folder."""
@@ -23,6 +26,10 @@ def rows_of(frame: DataFrame) -> Counter:
     return Counter(_tuples(frame.toArrow()))
 
 
+def star_contents(store: TableStore) -> dict[str, Counter]:
+    return {table.name: rows_of(store.read(table)) for table in STAR_TABLES}
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ in their last digits."""
     assert _columns(actual) == _columns(expected)
