@@ -17,29 +17,26 @@ def is_number(text: Column) -> Column:
     return text.rlike(_DECIMAL_NUMBER)
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(column: str) -> Column:
     """The value of a decimal number if it is whole and fits a bigint.
 
     ``12.0`` gives 12 and ``1.0E3`` gives 1000, but ``12.6``, ``1,234`` and ``*`` give null. The
     point is moved in the text, since a cast to decimal or double would hide a tiny fraction.
     """
     sign, whole, fraction, exponent = (
-        F.regexp_extract(text, _DECIMAL_NUMBER, group) for group in (1, 2, 3, 4)
+        f"regexp_extract({column}, r'{_DECIMAL_NUMBER}', {group})" for group in (1, 2, 3, 4)
     )
-    zero = F.lit("0")
-    digits = F.rtrim(F.concat(whole, fraction), zero)
-    power = F.when(exponent == "", zero).otherwise(exponent).try_cast("int").cast("bigint")
-    end_zeros = power + F.length(whole) - F.length(digits)
-    written_out = (
-        F.when(text.rlike(_PLAIN_INTEGER), text)
-        .when(~is_number(text), None)
-        .when(digits == "", zero)
-        .when(
-            end_zeros.between(0, _BIGINT_DIGITS),
-            F.concat(sign, digits, F.repeat(zero, end_zeros.cast("int"))),
-        )
-    )
-    return written_out.try_cast("bigint")
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    power = f"try_cast(if({exponent} = '', '0', {exponent}) AS int)"
+    end_zeros = f"bigint({power}) + length({whole}) - length({digits})"
+    written_out = f"""
+        CASE WHEN {column} RLIKE r'{_PLAIN_INTEGER}' THEN {column}
+             WHEN {column} NOT RLIKE r'{_DECIMAL_NUMBER}' THEN NULL
+             WHEN {digits} = '' THEN '0'
+             WHEN {end_zeros} >= 0
+             THEN {sign} || {digits} || repeat('0', int(least({end_zeros}, {_BIGINT_DIGITS})))
+        END"""
+    return F.expr(f"try_cast({written_out} AS bigint)")
 
 
 def parse_date(text: Column) -> Column:

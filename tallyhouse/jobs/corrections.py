@@ -125,4 +125,4 @@ def move_facts(change: Change, moves: DataFrame, dimensions: Sequence[Dimension]
 
 
 def _past_rows(store: TableStore, staged: DataFrame) -> DataFrame:
-    return clean_rows(staged).where(~after_date(latest_loaded_date(store)))
+    return clean_rows(staged.where(~after_date(latest_loaded_date(store))))

@@ -4,7 +4,6 @@
 tables together, so after a stop it is simply run again.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ from tallyhouse.model import (
     UNMATCHED_ROWS,
     Dimension,
 )
-from tallyhouse.operators.cleaning import clean_rows, rejected_rows
+from tallyhouse.operators.cleaning import clean_rows, first_clean_date, rejected_rows
 from tallyhouse.operators.dimensions import daily_texts, delivered_members, merge_versions
 from tallyhouse.operators.facts import (
     as_facts,
@@ -58,13 +57,12 @@ def load_next_delivery(
     if report_date and latest and report_date < latest:
         raise ValueError(f"{report_date} is late, as {latest} is loaded; use reload_past_dates")
     wanted = on_dates([report_date]) if report_date else after_date(latest)
-    clean = clean_rows(staged)
-    day = min(report_dates(clean.where(wanted)), default=None)
+    day = first_clean_date(staged.where(wanted))
     if day:
-        rows = clean.where(on_dates([day]))
+        rows = staged.where(on_dates([day]))
         with store.change() as change:
-            change.replace_dates(QUARANTINE, rejected_rows(staged.where(on_dates([day]))), [day])
-            _load_dates(change, rows, _tally_members(rows), [day])
+            change.replace_dates(QUARANTINE, rejected_rows(rows), [day])
+            _load_dates(change, rows, [day])
     return day
 
 
@@ -77,18 +75,19 @@ def catch_up(
     work that a stop can waste; the keys come out the same. Faulty rows go to ``quarantine``, and
     rows that came too late for their date to ``late_rows``.
     """
-    clean = clean_rows(staged)
+    before = store.dates(FACTS)
     is_pending = after_date(latest_loaded_date(store))
+    dates = report_dates(staged.where(is_pending))
+    step = dates_per_commit or len(dates) or 1
     with store.change() as change:
         change.replace_dates(QUARANTINE, rejected_rows(staged))
-        change.replace(LATE_ROWS, _never_loaded(clean.where(~is_pending), store.read(LOAD_LOG)))
-        members = _tally_members(clean.where(is_pending))
-        dates = report_dates(members)
-    step = dates_per_commit or len(dates) or 1
-    for start in range(0, len(dates), step):
+        past_rows = clean_rows(staged.where(~is_pending))
+        change.replace(LATE_ROWS, _never_loaded(past_rows, store.read(LOAD_LOG)))
+        _load_dates(change, staged, dates[:step])
+    for start in range(step, len(dates), step):
         with store.change() as change:
-            _load_dates(change, clean, members, dates[start : start + step])
-    return dates
+            _load_dates(change, staged, dates[start : start + step])
+    return store.dates(FACTS)[len(before) :]
 
 
 def load_dimension(
@@ -99,7 +98,7 @@ def load_dimension(
     The last date applied is recorded, because applying a history twice would reverse intervals.
     """
     applied = filter(None, [latest_loaded_date(store), _applied_through(store, dimension)])
-    pending = clean_rows(staged).where(after_date(max(applied, default=None)))
+    pending = clean_rows(staged.where(after_date(max(applied, default=None))))
     members = materialise(delivered_members(pending, [dimension]))
     dates = report_dates(members)
     if not dates:
@@ -118,7 +117,7 @@ def load_facts(store: TableStore, staged: DataFrame) -> list[date]:
     The dimensions do not change. Rows that they do not know go to ``unmatched_rows``.
     """
     before = store.dates(FACTS)
-    pending = clean_rows(staged).where(after_date(latest_loaded_date(store)))
+    pending = clean_rows(staged.where(after_date(latest_loaded_date(store))))
     keyed = attach_keys(pending, current_keys(dimension_tables(store)))
     with store.change() as change:
         change.append(FACTS, as_facts(keyed))
@@ -147,14 +146,13 @@ def rebuild_dimensions(store: TableStore, staged: DataFrame) -> None:
 
 def rebuild_warehouse(store: TableStore, staged: DataFrame) -> None:
     """Build dimensions and facts anew from all staged dates. A rerun gives the same tables."""
-    clean = clean_rows(staged)
     with store.change() as change:
         change.replace(QUARANTINE, rejected_rows(staged))
         for table in (FACTS, LOAD_LOG, TEXT_CONFLICTS):
             change.clear(table)
         for dimension in DIMENSIONS:
             change.set_mark(applied_mark(dimension), None)
-        _load(change, stored_versions(store).limit(0), clean, _tally_members(clean))
+        _load(change, stored_versions(store).limit(0), staged)
 
 
 def applied_mark(dimension: Dimension) -> str:
@@ -167,21 +165,20 @@ def _applied_through(store: TableStore, dimension: Dimension) -> date | None:
     return date.fromisoformat(mark) if mark else None
 
 
-def _tally_members(clean: DataFrame) -> DataFrame:
-    """The one scan that the dimensions, the conflict lists and the load log are all made from."""
-    figures = F.expr("count(*) AS fact_rows"), F.expr("max(arrived_at) AS last_arrival")
-    return materialise(delivered_members(clean, DIMENSIONS, *figures))
-
-
-def _load_dates(change: Change, clean: DataFrame, members: DataFrame, dates: list[date]) -> None:
+def _load_dates(change: Change, staged: DataFrame, dates: list[date]) -> None:
+    if not dates:
+        return
     for dimension in TYPE_2_DIMENSIONS:
         if (_applied_through(change.store, dimension) or date.min) > dates[0]:
             raise ValueError(f"{dimension.table.name} is ahead of the facts; run load_facts first")
-    chosen = on_dates(dates)
-    _load(change, stored_versions(change.store), clean.where(chosen), members.where(chosen))
+    _load(change, stored_versions(change.store), staged.where(on_dates(dates)))
 
 
-def _load(change: Change, stored: DataFrame, clean: DataFrame, members: DataFrame) -> None:
+def _load(change: Change, stored: DataFrame, staged: DataFrame) -> None:
+    """One scan gives the dimensions, the conflicts and the load log, and a second the facts."""
+    clean = clean_rows(staged)
+    figures = F.expr("count(*) AS fact_rows"), F.expr("max(arrived_at) AS last_arrival")
+    members = materialise(delivered_members(clean, DIMENSIONS, *figures))
     _list_conflicts(change, members)
     # Every row delivers exactly one sex, so that dimension's tallies count each row once.
     log = (

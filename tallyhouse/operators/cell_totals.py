@@ -1,5 +1,7 @@
 """Totals per cell, a site, sex and region by their codes, in staging and in the warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ def loaded_totals(facts: DataFrame, tables: Tables) -> DataFrame:
     return named.groupBy(*_DATED_CELL).agg(F.expr("sum(cumulative_totals) AS total"))
 
 
-def staged_totals(staged: DataFrame) -> DataFrame:
+def staged_totals(staged: DataFrame, dates: list[date] | None = None) -> DataFrame:
     """The ``total`` per date and cell of the clean rows in the last copy of each file."""
-    rows = keep_latest_arrival(clean_rows(staged), staged)
+    chosen = staged if dates is None else staged.where(on_dates(dates))
+    rows = keep_latest_arrival(clean_rows(chosen), staged)
     return rows.groupBy(*_DATED_CELL).agg(F.expr("sum(registration_totals) AS total"))
 
 
@@ -46,7 +49,7 @@ def upsert_totals(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 def restatement_changes(staged: DataFrame, facts: DataFrame, tables: Tables) -> DataFrame:
     """The cells whose staged and loaded totals differ, on the dates that both sides have."""
-    restated = materialise(staged_totals(staged).where(on_dates(report_dates(facts))))
+    restated = materialise(staged_totals(staged, report_dates(facts)))
     loaded = materialise(loaded_totals(facts.where(on_dates(report_dates(restated))), tables))
     restated = restated.where(on_dates(report_dates(loaded)))
     both = loaded.withColumnRenamed("total", "loaded_total").join(

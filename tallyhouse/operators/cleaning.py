@@ -1,8 +1,11 @@
 """Which staged rows the warehouse takes, and in what form."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import on_dates
 from tallyhouse.functions.labels import (
     is_grouped_code,
     is_total_label,
@@ -12,6 +15,7 @@ from tallyhouse.functions.labels import (
 )
 from tallyhouse.model import ICD_CODE_LIMIT, RECORD_FIELDS, REGION_CODE_LENGTH, STAGING_LIMITS
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.snapshots import report_dates
 
 CLEAN_STATUS = "clean"
 EXCLUDED_STATUS = "excluded"
@@ -68,6 +72,13 @@ def clean_rows(staged: DataFrame) -> DataFrame:
     )
 
 
+def first_clean_date(staged: DataFrame) -> date | None:
+    """The earliest date with a clean row. Only the date column of the later ones is read."""
+    candidates = report_dates(staged)
+    usable = (day for day in candidates if not clean_rows(staged.where(on_dates([day]))).isEmpty())
+    return next(usable, None)
+
+
 def keep_latest_arrival(rows: DataFrame, staged: DataFrame) -> DataFrame:
     """Those of ``rows`` that came with the last copy of their file in ``staged``.
 

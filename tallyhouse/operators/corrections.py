@@ -15,10 +15,12 @@ def loaded_members(usage: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def override_members(loaded: DataFrame, restated: DataFrame) -> DataFrame:
-    """The members of both, where a restated code and date overrides what was loaded for it."""
-    restated_days = restated.select(*MEMBER, "report_date").distinct()
-    standing = loaded.join(restated_days, [*MEMBER, "report_date"], "left_anti")
-    return standing.select(*SIGHTING).union(restated.select(*SIGHTING))
+    """One text per code and date: the smallest restated one, or else the smallest loaded one."""
+    both = loaded.selectExpr(*SIGHTING, "false AS is_restated").union(
+        restated.selectExpr(*SIGHTING, "true")
+    )
+    text = "nvl(min(member_text) FILTER (WHERE is_restated), min(member_text)) AS member_text"
+    return both.groupBy(*MEMBER, "report_date").agg(F.expr(text))
 
 
 def key_moves(loaded: DataFrame, timeline: DataFrame) -> DataFrame:

@@ -119,14 +119,14 @@ def assign_keys(spells: DataFrame, stored: DataFrame) -> DataFrame:
 
     Keys count on from each dimension's highest stored key, without gaps, by start date and code.
     """
-    flagged = spells.withColumn("is_new", F.isnull("version_key"))
-    numbered = number_rows(flagged, ["start_date", "code"], "number", ["dimension", "is_new"])
     highest = stored.groupBy("dimension").agg(F.expr("max(version_key) AS highest_key"))
-    # One row per dimension.
-    keyed = numbered.join(F.broadcast(highest), "dimension", "left").withColumn(
-        "version_key", F.expr("nvl(version_key, nvl(highest_key, 0) + number)")
+    # One row per dimension is broadcast.
+    flagged = spells.join(F.broadcast(highest), "dimension", "left").selectExpr(
+        "*", "version_key IS NULL AS is_new"
     )
-    return materialise(keyed.drop("number", "highest_key"))
+    numbered = number_rows(flagged, ["start_date", "code"], "number", ["dimension", "is_new"])
+    key = F.expr("nvl(version_key, nvl(highest_key, 0) + number)")
+    return numbered.withColumn("version_key", key).drop("number", "highest_key")
 
 
 def close_versions(stored: DataFrame, spells: DataFrame, ignore_case: bool = False) -> DataFrame:

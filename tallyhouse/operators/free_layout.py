@@ -13,6 +13,7 @@ Each step reduces a sheet to one row and joins that back, so no task holds a she
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.cells import has_content
 from tallyhouse.functions.parsing import is_number, parse_count, report_date_from_path
 from tallyhouse.functions.text import strip_white_space
 from tallyhouse.model import SHEET
@@ -27,6 +28,10 @@ _SITE_CODE = r"\A\p{Lu}[0-9]{2}\S*\z"
 # A lone text with this many words is a title wherever it stands; no region has so long a name.
 _TITLE_WORDS = 7
 
+# The two parts of a row, once its sheet's columns are known.
+_ID_CELLS = "transform(id_cols, i -> get(cells, i))"
+_VALUE_ZONE = "slice(cells, first_value_col + 1, size(cells))"
+
 
 def infer_layouts(grid: DataFrame) -> DataFrame:
     """One row per sheet in which a table is found.
@@ -35,10 +40,9 @@ def infer_layouts(grid: DataFrame) -> DataFrame:
     so on, null if none does), ``first_value_col``, ``first_data_row``, ``footer_row`` (null without
     a footer) and ``regions``, the value columns with their merged headers.
     """
-    rows = _stripped_rows(grid)
-    columns = materialise(_column_roles(rows))
-    extents = materialise(_data_extents(rows, columns))
-    return materialise(extents.join(_region_headers(rows, extents), SHEET))
+    columns = materialise(_column_roles(grid))
+    extents = materialise(_data_extents(grid, columns))
+    return materialise(extents.join(_region_headers(grid, extents), SHEET))
 
 
 def unpivot_free_layout(grid: DataFrame) -> DataFrame:
@@ -46,14 +50,14 @@ def unpivot_free_layout(grid: DataFrame) -> DataFrame:
 
     ``row_labels`` holds all of the row's id cells, left to right, whatever they turn out to be.
     """
-    rows = _describe_rows(lookup(_stripped_rows(grid), infer_layouts(grid), SHEET))
-    data = rows.where(
-        """row_idx >= first_data_row AND (footer_row IS NULL OR row_idx < footer_row)
-           AND has_ids AND lone_text IS NULL"""
+    rows = lookup(grid, infer_layouts(grid), SHEET).where(
+        "row_idx >= first_data_row AND (footer_row IS NULL OR row_idx < footer_row)"
     )
-    labelled = data.withColumn("row_labels", F.expr("transform(id_cols, i -> get(cells, i))"))
-    value = F.expr("get(cells, col_idx)")
-    return labelled.selectExpr("*", "inline(regions)").select(
+    # With a single id column, only its values tell a data row from a remark.
+    data = rows.where(_has_ids() & (F.expr("size(id_cols) > 1") | has_content(F.expr(_VALUE_ZONE))))
+    labelled = data.withColumn("row_labels", F.expr(_ID_CELLS))
+    records = labelled.selectExpr("*", "inline(regions)")
+    return records.selectExpr("*", "get(cells, col_idx) AS raw_value").select(
         *SHEET,
         "row_idx",
         "col_idx",
@@ -62,8 +66,8 @@ def unpivot_free_layout(grid: DataFrame) -> DataFrame:
         F.expr("get(cells, icd_description_at) AS icd_description"),
         F.expr("get(cells, sex_at) AS sex"),
         "region_label",
-        value.alias("raw_value"),
-        parse_count(value).alias("registration_totals"),
+        "raw_value",
+        parse_count("raw_value").alias("registration_totals"),
         report_date_from_path("file_path").alias("report_date"),
     )
 
@@ -72,16 +76,28 @@ def _is_figure(text: Column) -> Column:
     return text.rlike(_PLACEHOLDER) | is_number(text)
 
 
-def _stripped_rows(grid: DataFrame) -> DataFrame:
-    texts = F.transform("cells", lambda cell: strip_white_space(F.coalesce(cell, F.lit(""))))
-    return grid.withColumn("texts", texts)
+def _has_ids() -> Column:
+    filled = F.filter(F.expr(_ID_CELLS), lambda cell: strip_white_space(cell) != "")
+    return 2 * F.size(filled) > F.size("id_cols")
+
+
+def _with_lone_text(rows: DataFrame) -> DataFrame:
+    """Add ``lone_text`` and its ``lone_col`` to the rows that have a single filled cell."""
+    texts = F.transform("cells", strip_white_space)
+    lone_text = "if(size(filter(texts, text -> text != '')) = 1, array_max(texts), NULL)"
+    return (
+        rows.withColumn("texts", texts)
+        .withColumn("lone_text", F.expr(lone_text))
+        .withColumn("lone_col", F.expr("array_position(texts, lone_text) - 1"))
+    )
 
 
-def _column_roles(rows: DataFrame) -> DataFrame:
+def _column_roles(grid: DataFrame) -> DataFrame:
     text = F.col("text")
     cells = (
-        rows.where(F.exists("cells", is_number))
-        .selectExpr(*SHEET, "posexplode(texts) AS (col_idx, text)")
+        grid.where(F.exists("cells", is_number))
+        .selectExpr(*SHEET, "posexplode(cells) AS (col_idx, text)")
+        .withColumn("text", strip_white_space(text))
         .where("text != ''")
     )
     columns = cells.groupBy(*SHEET, "col_idx").agg(
@@ -120,32 +136,21 @@ def _column_roles(rows: DataFrame) -> DataFrame:
     )
 
 
-def _describe_rows(rows: DataFrame) -> DataFrame:
-    """What each row looks like, given its sheet's column roles."""
-    value_zone = F.expr("slice(texts, first_value_col + 1, size(texts))")
-    filled_ids = "size(filter(id_cols, i -> get(texts, i) != ''))"
-    return rows.select(
-        "*",
-        F.expr(f"2 * {filled_ids} > size(id_cols) AS has_ids"),
-        F.exists(value_zone, _is_figure).alias("has_figure"),
-        F.expr("if(size(array_remove(texts, '')) = 1, array_max(texts), NULL) AS lone_text"),
-    ).withColumn("lone_col", F.expr("array_position(texts, lone_text) - 1"))
-
-
-def _data_extents(rows: DataFrame, columns: DataFrame) -> DataFrame:
+def _data_extents(grid: DataFrame, columns: DataFrame) -> DataFrame:
+    rows = lookup(grid, columns, SHEET)
+    has_figure = F.exists(F.expr(_VALUE_ZONE), lambda cell: _is_figure(strip_white_space(cell)))
+    starts = materialise(
+        rows.where(has_figure & _has_ids())
+        .groupBy(*SHEET)
+        .agg(F.expr("min(row_idx) AS first_data_row"))
+    )
     text = F.col("lone_text")
     is_margin_prose = F.expr("lone_col < id_cols[0]") & text.rlike(r"\s|:")
-    flags = materialise(
-        _describe_rows(lookup(rows, columns, SHEET)).select(
-            *SHEET,
-            "row_idx",
-            F.expr("has_ids AND has_figure AS is_data"),
-            (text.rlike(_FOOTER_OPENING) | is_margin_prose).alias("is_note"),
-        )
+    notes = _with_lone_text(rows.where(~has_figure.eqNullSafe(True))).where(
+        text.rlike(_FOOTER_OPENING) | is_margin_prose
     )
-    starts = flags.where("is_data").groupBy(*SHEET).agg(F.expr("min(row_idx) AS first_data_row"))
     ends = (
-        lookup(flags.where("is_note"), starts, SHEET)
+        lookup(notes, starts, SHEET)
         .where("row_idx > first_data_row")
         .groupBy(*SHEET)
         .agg(F.expr("min(row_idx) AS footer_row"))
@@ -153,8 +158,8 @@ def _data_extents(rows: DataFrame, columns: DataFrame) -> DataFrame:
     return columns.join(starts, SHEET).join(ends, SHEET, "left")
 
 
-def _region_headers(rows: DataFrame, extents: DataFrame) -> DataFrame:
-    above = _describe_rows(lookup(rows, extents, SHEET).where("row_idx < first_data_row"))
+def _region_headers(grid: DataFrame, extents: DataFrame) -> DataFrame:
+    above = _with_lone_text(lookup(grid, extents, SHEET).where("row_idx < first_data_row"))
     # A lone text right above the data heads the only id column; it is not a title.
     title_row = f"""
         if(row_idx < first_data_row - 1

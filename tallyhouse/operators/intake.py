@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import report_date_from_path
 from tallyhouse.model import STANDARD_LAYOUT, SheetLayout
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.sheets import data_rows, outline_sheets, region_columns, unpivot_sheets
+from tallyhouse.operators.sheets import data_rows, outline_sheets, unpivot_sheets
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.workbooks import receipts, sheet_grid, unpack_workbooks
 
@@ -28,9 +28,7 @@ class Conversion:
 
     def statuses(self) -> DataFrame:
         """One row per workbook: ``file_path, status, report_date, record_count``."""
-        shapes = self.outlines.select(
-            "file_path", "marker_row", F.size(region_columns(self.layout)).alias("regions")
-        )
+        shapes = self.outlines.selectExpr("file_path", "marker_row", "size(regions) AS regions")
         sizes = (
             data_rows(sheet_grid(self.unpacked), shapes, self.layout)
             .groupBy("file_path")

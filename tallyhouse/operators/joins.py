@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.tables import estimated_bytes
 
 # The session setting for the most bytes that a lookup table may have and still be broadcast.
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
@@ -49,8 +50,7 @@ def lookup(
 def _check_size(table: DataFrame) -> tuple[DataFrame, bool]:
     """Whether the table may be broadcast. It is measured if the estimate does not settle that."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate * _COMPRESSION_ALLOWANCE <= limit:
+    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
         return table, True
     if table.inputFiles():
         table = materialise(table)

@@ -1,6 +1,8 @@
 """Row numbers, ranks and top-k lists that never sort a whole table in one task."""
 
+from collections import Counter
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +23,20 @@ def number_rows(
     ranges = materialise(
         rows.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        .select(
+            "*",
+            F.xxhash64(*within, F.spark_partition_id()).alias("_range"),
+            F.monotonically_increasing_id().alias("_id"),
+        )
     )
-    so_far = Window.partitionBy(*within).orderBy("_range")
-    shifts = (
-        ranges.groupBy(*within, "_range")
-        .agg(F.expr("count(*) AS size"), F.expr("max(_id) AS last_id"))
-        .select(*within, "_range", (F.sum("size").over(so_far) - F.col("last_id")).alias("_shift"))
-    )
-    # One shift per partition, plus one per group, however many rows there are.
-    shifted = ranges.join(F.broadcast(shifts), [*within, "_range"])
-    return shifted.select(*rows.columns, F.expr("_id + _shift").alias(name))
+    # One row per partition, plus one per group, however many rows there are.
+    sizes = ranges.groupBy(*within, "_range").agg(F.expr("count(*)"), F.expr("max(_id)")).collect()
+    so_far, shifts = Counter(), []
+    for *group, range_id, size, last_id in sorted(sizes, key=itemgetter(-1)):
+        so_far[tuple(group)] += size
+        shifts.append(f"{range_id}L, {so_far[tuple(group)] - last_id}L")
+    shift = f"CAST(map({', '.join(shifts)}) AS map<bigint, bigint>)[_range]"
+    return ranges.withColumn(name, F.expr(f"_id + {shift}")).drop("_range", "_id")
 
 
 def rank_rows(rows: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import is_grouped_code, is_total_label
 from tallyhouse.model import DELIVERY
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import materialise
 
 _CODE_RANGE = r"\A[A-Z][0-9]{2}-[A-Z][0-9]{2}\z"
 
@@ -28,47 +30,41 @@ def national_total_mismatches(staged: DataFrame) -> DataFrame:
 def grouped_code_mismatches(staged: DataFrame) -> DataFrame:
     """The code ranges, such as ``J00-J49``, whose count is not the sum of the codes inside them.
 
-    Ranges are not paired with their members. The codes of each matrix column are summed up in
-    order, and a range is the difference between that running sum at its two bounds.
+    Ranges are not paired with their members. Each range makes two cuts in the order of codes, the
+    codes of a matrix column are summed from cut to cut, and a range is the difference between the
+    running sums at its cuts.
     """
-    column = [*DELIVERY, "sex", "region_label"]
+    # The time leads, as it tells deliveries apart far sooner than their long, similar paths do.
+    column = ["arrived_at", "source_file", "sex", "region_label"]
     cells = staged.dropna(subset=["icd_code", "sex", "region_label", "registration_totals"])
-    singles = (
-        cells.where(~is_grouped_code("icd_code"))
-        .groupBy(*column, F.expr("left(icd_code, 3) AS position"))
-        .agg(F.expr("sum(registration_totals) AS total"), F.expr("count(*) AS size"))
-        .withColumn("side", F.lit(0))
-    )
-    stated = (
+    stated = materialise(
         cells.where(is_grouped_code("icd_code") & F.col("icd_code").rlike(_CODE_RANGE))
         .selectExpr(*column, "icd_code", "registration_totals AS stated_total")
         .distinct()
     )
-    # ``side`` sorts a bound before or after the codes equal to it, and signs its running sum.
-    bounds = (
-        stated.select(*column, "icd_code")
-        .distinct()
-        .selectExpr(
-            "*", "stack(2, left(icd_code, 3), -1, right(icd_code, 3), 1) AS (position, side)"
-        )
+    # The upper cut is the first text that sorts after the upper bound.
+    bounds = stated.selectExpr(
+        "*", r"stack(2, left(icd_code, 3), -1, right(icd_code, 3) || '\0', 1) AS (cut, sign)"
     )
-    so_far = (
-        Window.partitionBy(*column)
-        .orderBy("position", "side")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A letter and two digits allow 5,200 cuts at most.
+    distinct_cuts = bounds.select(*DELIVERY, "cut").distinct()
+    cuts = distinct_cuts.groupBy(*DELIVERY).agg(F.expr("collect_list(cut) AS cuts"))
+    singles = cells.where(~is_grouped_code("icd_code")).selectExpr("*", "left(icd_code, 3) AS stem")
+    stretches = (
+        lookup(singles, cuts, DELIVERY)
+        .groupBy(*column, F.expr("array_min(filter(cuts, cut -> cut > stem)) AS cut"))
+        .agg(F.expr("sum(registration_totals) AS total"), F.expr("count(*) AS size"))
     )
-    sign = "if(left(icd_code, 3) <= right(icd_code, 3), side, 0)"
-    members = (
-        singles.unionByName(bounds, allowMissingColumns=True)
+    so_far = Window.partitionBy(*column).orderBy(F.asc_nulls_last("cut"))
+    weight = "if(left(icd_code, 3) <= right(icd_code, 3), sign, 0)"
+    return (
+        stretches.unionByName(bounds, allowMissingColumns=True)
         .withColumns({"total": F.sum("total").over(so_far), "size": F.sum("size").over(so_far)})
-        .where("side != 0")
-        .groupBy(*column, "icd_code")
+        .where("sign IS NOT NULL")
+        .groupBy(*DELIVERY, "icd_code", "sex", "region_label", "stated_total")
         .agg(
-            F.expr(f"sum({sign} * nvl(total, 0)) AS member_total"),
-            F.expr(f"sum({sign} * nvl(size, 0)) AS member_rows"),
+            F.expr(f"sum({weight} * nvl(total, 0)) AS member_total"),
+            F.expr(f"sum({weight} * nvl(size, 0)) AS member_rows"),
         )
-    )
-    mismatches = stated.join(members, [*column, "icd_code"]).where("stated_total != member_total")
-    return mismatches.select(
-        *DELIVERY, "icd_code", "sex", "region_label", "stated_total", "member_total", "member_rows"
+        .where("stated_total != member_total")
     )

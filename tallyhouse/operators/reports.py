@@ -79,10 +79,11 @@ def region_gap(star: Star, first: str = NORTH_EAST, second: str = SOUTH_WEST) ->
 
 
 def standing_reports(star: Star) -> DataFrame:
-    """The three reports above in one table: ``report, name, amount``."""
-    totals = region_totals(star).selectExpr("'region_totals'", "region_name", "total_incidence")
-    top = top_sites(star).selectExpr("'top_sites'", "icd_description", "total_incidence")
-    gap = region_gap(star).selectExpr("'region_gap'", "icd_description", "difference")
+    """The three reports above in one table, ``report, name, amount``, in no order."""
+    totals = total_by(_region_sums(star), "region_name").selectExpr("'region_totals'", "*")
+    top = top_sites(star).selectExpr("'top_sites'", "*")
+    pair = _site_pair(star, NORTH_EAST, SOUTH_WEST)
+    gap = pair.selectExpr("'region_gap'", "icd_description", "abs(a - b)")
     return totals.union(top).union(gap).toDF("report", "name", "amount")
 
 

@@ -12,17 +12,21 @@ from tallyhouse.model import CELL
 
 SERIES = ["feed", *CELL]
 
+# The same columns for grouping and sorting. The region leads, as it tells series apart soonest.
+_SERIES_KEY = SERIES[::-1]
+
 
 def running_totals(clean: DataFrame) -> DataFrame:
     """One ``running_total`` per series and date: the last to arrive, the highest on a tie."""
     rows = clean.withColumn("feed", feed_from_path("source_file"))
     last = "max(struct(arrived_at, registration_totals)).registration_totals"
-    return rows.groupBy(*SERIES, "report_date").agg(F.expr(last).alias("running_total"))
+    totals = rows.groupBy(*_SERIES_KEY, "report_date").agg(F.expr(last).alias("running_total"))
+    return totals.select(*SERIES, "report_date", "running_total")
 
 
 def increments(totals: DataFrame) -> DataFrame:
     """Add the series' ``previous_date`` and the ``increment`` since then, which may be negative."""
-    by_date = Window.partitionBy(*SERIES).orderBy("report_date")
+    by_date = Window.partitionBy(*_SERIES_KEY).orderBy("report_date")
     return totals.withColumns(
         {
             "previous_date": F.lag("report_date").over(by_date),
@@ -42,7 +46,7 @@ def outliers(steps: DataFrame, tolerance: float = 5, min_steps: int = 5) -> Data
     distances = "sort_array(transform(sizes, size -> abs(size - usual_step)))"
     series = (
         steps.where("increment IS NOT NULL")
-        .groupBy(*SERIES)
+        .groupBy(*_SERIES_KEY)
         .agg(F.expr(f"collect_list({step}) AS steps"))
         .selectExpr("*", "sort_array(steps.increment) AS sizes")
         .selectExpr("*", f"{_median('sizes')} AS usual_step")
@@ -62,7 +66,7 @@ def outliers(steps: DataFrame, tolerance: float = 5, min_steps: int = 5) -> Data
 
 def trend_forecast(totals: DataFrame, days_ahead: int = 7, min_points: int = 3) -> DataFrame:
     """A least-squares line through each series, read ``days_ahead`` after its last date."""
-    fits = totals.groupBy(*SERIES).agg(
+    fits = totals.groupBy(*_SERIES_KEY).agg(
         F.expr("count(*) AS point_count"),
         F.expr("max(report_date) AS last_date"),
         F.expr("regr_slope(running_total, unix_date(report_date)) AS daily_rate"),

@@ -84,7 +84,7 @@ def locate_tables(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Dat
     )
 
 
-def header_drift(outlines: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+def header_drift(outlines: DataFrame) -> DataFrame:
     """The region headers that a feed added or removed since its previous report date."""
     delivery = [
         feed_from_path("file_path").alias("feed"),
@@ -99,7 +99,7 @@ def header_drift(outlines: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) ->
         .withColumn("date_before", F.lag("report_date").over(by_feed))
         .withColumn("date_after", F.lead("report_date").over(by_feed))
     )
-    regions = header_columns(sheets, layout).where("role = 'region'").select(*delivery, "header")
+    regions = header_columns(sheets).where("role = 'region'").select(*delivery, "header")
     by_header = Window.partitionBy("feed", "header").orderBy("report_date")
     sightings = (
         lookup(regions.distinct(), calendar, ["feed", "report_date"])

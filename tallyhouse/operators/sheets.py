@@ -5,7 +5,7 @@ its empty rows. Each sheet is first reduced to a one-row outline, which is then
 rows, so a sheet's data is never gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import first_position, has_content, has_marker
@@ -14,6 +14,17 @@ from tallyhouse.functions.text import join_stripped
 from tallyhouse.model import STANDARD_LAYOUT, SheetLayout
 from tallyhouse.operators.joins import lookup
 
+# For the ``header`` at position ``i`` of a sheet's ``headers``.
+_IS_REPEATED = "array_position(headers, header) <= i"
+_ROLE = f"""
+    CASE WHEN header = '' THEN 'blank'
+         WHEN array_contains(id_headers, header) AND NOT {_IS_REPEATED} THEN 'id'
+         ELSE 'region'
+    END"""
+_REGION_COLUMNS = """
+    filter(transform(headers, (header, col_idx) -> struct(col_idx, header)),
+           (_, i) -> roles[i] = 'region' AND NOT (first_dropped AND i = 0))"""
+
 
 def named_sheets(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """The rows of the sheet that holds the matrix, in every file that has it."""
@@ -29,9 +40,10 @@ def below_headers(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Dat
 def outline_sheets(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
     """One row per sheet, with all that is needed to read any one of its rows.
 
-    ``headers`` has one merged header per column and ``width`` is their number. ``marker_row``
-    starts the footer, if there is one. ``first_dropped`` says that no data row uses the first
-    column. ``missing_headers`` lists the id columns that the sheet lacks.
+    ``headers`` and ``roles`` have one entry per column and ``width`` is their number.
+    ``marker_row`` starts the footer, if there is one. ``first_dropped`` says that no data row uses
+    the first column. ``missing_headers`` lists the id columns that the sheet lacks, and ``regions``
+    the position and header of each column to unpivot.
     """
     row = F.col("row_idx")
     is_header = row.between(layout.preamble_rows, layout.first_data_row - 1)
@@ -56,21 +68,22 @@ def outline_sheets(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Da
         "marker_row",
         F.expr("first_use IS NULL OR (first_use >= marker_row) IS TRUE").alias("first_dropped"),
     )
-    id_headers = F.lit(list(layout.id_headers.values()))
-    return merged.withColumn("missing_headers", F.array_except(id_headers, "headers"))
+    described = merged.withColumn("id_headers", F.lit(list(layout.id_headers.values()))).selectExpr(
+        "* EXCEPT (id_headers)",
+        f"transform(headers, (header, i) -> {_ROLE}) AS roles",
+        "array_except(id_headers, headers) AS missing_headers",
+    )
+    return described.selectExpr("*", f"{_REGION_COLUMNS} AS regions")
 
 
-def header_columns(outlines: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> DataFrame:
+def header_columns(outlines: DataFrame) -> DataFrame:
     """One row per sheet and column: ``file_path, col_idx, header, role, repeated``."""
-    return outlines.select("file_path", F.inline(_described_columns(layout)))
-
-
-def region_columns(layout: SheetLayout = STANDARD_LAYOUT) -> Column:
-    """For an outline: the columns to unpivot, each with its ``col_idx`` and ``header``."""
-    first_kept = F.col("first_dropped").cast("int")
-    return F.filter(
-        _described_columns(layout),
-        lambda column: (column["role"] == "region") & (column["col_idx"] >= first_kept),
+    return outlines.selectExpr("*", "posexplode(headers) AS (i, header)").selectExpr(
+        "file_path",
+        "i AS col_idx",
+        "header",
+        "roles[i] AS role",
+        f"header != '' AND {_IS_REPEATED} AS repeated",
     )
 
 
@@ -109,21 +122,23 @@ def unpivot_sheets(
         "file_path",
         "marker_row",
         *(first_position("headers", header).alias(f"{name}_at") for name, header in ids.items()),
-        region_columns(layout).alias("regions"),
+        "regions",
         report_date_from_path("file_path").alias("report_date"),
     )
     labelled = data_rows(grid, shapes, layout).selectExpr(
         "*", *(f"get(cells, {name}_at) AS {name}" for name in ids)
     )
-    value = F.expr("get(cells, col_idx)")
-    return labelled.selectExpr("*", "inline(regions)").select(
+    records = labelled.selectExpr("*", "inline(regions) AS (col_idx, region_label)").selectExpr(
+        "*", "get(cells, col_idx) AS raw_value"
+    )
+    return records.select(
         "file_path",
         "row_idx",
         "col_idx",
         *ids,
-        F.col("header").alias("region_label"),
-        value.alias("raw_value"),
-        parse_count(value).alias("registration_totals"),
+        "region_label",
+        "raw_value",
+        parse_count("raw_value").alias("registration_totals"),
         "report_date",
     )
 
@@ -131,18 +146,3 @@ def unpivot_sheets(
 def incomplete_sheets(outlines: DataFrame) -> DataFrame:
     """The sheets that cannot be unpivoted, with the id headers they lack."""
     return outlines.where("size(missing_headers) > 0").select("file_path", "missing_headers")
-
-
-def _described_columns(layout: SheetLayout) -> Column:
-    def describe(header: Column, position: Column) -> Column:
-        is_blank = header == ""
-        repeated = ~is_blank & (F.array_position("headers", header) <= position)
-        is_id = header.isin(*layout.id_headers.values()) & ~repeated
-        return F.struct(
-            position.alias("col_idx"),
-            header.alias("header"),
-            F.when(is_blank, "blank").when(is_id, "id").otherwise("region").alias("role"),
-            repeated.alias("repeated"),
-        )
-
-    return F.transform("headers", describe)

@@ -17,7 +17,7 @@ from tallyhouse.model import (
     TYPE_2_DIMENSIONS,
     Dimension,
 )
-from tallyhouse.operators.cleaning import clean_rows
+from tallyhouse.operators.cleaning import clean_rows, first_clean_date
 from tallyhouse.operators.dimensions import delivered_members, preview_merge
 from tallyhouse.operators.facts import attach_members
 from tallyhouse.operators.snapshots import report_dates
@@ -55,12 +55,12 @@ def dim_history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next daily load would do to each site and region. Nothing is written."""
     data = DataFolder(spark, data_dir)
-    clean = clean_rows(data.read(STAGED))
+    staged = data.read(STAGED)
     latest = max(report_dates(data.read(FACTS)), default=None)
-    next_date = report_dates(clean.where(after_date(latest)))[:1]
-    members = delivered_members(clean.where(on_dates(next_date)), TYPE_2_DIMENSIONS)
+    day = first_clean_date(staged.where(after_date(latest)))
+    members = delivered_members(clean_rows(staged.where(on_dates([day]))), TYPE_2_DIMENSIONS)
     preview = preview_merge(stored_versions(data, TYPE_2_DIMENSIONS), members)
-    return preview if next_date else preview.limit(0)
+    return preview if day else preview.limit(0)
 
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

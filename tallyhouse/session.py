@@ -7,6 +7,8 @@ RUNTIME_DEFAULTS = {
     # Deliveries are small files and staging compresses to a few bytes a row. Spark's 4 MB would
     # give a task only 32 workbooks, yet leave a million staged rows unsplit.
     "spark.sql.files.openCostInBytes": "131072",
+    # A task that writes a month of report dates keeps a file open for each instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own lower-casing spares every executor some seconds of loading ICU tables.
@@ -19,6 +21,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams must not pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more than the 100 classes that Spark keeps, and a stream repeats it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import WORKBOOK_SUFFIX, parse_count, parse_date
 from tallyhouse.model import DELIVERY, RECORD_FIELDS, STAGING_LIMITS
-from tallyhouse.sources.files import relative_path, scan_folder, write_files
+from tallyhouse.sources.files import relative_path, scan_folder, spread_files, write_files
 from tallyhouse.sources.scratch import materialise
 
 # The header line of a published file.
@@ -35,7 +35,10 @@ def publish_csv(records: DataFrame, folder: str, name: Column) -> None:
     lines = records.withColumn("registration_totals", F.col("raw_value")).select(
         name.alias("file_path"), "col_idx", "row_idx", _csv_line().alias("line")
     )
-    ordered = lines.repartition("file_path").sortWithinPartitions("file_path", "col_idx", "row_idx")
+    # Paths begin alike, so they sort much faster behind their hash. A file is one sheet's worth.
+    ordered = lines.repartition("file_path").sortWithinPartitions(
+        F.xxhash64("file_path"), "file_path", "col_idx", "row_idx"
+    )
     pieces = ordered.select("file_path", F.concat("line", F.lit("\n")).alias("content"))
     write_files(pieces, folder, first_line=HEADER)
 
@@ -87,7 +90,8 @@ def _csv_line() -> Column:
 
 
 def _body_lines(files: DataFrame) -> DataFrame:
-    numbered = files.select(*DELIVERY, F.posexplode(F.split("body", "\n")).alias("n", "line"))
+    lines = F.posexplode(F.split("body", "\n")).alias("n", "line")
+    numbered = spread_files(files, "source_file").select(*DELIVERY, lines)
     return numbered.where("n > 0").drop("n")
 
 
@@ -119,7 +123,7 @@ def _judge(fields: DataFrame) -> DataFrame:
     typed = fields.withColumns(
         {
             "has_empty": F.expr(" OR ".join(f"nvl({name}, '') = ''" for name in RECORD_FIELDS)),
-            "registration_totals": parse_count(F.col("registration_totals")),
+            "registration_totals": parse_count("registration_totals"),
             "report_date": parse_date(F.col("report_date")),
         }
     )

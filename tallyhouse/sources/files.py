@@ -10,18 +10,20 @@ from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.folder import Folder
-from tallyhouse.sources.tables import file_stream
+from tallyhouse.sources.tables import estimated_bytes, file_stream
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SPREAD_BYTES_PER_CORE = 128 * 2**20
 
 # What a name must not contain if it is to stay inside its folder and be seen by Spark's listing,
 # as patterns with their percent-encoded replacements.
@@ -71,6 +73,17 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_files(reader.option("recursiveFileLookup", True).load(folder), folder)
 
 
+def spread_files(files: DataFrame, name: str = "file_path") -> DataFrame:
+    """Share whole files evenly among the cores before the costly work of parsing them.
+
+    Spark packs small files largest first, so one task would get all the long ones. That matters
+    only while a core has few tasks to run; a larger input is left where it is.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    is_large = estimated_bytes(files) > cores * _SPREAD_BYTES_PER_CORE
+    return files if is_large else files.repartition(cores, name)
+
+
 def write_files(pieces: DataFrame, folder: str, first_line: str | None = None) -> None:
     """Write ``file_path, content`` rows as files under ``folder``, replacing their namesakes.
 
@@ -137,13 +150,17 @@ def _list_empty(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
                 yield pa.record_batch({"file_path": [path], "micros": [entry.mtime_ns // 1000]})
 
 
+def _join_neighbours(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    runs = pc.run_end_encode(batch["file_path"])
+    contents = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["content"])
+    return zip(runs.values.to_pylist(), pc.binary_join(contents, b"").to_pylist())
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], uri: str, opening: bytes
 ) -> Iterator[pa.RecordBatch]:
     storage, root = _connect(uri)
-    pieces = itertools.chain.from_iterable(
-        zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()) for batch in batches
-    )
+    pieces = itertools.chain.from_iterable(map(_join_neighbours, batches))
     for path, file_pieces in itertools.groupby(pieces, itemgetter(0)):
         if path.startswith("/") or ".." in path.split("/"):
             raise ValueError(f"{path!r} leads out of the output folder")

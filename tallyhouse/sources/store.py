@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,10 @@ class TableStore:
         if folders := self._folders(table, wanted):
             reader = self.spark.read.schema(f"{table.ddl}, load string")
             scans.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders))
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields.items())
-        rows = self.spark.sql(f"SELECT {nulls} LIMIT 0")
-        for scan in scans:
-            rows = rows.union(scan.selectExpr(*table.columns))
-        return rows
+        if not scans:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
 
     def has(self, table: Table) -> bool:
         return table.name in self._commit["tables"]

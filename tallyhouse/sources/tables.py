@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, table: Table, location: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(location)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a result's size, which starts from the files it reads. Runs no job."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of new files in batches of a bounded size, which takes files of any age."""
     # By default Spark passes over, in silence, a file dated a week before the newest it has seen.

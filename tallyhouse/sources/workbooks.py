@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import SHEET_ROWS
+from tallyhouse.sources.files import spread_files
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -59,12 +60,7 @@ def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFra
     null and empty rows are left out. Each file also gives one receipt, a row without cells, whose
     ``problem`` is null, ``unreadable`` or ``no_sheet``. See ``sheet_grid`` and ``receipts``.
     """
-    files = files.select("file_path", "content")
-    # Workbooks cost far more to parse than their size suggests, so keep every core busy.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_path")
-    return files.mapInArrow(
+    return spread_files(files.select("file_path", "content")).mapInArrow(
         lambda batches: _unpack_partition(batches, sheet_name), f"{SHEET_ROWS.ddl}, problem string"
     )
 

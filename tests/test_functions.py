@@ -22,7 +22,7 @@ def test_counts(spark):
     whole = {"12": 12, " 12 ": 12, "12.0": 12, "1.0E3": 1000, "-7": -7, "1200e-2": 12}
     extremes = {"0e99999999999999999999": 0, "1e99999999999999999999": None, "1e-2147483648": None}
     others = dict.fromkeys(["12.6", "1,234", "*", "", "12\n", "0x1F", "NaN", "1d", "１２", None])
-    assert_maps(spark, parse_count, whole | extremes | others)
+    assert_maps(spark, lambda _: parse_count("text"), whole | extremes | others)
 
 
 def test_counts_agree_with_exact_arithmetic(spark):
@@ -33,7 +33,7 @@ def test_counts_agree_with_exact_arithmetic(spark):
         ["", " ", "e", "e0", "E+1", "e-2", "e17", "e19", "e46", "e-45"],
     )
     texts = map("".join, itertools.product(*parts))
-    assert_maps(spark, parse_count, {text: whole_number(text) for text in texts})
+    assert_maps(spark, lambda _: parse_count("text"), {text: whole_number(text) for text in texts})
 
 
 def test_report_dates_in_file_names(spark):
