@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import conversion, corrections, end_to_end, exports, loading, staging
-from tallyhouse.jobs.warehouse import create_warehouse, read_latest_star, read_star
+from tallyhouse.jobs.warehouse import create_warehouse, create_views, read_latest_star, read_star
 from tallyhouse.model import DIMENSIONS, STAGED, STANDARD_LAYOUT, STAR_TABLES, SheetLayout
 from tallyhouse.operators import reports
 from tallyhouse.plans.catalogue import QUERIES
@@ -35,12 +35,15 @@ _OPTIONS = {
     "history": {"required": True, "choices": _HISTORIES, "help": "a Type-2 dimension"},
     "ignore_case": {"action": "store_true", "help": "overlook case and trailing spaces"},
     "region": {"default": reports.LONDON},
+    "by_code": {"action": "store_true", "help": "the region is given by its code"},
+    "sexes": {"nargs": "+", "default": [], "help": "by default all values, persons included"},
     "sex": {"default": reports.FEMALE},
     "count": {"type": int, "default": 3, "help": "number of sites"},
     "regions": {"nargs": 2, "default": [reports.NORTH_EAST, reports.SOUTH_WEST]},
     "interval": {"help": "such as '1 minute'; by default take what is there and stop"},
     "files_per_batch": {"type": int},
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME"},
+    "statement": {"required": True, "help": "a SELECT statement"},
     "data": {"required": True, "help": "folder with one TABLE.parquet per input table"},
     "save": {"help": "write the whole result here as Parquet instead of showing its first rows"},
     **{table.name: {"help": f"Parquet that {table.name} starts from"} for table in STAR_TABLES},
@@ -98,10 +101,10 @@ def load_dimension(spark: SparkSession, args: Arguments) -> None:
     loading.load_dimension(*_warehouse_and_staging(spark, args), dimension, args.ignore_case)
 
 
-@_command("warehouse", "staging")
+@_command("warehouse", "staging", "ignore_case")
 def load_facts(spark: SparkSession, args: Arguments) -> str:
     """Append the pending rows under the current keys."""
-    return _loaded(loading.load_facts(*_warehouse_and_staging(spark, args)))
+    return _loaded(loading.load_facts(*_warehouse_and_staging(spark, args), args.ignore_case))
 
 
 @_command("warehouse", "staging")
@@ -141,16 +144,17 @@ def build_from_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
     return end_to_end.build_from_workbooks(store, args.landing, args.exchange, layout)
 
 
-@_command("warehouse", "save")
+@_command("warehouse", "sexes", "save")
 def region_totals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report every region's total at the latest date."""
-    return reports.region_totals(_latest_star(spark, args))
+    return reports.region_totals(_latest_star(spark, args), args.sexes)
 
 
-@_command("warehouse", "region", "sex", "count", "save")
+@_command("warehouse", "region", "by_code", "sex", "count", "save")
 def top_sites(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report the leading sites of one region and sex."""
-    return reports.top_sites(_latest_star(spark, args), args.region, args.sex, args.count)
+    star = _latest_star(spark, args)
+    return reports.top_sites(star, args.region, args.sex, args.count, args.by_code)
 
 
 @_command("warehouse", "regions", "save")
@@ -160,10 +164,10 @@ def region_gap(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 @_command("warehouse", "output")
-def export_flat(spark: SparkSession, args: Arguments) -> None:
-    """Export all facts with their texts, divided by date."""
+def export_flat(spark: SparkSession, args: Arguments) -> str:
+    """Export all facts with their texts, and list the folder of each date."""
     star = read_star(TableStore(spark, args.warehouse))
-    exports.export_flat(TableStore(spark, args.output), star)
+    return "\n".join(exports.export_flat(TableStore(spark, args.output), star))
 
 
 @_command("warehouse", "output")
@@ -195,6 +199,19 @@ def watch_staging(spark: SparkSession, args: Arguments) -> None:
     maintain_warehouse(staged, _warehouse(spark, args), args.interval).awaitTermination()
 
 
+@_command("warehouse", "statement", "save")
+def sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run Spark SQL on the star schema, staging and the view clean_registrations."""
+    create_views(TableStore(spark, args.warehouse))
+    return spark.sql(args.statement)
+
+
+@_command("warehouse")
+def unused_folders(spark: SparkSession, args: Arguments) -> str:
+    """List the folders that no table needs any more."""
+    return "\n".join(TableStore(spark, args.warehouse).unused_folders())
+
+
 @_command("name", "data", "save")
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
@@ -222,8 +239,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _warehouse(spark: SparkSession, args: Arguments) -> TableStore:
     store = TableStore(spark, args.warehouse)
-    given = vars(args)
-    create_warehouse(store, {each: given[each.name] for each in STAR_TABLES if given.get(each.name)})
+    locations = {table: getattr(args, table.name, None) for table in STAR_TABLES}
+    create_warehouse(store, {table: location for table, location in locations.items() if location})
     return store
 
 

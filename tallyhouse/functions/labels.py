@@ -11,7 +11,7 @@ TOTAL_LABEL = "england"
 RANGE_MARK = "-"
 
 # Published sex values and their warehouse spelling. "females" is first as it contains "males".
-FEMALE, MALE = "Female", "Male"
+FEMALE, MALE, PERSONS = "Female", "Male", "persons"
 SEX_SPELLINGS = {"females": FEMALE, "males": MALE}
 
 

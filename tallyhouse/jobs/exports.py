@@ -1,4 +1,4 @@
-"""Tables for readers outside the warehouse. A rerun takes the place of the previous export."""
+"""Tables for readers outside the warehouse."""
 
 from collections.abc import Sequence
 
@@ -44,8 +44,11 @@ CURRENT_TOTALS = Table(
 )
 
 
-def export_flat(store: TableStore, star: Star) -> None:
-    """Write every fact with its members' texts, both as they were and as they are now."""
+def export_flat(store: TableStore, star: Star) -> list[str]:
+    """Write every fact with its members' texts, both as they were and as they are now.
+
+    The export takes the place of the store's previous one. Returns its folders, one per date.
+    """
     tables = {
         **star.tables,
         ICD: with_current_text(star.tables[ICD], ICD, "current_description"),
@@ -53,10 +56,11 @@ def export_flat(store: TableStore, star: Star) -> None:
     }
     with store.change() as change:
         change.replace(FLAT_EXPORT, attach_members(star.facts, tables, how="left"))
+    return store.folders(FLAT_EXPORT)
 
 
 def export_matrix(star: Star, folder: str, regions: Sequence[str] = NAMED_REGIONS) -> DataFrame:
-    """Write the latest date in its published shape as CSV, into a folder that does not yet exist."""
+    """Write the latest date in its published shape as CSV, into a new folder."""
     matrix = materialise(published_matrix(star, regions))
     matrix.write.csv(
         folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False

@@ -32,8 +32,8 @@ from tallyhouse.operators.cleaning import clean_rows, first_clean_date, rejected
 from tallyhouse.operators.dimensions import daily_texts, delivered_members, merge_versions
 from tallyhouse.operators.facts import (
     as_facts,
+    attach_current_keys,
     attach_keys,
-    current_keys,
     dated_keys,
     timeline_keys,
     unmatched_rows,
@@ -111,14 +111,14 @@ def load_dimension(
         change.set_mark(applied_mark(dimension), dates[-1].isoformat())
 
 
-def load_facts(store: TableStore, staged: DataFrame) -> list[date]:
+def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False) -> list[date]:
     """Append the pending rows under the keys that are current, and return the dates appended.
 
     The dimensions do not change. Rows that they do not know go to ``unmatched_rows``.
     """
     before = store.dates(FACTS)
     pending = clean_rows(staged.where(after_date(latest_loaded_date(store))))
-    keyed = attach_keys(pending, current_keys(dimension_tables(store)))
+    keyed = attach_current_keys(pending, dimension_tables(store), ignore_case)
     with store.change() as change:
         change.append(FACTS, as_facts(keyed))
         retried = [day for day in store.dates(UNMATCHED_ROWS) if not before or day > before[-1]]

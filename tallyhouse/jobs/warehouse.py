@@ -5,7 +5,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.model import DIMENSIONS, FACTS, STAR_TABLES, Dimension, Table
+from tallyhouse.jobs.staging import create_clean_view
+from tallyhouse.model import DIMENSIONS, FACTS, STAGED, STAR_TABLES, Dimension, Table
 from tallyhouse.operators.dimensions import as_table, as_versions
 from tallyhouse.operators.facts import Tables
 from tallyhouse.operators.reports import Star
@@ -32,6 +33,13 @@ def create_warehouse(store: TableStore, existing: Mapping[Table, str] | None = N
                 change.create(table)
 
 
+def create_views(source: Source) -> None:
+    """Offer the star schema, staging and the cleaning view to Spark SQL under their own names."""
+    for table in (*STAR_TABLES, STAGED):
+        source.read(table).createOrReplaceTempView(table.name)
+    create_clean_view(source.read(STAGED))
+
+
 def dimension_tables(source: Source, dimensions: Sequence[Dimension] = DIMENSIONS) -> Tables:
     return {dimension: source.read(dimension.table) for dimension in dimensions}
 

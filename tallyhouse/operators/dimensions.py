@@ -20,7 +20,6 @@ from tallyhouse.functions.text import fold_case
 from tallyhouse.functions.validity import is_open
 from tallyhouse.model import Dimension
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.sources.scratch import materialise
 
 MEMBER = ["dimension", "code"]
 SIGHTING = ["dimension", "code", "member_text", "report_date"]

@@ -1,10 +1,12 @@
 """Between business codes and surrogate keys."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import fold_case
 from tallyhouse.functions.validity import is_in_force, is_open
 from tallyhouse.model import DIMENSIONS, FACTS, Dimension
 from tallyhouse.operators.dimensions import as_table
@@ -26,7 +28,9 @@ def current_keys(tables: Tables) -> Tables:
 def dated_keys(tables: Tables) -> Tables:
     """Per dimension, the key in force for each code and period; the highest where several are."""
     return {
-        dimension: (_disjoint_periods if dimension.keeps_history else _highest_key)(table, dimension)
+        dimension: _disjoint_periods(table, dimension)
+        if dimension.keeps_history
+        else _highest_key(table, dimension)
         for dimension, table in tables.items()
     }
 
@@ -49,6 +53,18 @@ def attach_keys(clean: DataFrame, keys: Tables) -> DataFrame:
     return clean
 
 
+def attach_current_keys(clean: DataFrame, tables: Tables, ignore_case: bool = False) -> DataFrame:
+    """``attach_keys`` with the current keys; ``ignore_case`` overlooks case and end spaces."""
+    if not ignore_case:
+        return attach_keys(clean, current_keys(tables))
+    folded = {}
+    for dimension, table in tables.items():
+        code = f"folded_{dimension.code}"
+        folded[replace(dimension, code=code)] = table.withColumn(code, fold_case(dimension.code))
+        clean = clean.withColumn(code, fold_case(dimension.code))
+    return attach_keys(clean, current_keys(folded)).drop(*(each.code for each in folded))
+
+
 def as_facts(keyed: DataFrame) -> DataFrame:
     """The rows that have all their keys, as facts."""
     matched = keyed.dropna(subset=[dimension.key for dimension in DIMENSIONS])
@@ -113,15 +129,14 @@ def _disjoint_periods(table: DataFrame, dimension: Dimension) -> DataFrame:
     Settling overlaps here spares the far larger fact side an aggregation after its join. A code has
     no more distinct spans than the calendar allows, however often it was loaded.
     """
+    cuts = "sort_array(array_union(spans.start_date, array_compact(spans.end_date)))"
     spans = (
         _highest_key(table, dimension, "start_date", "end_date")
         .groupBy(dimension.code)
         .agg(F.expr(f"collect_list(struct(start_date, end_date, {dimension.key} AS key)) AS spans"))
-        .withColumn(
-            "cuts", F.expr("sort_array(array_union(spans.start_date, array_compact(spans.end_date)))")
-        )
+        .withColumn("cuts", F.expr(cuts))
     )
-    covering = "filter(spans, s -> s.start_date <= cut AND (s.end_date IS NULL OR cut < s.end_date))"
+    covering = "filter(spans, s -> s.start_date <= cut AND nvl(cut < s.end_date, true))"
     periods = f"""
         transform(cuts, (cut, i) -> struct(
             array_max({covering}.key) AS {dimension.key},

@@ -1,6 +1,5 @@
 """Row numbers, ranks and top-k lists that never sort a whole table in one task."""
 
-from collections import Counter
 from collections.abc import Sequence
 from operator import itemgetter
 
@@ -23,20 +22,22 @@ def number_rows(
     ranges = materialise(
         rows.repartitionByRange(*sort)
         .sortWithinPartitions(*sort)
-        .select(
-            "*",
-            F.xxhash64(*within, F.spark_partition_id()).alias("_range"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+        .withColumn("_group", F.xxhash64(F.lit(0), *within))
     )
     # One row per partition, plus one per group, however many rows there are.
-    sizes = ranges.groupBy(*within, "_range").agg(F.expr("count(*)"), F.expr("max(_id)")).collect()
-    so_far, shifts = Counter(), []
-    for *group, range_id, size, last_id in sorted(sizes, key=itemgetter(-1)):
-        so_far[tuple(group)] += size
-        shifts.append(f"{range_id}L, {so_far[tuple(group)] - last_id}L")
-    shift = f"CAST(map({', '.join(shifts)}) AS map<bigint, bigint>)[_range]"
-    return ranges.withColumn(name, F.expr(f"_id + {shift}")).drop("_range", "_id")
+    pieces = ranges.groupBy("_range", "_group").agg(F.expr("count(*)"), F.expr("min(_id)"))
+    range_shifts, group_starts, rows_before = {}, {}, 0
+    for range_number, group, size, first_id in sorted(pieces.collect(), key=itemgetter(-1)):
+        range_shifts.setdefault(range_number, rows_before - first_id)
+        group_starts.setdefault(group, rows_before)
+        rows_before += size
+
+    last_range = max(range_shifts, default=0)
+    shifts = ", ".join(f"{range_shifts.get(n, 0)}L" for n in range(last_range + 1))
+    starts = ", ".join(f"{group}L, {start}L" for group, start in group_starts.items()) or "0L, 0L"
+    number = F.expr(f"_id + array({shifts})[_range] - map({starts})[_group] + 1")
+    return ranges.withColumn(name, number).drop("_range", "_id", "_group")
 
 
 def rank_rows(rows: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -31,7 +31,8 @@ def chapter_mixes(star: Star) -> DataFrame:
         )
     )
     mix = "transform(chapters, c -> nvl(try_element_at(totals, c), 0) / total_incidence) AS mix"
-    return regions.withColumn("chapters", chapters).selectExpr("region_code", "total_incidence", mix)
+    with_chapters = regions.withColumn("chapters", chapters)
+    return with_chapters.selectExpr("region_code", "total_incidence", mix)
 
 
 def peer_groups(mixes: DataFrame, groups: int = 5, restarts: int = 4) -> DataFrame:
@@ -73,14 +74,21 @@ def _centres(mixes: DataFrame, groups: int, restarts: int) -> list[list[float]]:
         return sorted(point.mix for point in some)
     features = points.select(array_to_vector(F.col("mix")).alias("features"), "count")
 
-    @inheritable_thread_target(mixes.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=groups, seed=seed, weightCol="count", maxIter=100).fit(features)
-
-    def merit(model: KMeansModel) -> tuple[int, float]:
-        summary = model.summary
-        return sum(size > 0 for size in summary.clusterSizes), -summary.trainingCost
+    def fit(seed: int, start: str = "k-means||") -> KMeansModel:
+        kmeans = KMeans(k=groups, seed=seed, initMode=start, weightCol="count", maxIter=100)
+        return kmeans.fit(features)
 
     with ThreadPoolExecutor(restarts) as pool:
-        best = max(pool.map(fit, range(restarts)), key=merit)
+        inheriting = inheritable_thread_target(mixes.sparkSession)
+        runs = [pool.submit(inheriting(fit), seed) for seed in range(restarts)]
+    best = max((run.result() for run in runs), key=_merit)
+    if _merit(best)[0] < groups:
+        # Seeding by distance can overlook mixes that nearly coincide; a random start cannot.
+        best = max((fit(seed, "random") for seed in range(restarts)), key=_merit)
     return sorted(centre.tolist() for centre in best.clusterCenters())
+
+
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    """The number of clusters in use, and then how tight they are."""
+    summary = model.summary
+    return sum(size > 0 for size in summary.clusterSizes), -summary.trainingCost

@@ -1,32 +1,58 @@
-"""Do the published totals equal their parts? Asked of staging, before cleaning drops the totals."""
+"""Published totals against their parts: the nation, code ranges and persons, in each delivery."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.labels import is_grouped_code, is_total_label
+from tallyhouse.functions.labels import FEMALE, MALE, PERSONS, is_grouped_code, is_total_label
 from tallyhouse.model import DELIVERY
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reshape import pivot_sum
 from tallyhouse.sources.scratch import materialise
 
+_MATRIX_ROW = [*DELIVERY, "icd_code", "sex"]
 _CODE_RANGE = r"\A[A-Z][0-9]{2}-[A-Z][0-9]{2}\z"
 
 
 def national_total_mismatches(staged: DataFrame) -> DataFrame:
     """The matrix rows whose national total is not the sum of their regions."""
-    cells = staged.dropna(subset=["icd_code", "sex", "region_label"])
-    rows = (
-        cells.withColumn("is_total", is_total_label("region_label"))
-        .groupBy(*DELIVERY, "icd_code", "sex")
-        .agg(
-            F.expr("sum(if(is_total, registration_totals, NULL)) AS stated_total"),
-            F.expr("sum(if(is_total, 0, nvl(registration_totals, 0))) AS region_total"),
-            F.expr("count_if(NOT is_total AND registration_totals IS NULL) AS withheld_cells"),
-        )
-    )
-    mismatches = rows.where("stated_total != region_total")
+    mismatches = _matrix_rows(staged).where("stated_total != region_total").drop("total_cells")
     return mismatches.selectExpr("*", "stated_total - region_total AS difference")
 
 
+def recoverable_cells(staged: DataFrame) -> DataFrame:
+    """The withheld counts that their row's national total gives away, with the value implied.
+
+    Small counts are withheld to protect patients, which fails if a row has only one such cell:
+    it is then the total minus the others. Repeated rows count once here.
+    """
+    cells = staged.select(*_MATRIX_ROW, "region_label", "registration_totals")
+    withheld = cells.where(F.isnull("registration_totals") & ~is_total_label("region_label"))
+    lone = materialise(
+        withheld.groupBy(*_MATRIX_ROW)
+        .agg(F.expr("min(region_label) AS withheld"), F.expr("max(region_label) AS last_withheld"))
+        .where("withheld = last_withheld")
+    )
+    affected = lookup(cells, lone.select(*_MATRIX_ROW), _MATRIX_ROW, "left_semi").distinct()
+    solved = _matrix_rows(affected).where("total_cells = 1 AND stated_total >= region_total")
+    return solved.join(lone, _MATRIX_ROW).selectExpr(
+        *_MATRIX_ROW, "withheld AS region_label", "stated_total - region_total AS implied_total"
+    )
+
+
+def persons_mismatches(clean: DataFrame) -> DataFrame:
+    """The cells whose ``persons`` count is not the sum of the females and males sent beside it."""
+    sexes = {"stated_total": PERSONS, "female_total": FEMALE, "male_total": MALE}
+    columns = {name: F.col("sex") == sex for name, sex in sexes.items()}
+    # Few feeds send persons, so the others are left out before the shuffle.
+    with_persons = clean.where(columns["stated_total"]).select(*DELIVERY).distinct()
+    rows = lookup(clean, with_persons, DELIVERY, "left_semi")
+    keys = [*DELIVERY, "icd_code", "region_code"]
+    cells = pivot_sum(rows, keys, "registration_totals", columns, otherwise=None).selectExpr(
+        "*", "stated_total - nvl(female_total, 0) - nvl(male_total, 0) AS difference"
+    )
+    return cells.where("difference != 0 AND nvl(female_total, male_total) IS NOT NULL")
+
+
 def grouped_code_mismatches(staged: DataFrame) -> DataFrame:
     """The code ranges, such as ``J00-J49``, whose count is not the sum of the codes inside them.
 
@@ -68,3 +94,17 @@ def grouped_code_mismatches(staged: DataFrame) -> DataFrame:
         )
         .where("stated_total != member_total")
     )
+
+
+def _matrix_rows(staged: DataFrame) -> DataFrame:
+    cells = staged.dropna(subset=["icd_code", "sex", "region_label"])
+    return (
+        cells.withColumn("is_total", is_total_label("region_label"))
+        .groupBy(*_MATRIX_ROW)
+        .agg(
+            F.expr("sum(if(is_total, registration_totals, NULL)) AS stated_total"),
+            F.expr("sum(if(is_total, 0, nvl(registration_totals, 0))) AS region_total"),
+            F.expr("count_if(NOT is_total AND registration_totals IS NULL) AS withheld_cells"),
+            F.expr("count_if(is_total) AS total_cells"),
+        )
+    )

@@ -31,9 +31,10 @@ class Star:
     facts: DataFrame
     tables: Tables
 
-    def only(self, dimension: Dimension, *texts: str) -> "Star":
-        """The same star, with one dimension narrowed to the members that have these texts."""
-        narrowed = self.tables[dimension].where(F.col(dimension.text).isin(*texts))
+    def only(self, dimension: Dimension, *members: str, by_code: bool = False) -> "Star":
+        """The same star with one dimension narrowed to some members, given by text or by code."""
+        column = F.col(dimension.code if by_code else dimension.text)
+        narrowed = self.tables[dimension].where(column.isin(*members))
         return replace(self, tables={**self.tables, dimension: narrowed})
 
     def joined(self, *dimensions: Dimension, validity: Column | None = None) -> DataFrame:
@@ -66,9 +67,14 @@ def region_totals(star: Star, sexes: Sequence[str] = ()) -> DataFrame:
     return total_by(totals, "region_name").orderBy(F.desc("total_incidence"), "region_name")
 
 
-def top_sites(star: Star, region: str = LONDON, sex: str = FEMALE, count: int = 3) -> DataFrame:
-    """The sites with the highest incidence for one region and sex."""
-    facts = star.only(REGION, region).only(GENDER, sex).latest(REGION, GENDER, ICD)
+def top_sites(
+    star: Star, region: str = LONDON, sex: str = FEMALE, count: int = 3, by_code: bool = False
+) -> DataFrame:
+    """The sites with the highest incidence for one region and sex.
+
+    With ``by_code`` the region is given by its code, and so is still found after a rename.
+    """
+    facts = star.only(REGION, region, by_code=by_code).only(GENDER, sex).latest(REGION, GENDER, ICD)
     return top_k(total_by(facts, "icd_description"), count, "total_incidence", "icd_description")
 
 
@@ -176,7 +182,7 @@ def subtotals(star: Star) -> DataFrame:
 
 
 def published_matrix(star: Star, regions: Sequence[str] = NAMED_REGIONS) -> DataFrame:
-    """The facts in the shape they were published in: a row per site and sex, a column per region."""
+    """The facts in their published shape: a row per site and sex, a column per region."""
     name = F.col("region_name")
     columns = {
         "england": F.lit(True),

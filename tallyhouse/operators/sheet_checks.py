@@ -31,7 +31,8 @@ def footnotes(
 ) -> DataFrame:
     """Each sheet's footer as one text. ``numeric_rows`` hints at data cut off with it."""
     markers = outlines.select("file_path", "marker_row")
-    footer = lookup(below_headers(grid, layout), markers, "file_path").where("row_idx >= marker_row")
+    rows = lookup(below_headers(grid, layout), markers, "file_path")
+    footer = rows.where("row_idx >= marker_row")
     has_figure = F.exists("cells", lambda cell: strip_white_space(cell).rlike(r"\A[0-9]+\z"))
     lines = footer.withColumns({"line": join_stripped("cells"), "has_figure": has_figure})
     in_order = F.expr("sort_array(collect_list(struct(row_idx, line))).line")

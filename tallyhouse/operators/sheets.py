@@ -60,11 +60,11 @@ def outline_sheets(grid: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Da
             F.min(F.when(uses_first_column, row)).alias("first_use"),
         )
     )
-    header_cells = "transform(array_repeat(0, width), (_, i) -> transform(top.cells, r -> get(r, i)))"
+    by_column = "transform(array_repeat(0, width), (_, i) -> transform(top.cells, r -> get(r, i)))"
     merged = sheets.select(
         "file_path",
         "width",
-        F.transform(F.expr(header_cells), join_stripped).alias("headers"),
+        F.transform(F.expr(by_column), join_stripped).alias("headers"),
         "marker_row",
         F.expr("first_use IS NULL OR (first_use >= marker_row) IS TRUE").alias("first_dropped"),
     )

@@ -126,7 +126,7 @@ def feed_calendar(staged: DataFrame) -> DataFrame:
         }
     )
     # A delivery also accounts for the dates that its feed skipped before the next one.
-    covered = "filter(calendar, day -> day = delivered OR (day > delivered AND day < next_delivered))"
+    covered = "filter(calendar, d -> d = delivered OR (d > delivered AND d < next_delivered))"
     days = compared.selectExpr("*", f"explode({covered}) AS report_date").withColumn(
         "first_arrival", F.expr("if(report_date = delivered, earliest, NULL)")
     )

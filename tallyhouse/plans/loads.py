@@ -65,9 +65,12 @@ def dim_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the pending rows under the dimensions' current keys; returns the appended facts."""
-    work = Workspace(spark, data_dir, "fact_load")
-    store = work.warehouse()
-    return store.read(FACTS, loading.load_facts(store, work.read(STAGED)))
+    return _load_facts(spark, data_dir, ignore_case=False)
+
+
+def fact_load_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``fact_load``, but codes and sex values match whatever their case or trailing spaces."""
+    return _load_facts(spark, data_dir, ignore_case=True)
 
 
 def fact_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +113,9 @@ def _load_dimension(
     store = work.warehouse((FACTS, dimension.table))
     loading.load_dimension(store, work.read(STAGED), dimension, ignore_case)
     return store.read(dimension.table)
+
+
+def _load_facts(spark: SparkSession, data_dir: str, ignore_case: bool) -> DataFrame:
+    work = Workspace(spark, data_dir, "fact_load")
+    store = work.warehouse()
+    return store.read(FACTS, loading.load_facts(store, work.read(STAGED), ignore_case))

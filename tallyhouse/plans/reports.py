@@ -102,7 +102,7 @@ def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start one total per cell from the facts, upsert the staged deliveries and return the table."""
+    """Start one total per cell from the facts, upsert staging into them and return the table."""
     work = Workspace(spark, data_dir, "current_totals_upsert")
     exports.seed_current_totals(work.store, read_star(work))
     exports.upsert_current_totals(work.store, work.read(STAGED))

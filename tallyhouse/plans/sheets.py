@@ -61,7 +61,8 @@ def sheet_free_layout_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide matrix as long records. Every column that is not an id is taken to be a region."""
-    return unpivot(spark.read.parquet(DataFolder(spark, data_dir).path("region_matrix")), MATRIX_IDS)
+    matrix = spark.read.parquet(DataFolder(spark, data_dir).path("region_matrix"))
+    return unpivot(matrix, MATRIX_IDS)
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ WITH delivered AS (
     GROUP BY ALL
 ), due AS (
     SELECT feed, report_date
-    FROM (SELECT feed, min(report_date) AS low, max(report_date) AS high FROM delivered GROUP BY feed)
+    FROM (
+        SELECT feed, min(report_date) AS low, max(report_date) AS high FROM delivered GROUP BY feed
+    )
     JOIN (SELECT DISTINCT report_date FROM delivered) ON report_date BETWEEN low AND high
 )
 SELECT feed, report_date, coalesce(arrivals, 0) AS arrivals, first_arrival,

@@ -4,7 +4,9 @@ WITH days AS (
         lower(rtrim(icd_code, ' ')) AS code,
         lower(rtrim(icd_description, ' ')) AS text
     FROM pending_rows
-    QUALIFY row_number() OVER (PARTITION BY code, report_date ORDER BY icd_description, icd_code) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY code, report_date ORDER BY icd_description, icd_code
+    ) = 1
 ), stored AS (
     SELECT *, lower(rtrim(icd_code, ' ')) AS code, lower(rtrim(icd_description, ' ')) AS text
     FROM dim_icd

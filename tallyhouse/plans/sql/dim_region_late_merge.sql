@@ -7,7 +7,8 @@ WITH seen AS (
     SELECT region_code, report_date, region_name, 2
     FROM fact_registrations JOIN dim_region USING (region_key)
 ), days AS (
-    SELECT region_code, report_date, first(region_name ORDER BY priority, region_name) AS region_name
+    SELECT region_code, report_date,
+        first(region_name ORDER BY priority, region_name) AS region_name
     FROM seen
     GROUP BY region_code, report_date
 ), changes AS (

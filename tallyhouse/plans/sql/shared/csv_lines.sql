@@ -7,7 +7,8 @@ WITH lines AS (
     WHERE line <> ''
 ), fields AS (
     SELECT *,
-        [if(x LIKE '"%",', regexp_replace(x[2:-3], '\\(["\\])', '\1', 'g'), x[:-2]) FOR x IN raw] AS f
+        [if(x LIKE '"%",', regexp_replace(x[2:-3], '\\(["\\])', '\1', 'g'), x[:-2])
+         FOR x IN raw] AS f
     FROM pieces
 ), typed AS (
     SELECT *,
@@ -24,6 +25,7 @@ SELECT file_path AS source_file, modified_at AS arrived_at,
     if(number = trunc(number), try_cast(number AS BIGINT), NULL) AS registration_totals,
     report_date,
     len(f) = 6 AND NOT list_contains(f, '')
-        AND length(f[1]) <= 50 AND length(f[2]) <= 100 AND length(f[3]) <= 10 AND length(f[4]) <= 100
+        AND length(f[1]) <= 50 AND length(f[2]) <= 100
+        AND length(f[3]) <= 10 AND length(f[4]) <= 100
         AND registration_totals IS NOT NULL AND report_date IS NOT NULL AS accepted
 FROM typed

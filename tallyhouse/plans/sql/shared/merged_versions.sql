@@ -19,7 +19,8 @@ WITH days AS (
     SELECT *, DATE '-infinity' AS opened_on FROM stored_versions
     UNION ALL
     SELECT dimension,
-        (SELECT coalesce(max(version_key), 0) FROM stored_versions v WHERE v.dimension = o.dimension)
+        (SELECT coalesce(max(version_key), 0) FROM stored_versions v
+         WHERE v.dimension = o.dimension)
             + row_number() OVER (PARTITION BY dimension ORDER BY report_date, code),
         code, member_text, report_date, NULL, report_date
     FROM opened o

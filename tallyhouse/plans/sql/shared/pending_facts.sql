@@ -12,5 +12,7 @@ SELECT i.version_key AS icd_key, gender_key, r.version_key AS region_key,
     i.member_text AS icd_description, sex, r.member_text AS region_name
 FROM pending_rows p
 JOIN (SELECT sex, max(gender_key) AS gender_key FROM dim_gender_load GROUP BY sex) USING (sex)
-JOIN open_keys i ON i.dimension = 'icd' AND i.code = icd_code AND i.report_date = p.report_date
-JOIN open_keys r ON r.dimension = 'region' AND r.code = region_code AND r.report_date = p.report_date
+JOIN open_keys i
+    ON i.dimension = 'icd' AND i.code = icd_code AND i.report_date = p.report_date
+JOIN open_keys r
+    ON r.dimension = 'region' AND r.code = region_code AND r.report_date = p.report_date

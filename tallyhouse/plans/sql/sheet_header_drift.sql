@@ -4,7 +4,8 @@ WITH sheets AS (
     FROM matrix_rows
     WHERE report_date IS NOT NULL AND ends_with(file_path, '.xlsx')
 ), days AS (
-    SELECT feed, report_date, coalesce(list(DISTINCT header) FILTER (role = 'region'), []) AS headers
+    SELECT feed, report_date,
+        coalesce(list(DISTINCT header) FILTER (role = 'region'), []) AS headers
     FROM sheets LEFT JOIN sheet_headers USING (file_path)
     GROUP BY feed, report_date
 ), steps AS (

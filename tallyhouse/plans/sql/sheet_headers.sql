@@ -16,4 +16,6 @@ SELECT file_path, col_idx, header,
         ELSE 'region'
     END AS role,
     header <> '' AND nth > 1 AS repeated
-FROM (SELECT *, row_number() OVER (PARTITION BY file_path, header ORDER BY col_idx) AS nth FROM merged)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path, header ORDER BY col_idx) AS nth FROM merged
+)

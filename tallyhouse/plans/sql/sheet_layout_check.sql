@@ -11,10 +11,13 @@ WITH anchored AS (
     FROM anchored
 )
 SELECT file_path, sheet_name, header_row,
-    (min(list_position(stripped, 'ICD-10 code')) FILTER (row_idx = header_row) - 1)::INT AS code_col,
+    (min(list_position(stripped, 'ICD-10 code')) FILTER (row_idx = header_row) - 1)::INT
+        AS code_col,
     header_row - 8 AS row_shift,
     CASE WHEN header_row IS NOT NULL
-        THEN count(*) FILTER (is_filled AND row_idx > header_row AND coalesce(row_idx < end_row, true))
+        THEN count(*) FILTER (
+            is_filled AND row_idx > header_row AND coalesce(row_idx < end_row, true)
+        )
     END AS data_rows,
     max(len(cells))::INT AS column_count
 FROM ended

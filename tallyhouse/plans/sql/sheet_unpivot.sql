@@ -15,8 +15,7 @@ WITH ids AS (
         cells[sex_at + 1] AS sex,
         header AS region_label,
         cells[col_idx + 1] AS raw_value,
-        CASE
-            WHEN regexp_full_match(raw_value, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+        CASE WHEN raw_value SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'
             THEN try_cast(raw_value AS DECIMAL(38, 18))
         END AS number,
         report_date

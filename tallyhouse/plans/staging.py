@@ -70,6 +70,16 @@ def grouped_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.grouped_code_mismatches(_staged(spark, data_dir))
 
 
+def persons_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells whose count of persons differs from that of females and males together."""
+    return reconciliation.persons_mismatches(clean_rows(_staged(spark, data_dir)))
+
+
+def withheld_cell_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withheld counts that anyone can work out from the England total of their row."""
+    return reconciliation.recoverable_cells(_staged(spark, data_dir))
+
+
 def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's report dates: how often and how late each came, or that it is missing."""
     return staging_checks.feed_calendar(_staged(spark, data_dir))

@@ -114,9 +114,15 @@ def _split_file_lines(text: DataFrame, origin: list[Column]) -> DataFrame:
 def _judge_lines(lines: DataFrame) -> DataFrame:
     ended = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
     filled = lines.where(~F.col("line").isin("", "\r")).withColumn("line", ended)
+    # Most lines have no quotes, and splitting those is several times faster than parsing them.
+    pieces = ", ".join(f"get(pieces, {n}) AS {name}" for n, name in enumerate(RECORD_FIELDS))
+    miscounted = f"if(size(pieces) = {len(RECORD_FIELDS)}, NULL, line) AS malformed"
+    fields = F.when(
+        F.col("line").contains('"'), F.from_csv("line", _FIELDS_AS_TEXT, _READ_OPTIONS)
+    ).otherwise(F.expr(f"struct({pieces}, {miscounted})"))
+    split = filled.withColumn("pieces", F.split("line", ","))
     # ``inline`` keeps later filters from being pushed down into repeated parses of the line.
-    fields = F.inline(F.array(F.from_csv("line", _FIELDS_AS_TEXT, _READ_OPTIONS)))
-    return _judge(filled.select("*", fields))
+    return _judge(split.select(*DELIVERY, "line", F.inline(F.array(fields))))
 
 
 def _judge(fields: DataFrame) -> DataFrame:

@@ -75,6 +75,15 @@ class TableStore:
         """The folders under the root that hold a table's rows, for other readers of Parquet."""
         return self._folders(table, None)
 
+    def unused_folders(self) -> list[str]:
+        """The loads that were replaced or never committed. Remove them only while no job runs."""
+        unused = []
+        for name, table in self._commit["tables"].items():
+            in_use = {f"load={part['load']}" for part in table["parts"] if "load" in part}
+            stored = Folder(self.spark, f"{self.root}/{name}").names()
+            unused += [f"{self.root}/{name}/{load}" for load in sorted(set(stored) - in_use)]
+        return unused
+
     def dates(self, table: Table) -> list[date]:
         """The report dates that a table divided by date holds, ascending. Reads no data."""
         labels = {label for part in self._parts(table) for label in part["dates"]}

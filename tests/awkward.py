@@ -14,7 +14,7 @@ from tallyhouse.model import (
     WORKBOOK_FILES,
     Table,
 )
-from tests.builders import published_sheet, workbook
+from tests.builders import day, published_sheet, staged_row, workbook
 
 REGION_MATRIX = Table(
     "region_matrix",
@@ -30,7 +30,7 @@ REGION_MATRIX = Table(
 )
 
 LOADED_DATES = [date(2023, 12, 30), date(2024, 1, 5), date(2024, 1, 31), date(2024, 3, 29)]
-STAGED_DATES = [date(2024, 1, 20), LOADED_DATES[-1], *(date(2024, 4, n) for n in (1, 2, 3, 5, 8, 9))]
+STAGED_DATES = [date(2024, 1, 20), LOADED_DATES[-1], *map(day, (1, 2, 3, 5, 8, 9))]
 ALL_DATES = sorted({*LOADED_DATES, *STAGED_DATES})
 
 CODES = ["C18", "C34", "C34.1", "c34", "C50", "C50 ", "D05", "Ｚ1", "𝒵1", ""]
@@ -50,7 +50,7 @@ REGIONS = {
 }
 ODD_LABELS = ["England", "ENGLAND  ", " England", "England E92000001", "E12000007", "", None]
 COUNTS = ["12.0", "1.0E3", " 7 ", "+5", "-3", ".0", "5.", "120e-1", "007"]
-NOT_COUNTS = ["12.6", "1,234", "*", "<5", "#N/A", "", " ", "1e400", "\t7", "7 ", "٣", "1_0"]
+NOT_COUNTS = ["12.6", "1,234", "*", "<5", "#N/A", "", " ", "1e400", "\t7", "7\u00a0", "٣", "1_0"]
 FILE_STEMS = ["f1/r", "f1/copy of r", "f2/r", "f2/deep/_r", "r", "_f3/a%20b+c:d[1]", "../é"]
 
 
@@ -93,18 +93,20 @@ def _record(rng: random.Random) -> tuple:
 
 
 def _staged(rng: random.Random) -> list[tuple]:
-    rows = []
+    rows, regular_cell = [], ("C50", "Breast", "Males", "X E12000007")
     for feed in ("f1/", "f2/x/", ""):
         for number, report_date in enumerate(STAGED_DATES):
             for _ in range(rng.choice([0, 1, 1, 1, 2])):
                 start = datetime.combine(report_date, datetime.min.time())
-                delivery = f"{feed}{report_date}.csv", start + timedelta(hours=rng.randrange(160) / 2)
-                steady = 10 * number + rng.choice([0, 0, 1, 2, 900])
-                rows.append((*delivery, "C50", "Breast", "Males", "X E12000007", steady, report_date))
+                arrival = start + timedelta(hours=rng.randrange(160) / 2)
+                delivery = f"{feed}{report_date}.csv", arrival
+                rising = 10 * number + rng.choice([0, 0, 1, 2, 900])
+                rows.append((*delivery, *regular_cell, rising, report_date))
                 for _ in range(40):
                     total = _mostly(rng, range(4), [None, -7, 2**33])
                     row = (*delivery, *_record(rng), total, _mostly(rng, [report_date], [None]))
                     rows += [row] * rng.choice([1, 1, 1, 2])
+    rows += [staged_row(total=None), staged_row(total=None), staged_row(label="England", total=3)]
     rng.shuffle(rows)
     return rows
 
@@ -136,7 +138,7 @@ def _facts(rng: random.Random) -> list[tuple]:
 
 def _sheet(rng: random.Random) -> list[list[str | None]]:
     regions = ["England", *(_label(rng).strip() for _ in range(4))]
-    regions.append(rng.choice(["Sex", "", "Two\nlines E12000002", " Wide  E12000003\t"]))
+    regions.append(rng.choice(["Sex", "", "Two\nlines E12000002", "\u2003Wide\u00a0 E12000003\t"]))
     body = [
         [*_record(rng)[:3], *(_mostly(rng, ["4", "25"], COUNTS + NOT_COUNTS) for _ in regions)]
         for _ in range(rng.choice([0, 6, 6, 6]))
@@ -157,7 +159,7 @@ def _sheet(rng: random.Random) -> list[list[str | None]]:
     elif fault == 5:
         rows[-2:] = [["notes:", "Not", "es:"], [" ", None]]
     elif fault == 6:
-        rows[7][2], rows[8][2] = "Site ", "\ndescription"
+        rows[7][2], rows[8][2] = "Site\u00a0", "\ndescription"
     return rows
 
 
@@ -199,12 +201,12 @@ def _csv_files(rng: random.Random) -> list[tuple]:
         return text
 
     def line() -> str:
-        day = _mostly(rng, STAGED_DATES, ["11/04/2024", "2024-04-31", "2024-4-1", " 2024-04-01"])
-        fields = [*_record(rng), _mostly(rng, ["3", "41"], COUNTS + NOT_COUNTS), str(day)]
+        when = _mostly(rng, STAGED_DATES, ["11/04/2024", "2024-04-31", "2024-4-1", " 2024-04-01"])
+        fields = [*_record(rng), _mostly(rng, ["3", "41"], COUNTS + NOT_COUNTS), str(when)]
         text = ",".join(map(field, fields))
         return _mostly(rng, [text], ["", " ", f"{text},", f"{text},more", "a;b;c;d;1;2024-04-01"])
 
-    openings = ["﻿code,text,sex,region,count,date", "", "C18,Lung,Males,X E1200000,1,2024-04-01"]
+    openings = ["\ufeffa,b,c,d,e,f", "", "C18,Lung,Males,X E1200000,1,2024-04-01"]
     bodies = {
         f"{stem}.csv": rng.choice(["\n", "\r\n"]).join(
             [openings[n % 3], *(line() for _ in range(40))]

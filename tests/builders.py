@@ -99,7 +99,8 @@ def workbook(sheets: Mapping[str, Rows]) -> bytes:
         letters = ("" if column < 26 else chr(64 + column // 26)) + chr(65 + column % 26)
         if text.isascii() and text.isdigit():
             return f'<c r="{letters}{row + 1}"><v>{text}</v></c>'
-        return f'<c r="{letters}{row + 1}" t="s"><v>{strings.setdefault(text, len(strings))}</v></c>'
+        number = strings.setdefault(text, len(strings))
+        return f'<c r="{letters}{row + 1}" t="s"><v>{number}</v></c>'
 
     parts = {
         name: "".join(

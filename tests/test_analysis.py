@@ -91,9 +91,10 @@ def test_sketches_stay_accurate_once_they_are_full(spark):
 
 
 def test_regions_are_grouped_about_as_well_as_by_ten_runs(spark, data_dir):
-    facts = connect(data_dir).sql(equivalent_sql("latest_site_facts")).filter("cumulative_totals > 0")
+    facts = connect(data_dir).sql(equivalent_sql("latest_site_facts"))
     totals = (
-        facts.select("region_code, left(icd_code, 1) AS chapter, cumulative_totals")
+        facts.filter("cumulative_totals > 0")
+        .select("region_code, left(icd_code, 1) AS chapter, cumulative_totals")
         .df()
         .pivot_table("cumulative_totals", "region_code", "chapter", "sum", fill_value=0)
     )

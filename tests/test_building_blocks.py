@@ -56,7 +56,8 @@ def test_numbers_and_ranks_equal_those_of_one_window(skewed, as_if_large, within
     window = Window.partitionBy(*within)
     numbers = F.row_number().over(window.orderBy("key", "id"))
     ranks = F.rank().over(window.orderBy(F.desc("key")))
-    assert rows_of(number_rows(rows, ["key", "id"], "n", within)) == rows_of(rows.select("*", numbers))
+    numbered = number_rows(rows, ["key", "id"], "n", within)
+    assert rows_of(numbered) == rows_of(rows.select("*", numbers))
     ranked = rank_rows(rows, "key", "n", within).select(*rows.columns, "n")
     assert rows_of(ranked) == rows_of(rows.select("*", ranks))
 

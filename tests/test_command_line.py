@@ -36,6 +36,7 @@ DELIVERIES = {
     ],
 }
 REGION_TOTALS = [("London", 3391), ("North East", 3336), ("South West", 3254), ("East", 2256)]
+MALE_TOTALS = [("North East", 1441), ("South West", 1329), ("London", 1223), ("East", 886)]
 TOP_SITES = [("Breast", 1210), ("Bronchus and lung", 418), ("Ovary", 330)]
 REGION_GAP = [
     ("Bronchus and lung", 1045, 640, 405),
@@ -105,7 +106,10 @@ def test_the_star_schema(loaded):
     ("command", "options", "expected"),
     [
         ("region-totals", {}, REGION_TOTALS),
+        ("region-totals", {"sexes": "Male"}, MALE_TOTALS),
         ("top-sites", {}, TOP_SITES),
+        ("top-sites", {"region": "E12000007", "by_code": []}, TOP_SITES),
+        ("sql", {"statement": "SELECT count(*) FROM clean_registrations"}, [(51,)]),
         ("top-sites", {"region": "East", "sex": "Male", "count": 1}, [("Prostate", 550)]),
         ("region-gap", {}, REGION_GAP),
         (

@@ -72,7 +72,7 @@ def test_repair_leaves_a_sound_history_and_every_fact(awkward_warehouse):
     assert star_contents(store) == repaired
 
 
-def test_late_merge_repoints_facts_and_spares_unseen_codes(spark, awkward_warehouse, awkward_staged):
+def test_late_merge_moves_facts_and_spares_unseen_codes(spark, awkward_warehouse, awkward_staged):
     store = awkward_warehouse
     unseen = 7, "E99999999", "Never delivered", day(9), day(1)
     with store.change() as change:

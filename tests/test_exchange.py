@@ -36,7 +36,8 @@ def test_every_line_is_staged_or_rejected_with_a_reason(store, tmp_path):
 
     record = "feed/a.csv", "C50", 'Breast, "all"', " Males ", "London E12000007", 12, day(1)
     assert rows_of(store.read(STAGED).drop("arrived_at")) == {record: 2}
-    assert rows_of(store.read(REJECTED_LINES)) == Counter(("feed/a.csv", *x) for x in faulty.items())
+    rejected = Counter(("feed/a.csv", line, reason) for line, reason in faulty.items())
+    assert rows_of(store.read(REJECTED_LINES)) == rejected
 
 
 def test_large_files_are_split_and_lose_only_their_first_line(spark, tmp_path, settings):

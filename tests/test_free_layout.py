@@ -13,7 +13,8 @@ RECORD = ["icd_code", "icd_description", "sex", "region_label", "raw_value"]
 # The same four figures, laid out in several ways.
 LAYOUTS = {
     "published": published_sheet(
-        ["North A1", "South B2"], [["C50", "Breast", "Males", "*", "<5"], ["C34", "Lung", "Males", 3, 4]]
+        ["North A1", "South B2"],
+        [["C50", "Breast", "Males", "*", "<5"], ["C34", "Lung", "Males", 3, 4]],
     ),
     "bare": [
         ["Kode", "Tekst", "Kjønn", "North A1", "South B2"],
@@ -25,7 +26,7 @@ LAYOUTS = {
         ["Published", None, None, "in spring"],
         ["All ages"],
         [None, None, None, "North", "South"],
-        ["Who", "What", "Id", "A1\n", " B2"],
+        ["Who", "What", "Id", "A1\n", "\u00a0B2"],
         ["Males", "Breast", "C50", "*", "<5"],
         [None, "Revised since last year"],
         [],
@@ -63,7 +64,8 @@ def test_all_layouts_give_the_same_records(spark):
         for code, text, values in (("C50", "Breast", ["*", "<5"]), ("C34", "Lung", ["3", "4"]))
         for region, value in zip(["North A1", "South B2"], values)
     ]
-    expected += [("one id", None, "Pears", None, *cell) for cell in (("Shop", "3"), ("Stall", "n/a"))]
+    pears = "one id", None, "Pears", None
+    expected += [(*pears, "Shop", "3"), (*pears, "Stall", "n/a")]
     assert rows_of(records.select("sheet_name", *RECORD)) == Counter(expected)
 
 

@@ -77,7 +77,8 @@ def test_total_label(spark):
 
 
 def test_white_space_and_case(spark):
-    assert_maps(spark, strip_white_space, {" \t a \n b　\n": "a \n b", "​": "​"})
+    stripped = {"\u00a0\t a \n b\u3000\n": "a \n b", "\u200b": "\u200b"}
+    assert_maps(spark, strip_white_space, stripped)
     assert_maps(spark, fold_case, {" CÔLON  ": " côlon", "Lung\t": "lung\t"})
 
 

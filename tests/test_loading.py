@@ -151,4 +151,4 @@ def test_facts_and_unmatched_rows_add_up_to_the_clean_rows(awkward_warehouse, aw
 
 def test_the_clean_view_answers_sql(spark, staged):
     staging.create_clean_view(staged)
-    assert spark.sql("SELECT count(*) FROM clean_registrations WHERE sex = 'Female'").first()[0] == 3
+    assert spark.sql("SELECT * FROM clean_registrations WHERE sex = 'Female'").count() == 3

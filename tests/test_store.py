@@ -34,6 +34,8 @@ def test_one_failed_write_undoes_the_others(spark, store):
     for view in (store, TableStore(spark, store.root)):
         assert list(rows_of(view.read(DIM_GENDER))) == [(1, "old")]
         assert not view.has(FACTS)
+    (abandoned,) = store.unused_folders()
+    assert list(rows_of(spark.read.parquet(abandoned))) == [(1, "new")]
 
 
 def test_the_slower_of_two_writers_fails(spark, store):

@@ -114,7 +114,8 @@ def test_the_warehouse_follows_late_rows(run_with_stops, stated, order):
 def test_a_late_row_rewrites_only_the_dates_it_moves(spark, store, tmp_path):
     def deliver(*rows: tuple) -> set[str]:
         write_batches(tmp_path / "in", STAGED, [list(rows)])
-        maintain_warehouse(stream_table(spark, STAGED, str(tmp_path / "in")), store).awaitTermination()
+        staged = stream_table(spark, STAGED, str(tmp_path / "in"))
+        maintain_warehouse(staged, store).awaitTermination()
         return set(store.folders(FACTS))
 
     first = deliver(staged_row(on=1), staged_row(on=3))
