@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import after_date, on_dates
-from tallyhouse.jobs.loading import applied_mark
+from tallyhouse.jobs.loading import applied_mark, log_load
 from tallyhouse.jobs.warehouse import (
     dimension_tables,
     latest_loaded_date,
@@ -53,15 +53,11 @@ def reload_past_dates(store: TableStore, staged: DataFrame) -> list[date]:
     """
     past = keep_latest_arrival(_past_rows(store, staged), staged)
     keyed = materialise(attach_keys(past, dated_keys(dimension_tables(store))))
-    log = keyed.groupBy("report_date").agg(
-        F.expr("count(icd_key, gender_key, region_key) AS fact_rows"),
-        F.expr("max(arrived_at) AS last_arrival"),
-    )
     dates = report_dates(keyed)
     with store.change() as change:
         change.replace_dates(FACTS, as_facts(keyed), dates)
         change.replace_dates(UNMATCHED_ROWS, unmatched_rows(keyed), dates)
-        change.replace(LOAD_LOG, store.read(LOAD_LOG).where(~on_dates(dates)).union(log))
+        log_load(change, keyed)
     return dates
 
 

@@ -95,20 +95,19 @@ def load_dimension(
 ) -> None:
     """Apply the pending dates to one dimension alone; ``load_facts`` is the step that follows.
 
-    The last date applied is recorded, because applying a history twice would reverse intervals.
+    A Type-2 load resumes at the last date it applied, as going back would reverse intervals.
     """
-    applied = filter(None, [latest_loaded_date(store), _applied_through(store, dimension)])
-    pending = clean_rows(staged.where(after_date(max(applied, default=None))))
-    members = materialise(delivered_members(pending, [dimension]))
-    dates = report_dates(members)
-    if not dates:
-        return
+    pending = staged.where(after_date(latest_loaded_date(store)))
+    if applied := _applied_through(store, dimension):
+        pending = pending.where(on_dates([applied]) | after_date(applied))
+    members = materialise(delivered_members(clean_rows(pending), [dimension]))
     with store.change() as change:
         if dimension.keeps_history:
             _list_conflicts(change, members, ignore_case)
         merge = merge_versions(stored_versions(store, [dimension]), members, ignore_case)
         write_dimensions(change, merge.versions, [dimension])
-        change.set_mark(applied_mark(dimension), dates[-1].isoformat())
+        if dimension.keeps_history and (dates := report_dates(members)):
+            change.set_mark(applied_mark(dimension), dates[-1].isoformat())
 
 
 def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False) -> list[date]:
@@ -117,9 +116,10 @@ def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False)
     The dimensions do not change. Rows that they do not know go to ``unmatched_rows``.
     """
     before = store.dates(FACTS)
-    pending = clean_rows(staged.where(after_date(latest_loaded_date(store))))
-    keyed = attach_current_keys(pending, dimension_tables(store), ignore_case)
+    pending = staged.where(after_date(latest_loaded_date(store)))
     with store.change() as change:
+        log_load(change, pending)
+        keyed = attach_current_keys(clean_rows(pending), dimension_tables(store), ignore_case)
         change.append(FACTS, as_facts(keyed))
         retried = [day for day in store.dates(UNMATCHED_ROWS) if not before or day > before[-1]]
         change.replace_dates(UNMATCHED_ROWS, unmatched_rows(keyed), retried)
@@ -128,8 +128,10 @@ def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False)
 
 def load_fact_history(store: TableStore, staged: DataFrame) -> None:
     """Build the fact table anew from all dates, each under the versions in force on it."""
-    keyed = attach_keys(clean_rows(staged), dated_keys(dimension_tables(store)))
     with store.change() as change:
+        change.clear(LOAD_LOG)
+        log_load(change, staged)
+        keyed = attach_keys(clean_rows(staged), dated_keys(dimension_tables(store)))
         change.replace(FACTS, as_facts(keyed))
         change.replace(UNMATCHED_ROWS, unmatched_rows(keyed))
 
@@ -155,6 +157,12 @@ def rebuild_warehouse(store: TableStore, staged: DataFrame) -> None:
         _load(change, stored_versions(store).limit(0), staged)
 
 
+def log_load(change: Change, rows: DataFrame) -> None:
+    """Record in ``load_log`` that the dates of these staged rows have been taken."""
+    dates = rows.where("report_date IS NOT NULL").groupBy("report_date")
+    change.append(LOAD_LOG, dates.agg(F.expr("max(arrived_at) AS last_arrival")))
+
+
 def applied_mark(dimension: Dimension) -> str:
     """The name under which ``load_dimension`` records how far it got."""
     return f"{dimension.table.name} applied through"
@@ -175,28 +183,28 @@ def _load_dates(change: Change, staged: DataFrame, dates: list[date]) -> None:
 
 
 def _load(change: Change, stored: DataFrame, staged: DataFrame) -> None:
-    """One scan gives the dimensions, the conflicts and the load log, and a second the facts."""
+    """One scan of the rows gives the dimensions and their conflicts, and a second the facts."""
+    log_load(change, staged)
     clean = clean_rows(staged)
-    figures = F.expr("count(*) AS fact_rows"), F.expr("max(arrived_at) AS last_arrival")
-    members = materialise(delivered_members(clean, DIMENSIONS, *figures))
+    members = materialise(delivered_members(clean, DIMENSIONS))
     _list_conflicts(change, members)
-    # Every row delivers exactly one sex, so that dimension's tallies count each row once.
-    log = (
-        members.where(f"dimension = '{GENDER.name}'")
-        .groupBy("report_date")
-        .agg(F.expr("sum(fact_rows) AS fact_rows"), F.expr("max(last_arrival) AS last_arrival"))
-    )
-    change.append(LOAD_LOG, log)
     merge = merge_versions(stored, members)
     write_dimensions(change, merge.versions)
     change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(merge.timeline))))
 
 
 def _list_conflicts(change: Change, members: DataFrame, ignore_case: bool = False) -> None:
-    contested = daily_texts(members, ignore_case).where("text_count > 1")
-    change.append(TEXT_CONFLICTS, contested.withColumnRenamed("member_text", "kept_text"))
+    conflicts = (
+        daily_texts(members, ignore_case)
+        .where("text_count > 1")
+        .withColumnRenamed("member_text", "kept_text")
+        .select(*TEXT_CONFLICTS.columns)
+    )
+    listed = change.store.read(TEXT_CONFLICTS)
+    change.append(TEXT_CONFLICTS, conflicts.join(listed, TEXT_CONFLICTS.columns, "left_anti"))
 
 
 def _never_loaded(past_rows: DataFrame, log: DataFrame) -> DataFrame:
-    logged = lookup(past_rows, log, "report_date", "left")
+    loaded = log.groupBy("report_date").agg(F.expr("max(last_arrival) AS last_arrival"))
+    logged = lookup(past_rows, loaded, "report_date", "left")
     return logged.where("last_arrival IS NULL OR arrived_at > last_arrival")

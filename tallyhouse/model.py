@@ -169,6 +169,5 @@ TEXT_CONFLICTS = Table(
         "text_count": "bigint",
     },
 )
-LOAD_LOG = Table(
-    "load_log", {"report_date": "date", "fact_rows": "bigint", "last_arrival": "timestamp_ntz"}
-)
+# Each date that a load took, and the last arrival that it knew of. Later ones are late rows.
+LOAD_LOG = Table("load_log", {"report_date": "date", "last_arrival": "timestamp_ntz"})

@@ -72,14 +72,9 @@ def member_rows(clean: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     )
 
 
-def delivered_members(
-    clean: DataFrame, dimensions: Sequence[Dimension], *figures: Column
-) -> DataFrame:
-    """The distinct ``dimension, code, member_text, report_date``, with any aggregates wanted."""
-    members = member_rows(clean, dimensions)
-    if figures:
-        return members.groupBy(*SIGHTING).agg(*figures)
-    return members.select(*SIGHTING).distinct()
+def delivered_members(clean: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The distinct ``dimension, code, member_text, report_date`` of clean rows."""
+    return member_rows(clean, dimensions).select(*SIGHTING).distinct()
 
 
 def daily_texts(members: DataFrame, ignore_case: bool = False) -> DataFrame:

@@ -29,7 +29,7 @@ def lookup(
 
     A table found to be small is broadcast, and ``rows`` stay where they are. Otherwise the rows of
     the hot keys, such as London's, meet a broadcast of just those keys, and only the rest are
-    shuffled, none of whose keys is large enough to hold up a task.
+    shuffled. Adaptive execution splits any partition that is still too large.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _check_size(table)
@@ -52,8 +52,7 @@ def _check_size(table: DataFrame) -> tuple[DataFrame, bool]:
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
         return table, True
-    if table.inputFiles():
-        table = materialise(table)
+    table = materialise(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return table, (size or 0) <= limit
 

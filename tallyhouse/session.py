@@ -1,5 +1,8 @@
 """Spark settings that suit this workload."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings that can be made on a running session. They change speed, not results.
@@ -43,6 +46,18 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream started inside keeps its state in ``count`` partitions, each written every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. ``settings`` win over the defaults here."""
     builder = SparkSession.builder.appName("tallyhouse")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import WORKBOOK_SUFFIX, parse_count, parse_date
 from tallyhouse.model import DELIVERY, RECORD_FIELDS, STAGING_LIMITS
-from tallyhouse.sources.files import relative_path, scan_folder, spread_files, write_files
+from tallyhouse.sources.files import relative_path, scan_folder, spread, write_files
 from tallyhouse.sources.scratch import materialise
 
 # The header line of a published file.
@@ -19,6 +19,8 @@ HEADER = "ICD-10 code,Site description,Sex,Region,registrationTotals,ReportDate"
 # Files up to this size are read whole; larger ones are split among tasks.
 WHOLE_FILE_BYTES = 32 * 2**20
 
+# Lines are shared out for parsing in blocks, so that one long file does not hold up the rest.
+_LINES_PER_BLOCK = 2000
 _FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in [*RECORD_FIELDS, "malformed"])
 _READ_OPTIONS = {"columnNameOfCorruptRecord": "malformed"}
 _WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -91,8 +93,8 @@ def _csv_line() -> Column:
 
 def _body_lines(files: DataFrame) -> DataFrame:
     lines = F.posexplode(F.split("body", "\n")).alias("n", "line")
-    numbered = spread_files(files, "source_file").select(*DELIVERY, lines)
-    return numbered.where("n > 0").drop("n")
+    numbered = files.select(*DELIVERY, lines).where("n > 0")
+    return spread(numbered, "source_file", F.expr(f"n DIV {_LINES_PER_BLOCK}")).drop("n")
 
 
 def _split_file_lines(text: DataFrame, origin: list[Column]) -> DataFrame:

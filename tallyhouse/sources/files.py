@@ -73,15 +73,15 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _as_files(reader.option("recursiveFileLookup", True).load(folder), folder)
 
 
-def spread_files(files: DataFrame, name: str = "file_path") -> DataFrame:
-    """Share whole files evenly among the cores before the costly work of parsing them.
+def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Share files, or pieces of them, evenly among the cores before the costly work of parsing.
 
     Spark packs small files largest first, so one task would get all the long ones. That matters
     only while a core has few tasks to run; a larger input is left where it is.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    is_large = estimated_bytes(files) > cores * _SPREAD_BYTES_PER_CORE
-    return files if is_large else files.repartition(cores, name)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_large = estimated_bytes(rows) > cores * _SPREAD_BYTES_PER_CORE
+    return rows if is_large else rows.repartition(cores, *by)
 
 
 def write_files(pieces: DataFrame, folder: str, first_line: str | None = None) -> None:

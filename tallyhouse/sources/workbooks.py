@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import SHEET_ROWS
-from tallyhouse.sources.files import spread_files
+from tallyhouse.sources.files import spread
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +60,7 @@ def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFra
     null and empty rows are left out. Each file also gives one receipt, a row without cells, whose
     ``problem`` is null, ``unreadable`` or ``no_sheet``. See ``sheet_grid`` and ``receipts``.
     """
-    return spread_files(files.select("file_path", "content")).mapInArrow(
+    return spread(files.select("file_path", "content"), "file_path").mapInArrow(
         lambda batches: _unpack_partition(batches, sheet_name), f"{SHEET_ROWS.ddl}, problem string"
     )
 

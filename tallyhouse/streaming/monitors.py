@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.model import Table
 from tallyhouse.operators.cleaning import clean_rows
 from tallyhouse.operators.staging_checks import hourly_arrivals
+from tallyhouse.session import state_partitions
 from tallyhouse.sources.store import Change, TableStore
 from tallyhouse.streaming.runner import start_stream
 
@@ -31,6 +32,9 @@ HOURLY_ARRIVALS = Table(
     },
 )
 
+# A year has under 9,000 hours, and tasks have counted their rows before these partitions see them.
+_HOUR_PARTITIONS = 4
+
 
 def track_region_totals(
     staged: DataFrame, store: TableStore, interval: str | None = None
@@ -73,4 +77,5 @@ def track_arrivals(
     def apply(change: Change, hours: DataFrame) -> None:
         change.replace(HOURLY_ARRIVALS, hours)
 
-    return start_stream(hourly_arrivals(staged), store, "arrivals", apply, interval, "complete")
+    with state_partitions(staged.sparkSession, _HOUR_PARTITIONS):
+        return start_stream(hourly_arrivals(staged), store, "arrivals", apply, interval, "complete")

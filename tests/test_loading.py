@@ -79,9 +79,9 @@ def test_daily_runs_and_a_stopped_catch_up_end_alike(spark, store, staged, tmp_p
     assert loading.catch_up(resumed, staged) == []
 
     assert star_contents(resumed) == star_contents(store)
+    arrival = staged.first().arrived_at
     for each in (store, resumed):
-        log = each.read(LOAD_LOG).select("report_date", "fact_rows")
-        assert rows_of(log) == Counter([(day(1), 1), (day(2), 2), (day(3), 1)])
+        assert rows_of(each.read(LOAD_LOG)) == {(day(n), arrival): 1 for n in (1, 2, 3)}
         assert rows_of(each.read(QUARANTINE)) == {(*staged_row(on=2, total=None), "null_field"): 1}
         assert rows_of(each.read(TEXT_CONFLICTS)) == {("icd", "C50", day(2), "Breasts", 2): 1}
         assert each.read(LATE_ROWS).isEmpty()
@@ -121,6 +121,18 @@ def test_dimensions_then_facts_as_separate_jobs(store, staged):
     assert store.read(UNMATCHED_ROWS).isEmpty()
 
 
+def test_a_dimension_load_takes_up_a_second_feed_for_its_last_date(spark, store):
+    rows = [staged_row(on=1), staged_row("C50", "Chest", on=2), staged_row("C50", "Rival", on=2)]
+    loading.load_dimension(store, frame(spark, STAGED, rows), ICD)
+    loading.load_dimension(store, frame(spark, STAGED, [*rows, staged_row("C18", "Colon", 2)]), ICD)
+    assert sorted(rows_of(store.read(DIM_ICD)).elements()) == [
+        (1, "C50", "Breast", day(1), day(2)),
+        (2, "C50", "Chest", day(2), None),
+        (3, "C18", "Colon", day(2), None),
+    ]
+    assert store.read(TEXT_CONFLICTS).count() == 1
+
+
 def test_a_stop_neither_closes_nor_inserts(spark, store, staged):
     loading.load_next_delivery(store, staged)
     before = star_contents(store)
