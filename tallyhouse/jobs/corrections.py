@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import after_date, on_dates
 from tallyhouse.jobs.loading import applied_mark, log_load

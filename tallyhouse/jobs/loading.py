@@ -19,7 +19,6 @@ from tallyhouse.jobs.warehouse import (
 from tallyhouse.model import (
     DIMENSIONS,
     FACTS,
-    GENDER,
     LATE_ROWS,
     LOAD_LOG,
     QUARANTINE,

@@ -7,8 +7,8 @@ from tallyhouse.model import CELL
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
-# A quantile's position is off by at most one in this many of its group's rows.
-QUANTILE_ACCURACY = 500
+# A KLL sketch of this size places a quantile within about 0.3% of its group's rows.
+QUANTILE_SKETCH_SIZE = 1024
 
 
 def coverage_counts(clean: DataFrame) -> DataFrame:
@@ -30,8 +30,12 @@ def coverage_counts(clean: DataFrame) -> DataFrame:
 
 
 def total_quantiles(facts: DataFrame) -> DataFrame:
-    """Per ``icd_code`` and date: the highest total and its approximate median, p90 and p99."""
-    quantiles = F.percentile_approx("cumulative_totals", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    """Per ``icd_code`` and date: the highest total and its approximate median, p90 and p99.
+
+    Each is a total that occurs: unlike ``percentile_approx``, the sketch never turns to doubles.
+    """
+    sketch = f"kll_sketch_agg_bigint(cumulative_totals, {QUANTILE_SKETCH_SIZE})"
+    quantiles = F.expr(f"kll_sketch_get_quantile_bigint({sketch}, array(0.5D, 0.9D, 0.99D))")
     groups = facts.groupBy("icd_code", "report_date").agg(
         F.expr("count(*) AS fact_count"),
         F.expr("max(cumulative_totals) AS max_total"),

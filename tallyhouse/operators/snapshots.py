@@ -5,13 +5,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import on_dates
+
+
+def latest_date(rows: DataFrame) -> date | None:
+    """The latest report date, or None if there are no rows."""
+    return rows.select(F.max("report_date")).first()[0]
+
 
 def latest_snapshot(rows: DataFrame) -> DataFrame:
     """The rows of the latest report date.
 
-    As a scalar subquery the date prunes folders and row groups, which a join to it would not.
+    As a literal the date prunes folders and row groups, which a join to it would not.
     """
-    return rows.where(F.col("report_date") == rows.select(F.max("report_date")).scalar())
+    day = latest_date(rows)
+    return rows.where(on_dates([day] if day else []))
 
 
 def report_dates(rows: DataFrame) -> list[date]:

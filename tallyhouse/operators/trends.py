@@ -9,7 +9,7 @@ from tallyhouse.functions.validity import is_in_force
 from tallyhouse.model import GENDER, ICD, REGION
 from tallyhouse.operators.ordering import rank_rows, top_k_per_group
 from tallyhouse.operators.reports import LONDON, Star, total_by
-from tallyhouse.operators.snapshots import report_dates
+from tallyhouse.operators.snapshots import latest_date, report_dates
 
 
 def region_trend(star: Star) -> DataFrame:
@@ -74,22 +74,21 @@ def month_end_totals(star: Star) -> DataFrame:
 def totals_carried_forward(star: Star) -> DataFrame:
     """Region totals in which every cell counts with its last known value, and how many are old."""
     cell = ["region_code", "icd_code", "gender_key"]
-    latest_date = star.facts.select(F.max("report_date")).scalar()
     cells = (
         total_by(star.joined(ICD, REGION), *cell, "report_date")
         .groupBy(*cell)
         .agg(
-            F.expr("max(report_date) AS last_date"),
+            F.expr("max(report_date) AS report_date"),
             F.expr("max_by(total_incidence, report_date) AS total"),
         )
-        .withColumn("is_stale", F.col("last_date") < latest_date)
+        .withColumn("is_stale", ~on_dates([latest_date(star.facts)]))
     )
     return cells.groupBy("region_code").agg(
         F.expr("sum(total) AS carried_total"),
         F.expr("count(*) AS cell_count"),
         F.expr("count_if(is_stale) AS stale_cells"),
         F.expr("sum(if(is_stale, total, 0)) AS stale_total"),
-        F.expr("min(last_date) AS oldest_date"),
+        F.expr("min(report_date) AS oldest_date"),
     )
 
 

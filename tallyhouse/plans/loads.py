@@ -20,7 +20,7 @@ from tallyhouse.model import (
 from tallyhouse.operators.cleaning import clean_rows, first_clean_date
 from tallyhouse.operators.dimensions import delivered_members, preview_merge
 from tallyhouse.operators.facts import attach_members
-from tallyhouse.operators.snapshots import report_dates
+from tallyhouse.operators.snapshots import latest_date
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.tables import DataFolder
 
@@ -56,8 +56,7 @@ def dim_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next daily load would do to each site and region. Nothing is written."""
     data = DataFolder(spark, data_dir)
     staged = data.read(STAGED)
-    latest = max(report_dates(data.read(FACTS)), default=None)
-    day = first_clean_date(staged.where(after_date(latest)))
+    day = first_clean_date(staged.where(after_date(latest_date(data.read(FACTS)))))
     members = delivered_members(clean_rows(staged.where(on_dates([day]))), TYPE_2_DIMENSIONS)
     preview = preview_merge(stored_versions(data, TYPE_2_DIMENSIONS), members)
     return preview if day else preview.limit(0)

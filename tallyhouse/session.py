@@ -12,6 +12,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "131072",
     # A task that writes a month of report dates keeps a file open for each instead of sorting.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Sketches and lists here are small, and Spark would fall back on sorting after 128 of them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own lower-casing spares every executor some seconds of loading ICU tables.

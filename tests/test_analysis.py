@@ -84,10 +84,10 @@ def test_sketches_stay_accurate_once_they_are_full(spark):
         "'C50' AS icd_code",
         "string(id % 2) AS sex",
         "string(id DIV 4) AS region_code",
-        f"(id * 7919) % {size} AS cumulative_totals",
+        f"{2**60} + (id * 7919) % {size} AS cumulative_totals",
     )
     assert coverage_counts(rows).first()[2:] == pytest.approx([size / 4, size / 2, size / 2], 0.05)
-    assert_quantiles(total_quantiles(rows).first(), list(range(size)))
+    assert_quantiles(total_quantiles(rows).first(), list(range(2**60, 2**60 + size)))
 
 
 def test_regions_are_grouped_about_as_well_as_by_ten_runs(spark, data_dir):
