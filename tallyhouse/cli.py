@@ -29,6 +29,7 @@ _OPTIONS = {
     "staging": {"help": "Parquet staging table; by default the warehouse's own"},
     "source": {"required": True, "help": "growing Parquet folder of staged rows"},
     "sheet": {"default": STANDARD_LAYOUT.sheet_name, "help": "the sheet that holds the matrix"},
+    "files": {"default": "*", "help": "only workbooks named like this, e.g. '*_2024-04-01.xlsx'"},
     "report_date": {"type": date.fromisoformat, "help": "by default the earliest pending date"},
     "dates_per_commit": {"type": int, "help": "by default all pending dates at once"},
     "dimension": {"required": True, "choices": list(_DIMENSIONS)},
@@ -69,10 +70,11 @@ def create(spark: SparkSession, args: Arguments) -> None:
     _warehouse(spark, args)
 
 
-@_command("landing", "exchange", "sheet")
+@_command("landing", "exchange", "sheet", "files")
 def convert(spark: SparkSession, args: Arguments) -> None:
     """Publish one CSV file per landed workbook."""
-    conversion.convert_workbooks(spark, args.landing, args.exchange, SheetLayout(args.sheet))
+    layout = SheetLayout(args.sheet)
+    conversion.convert_workbooks(spark, args.landing, args.exchange, layout, pattern=args.files)
 
 
 @_command("exchange", "warehouse")

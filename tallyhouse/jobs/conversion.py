@@ -23,14 +23,15 @@ def convert_workbooks(
     output_folder: str,
     layout: SheetLayout = STANDARD_LAYOUT,
     store: TableStore | None = None,
+    pattern: str = "*",
 ) -> Conversion:
     """Publish one CSV file per convertible workbook, named like it, and list the other workbooks.
 
-    A rerun writes each file afresh. The list is the table ``rejected_workbooks`` of ``store``, by
-    default the output folder's ``intake_store``.
+    ``pattern`` picks workbooks by name, such as one day's. A rerun writes each file afresh. The
+    list is the table ``rejected_workbooks`` of ``store``, by default the output's ``intake_store``.
     """
     store = store or intake_store(spark, output_folder)
-    conversion = convert(read_files(spark, landing_folder), layout)
+    conversion = convert(read_files(spark, landing_folder, pattern), layout)
     with store.change() as change:
         change.replace(REJECTED_WORKBOOKS, conversion.rejected())
         publish_csv(conversion.records(), output_folder, csv_name("file_path"))

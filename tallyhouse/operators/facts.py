@@ -95,6 +95,7 @@ def attach_members(
 
 def with_current_text(table: DataFrame, dimension: Dimension, name: str) -> DataFrame:
     """Add to every version the text that its code has now, null if it has no open version."""
+    # A code's versions grow with the number of loads, not with the facts.
     open_key = F.when(is_open(), F.col(dimension.key))
     current = F.max_by(dimension.text, open_key).over(Window.partitionBy(dimension.code))
     return table.withColumn(name, current)

@@ -1,4 +1,7 @@
-"""Audits of the loaded star schema, whose keys and intervals nothing else enforces."""
+"""Audits of the loaded star schema, whose keys and intervals nothing else enforces.
+
+The windows hold one code's versions. Those grow with the number of loads, not with the facts.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

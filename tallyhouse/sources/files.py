@@ -6,6 +6,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterator
+from fnmatch import fnmatchcase
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
 
@@ -56,15 +57,15 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(unescape_path(path), F.lit(len(root) + 1))
 
 
-def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's ``binaryFile`` scan of all files under ``folder``. It passes over empty ones."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Spark's ``binaryFile`` scan of the files under ``folder``. It passes over empty ones."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``, empty ones too: ``file_path, modified_at, content``."""
-    filled = _as_files(scan_folder(spark, folder), folder)
-    return filled.unionByName(_empty_files(spark, folder))
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``file_path, modified_at, content`` of every file whose name matches, empty ones too."""
+    filled = _as_files(scan_folder(spark, folder, pattern), folder)
+    return filled.unionByName(_empty_files(spark, folder, pattern))
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -114,12 +115,12 @@ def _as_files(scan: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files of no length. The top folder's entries are shared out among the listing tasks."""
     uri = Folder(spark, folder).uri
     entries = spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_top(uri), "name string")
     found = entries.repartition("name").mapInArrow(
-        lambda batches: _list_empty(batches, uri), "file_path string, micros bigint"
+        lambda batches: _list_empty(batches, uri, pattern), "file_path string, micros bigint"
     )
     return found.where(~F.col("file_path").rlike("(^|/)[._]")).selectExpr(
         "file_path",
@@ -139,13 +140,15 @@ def _list_top(uri: str) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"name": pa.array(names, pa.string())})
 
 
-def _list_empty(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _list_empty(
+    batches: Iterator[pa.RecordBatch], uri: str, pattern: str
+) -> Iterator[pa.RecordBatch]:
     storage, root = _connect(uri)
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         top = storage.get_file_info(posixpath.join(root, name))
         below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
         for entry in [top] if top.is_file else storage.get_file_info(below):
-            if entry.is_file and entry.size == 0:
+            if entry.is_file and entry.size == 0 and fnmatchcase(entry.base_name, pattern):
                 path = posixpath.relpath(entry.path, root)
                 yield pa.record_batch({"file_path": [path], "micros": [entry.mtime_ns // 1000]})
 

@@ -74,10 +74,11 @@ def landing(tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def loaded(spark, landing, tmp_path_factory) -> TableStore:
     exchange, warehouse = (tmp_path_factory.mktemp(name) for name in ("exchange", "warehouse"))
-    run("convert", landing=landing, exchange=exchange)
-    run("stage", exchange=exchange, warehouse=warehouse)
-    run("daily-load", warehouse=warehouse)
-    run("daily-load", warehouse=warehouse, report_date=MARCH)
+    for number, day in enumerate((FEBRUARY, MARCH), 1):
+        run("convert", landing=landing, exchange=exchange, files=f"*_{day}.xlsx")
+        assert len(list(exchange.glob("*.csv"))) == number
+        run("stage", exchange=exchange, warehouse=warehouse)
+        run("daily-load", warehouse=warehouse, report_date=day)
     return TableStore(spark, str(warehouse))
 
 

@@ -1,5 +1,9 @@
 """Every named query that SQL can state returns what its statement does."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
+
+import pyarrow as pa
 import pytest
 
 from tallyhouse.plans.catalogue import QUERIES
@@ -7,20 +11,37 @@ from tallyhouse.plans.sql import equivalent_sql, stated_queries
 from tests.compare import assert_same_table, connect
 
 
-def check(spark, name: str, data_dir: str) -> int:
-    expected = connect(data_dir).sql(equivalent_sql(name)).to_arrow_table()
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
-    return expected.num_rows
+@dataclass
+class Run:
+    data_dir: str
+    has_rows: bool
+    results: dict[str, Future]
 
 
-@pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert check(spark, name, data_dir) > 0
+def stated_result(name: str, data_dir: str) -> pa.Table:
+    return connect(data_dir).sql(equivalent_sql(name)).to_arrow_table()
+
+
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
+def run(request, spark) -> Run:
+    """The selected queries on one data folder, run side by side as each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = [case["name"] for case in cases if case.get("run") == request.param]
+
+    def result(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(result, name) for name in names}
+    return Run(data_dir, request.param != "empty_data", results)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_copes_with_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+def test_query_matches_its_statement(run, name):
+    expected = stated_result(name, run.data_dir)
+    assert expected.num_rows > 0 or not run.has_rows
+    assert_same_table(run.results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(stated_queries())))
@@ -42,4 +63,5 @@ def test_other_queries_give_nothing_for_empty_tables(spark, empty_data, name):
     ],
 )
 def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_data, as_if_large, name):
-    check(spark, name, awkward_data)
+    result = QUERIES[name](spark, awkward_data).toArrow()
+    assert_same_table(result, stated_result(name, awkward_data))
