@@ -26,7 +26,7 @@ _OPTIONS = {
     "landing": {"required": True, "help": "folder in which workbooks land"},
     "exchange": {"required": True, "help": "folder of CSV files"},
     "output": {"required": True, "help": "folder to write to"},
-    "staging": {"help": "Parquet staging table; by default the warehouse's own"},
+    "staging": {"help": "staged rows, as Parquet or a table store; by default the warehouse's"},
     "source": {"required": True, "help": "growing Parquet folder of staged rows"},
     "sheet": {"default": STANDARD_LAYOUT.sheet_name, "help": "the sheet that holds the matrix"},
     "files": {"default": "*", "help": "only workbooks named like this, e.g. '*_2024-04-01.xlsx'"},
@@ -186,12 +186,12 @@ def watch_workbooks(spark: SparkSession, args: Arguments) -> None:
     ingest.ingest_workbooks(files, store, args.exchange, layout, args.interval).awaitTermination()
 
 
-@_command("exchange", "warehouse", "interval", "files_per_batch")
+@_command("exchange", "output", "interval", "files_per_batch")
 def watch_csv(spark: SparkSession, args: Arguments) -> None:
-    """Append each CSV file to staging once as it appears."""
+    """Append each CSV file once to a staging store, which loads then name as --staging."""
     files = watch_files(spark, args.exchange, args.files_per_batch)
     files = files.withColumnRenamed("content", "body")
-    ingest.ingest_csv(files, _warehouse(spark, args), args.interval).awaitTermination()
+    ingest.ingest_csv(files, TableStore(spark, args.output), args.interval).awaitTermination()
 
 
 @_command("source", "warehouse", "interval", "files_per_batch")
@@ -248,7 +248,10 @@ def _warehouse(spark: SparkSession, args: Arguments) -> TableStore:
 
 def _warehouse_and_staging(spark: SparkSession, args: Arguments) -> tuple[TableStore, DataFrame]:
     store = _warehouse(spark, args)
-    return store, read_table(spark, STAGED, args.staging) if args.staging else store.read(STAGED)
+    holder = TableStore(spark, args.staging) if args.staging else store
+    if args.staging and not holder.has(STAGED):
+        return store, read_table(spark, STAGED, args.staging)
+    return store, holder.read(STAGED)
 
 
 def _latest_star(spark: SparkSession, args: Arguments) -> reports.Star:

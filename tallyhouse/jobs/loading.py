@@ -4,6 +4,7 @@
 tables together, so after a stop it is simply run again.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,13 @@ from tallyhouse.model import (
     Dimension,
 )
 from tallyhouse.operators.cleaning import clean_rows, first_clean_date, rejected_rows
-from tallyhouse.operators.dimensions import daily_texts, delivered_members, merge_versions
+from tallyhouse.operators.dimensions import (
+    daily_texts,
+    delivered_members,
+    insert_members,
+    member_rows,
+    merge_versions,
+)
 from tallyhouse.operators.facts import (
     as_facts,
     attach_current_keys,
@@ -38,7 +45,7 @@ from tallyhouse.operators.facts import (
     unmatched_rows,
 )
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import report_dates
+from tallyhouse.operators.snapshots import latest_date, report_dates
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
 
@@ -99,14 +106,16 @@ def load_dimension(
     pending = staged.where(after_date(latest_loaded_date(store)))
     if applied := _applied_through(store, dimension):
         pending = pending.where(on_dates([applied]) | after_date(applied))
-    members = materialise(delivered_members(clean_rows(pending), [dimension]))
+    stored, clean = stored_versions(store, [dimension]), clean_rows(pending)
     with store.change() as change:
-        if dimension.keeps_history:
-            _list_conflicts(change, members, ignore_case)
-        merge = merge_versions(stored_versions(store, [dimension]), members, ignore_case)
-        write_dimensions(change, merge.versions, [dimension])
-        if dimension.keeps_history and (dates := report_dates(members)):
-            change.set_mark(applied_mark(dimension), dates[-1].isoformat())
+        if not dimension.keeps_history:
+            versions = insert_members(stored, member_rows(clean, [dimension]))
+            write_dimensions(change, versions, [dimension])
+            return
+        texts = _settle_texts(change, clean, [dimension], ignore_case)
+        write_dimensions(change, merge_versions(stored, texts, ignore_case).versions, [dimension])
+        if last := latest_date(texts):
+            change.set_mark(applied_mark(dimension), last.isoformat())
 
 
 def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False) -> list[date]:
@@ -139,8 +148,8 @@ def rebuild_dimensions(store: TableStore, staged: DataFrame) -> None:
     """Build both Type-2 dimensions anew from all staged dates, in a store without facts."""
     if store.dates(FACTS):
         raise ValueError("new keys would orphan the stored facts; use rebuild_warehouse")
-    members = delivered_members(clean_rows(staged), TYPE_2_DIMENSIONS)
-    merge = merge_versions(stored_versions(store, TYPE_2_DIMENSIONS).limit(0), members)
+    texts = daily_texts(delivered_members(clean_rows(staged), TYPE_2_DIMENSIONS))
+    merge = merge_versions(stored_versions(store, TYPE_2_DIMENSIONS).limit(0), texts)
     with store.change() as change:
         write_dimensions(change, merge.versions, TYPE_2_DIMENSIONS)
 
@@ -185,22 +194,20 @@ def _load(change: Change, stored: DataFrame, staged: DataFrame) -> None:
     """One scan of the rows gives the dimensions and their conflicts, and a second the facts."""
     log_load(change, staged)
     clean = clean_rows(staged)
-    members = materialise(delivered_members(clean, DIMENSIONS))
-    _list_conflicts(change, members)
-    merge = merge_versions(stored, members)
+    merge = merge_versions(stored, _settle_texts(change, clean, DIMENSIONS))
     write_dimensions(change, merge.versions)
     change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(merge.timeline))))
 
 
-def _list_conflicts(change: Change, members: DataFrame, ignore_case: bool = False) -> None:
-    conflicts = (
-        daily_texts(members, ignore_case)
-        .where("text_count > 1")
-        .withColumnRenamed("member_text", "kept_text")
-        .select(*TEXT_CONFLICTS.columns)
-    )
+def _settle_texts(
+    change: Change, clean: DataFrame, dimensions: Sequence[Dimension], ignore_case: bool = False
+) -> DataFrame:
+    """Choose one text per code and date, and list in ``text_conflicts`` where several competed."""
+    texts = materialise(daily_texts(delivered_members(clean, dimensions), ignore_case))
+    conflicts = texts.where("text_count > 1").withColumnRenamed("member_text", "kept_text")
     listed = change.store.read(TEXT_CONFLICTS)
     change.append(TEXT_CONFLICTS, conflicts.join(listed, TEXT_CONFLICTS.columns, "left_anti"))
+    return texts
 
 
 def _never_loaded(past_rows: DataFrame, log: DataFrame) -> DataFrame:

@@ -83,16 +83,15 @@ def daily_texts(members: DataFrame, ignore_case: bool = False) -> DataFrame:
         members.withColumns(_matching(ignore_case))
         .groupBy(*_MATCHED_MEMBER, "report_date")
         .agg(F.expr("min(struct(member_text, code)) AS chosen"), F.expr("count(*) AS text_count"))
-        .select(*_MATCHED_MEMBER, "chosen.*", "report_date", "text_count")
+        .select("dimension", "chosen.*", "report_date", "text_count")
     )
 
 
-def text_spells(members: DataFrame, ignore_case: bool = False) -> DataFrame:
-    """The periods in which a code kept one text. Dates on which it is absent change nothing."""
+def text_spells(texts: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """From ``daily_texts``, the periods in which a code kept one text, absent days included."""
     by_date = Window.partitionBy(*_MATCHED_MEMBER).orderBy("report_date")
     changes = (
-        daily_texts(members, ignore_case)
-        .withColumn("match_text", _matching(ignore_case)["match_text"])
+        texts.withColumns(_matching(ignore_case))
         .withColumn("text_before", F.lag("match_text").over(by_date))
         .where("match_text IS DISTINCT FROM text_before")
         .withColumn("end_date", F.lead("report_date").over(by_date))
@@ -123,6 +122,15 @@ def assign_keys(spells: DataFrame, stored: DataFrame) -> DataFrame:
     return numbered.withColumn("version_key", key).drop("number", "highest_key")
 
 
+def insert_members(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """The insert-only load: the stored members, and each delivered code that they lack."""
+    first_seen = members.groupBy(*MEMBER).agg(F.expr("min(report_date) AS start_date"))
+    new = first_seen.join(stored, MEMBER, "left_anti").selectExpr(
+        "*", "code AS member_text", "bigint(NULL) AS version_key", "date(NULL) AS end_date"
+    )
+    return stored.unionByName(assign_keys(new, stored).select(*VERSION_COLUMNS))
+
+
 def close_versions(stored: DataFrame, spells: DataFrame, ignore_case: bool = False) -> DataFrame:
     """End each open version on the first date on which its code came with another text."""
     first = spells.where("is_first").selectExpr(
@@ -136,8 +144,8 @@ def close_versions(stored: DataFrame, spells: DataFrame, ignore_case: bool = Fal
     return joined.withColumn("end_date", end_date).select(*VERSION_COLUMNS)
 
 
-def merge_versions(stored: DataFrame, members: DataFrame, ignore_case: bool = False) -> Merge:
-    """Apply deliveries that follow the stored history: close changed versions and open new ones.
+def merge_versions(stored: DataFrame, texts: DataFrame, ignore_case: bool = False) -> Merge:
+    """Apply ``daily_texts`` that follow the stored history: close changed versions, open new ones.
 
     Stored versions change only in ``end_date``. With ``ignore_case``, codes and texts that differ
     only in case or trailing spaces are the same, as under a case-insensitive SQL collation.
@@ -150,17 +158,17 @@ def merge_versions(stored: DataFrame, members: DataFrame, ignore_case: bool = Fa
         .groupBy(*carried_on)
         .agg(F.expr("max(version_key) AS version_key"))
     )
-    spells = text_spells(members, ignore_case).join(open_keys, carried_on, "left")
+    spells = text_spells(texts, ignore_case).join(open_keys, carried_on, "left")
     timeline = assign_keys(spells, stored)
     opened = timeline.where("is_new").select(*VERSION_COLUMNS)
     return Merge(close_versions(stored, timeline, ignore_case).union(opened), timeline)
 
 
-def rebuild_versions(stored: DataFrame, members: DataFrame) -> Merge:
-    """Rewrite the history of the codes in ``members`` from all that is known about them.
+def rebuild_versions(stored: DataFrame, texts: DataFrame) -> Merge:
+    """Rewrite the history of some codes from their ``daily_texts`` of all dates.
 
     This is how deliveries that arrive out of order are applied. A version that was stored with the
-    same text and start keeps its key. Codes not in ``members`` stay as they are.
+    same text and start keeps its key. Other codes stay as they are.
     """
     old_keys = stored.groupBy(
         F.expr("dimension AS old_dimension"),
@@ -172,7 +180,7 @@ def rebuild_versions(stored: DataFrame, members: DataFrame) -> Merge:
         """dimension = old_dimension AND code = old_code AND member_text = old_text
            AND (old_start IS NULL OR start_date = old_start)"""
     )
-    spells = text_spells(members).join(old_keys, same_version, "left").select(*VERSION_COLUMNS)
+    spells = text_spells(texts).join(old_keys, same_version, "left").select(*VERSION_COLUMNS)
     timeline = assign_keys(spells, stored)
     untouched = stored.join(timeline.where(is_open()), MEMBER, "left_anti")
     return Merge(timeline.select(*VERSION_COLUMNS).unionByName(untouched), timeline)

@@ -105,7 +105,10 @@ def drop_resent_records(
 
     def apply(change: Change, batch: DataFrame) -> None:
         records = batch.select(*DISTINCT_RECORDS.columns).distinct()
-        seen = store.read(DISTINCT_RECORDS, [*report_dates(batch), None])
-        change.append(DISTINCT_RECORDS, records.subtract(seen))
+        if store.has(DISTINCT_RECORDS):
+            seen = store.read(DISTINCT_RECORDS, [*report_dates(batch), None])
+            same = [records[name].eqNullSafe(seen[name]) for name in records.columns]
+            records = records.join(seen, same, "left_anti")
+        change.append(DISTINCT_RECORDS, records)
 
     return start_stream(staged, store, "resends", apply, interval)

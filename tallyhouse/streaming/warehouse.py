@@ -14,7 +14,7 @@ from tallyhouse.jobs.warehouse import (
 from tallyhouse.model import DIMENSIONS, FACTS, QUARANTINE, TYPE_2_DIMENSIONS, Table
 from tallyhouse.operators.cleaning import clean_rows, rejected_rows
 from tallyhouse.operators.corrections import key_moves
-from tallyhouse.operators.dimensions import MEMBER, delivered_members, rebuild_versions
+from tallyhouse.operators.dimensions import MEMBER, daily_texts, delivered_members, rebuild_versions
 from tallyhouse.operators.facts import as_facts, attach_keys, attach_members, timeline_keys
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
@@ -69,7 +69,7 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
     change.append(SIGHTINGS, arrived.subtract(earlier))
 
     stored = stored_versions(store)
-    merge = rebuild_versions(stored, arrived.unionByName(earlier))
+    merge = rebuild_versions(stored, daily_texts(arrived.unionByName(earlier)))
     write_dimensions(change, merge.versions)
     change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(merge.timeline))))
     if store.dates(FACTS):

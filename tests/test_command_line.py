@@ -141,8 +141,8 @@ def test_the_whole_run_in_one_command_twice(spark, landing, loaded, tmp_path, ca
 def test_watching_the_folders_leads_to_the_same_warehouse(spark, landing, loaded, tmp_path):
     exchange, warehouse = tmp_path / "exchange", tmp_path / "warehouse"
     run("watch-workbooks", landing=landing, exchange=exchange)
-    run("watch-csv", exchange=exchange, warehouse=warehouse, files_per_batch=1)
-    run("catch-up", warehouse=warehouse)
+    run("watch-csv", exchange=exchange, output=tmp_path / "staging", files_per_batch=1)
+    run("catch-up", warehouse=warehouse, staging=tmp_path / "staging")
     assert star_contents(TableStore(spark, str(warehouse))) == star_contents(loaded)
 
 
@@ -153,6 +153,37 @@ def test_the_daily_load_starts_from_given_tables(spark, awkward_data, tmp_path,
     assert capsys.readouterr().out == "loaded 2024-04-01\n"
 
 
+def test_correcting_and_exporting(spark, awkward_warehouse, awkward_data, tmp_path, capsys):
+    warehouse, dates = awkward_warehouse.root, awkward_warehouse.dates(FACTS)
+    staging = f"{awkward_data}/staged_registrations.parquet"
+    run("repair", warehouse=warehouse, history="icd")
+    run("merge-late", warehouse=warehouse, staging=staging, history="icd")
+    run("reload-past", warehouse=warehouse, staging=staging)
+    assert capsys.readouterr().out == "loaded 2024-01-20, 2024-03-29\n"
+
+    run("roll-back", warehouse=warehouse)
+    run("export-flat", warehouse=warehouse, output=tmp_path / "flat")
+    exported = [line.rpartition("=")[2] for line in capsys.readouterr().out.splitlines()]
+    assert exported == sorted(["2024-01-20", *map(str, dates[:-1])])
+    run("export-matrix", warehouse=warehouse, output=tmp_path / "matrix")
+    assert list((tmp_path / "matrix").glob("*.csv"))
+    run("unused-folders", warehouse=warehouse)
+    assert capsys.readouterr().out.count("/dim_icd/") == 2
+
+
+def test_stepwise_and_streamed_loads_by_command(spark, awkward_data, tmp_path):
+    staging = f"{awkward_data}/staged_registrations.parquet"
+    stepwise, streamed = tmp_path / "stepwise", tmp_path / "streamed"
+    run("create", warehouse=stepwise)
+    for name in ("icd", "gender", "region"):
+        run("load-dimension", warehouse=stepwise, staging=staging, dimension=name, ignore_case=[])
+    run("load-facts", warehouse=stepwise, staging=staging, ignore_case=[])
+    run("watch-staging", source=staging, warehouse=streamed)
+    one, other = (TableStore(spark, str(root)).read(FACTS) for root in (stepwise, streamed))
+    figures = "report_date", "cumulative_totals"
+    assert rows_of(one.select(*figures)) == rows_of(other.select(*figures))
+
+
 def test_a_named_query_is_saved_whole(spark, awkward_data, tmp_path):
     run("query", name="matrix_unpivot", data=awkward_data, save=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
