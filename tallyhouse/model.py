@@ -5,11 +5,16 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name and column types. Tables ``by_date`` are stored divided by report date."""
+    """A table's name and column types.
+
+    Tables ``by_date`` are stored divided by report date. A null in a ``not_null`` column fails the
+    write, which Parquet alone would not.
+    """
 
     name: str
     fields: dict[str, str]
     by_date: bool = False
+    not_null: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -117,12 +122,16 @@ _VALIDITY = {"start_date": "date", "end_date": "date"}
 DIM_ICD = Table(
     "dim_icd",
     {"icd_key": "bigint", "icd_code": "string", "icd_description": "string", **_VALIDITY},
+    not_null=("icd_key", "icd_code", "icd_description", "start_date"),
 )
 DIM_REGION = Table(
     "dim_region",
     {"region_key": "bigint", "region_code": "string", "region_name": "string", **_VALIDITY},
+    not_null=("region_key", "region_code", "region_name", "start_date"),
+)
+DIM_GENDER = Table(
+    "dim_gender", {"gender_key": "bigint", "sex": "string"}, not_null=("gender_key", "sex")
 )
-DIM_GENDER = Table("dim_gender", {"gender_key": "bigint", "sex": "string"})
 FACTS = Table(
     "fact_registrations",
     {
@@ -133,6 +142,7 @@ FACTS = Table(
         "report_date": "date",
     },
     by_date=True,
+    not_null=("icd_key", "gender_key", "region_key", "cumulative_totals", "report_date"),
 )
 STAR_TABLES = (FACTS, DIM_ICD, DIM_GENDER, DIM_REGION)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import WORKBOOK_SUFFIX, parse_count, parse_date
 from tallyhouse.model import DELIVERY, RECORD_FIELDS, STAGING_LIMITS
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.files import relative_path, scan_folder, spread, write_files
 from tallyhouse.sources.scratch import materialise
 
@@ -50,9 +51,13 @@ def read_published(spark: SparkSession, folder: str) -> DataFrame:
 
     Their quotes are known to pair up, so a line break inside a cell is read back as part of it.
     """
-    reader = spark.read.schema(_FIELDS_AS_TEXT).options(**_READ_OPTIONS)
-    fields = reader.csv(folder, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
-    return _judge(fields.select(*_origin(spark, folder), "*", _csv_line().alias("line")))
+    # Under any other names than the header's, Spark would log a warning for every file.
+    names = dict(zip(HEADER.split(","), RECORD_FIELDS))
+    schema = ", ".join(f"`{name}` string" for name in [*names, "malformed"])
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
+    text = reader.csv(folder, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    fields = text.select(*_origin(spark, folder), "*").withColumnsRenamed(names)
+    return _judge(fields.withColumn("line", _csv_line()))
 
 
 def read_exchange(
@@ -109,8 +114,7 @@ def _split_file_lines(text: DataFrame, origin: list[Column]) -> DataFrame:
     )
     openings = lines.where("piece_start = 0").groupBy("source_file")
     headers = openings.agg(F.min("serial").alias("serial")).select("serial")
-    # One number per large file: 100 TB in 32 MB files makes 25 MB.
-    return lines.join(F.broadcast(headers), "serial", "left_anti").select(*DELIVERY, "line")
+    return lookup(lines, headers, "serial", "left_anti").select(*DELIVERY, "line")
 
 
 def _judge_lines(lines: DataFrame) -> DataFrame:

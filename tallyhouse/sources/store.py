@@ -39,6 +39,13 @@ def _day(label: str) -> date | None:
     return None if label == _UNDATED else date.fromisoformat(label)
 
 
+def _as_declared(table: Table, column: str) -> str:
+    value = f"CAST({column} AS {table.fields[column]})"
+    if column in table.not_null:
+        value = f"nvl({value}, raise_error('{table.name}.{column} must not be null'))"
+    return f"{value} AS {column}"
+
+
 class TableStore:
     """The tables under ``root``, as of the newest commit when the store was opened.
 
@@ -198,8 +205,7 @@ class Change:
     def _write(self, table: Table, rows: DataFrame) -> dict:
         load = uuid.uuid4().hex
         location = f"{self.store.root}/{table.name}/load={load}"
-        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in table.fields.items())
-        writer = rows.selectExpr(*casts).write
+        writer = rows.selectExpr(*(_as_declared(table, column) for column in table.columns)).write
         if not table.by_date:
             writer.parquet(location)
             return {"load": load}

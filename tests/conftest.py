@@ -23,8 +23,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Short jobs end before the JVM's optimising compiler has paid for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with summer time, in which any slip between local and stored time would show.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         }

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.model import DIM_GENDER, DIM_ICD, DIM_REGION, FACTS, REJECTED_LINES, STAR_TABLES
+from tallyhouse.plans.catalogue import QUERIES
 from tallyhouse.sources.store import TableStore
 from tests.builders import published_sheet, put_files, workbook
 from tests.compare import rows_of, star_contents
@@ -184,6 +186,11 @@ def test_stepwise_and_streamed_loads_by_command(spark, awkward_data, tmp_path):
     assert rows_of(one.select(*figures)) == rows_of(other.select(*figures))
 
 
+def test_the_readme_describes_every_named_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_named_query_is_saved_whole(spark, awkward_data, tmp_path):
     run("query", name="matrix_unpivot", data=awkward_data, save=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6

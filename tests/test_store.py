@@ -8,12 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.model import DIM_GENDER, FACTS
+from tallyhouse.model import DIM_GENDER, FACTS, Table
 from tallyhouse.sources.scratch import shared_folder
 from tallyhouse.sources.store import TableStore
 from tests.builders import day, frame, write_tables
 from tests.compare import rows_of
 
+# Like the facts, but undated rows are allowed.
+LOOSE = Table("loose", FACTS.fields, by_date=True)
+
 
 def facts(total: int, *days: int | None) -> list[tuple]:
     return [(1, 1, 1, total, number and day(number)) for number in days]
@@ -48,24 +51,30 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 
 def test_dates_are_replaced_without_touching_any_file(spark, store, tmp_path):
-    given = write_tables(tmp_path / "given", {FACTS: facts(10, 1, 2, 3, None)})
+    given = write_tables(tmp_path / "given", {LOOSE: facts(10, 1, 2, 3, None)})
     with store.change() as change:
-        change.adopt(FACTS, f"{given}/{FACTS.name}.parquet")
-        change.append(FACTS, frame(spark, FACTS, facts(20, 3, 4, 5)))
+        change.adopt(LOOSE, f"{given}/{LOOSE.name}.parquet")
+        change.append(LOOSE, frame(spark, LOOSE, facts(20, 3, 4, 5)))
     earlier, files = TableStore(spark, store.root), files_under(tmp_path)
 
     with store.change() as change:
-        change.replace_dates(FACTS, frame(spark, FACTS, facts(30, 3, None)), [day(2), day(5)])
+        change.replace_dates(LOOSE, frame(spark, LOOSE, facts(30, 3, None)), [day(2), day(5)])
 
-    assert rows_of(store.read(FACTS)) == Counter(facts(10, 1) + facts(20, 4) + facts(30, 3, None))
-    assert rows_of(store.read(FACTS, [day(1), day(2), None])) == Counter(
+    assert rows_of(store.read(LOOSE)) == Counter(facts(10, 1) + facts(20, 4) + facts(30, 3, None))
+    assert rows_of(store.read(LOOSE, [day(1), day(2), None])) == Counter(
         facts(10, 1) + facts(30, None)
     )
-    assert store.dates(FACTS) == [day(1), day(3), day(4)]
-    assert earlier.read(FACTS).count() == 7
+    assert store.dates(LOOSE) == [day(1), day(3), day(4)]
+    assert earlier.read(LOOSE).count() == 7
     assert files.items() <= files_under(tmp_path).items()
 
 
+def test_a_null_in_a_required_column_fails_the_change(spark, store):
+    with pytest.raises(PySparkException, match="must not be null"), store.change() as change:
+        change.append(FACTS, frame(spark, FACTS, facts(1, 1, None)))
+    assert not store.has(FACTS)
+
+
 def test_reading_one_date_opens_only_its_folder(spark, store):
     with store.change() as change:
         change.append(FACTS, frame(spark, FACTS, facts(1, 1, 2)))
