@@ -23,6 +23,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # Thousands of tiny queries: few tasks for each, and no history of them in memory.
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
             # A zone with summer time, in which any slip between local and stored time would show.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         }
