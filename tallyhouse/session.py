@@ -16,8 +16,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Split an oversized join partition even when that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM's own lower-casing spares every executor some seconds of loading ICU tables.
-    "spark.sql.icu.caseMappings.enabled": "false",
+    # Files and texts are long values, and Spark would hand Python 64 MB of them at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # Settings that take effect only when the session starts.
