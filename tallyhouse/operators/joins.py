@@ -1,5 +1,6 @@
 """Joining many rows to a lookup table, whatever its size and however skewed the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from tallyhouse.sources.tables import estimated_bytes
 # The session setting for the most bytes that a lookup table may have and still be broadcast.
 BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 96 * 2**20
-# A key is hot if it holds more than one row in this many, so there are fewer hot keys than this.
+# The most keys that are salted. Any other holds less than one row in this many.
 HOT_KEY_BOUND = 1000
 
 # Spark's size estimates start from compressed files, so they must undercut the limit by this much.
@@ -24,27 +25,50 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one or few rows per key: inner, left, semi or anti.
 
-    A table found to be small is broadcast, and ``rows`` stay where they are. Otherwise the rows of
-    the hot keys, such as London's, meet a broadcast of just those keys, and only the rest are
-    shuffled. Adaptive execution splits any partition that is still too large.
+    A table found to be small is broadcast, and ``rows`` stay where they are. Any other is joined
+    by ``salted_join``.
     """
-    keys = [on] if isinstance(on, str) else list(on)
     table, is_small = _check_size(table)
     if is_small:
-        return _join(rows, F.broadcast(table), keys, how, condition)
+        return _join(rows, F.broadcast(table), _as_list(on), how, condition)
+    return salted_join(rows, table, on, how, condition, key_counts)
 
-    hot = _hot_hashes(rows, keys)
-    if not hot:
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """One shuffle join in which the rows of a hot key, such as London's, are shared among tasks.
+
+    Each hot key gets as many salt values as its share of the rows calls for, and its rows of
+    ``table`` are repeated for each. Adaptive execution splits any partition still too large.
+    ``key_counts``, the keys of ``rows`` with a ``count``, saves the pass that finds the hot keys.
+    """
+    keys = _as_list(on)
+    if key_counts is None:
+        key_counts = rows.select(*keys, F.lit(1).alias("count"))
+    salts = _salts_by_hash(key_counts, keys)
+    if not salts:
         return _join(rows, table, keys, how, condition)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    hot_part, is_small = _check_size(table.where(is_hot))
-    hot_part = F.broadcast(hot_part) if is_small else hot_part
-    return _join(rows.where(is_hot), hot_part, keys, how, condition).unionByName(
-        _join(rows.where(~is_hot), table, keys, how, condition)
-    )
+    key_hash = F.xxhash64(*keys)
+    listed = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    ways = F.when(key_hash.isin(*salts), listed[key_hash]).otherwise(1)
+    # A salt made from the row itself is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash("*"), ways))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
+
+
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def _check_size(table: DataFrame) -> tuple[DataFrame, bool]:
@@ -57,11 +81,16 @@ def _check_size(table: DataFrame) -> tuple[DataFrame, bool]:
     return table, (size or 0) <= limit
 
 
-def _hot_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
+def _salts_by_hash(key_counts: DataFrame, keys: list[str]) -> dict[int, int]:
     """Hashes stand for the keys, so that null keys and keys of several columns need no care."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    all_rows = counts.select(F.sum("count")).scalar()
-    return [row.hash for row in counts.where(F.col("count") * HOT_KEY_BOUND > all_rows).collect()]
+    hashed = key_counts.select(F.xxhash64(*keys).alias("hash"), "count")
+    sizes = hashed.rollup("hash").agg(F.sum("count").alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size")).limit(HOT_KEY_BOUND + 1).collect())
+    all_rows = largest.pop(None, 0)
+    partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No salt value is left with more than half of an average partition.
+    salts = {key: math.ceil(2 * partitions * size / all_rows) for key, size in largest.items()}
+    return {key: count for key, count in salts.items() if count > 1}
 
 
 def _join(
