@@ -129,13 +129,14 @@ def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
+def connect(uri: str) -> tuple[fs.FileSystem, str]:
+    """The storage behind a URI, as tasks reach it, and the path within it."""
     # Arrow knows Hadoop's s3a scheme as s3.
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def _list_top(uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     names = [entry.base_name for entry in storage.get_file_info(fs.FileSelector(root))]
     yield pa.record_batch({"name": pa.array(names, pa.string())})
 
@@ -143,7 +144,7 @@ def _list_top(uri: str) -> Iterator[pa.RecordBatch]:
 def _list_empty(
     batches: Iterator[pa.RecordBatch], uri: str, pattern: str
 ) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     for name in (name for batch in batches for name in batch["name"].to_pylist()):
         top = storage.get_file_info(posixpath.join(root, name))
         below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
@@ -162,7 +163,7 @@ def _join_neighbours(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
 def _write_partition(
     batches: Iterator[pa.RecordBatch], uri: str, opening: bytes
 ) -> Iterator[pa.RecordBatch]:
-    storage, root = _connect(uri)
+    storage, root = connect(uri)
     pieces = itertools.chain.from_iterable(map(_join_neighbours, batches))
     for path, file_pieces in itertools.groupby(pieces, itemgetter(0)):
         if path.startswith("/") or ".." in path.split("/"):

@@ -36,6 +36,10 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for one that the caller has just made."""
+        self._files.delete(self._path, True)
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop.Path(self._path, name))
         try:

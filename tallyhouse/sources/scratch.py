@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +43,33 @@ def materialise_as_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which an iterated join multiplies without end.
     """
-    location = run_folder(rows.sparkSession, "table")
+    return _write_and_read(rows, run_folder(rows.sparkSession, "table"))
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A folder for the intermediate results of one job. See ``scratch_space``."""
+
+    root: str
+
+    def new_path(self) -> str:
+        return f"{self.root}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, into a table that outlives any executor."""
+        return _write_and_read(rows, self.new_path())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """A new folder in the shared one, removed on leaving. Results must be saved elsewhere."""
+    root = run_folder(spark, purpose)
+    try:
+        yield Scratch(root)
+    finally:
+        Folder(spark, root).remove()
+
+
+def _write_and_read(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
