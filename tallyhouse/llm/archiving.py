@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import text_or_empty
 from tallyhouse.llm.warc import read_warc, write_warc
 from tallyhouse.llm.warc_records import HTTP_RESPONSE
-from tallyhouse.operators.joins import salted_join
+from tallyhouse.operators.joins import lookup, salted_join
 from tallyhouse.sources.scratch import Scratch, materialise_as_table, scratch_space
 
 PAGE_ID_HEADER = "page-id"
@@ -41,7 +41,7 @@ def archive_pages(
             "Content-Type": F.lit("text/html; charset=utf-8"),
             "Content-Length": F.length("payload").cast("string"),
         }
-        records = salted_join(rows, revisits, "page_id", "left", F.expr("identity = shared")).select(
+        records = lookup(rows, revisits, "page_id", "left", F.expr("identity = shared")).select(
             F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
             _record_id("page_id", date).alias("record_id"),
             F.lit(date).alias("date"),
@@ -91,7 +91,8 @@ def _revisits(rows: DataFrame, scratch: Scratch) -> DataFrame:
     pages = scratch.table(rows.select("page_id", "identity"))
     groups = pages.groupBy("identity").agg(F.expr("max(page_id) response_id"), F.expr("count(*) n"))
     joined = salted_join(pages, groups.where("n > 1"), "identity").where("page_id < response_id")
-    return scratch.table(joined.selectExpr("page_id", "identity AS shared", "response_id").distinct())
+    revisits = joined.selectExpr("page_id", "identity AS shared", "response_id")
+    return scratch.table(revisits.distinct())
 
 
 def _record_id(page_id: str, date: str) -> Column:
