@@ -1,4 +1,7 @@
-"""Applying the decisions of corpus-wide operators to the documents themselves."""
+"""Applying the decisions of corpus-wide operators to the documents themselves.
+
+There is a decision for every document, so they are never broadcast. Texts are shuffled once, by id.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,8 @@ def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     No verdict can name a row without an id, so such rows stay.
     """
-    kept = documents.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept_ids = verdicts.where("kept").select("doc_id").hint("merge")
+    kept = documents.join(kept_ids, "doc_id", "left_semi")
     nameless = documents.where(F.isnull("doc_id"))
     return nameless.distinct().unionByName(kept.distinct())
 
@@ -19,6 +23,6 @@ def repeat_documents(documents: DataFrame, draws: DataFrame) -> DataFrame:
 
     No draw can name a row without an id, so such rows go.
     """
-    epochs = draws.groupBy("doc_id").agg(F.max("epoch").alias("last_epoch"))
+    epochs = draws.groupBy("doc_id").agg(F.max("epoch").alias("last_epoch")).hint("merge")
     drawn = documents.select("doc_id", F.struct("*").alias("row")).join(epochs, "doc_id")
     return drawn.selectExpr("row", "explode(sequence(0, last_epoch))").select("row.*")
