@@ -24,6 +24,9 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.training import labelled_sample
 from tallyhouse.sources.scratch import scratch_space
 
+# How strongly the squared gradients that a bucket has seen slow it down.
+_WEAR = 10
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -34,11 +37,12 @@ class QualitySettings:
     """
 
     buckets: int = 2**18
-    dimensions: int = 16
+    dimensions: int = 10
     gram_lengths: tuple[int, ...] = (2, 3, 4)
-    epochs: int = 5
-    min_updates: int = 10_000
-    learning_rate: float = 0.2
+    epochs: int = 3
+    min_updates: int = 5_000
+    embedding_rate: float = 100.0
+    output_rate: float = 0.3
     max_rows: int = 6_000
     max_bytes: int = 32 * 2**20
     seed: int = 0
@@ -74,7 +78,9 @@ def train_quality_model(
     return fit_embeddings(examples["text"].combine_chunks(), examples["label"].to_numpy(), settings)
 
 
-def score_quality(documents: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: QualityModel, text_column: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability of label 1, and ``predicted``, 1 from a score of 0.5 on.
 
     Every word of a text counts. A null or empty text gets the score of the softmax's bias alone.
@@ -102,11 +108,15 @@ def score_quality(documents: DataFrame, model: QualityModel, text_column: str =
 
 
 def fit_embeddings(texts: pa.Array, labels: np.ndarray, settings: QualitySettings) -> QualityModel:
-    """Descend one document at a time, in seeded order, at a rate that falls to nothing."""
-    random = np.random.default_rng(settings.seed)
-    embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-    output = random.normal(0, settings.dimensions**-0.5, (settings.dimensions, 2)).astype(np.float32)
-    bias = np.zeros(2, np.float32)
+    """Descend one document at a time, in seeded order, at rates that fall to nothing.
+
+    Averaging leaves each embedding a tiny gradient, so their rate is high. As in AdaGrad, a bucket
+    slows down with the gradients it has seen, which keeps the common ones from overshooting.
+    """
+    random, size = np.random.default_rng(settings.seed), settings.dimensions
+    embeddings, bias = np.zeros((settings.buckets, size), np.float32), np.zeros(2, np.float32)
+    output = random.normal(0, size**-0.5, (size, 2)).astype(np.float32)
+    bucket_wear, output_wear = np.ones(settings.buckets, np.float32), 1.0
     bags = [feature_bag(texts[n : n + 1], settings) for n in range(len(texts))]
     epochs = max(settings.epochs, math.ceil(settings.min_updates / len(bags))) if bags else 0
     order = [n for _ in range(epochs) for n in random.permutation(len(bags))]
@@ -117,10 +127,14 @@ def fit_embeddings(texts: pa.Array, labels: np.ndarray, settings: QualitySetting
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp.reduce(logits))
         error[labels[n]] -= 1
-        error *= settings.learning_rate * (1 - step / len(order))
-        # Scaled so that the average moves as far for a long document as for a short one.
-        embeddings[buckets] = vectors - np.outer(shares / (shares @ shares or 1), output @ error)
-        output -= np.outer(hidden, error) / (1 + hidden @ hidden)
+        gradient, remaining = output @ error, 1 - step / len(order)
+
+        bucket_wear[buckets] += _WEAR * shares**2 * (gradient @ gradient)
+        rates = remaining * settings.embedding_rate / np.sqrt(bucket_wear[buckets])
+        embeddings[buckets] = vectors - np.outer(rates * shares, gradient)
+        output_wear += (1 + hidden @ hidden) * (error @ error)
+        error *= remaining * settings.output_rate / math.sqrt(output_wear)
+        output -= np.outer(hidden, error)
         bias -= error
     return QualityModel(settings, embeddings, output, bias)
 
