@@ -1,6 +1,6 @@
 """Toxic passages as the maximal-scoring segments of a text's token log-odds.
 
-Only whole documents are labelled. A *term* is a word, or the first few letters of one, which
+Only whole documents are labelled. A *term* is a word, or a stem that longer words start with, which
 carries what is learned over to unseen inflections. The terms that are clearly commoner in toxic
 documents get their log-odds under a Dirichlet prior, and all others share one, slightly negative.
 Segments are weighed against those that clean text of the same length gives by chance, and the
@@ -44,7 +44,7 @@ class ToxicitySettings:
     ``prior_documents``, shared like all words. Passages up to ``significance`` are reported.
     """
 
-    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
+    stem_lengths: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     prior_documents: float = 1.0
     min_log_odds: float = 2.0
     min_support: float = 8.0
@@ -145,7 +145,7 @@ def score_toxicity(
 
 
 def _terms(words: Iterable[str], stem_lengths: Sequence[int]) -> set[str]:
-    stems = {word[:n] + _STEM_MARK for word in words for n in stem_lengths if n <= len(word)}
+    stems = {word[:n] + _STEM_MARK for word in words for n in stem_lengths if n < len(word)}
     return stems.union(words)
 
 
