@@ -35,7 +35,7 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 @dataclass(frozen=True)
 class ExtremeValueLaw:
-    """By chance, n tokens hold ``rate * n * exp(-decay * s)`` segments that score s or more.
+    """By chance, n tokens hold ``rate * n * exp(-decay * x)`` segments of ``floor + x`` or more.
 
     The best of them then follows a Gumbel distribution; see Karlin and Altschul, "Methods for
     Assessing the Statistical Significance of Molecular Sequence Features" (1990).
@@ -43,21 +43,22 @@ class ExtremeValueLaw:
 
     rate: float
     decay: float
+    floor: float
 
     def surprise(self, score: float, n_tokens: int) -> float:
         """Minus the logarithm of how many such segments chance would give."""
-        return self.decay * score - math.log(self.rate * n_tokens)
+        return self.decay * (score - self.floor) - math.log(self.rate * n_tokens)
 
     def p_value(self, score: float, n_tokens: int) -> float:
         """The chance of at least one such segment."""
         return -math.expm1(-math.exp(-self.surprise(score, n_tokens)))
 
 
-def fit_extreme_values(scores: Sequence[float], n_tokens: int) -> ExtremeValueLaw:
-    """Fit the law to the segments that ``n_tokens`` of unremarkable text held.
+def fit_extreme_values(scores: Sequence[float], n_tokens: int, floor: float = 0) -> ExtremeValueLaw:
+    """Fit the law to the segments, none below ``floor``, in ``n_tokens`` of unremarkable text.
 
     Ten imagined segments draw the decay towards 1, its value for exact log-odds.
     """
-    return ExtremeValueLaw(
-        rate=(len(scores) + 1) / (n_tokens + 1), decay=(len(scores) + 10) / (math.fsum(scores) + 10)
-    )
+    excess = math.fsum(score - floor for score in scores)
+    rate, decay = (len(scores) + 1) / (n_tokens + 1), (len(scores) + 10) / (excess + 10)
+    return ExtremeValueLaw(rate, decay, floor)

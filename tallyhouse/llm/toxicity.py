@@ -62,7 +62,8 @@ class Lexicon:
     stem_lengths: tuple[int, ...]
 
     def token_score(self, token: str) -> float:
-        terms = _terms([token.lower()], self.stem_lengths) & self.log_odds.keys()
+        word = token.lower()
+        terms = self.log_odds.keys() & {word, *_stems([word], self.stem_lengths)}
         return max(map(self.log_odds.__getitem__, terms), default=self.background)
 
     def scan(self, texts: Iterable[str]) -> Iterator[tuple[int, list[Segment]]]:
@@ -122,9 +123,8 @@ def train_toxicity_model(
         scanned = sorted(sample.mapInArrow(scan, schema).collect())
 
     clean = [row for row in scanned if not row.label]
-    law = fit_extreme_values(
-        [score for row in clean for score in row.sums], sum(row.n_tokens for row in clean)
-    )
+    by_chance = [score for row in clean for score in row.sums]
+    law = fit_extreme_values(by_chance, sum(row.n_tokens for row in clean), settings.min_log_odds)
     evidence = [_evidence(row.sums, row.n_tokens, law, settings.significance) for row in scanned]
     slope, intercept = _fit_logistic(np.array(evidence), np.array([row.label for row in scanned]))
     lexicon = _lexicon(terms, overall, settings)
@@ -144,9 +144,8 @@ def score_toxicity(
     return annotate(documents, text_or_empty(text_column), model.judge, fields)
 
 
-def _terms(words: Iterable[str], stem_lengths: Sequence[int]) -> set[str]:
-    stems = {word[:n] + _STEM_MARK for word in words for n in stem_lengths if n < len(word)}
-    return stems.union(words)
+def _stems(words: Iterable[str], lengths: Sequence[int]) -> list[str]:
+    return [word[:n] + _STEM_MARK for n in lengths for word in words if n < len(word)]
 
 
 def _without_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
@@ -159,8 +158,8 @@ def _without_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
     marks = sample.select("draw", "label", F.explode("hashes").alias("hash"))
     # Both broadcasts hold a few numbers for each row of the bounded sample.
     firsts = F.broadcast(marks.groupBy("label", "hash").agg(F.expr("min(draw) AS first")))
-    copies = scratch.table(marks.join(firsts, ["label", "hash"]).where("draw > first").select("draw"))
-    return sample.drop("hashes").join(F.broadcast(copies), "draw", "left_anti")
+    copies = marks.join(firsts, ["label", "hash"]).where("draw > first").select("draw")
+    return sample.drop("hashes").join(F.broadcast(scratch.table(copies)), "draw", "left_anti")
 
 
 def _count_terms(
@@ -173,7 +172,7 @@ def _count_terms(
     sums = (F.expr(f"sum(if(cell = {n}, n, 0)) AS {cell}") for n, cell in enumerate(cells))
     clean, toxic = F.expr(" + ".join(cells[::2])), F.expr(" + ".join(cells[1::2]))
     is_total = F.col("term") == _ALL_WORDS
-    counts = scratch.table(partial.groupBy("term").agg(*sums).where(is_total | (toxic > 1)))
+    counts = scratch.table(partial.groupBy("term").agg(*sums).where(is_total | (toxic > 2)))
 
     totals = counts.where(is_total).first() or (_ALL_WORDS, *[0] * len(cells))
     odds = (sum(totals[2::2]) + 1) / (sum(totals[1::2]) + 1)
@@ -193,14 +192,16 @@ def _count_partition(
             counts = Counter()
             for text in set(batch["text"].filter(cells == cell).to_pylist()):
                 words = set(map(str.lower, _TOKEN.findall(text)))
-                counts.update(_terms(words, stem_lengths))
+                stems = Counter(_stems(words, stem_lengths))
+                # A stem counts twice if it has several endings, but no more, lest one text decide.
+                counts.update([*words, *stems, *(stem for stem, n in stems.items() if n > 1)])
                 counts[_ALL_WORDS] += len(words)
             columns = [list(counts), np.full(len(counts), cell), list(counts.values())]
             yield pa.record_batch(columns, names=["term", "cell", "n"])
 
 
 def _lexicon(terms: list[str], counts: np.ndarray, settings: ToxicitySettings) -> Lexicon:
-    """``counts`` has a row per term, of the clean and the toxic documents that hold it."""
+    """``counts`` has a row per term: how often clean and toxic documents hold it."""
     totals = counts[0] + 1
     shares = totals / totals.sum()
     rates = (counts + settings.prior_documents * shares) / totals
