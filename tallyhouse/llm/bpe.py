@@ -85,4 +85,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_
 
 def _unpack(packed: pa.Array) -> pa.ListArray:
     data, offsets = raw_bytes(packed)
-    return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int32))
+    ids = data.view(ID_TYPE).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, ids)

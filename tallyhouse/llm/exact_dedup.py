@@ -118,7 +118,8 @@ def _seal(rows: DataFrame, location: str) -> Snapshot:
     digests = rows.sparkSession.read.schema("digest bigint").parquet(f"{location}/texts")
     shards = max(math.ceil(digests.count() / DIGESTS_PER_FILTER), 1)
     sharded = digests.selectExpr("digest", f"pmod(digest, {shards}) shard", f"{shards}L shards")
-    sharded.groupBy("shard").applyInArrow(_filter_row, _FILTERS).write.parquet(f"{location}/filters")
+    filters = sharded.groupBy("shard").applyInArrow(_filter_row, _FILTERS)
+    filters.write.parquet(f"{location}/filters")
     return open_snapshot(rows.sparkSession, location)
 
 

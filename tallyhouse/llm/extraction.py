@@ -131,7 +131,7 @@ def _undecided(labels: list[Label], edge: Label) -> list[tuple[int, tuple[Label,
     decided = (Label.GOOD, Label.BAD)
 
     def nearest(run: list[Label]) -> list[Label]:
-        return list(accumulate(run, lambda last, own: own if own in decided else last, initial=edge))
+        return list(accumulate([edge, *run], lambda last, own: own if own in decided else last))
 
     before, after = nearest(labels), nearest(labels[::-1])[::-1]
     return [(n, (before[n], after[n])) for n, label in enumerate(labels) if label not in decided]

@@ -1,4 +1,4 @@
-"""Language identification: a text is in the language whose PPM model codes it in the fewest bits."""
+"""Language identification: a text is in the language whose PPM model codes it most briefly."""
 
 import functools
 from collections.abc import Iterator, Mapping
@@ -64,7 +64,8 @@ def train_language_model(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     labelled = documents.select(
-        F.col(language_column).cast("string").alias("lang"), text_or_empty(text_column).alias("text")
+        F.col(language_column).cast("string").alias("lang"),
+        text_or_empty(text_column).alias("text"),
     ).where("lang IS NOT NULL")
     count = functools.partial(_count_grams, order=order)
     partial = labelled.mapInArrow(count, "lang string, gram bigint, n bigint")

@@ -55,8 +55,8 @@ def mix(
     """One row per document and epoch drawn, towards ``token_budget`` or else the corpus's size.
 
     Gives ``doc_id``, the recipe's levels, ``epoch`` from 0, ``draw`` (the order within the epoch),
-    ``n_tokens``, ``tokens_taken`` (less only for a leaf's last draw) and ``leaf_budget``. Tokens are
-    the words of ``text`` unless ``tokens`` counts them. Texts are read once and never shuffled.
+    ``n_tokens``, ``tokens_taken`` (less only for a leaf's last draw) and ``leaf_budget``. Tokens
+    are the words of ``text`` unless ``tokens`` counts them. Texts are read once and never shuffled.
 
     Documents without tokens are never drawn. Null is a value like any other in the levels. Rows
     with the same id, or with none, are drawn together. No rows give no rows.

@@ -97,7 +97,8 @@ class _Comparer:
         sketch, sketches = self.sketches[own], self.sketches[others]
         limits = np.minimum(sketches[:, -1], min(sketch[-1], self.padding - 1))
         shared = self._among(sketch[sketch < self.padding], sketches).sum(axis=1)
-        listed = np.searchsorted(sketch, limits, "right") + (sketches <= limits[:, None]).sum(axis=1)
+        listed = np.searchsorted(sketch, limits, "right")
+        listed += (sketches <= limits[:, None]).sum(axis=1)
         return shared >= self.lowest * (listed - shared)
 
     def are_similar(self, own: int, others: np.ndarray) -> np.ndarray:

@@ -108,7 +108,7 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from labels of 0 and 1. Unless both occur, the model finds nothing toxic.
 
-    For calibration, each document is scanned with a lexicon learned without its fifth of the sample.
+    For calibration, each fifth of the sample is scanned with a lexicon learned from the others.
     """
     rows = labelled_sample(
         documents, labels, label_column, settings.max_rows, id_column, text_column
@@ -208,7 +208,8 @@ def _lexicon(terms: list[str], counts: np.ndarray, settings: ToxicitySettings) -
     log_odds = np.log(rates[:, 1] / rates[:, 0])
     by_chance = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
     support = (counts * np.log(np.maximum(counts, 1) / by_chance)).sum(axis=1)
-    telling = np.flatnonzero((log_odds >= settings.min_log_odds) & (support >= settings.min_support))
+    is_telling = (log_odds >= settings.min_log_odds) & (support >= settings.min_support)
+    telling = np.flatnonzero(is_telling)
 
     words = [n for n in telling if not terms[n].endswith(_STEM_MARK)]
     other_rates = 1 - counts[words].sum(axis=0) / totals
