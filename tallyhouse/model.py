@@ -76,6 +76,7 @@ SHEET_ROWS = Table(
     "sheet_rows",
     {"file_path": "string", "sheet_name": "string", "row_idx": "int", "cells": "array<string>"},
 )
+LAYOUT_SHEETS = Table("layout_sheets", SHEET_ROWS.fields)
 SHEET = ["file_path", "sheet_name"]
 
 # Staging. A record is one cell of a matrix; CSV fields bind to its columns by position.
@@ -101,6 +102,13 @@ STAGED = Table(
     {"source_file": "string", "arrived_at": "timestamp_ntz", **RECORD_FIELDS},
     by_date=True,
 )
+# Staging as it is stored when it is filled from CSV files: the accepted lines, the state in which
+# each file was read, and the readings that no longer count as the file has changed or gone.
+STAGED_LINES = Table("staged_lines", {**STAGED.fields, "staged_in_run": "int"}, by_date=True)
+FILE_STATE = {"file_path": "string", "length": "bigint", "modified_ns": "bigint"}
+STAGED_FILES = Table("staged_files", {**FILE_STATE, "staged_in_run": "int"})
+WITHDRAWN_FILES = Table("withdrawn_files", {"source_file": "string", "staged_in_run": "int"})
+
 CLEAN = Table(
     "clean_registrations",
     {
@@ -161,11 +169,15 @@ REJECTED_WORKBOOKS = Table("rejected_workbooks", {"file_path": "string", "reason
 REJECTED_SHEETS = Table(
     "rejected_sheets", {"file_path": "string", "missing_headers": "array<string>"}
 )
+TABLELESS_SHEETS = Table(
+    "tableless_sheets", {"file_path": "string", "sheet_name": "string", "reason": "string"}
+)
 REJECTED_LINES = Table(
-    "rejected_lines", {"source_file": "string", "line": "string", "reason": "string"}
+    "rejected_lines",
+    {"source_file": "string", "line": "string", "reason": "string", "staged_in_run": "int"},
 )
 QUARANTINE = Table("quarantine", {**STAGED.fields, "reason": "string"}, by_date=True)
-LATE_ROWS = Table("late_rows", CLEAN.fields)
+LATE_ROWS = Table("late_rows", CLEAN.fields, by_date=True)
 UNMATCHED_ROWS = Table(
     "unmatched_rows", {**CLEAN.fields, "missing_in": "array<string>"}, by_date=True
 )
@@ -181,3 +193,9 @@ TEXT_CONFLICTS = Table(
 )
 # Each date that a load took, and the last arrival that it knew of. Later ones are late rows.
 LOAD_LOG = Table("load_log", {"report_date": "date", "last_arrival": "timestamp_ntz"})
+# The texts that a stream has seen. The versions alone cannot say where a late row's text ends.
+SIGHTINGS = Table(
+    "member_sightings",
+    {"dimension": "string", "code": "string", "member_text": "string", "report_date": "date"},
+    by_date=True,
+)

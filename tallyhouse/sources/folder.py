@@ -36,6 +36,16 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def move(self, location: str) -> None:
+        """Rename to ``location``; raise FileExistsError if that is taken."""
+        target = self._hadoop.Path(location)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise FileExistsError(location)
+
     def remove(self) -> None:
         """Delete the folder with all it holds. Only for one that the caller has just made."""
         self._files.delete(self._path, True)

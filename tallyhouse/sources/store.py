@@ -3,13 +3,13 @@
 A load closes versions, opens others and adds facts, and a stop must not tear these apart. So a job
 only ever writes new folders, ``ROOT/TABLE/load=ID[/report_date=DAY]``, and then publishes one small
 file, ``ROOT/_commits/N.json``, that names the folders each table now consists of. Nothing is
-overwritten or deleted, and folders that the newest commit does not name are simply not read.
+overwritten, and folders that the newest commit does not name are simply not read.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -29,6 +29,12 @@ _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _PARALLEL_WRITES = 8
 
 Dates = Iterable[date | None]
+Mark = int | str | dict | None
+
+
+def date_folder(day: date | None) -> str:
+    """The name of a report date's folder in a table divided by date."""
+    return _DATE_PREFIX + (day.isoformat() if day else _UNDATED)
 
 
 def _labels(dates: Dates) -> set[str]:
@@ -43,7 +49,13 @@ def _as_declared(table: Table, column: str) -> str:
     value = f"CAST({column} AS {table.fields[column]})"
     if column in table.not_null:
         value = f"nvl({value}, raise_error('{table.name}.{column} must not be null'))"
-    return f"{value} AS {column}"
+    return value
+
+
+def _as_destined(tables: Sequence[Table], column: str) -> str:
+    holders = (table for table in tables if column in table.fields)
+    cases = (f"WHEN '{table.name}' THEN {_as_declared(table, column)}" for table in holders)
+    return f"CASE destination {' '.join(cases)} END AS {column}"
 
 
 class TableStore:
@@ -60,43 +72,53 @@ class TableStore:
         newest = max((name for name in self._log.names() if name.endswith(".json")), default=None)
         empty = {"number": 0, "tables": {}, "marks": {}}
         self._commit = json.loads(self._log.read_text(newest)) if newest else empty
+        self._own_loads: list[str] = []
 
     def read(self, table: Table, dates: Dates | None = None) -> DataFrame:
         """A table's rows, or those of some report dates. A table never written is empty."""
         wanted = None if dates is None else _labels(dates)
-        scans = [
-            self._read_adopted(table, part, wanted) for part in self._parts(table) if "path" in part
-        ]
-        if folders := self._folders(table, wanted):
-            reader = self.spark.read.schema(f"{table.ddl}, load string")
-            scans.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders))
-        if not scans:
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+        return self._read_parts(table, self._parts(table), wanted)
 
     def has(self, table: Table) -> bool:
         return table.name in self._commit["tables"]
 
     def folders(self, table: Table) -> list[str]:
         """The folders under the root that hold a table's rows, for other readers of Parquet."""
-        return self._folders(table, None)
+        return self._folders(table.name, self._parts(table))
+
+    def version(self, table: Table, day: date | None = None) -> str:
+        """A text that changes whenever a table does, or one date of a table divided by date."""
+        (label,) = _labels([day])
+        parts = (part for part in self._parts(table) if label in part.get("dates", [label]))
+        return " ".join(part.get("load") or part["path"] for part in parts)
 
     def unused_folders(self) -> list[str]:
-        """The loads that were replaced or never committed. Remove them only while no job runs."""
+        """What was replaced or never committed. Remove these only while no job runs."""
         unused = []
         for name, table in self._commit["tables"].items():
-            in_use = {f"load={part['load']}" for part in table["parts"] if "load" in part}
-            stored = Folder(self.spark, f"{self.root}/{name}").names()
-            unused += [f"{self.root}/{name}/{load}" for load in sorted(set(stored) - in_use)]
-        return unused
+            in_use = set(self._folders(name, table["parts"]))
+            partly_used = {folder.rpartition("/")[0] for folder in in_use}
+            for load in self._subfolders(f"{self.root}/{name}"):
+                held = self._subfolders(load) if load in partly_used else [load]
+                unused += [folder for folder in held if folder not in in_use]
+        return unused + self._subfolders(f"{self.root}/_incoming")
+
+    def remove_own_leftovers(self, table: Table) -> None:
+        """Remove those of a table's unused folders that were written through this very object.
+
+        What earlier runs wrote is never removed; ``unused_folders`` lists it.
+        """
+        own = tuple(f"{self.root}/{table.name}/load={load}" for load in self._own_loads)
+        for folder in self.unused_folders():
+            if folder.startswith(own):
+                Folder(self.spark, folder).remove()
 
     def dates(self, table: Table) -> list[date]:
         """The report dates that a table divided by date holds, ascending. Reads no data."""
         labels = {label for part in self._parts(table) for label in part["dates"]}
         return sorted(_day(label) for label in labels - {_UNDATED})
 
-    def mark(self, name: str) -> int | str | None:
+    def mark(self, name: str) -> Mark:
         """A progress marker that a job committed together with its tables."""
         return self._commit["marks"].get(name)
 
@@ -113,17 +135,33 @@ class TableStore:
     def _parts(self, table: Table) -> list[dict]:
         return self._commit["tables"].get(table.name, {}).get("parts", [])
 
-    def _folders(self, table: Table, wanted: set[str] | None) -> list[str]:
-        loads = [part for part in self._parts(table) if "load" in part]
-        base = f"{self.root}/{table.name}"
-        if not table.by_date:
-            return [f"{base}/load={part['load']}" for part in loads]
-        return [
-            f"{base}/load={part['load']}/{_DATE_PREFIX}{label}"
-            for part in loads
-            for label in part["dates"]
-            if wanted is None or label in wanted
-        ]
+    def _new_load(self) -> str:
+        load = uuid.uuid4().hex
+        self._own_loads.append(load)
+        return load
+
+    def _subfolders(self, location: str) -> list[str]:
+        names = Folder(self.spark, location).names()
+        return sorted(f"{location}/{name}" for name in names if "=" in name)
+
+    def _folders(self, name: str, parts: list[dict], wanted: set[str] | None = None) -> list[str]:
+        folders = []
+        for part in (part for part in parts if "load" in part):
+            load = f"{self.root}/{name}/load={part['load']}"
+            labels = (label for label in part.get("dates", ()) if wanted is None or label in wanted)
+            dated = [f"{load}/{_DATE_PREFIX}{label}" for label in labels]
+            folders += dated if "dates" in part else [load]
+        return folders
+
+    def _read_parts(self, table: Table, parts: list[dict], wanted: set[str] | None) -> DataFrame:
+        scans = [self._read_adopted(table, part, wanted) for part in parts if "path" in part]
+        if folders := self._folders(table.name, parts, wanted):
+            reader = self.spark.read.schema(f"{table.ddl}, load string")
+            scans.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*folders))
+        if not scans:
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.fields.items())
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
 
     def _read_adopted(self, table: Table, part: dict, wanted: set[str] | None) -> DataFrame:
         rows = read_table(self.spark, table, part["path"])
@@ -158,6 +196,29 @@ class Change:
     def append(self, table: Table, rows: DataFrame) -> None:
         self._start_write(table, rows, supersedes=False)
 
+    def append_divided(self, tables: Sequence[Table], rows: DataFrame) -> list[DataFrame]:
+        """Append each row to the table that its ``destination`` names, in a single write.
+
+        So ``rows`` are worked out once, however many outcomes they have. Waits for the write, and
+        returns what each table has gained. Tables with a report date must be divided by it.
+        """
+        spark, root, load = self.store.spark, self.store.root, self.store._new_load()
+        incoming = f"{root}/_incoming/load={load}"
+        columns = dict.fromkeys(column for table in tables for column in table.columns)
+        shaped = rows.selectExpr("destination", *(_as_destined(tables, name) for name in columns))
+        shaped.write.partitionBy("destination", "report_date").parquet(incoming)
+        gains = []
+        for table in tables:
+            below = "" if table.by_date else date_folder(None)
+            written, parts = Folder(spark, f"{incoming}/destination={table.name}/{below}"), []
+            if written.exists():
+                written.move(f"{root}/{table.name}/load={load}")
+                parts.append(self._describe(table, load))
+            self._parts(table).extend(parts)
+            gains.append(self.store._read_parts(table, parts, None))
+        Folder(spark, incoming).remove()
+        return gains
+
     def clear(self, table: Table) -> None:
         self._parts(table).clear()
 
@@ -173,7 +234,7 @@ class Change:
     def drop_dates(self, table: Table, dates: Dates) -> None:
         self._hide(table, _labels(dates))
 
-    def set_mark(self, name: str, value: int | str | None) -> None:
+    def set_mark(self, name: str, value: Mark) -> None:
         self._commit["marks"][name] = value
 
     def finish(self) -> dict:
@@ -203,13 +264,16 @@ class Change:
         self._writes.append((table, self._pool.submit(write, table, rows), supersedes))
 
     def _write(self, table: Table, rows: DataFrame) -> dict:
-        load = uuid.uuid4().hex
-        location = f"{self.store.root}/{table.name}/load={load}"
-        writer = rows.selectExpr(*(_as_declared(table, column) for column in table.columns)).write
+        load = self.store._new_load()
+        declared = (f"{_as_declared(table, column)} AS {column}" for column in table.columns)
+        rows.selectExpr(*declared).write.parquet(
+            f"{self.store.root}/{table.name}/load={load}",
+            partitionBy="report_date" if table.by_date else None,
+        )
+        return self._describe(table, load)
+
+    def _describe(self, table: Table, load: str) -> dict:
         if not table.by_date:
-            writer.parquet(location)
             return {"load": load}
-        writer.partitionBy("report_date").parquet(location)
-        names = Folder(self.store.spark, location).names()
-        labels = (n.removeprefix(_DATE_PREFIX) for n in names if n.startswith(_DATE_PREFIX))
-        return {"load": load, "dates": sorted(labels)}
+        folders = self.store._subfolders(f"{self.store.root}/{table.name}/load={load}")
+        return {"load": load, "dates": [folder.rpartition("=")[2] for folder in folders]}

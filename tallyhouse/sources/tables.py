@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.model import Table
 from tallyhouse.session import apply_defaults
+from tallyhouse.sources.folder import Folder
 
 # A stream works off a backlog in batches of this much input per core, so a stop wastes little.
 BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -54,6 +55,9 @@ class DataFolder:
     def path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        return Folder(self.spark, self.path(table.name)).exists()
+
     def read(self, table: Table) -> DataFrame:
         return read_table(self.spark, table, self.path(table.name))
 

@@ -91,3 +91,7 @@ def test_escaped_paths_are_safe_and_reversible(spark):
     }
     assert_maps(spark, escape_path, expected)
     assert_maps(spark, unescape_path, {safe: path for path, safe in expected.items()})
+
+
+def test_the_session_defaults_leave_case_mapping_alone(spark):
+    assert spark.sql("SELECT lower('\u2c2f')").first()[0] == "\u2c5f"

@@ -1,4 +1,4 @@
-"""Tables change together or not at all, and nothing stored is ever removed."""
+"""Tables change together or not at all, and nothing of an earlier run is ever removed."""
 
 from collections import Counter
 from pathlib import Path
@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.model import DIM_GENDER, FACTS, Table
-from tallyhouse.sources.scratch import shared_folder
+from tallyhouse.sources.folder import Folder
+from tallyhouse.sources.scratch import scratch_space, shared_folder
 from tallyhouse.sources.store import TableStore
 from tests.builders import day, frame, write_tables
 from tests.compare import rows_of
@@ -87,3 +88,10 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_space_is_removed_also_after_an_error(spark):
+    with pytest.raises(KeyError), scratch_space(spark, "test") as scratch:
+        assert scratch.table(spark.range(3)).count() == 3
+        raise KeyError
+    assert not Folder(spark, scratch.root).exists()
