@@ -88,8 +88,8 @@ def _salts_by_hash(key_counts: DataFrame, keys: list[str]) -> dict[int, int]:
     largest = dict(sizes.orderBy(F.desc("size")).limit(HOT_KEY_BOUND + 1).collect())
     all_rows = largest.pop(None, 0)
     partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # No salt value is left with more than half of an average partition.
-    salts = {key: math.ceil(2 * partitions * size / all_rows) for key, size in largest.items()}
+    # Several salt values may meet in a partition, so each gets an eighth of an average one at most.
+    salts = {key: math.ceil(8 * partitions * size / all_rows) for key, size in largest.items()}
     return {key: count for key, count in salts.items() if count > 1}
 
 

@@ -25,16 +25,16 @@ def table(spark):
 
 
 @pytest.fixture
-def room_for_hot_keys_only(as_if_large, settings):
-    settings({BROADCAST_LIMIT_SETTING: "1000", "spark.sql.shuffle.partitions": "10"})
+def no_room_to_broadcast(as_if_large, settings):
+    settings({BROADCAST_LIMIT_SETTING: "1000", "spark.sql.shuffle.partitions": "20"})
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_split_lookup_equals_a_plain_join(skewed, table, room_for_hot_keys_only, how):
+def test_split_lookup_equals_a_plain_join(skewed, table, no_room_to_broadcast, how):
     assert rows_of(lookup(skewed, table, "key", how)) == rows_of(skewed.join(table, "key", how))
 
 
-def test_split_lookup_leaves_no_partition_with_a_hot_key(skewed, table, room_for_hot_keys_only):
+def test_split_lookup_leaves_no_partition_with_a_hot_key(skewed, table, no_room_to_broadcast):
     def largest_partition(rows) -> int:
         return max(rows_of(rows.select(F.spark_partition_id())).values())
 
