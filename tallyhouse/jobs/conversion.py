@@ -1,12 +1,22 @@
 """From landed workbooks to the CSV exchange folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.model import REJECTED_SHEETS, REJECTED_WORKBOOKS, STANDARD_LAYOUT, SheetLayout
+from tallyhouse.functions.parsing import WORKBOOK_SUFFIX
+from tallyhouse.model import (
+    REJECTED_SHEETS,
+    REJECTED_WORKBOOKS,
+    STANDARD_LAYOUT,
+    TABLELESS_SHEETS,
+    SheetLayout,
+)
+from tallyhouse.operators.free_layout import infer_layouts, unpivot_free_layout
 from tallyhouse.operators.intake import Conversion, convert
 from tallyhouse.operators.sheets import incomplete_sheets, outline_sheets, unpivot_sheets
-from tallyhouse.sources.exchange import csv_name, publish_csv
-from tallyhouse.sources.files import read_files
+from tallyhouse.sources.exchange import csv_name, empty_csv, publish_csv
+from tallyhouse.sources.files import list_files, read_files, spread
+from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.workbooks import receipts, sheet_grid, unpack_workbooks
@@ -27,20 +37,32 @@ def convert_workbooks(
 ) -> Conversion:
     """Publish one CSV file per convertible workbook, named like it, and list the other workbooks.
 
-    ``pattern`` picks workbooks by name, such as one day's. A rerun writes each file afresh. The
-    list is the table ``rejected_workbooks`` of ``store``, by default the output's ``intake_store``.
+    ``pattern`` picks workbooks by name, such as one day's. A rerun writes each file afresh, and
+    empties that of a workbook that is now rejected. The list is the table ``rejected_workbooks`` of
+    ``store``, by default the output's ``intake_store``; it keeps what this run did not look at.
     """
     store = store or intake_store(spark, output_folder)
+    is_rerun = bool(Folder(spark, output_folder).names())
     conversion = convert(read_files(spark, landing_folder, pattern), layout)
+    unseen = store.read(REJECTED_WORKBOOKS).join(conversion.files(), "file_path", "left_anti")
     with store.change() as change:
-        change.replace(REJECTED_WORKBOOKS, conversion.rejected())
+        change.replace(REJECTED_WORKBOOKS, conversion.rejected().union(unseen))
+        if is_rerun:
+            unwanted = conversion.rejected().where(F.endswith("file_path", F.lit(WORKBOOK_SUFFIX)))
+            stale = list_files(spark, output_folder).join(csv_names(unwanted), "file_path")
+            empty_csv(stale, output_folder)
         publish_csv(conversion.records(), output_folder, csv_name("file_path"))
     return conversion
 
 
+def csv_names(workbooks: DataFrame) -> DataFrame:
+    """The ``file_path`` of each workbook's CSV file."""
+    return workbooks.select(csv_name("file_path").alias("file_path"))
+
+
 def extract_cells(store: TableStore, files: DataFrame) -> DataFrame:
     """Every non-empty cell of every sheet. Unreadable files go to ``rejected_workbooks``."""
-    unpacked = materialise(unpack_workbooks(files))
+    unpacked = materialise(unpack_workbooks(spread(files, "file_path")))
     unreadable = receipts(unpacked).where("problem IS NOT NULL")
     with store.change() as change:
         change.replace(REJECTED_WORKBOOKS, unreadable.withColumnRenamed("problem", "reason"))
@@ -59,3 +81,12 @@ def unpivot_grid(
         change.replace(REJECTED_SHEETS, incomplete_sheets(outlines))
         records = unpivot_sheets(grid, outlines, layout)
     return records
+
+
+def unpivot_any_layout(store: TableStore, grid: DataFrame) -> DataFrame:
+    """Unpivot sheets of unknown layout. Those without a table go to ``tableless_sheets``."""
+    layouts = infer_layouts(grid)
+    with store.change() as change:
+        change.replace(TABLELESS_SHEETS, layouts.where("reason IS NOT NULL"))
+        records = unpivot_free_layout(grid, layouts)
+    return records

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs.conversion import convert_workbooks
+from tallyhouse.jobs.conversion import convert_workbooks, csv_names
 from tallyhouse.jobs.loading import rebuild_warehouse
-from tallyhouse.jobs.staging import stage_exchange_folder, stage_lines
+from tallyhouse.jobs.staging import read_staging, stage_exchange_folder
 from tallyhouse.jobs.warehouse import create_warehouse, read_latest_star
-from tallyhouse.model import STAGED, STANDARD_LAYOUT, SheetLayout
+from tallyhouse.model import REJECTED_WORKBOOKS, STANDARD_LAYOUT, SheetLayout
 from tallyhouse.operators.reports import standing_reports
-from tallyhouse.sources.exchange import read_published
+from tallyhouse.sources.exchange import RECORD_END
 from tallyhouse.sources.store import TableStore
 
 
 def build_from_csv(store: TableStore, exchange_folder: str) -> None:
     """Create the warehouse and fill it from all CSV files in the exchange folder."""
     create_warehouse(store)
-    stage_exchange_folder(store, exchange_folder)
-    rebuild_warehouse(store, store.read(STAGED))
+    stage_exchange_folder(store, exchange_folder, anew=True)
+    rebuild_warehouse(store, read_staging(store))
 
 
 def build_from_workbooks(
@@ -27,10 +27,13 @@ def build_from_workbooks(
 ) -> DataFrame:
     """Convert all landed workbooks, stage and load them, and answer the three standing reports.
 
-    The exchange folder must be this job's own: it is read as holding only well-formed files.
+    Whatever else lies in the exchange folder is not staged.
     """
     create_warehouse(store)
-    convert_workbooks(store.spark, landing_folder, exchange_folder, layout, store)
-    stage_lines(store, read_published(store.spark, exchange_folder))
-    rebuild_warehouse(store, store.read(STAGED))
+    conversion = convert_workbooks(store.spark, landing_folder, exchange_folder, layout, store)
+    accepted = conversion.files().join(store.read(REJECTED_WORKBOOKS), "file_path", "left_anti")
+    stage_exchange_folder(
+        store, exchange_folder, anew=True, only=csv_names(accepted), line_end=RECORD_END
+    )
+    rebuild_warehouse(store, read_staging(store))
     return standing_reports(read_latest_star(store))

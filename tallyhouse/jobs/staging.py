@@ -1,35 +1,120 @@
-"""Filling, checking and compacting the staging table."""
+"""Filling, checking and compacting the staging table.
+
+A CSV file is parsed once, and its lines are never written again. When it changes or goes, that
+reading is listed in ``withdrawn_files``, and ``read_staging`` leaves its lines out.
+"""
 
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from tallyhouse.model import CLEAN, QUARANTINE, REJECTED_LINES, STAGED
+from pyspark.sql import functions as F
+
+from tallyhouse.model import (
+    CLEAN,
+    FILE_STATE,
+    QUARANTINE,
+    REJECTED_LINES,
+    STAGED,
+    STAGED_FILES,
+    STAGED_LINES,
+    WITHDRAWN_FILES,
+    Table,
+)
 from tallyhouse.operators.cleaning import clean_rows, compact_staging, rejected_rows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.exchange import read_exchange
+from tallyhouse.sources.files import list_files
 from tallyhouse.sources.scratch import materialise
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import Change, TableStore
 
 # The staging table after compaction. Readers of the plain staging table ignore the extra column.
 COMPACTED = replace(STAGED, fields={**STAGED.fields, "copies": "bigint"})
-
-
-def stage_exchange_folder(store: TableStore, folder: str) -> None:
-    """Make staging mirror a folder of CSV files. Lines that do not fit go to ``rejected_lines``."""
-    stage_lines(store, read_exchange(store.spark, folder))
-
-
-def stage_lines(store: TableStore, judged: DataFrame) -> None:
-    """Replace the staging table by the accepted lines, and ``rejected_lines`` by the others."""
-    lines = parse_once(judged)
-    with store.change() as change:
-        change.replace(STAGED, lines.where("reason IS NULL"))
-        change.replace(REJECTED_LINES, lines.where("reason IS NOT NULL"))
-
-
-def parse_once(judged: DataFrame) -> DataFrame:
-    """Checkpoint judged lines for their several outputs, keeping the text of rejected ones only."""
-    return materialise(judged.selectExpr("* EXCEPT (line)", "nvl2(reason, line, NULL) AS line"))
+# The names of the files to read must be collected, so a long backlog takes several commits.
+FILES_PER_COMMIT = 100_000
+
+_RUN_MARK = "staging run"
+
+
+def stage_exchange_folder(
+    store: TableStore,
+    folder: str,
+    anew: bool = False,
+    only: DataFrame | None = None,
+    line_end: str = "\n",
+) -> int:
+    """Make staging mirror a folder of CSV files, and return how many files had to be parsed.
+
+    A file is parsed if its length or time differs from when it was last staged, or with ``anew``
+    in any case. ``only`` narrows the folder to some ``file_path`` values. Lines that do not fit go
+    to ``rejected_lines``. A stop leaves each file wholly old or wholly new.
+    """
+    listed = list_files(store.spark, folder)
+    listed = materialise(listed if only is None else listed.join(only, "file_path", "left_semi"))
+    run, parsed = next_run(store), 0
+    while True:
+        with store.change() as change:
+            if anew and not parsed or not store.has(STAGED_FILES):
+                for table in (STAGED_LINES, REJECTED_LINES, STAGED_FILES, WITHDRAWN_FILES):
+                    change.clear(table)
+                due = _first_files(listed)
+            else:
+                due = _first_files(unstaged_files(store, listed))
+                gone = store.read(STAGED_FILES).join(listed, "file_path", "left_anti")
+                changed = store.spark.createDataFrame(due)
+                withdraw_files(change, changed.unionByName(gone.select(*FILE_STATE)))
+            stage_files(change, folder, due, run, line_end)
+        parsed += len(due)
+        if len(due) < FILES_PER_COMMIT:
+            return parsed
+
+
+def read_staging(store: TableStore) -> DataFrame:
+    """A store's staging table, whether it was filled from CSV files or written as it is."""
+    if not store.has(STAGED_FILES):
+        return store.read(STAGED)
+    return current_lines(store, STAGED_LINES).drop("staged_in_run")
+
+
+def current_lines(store: TableStore, table: Table) -> DataFrame:
+    """``staged_lines`` or ``rejected_lines`` without those of files since changed or gone."""
+    lines = store.read(table)
+    if store.folders(WITHDRAWN_FILES):
+        lines = lookup(lines, store.read(WITHDRAWN_FILES), WITHDRAWN_FILES.columns, "left_anti")
+    return lines.select(table.columns)
+
+
+def next_run(store: TableStore) -> int:
+    return (store.mark(_RUN_MARK) or 0) + 1
+
+
+def unstaged_files(store: TableStore, listed: DataFrame) -> DataFrame:
+    """The listed files that are new, or have changed since they were staged."""
+    return listed.join(store.read(STAGED_FILES), list(FILE_STATE), "left_anti")
+
+
+def withdraw_files(change: Change, files: DataFrame) -> None:
+    """Let nothing count any more that was staged under these ``file_path`` values."""
+    known = change.store.read(STAGED_FILES)
+    outdated = known.join(files, "file_path", "left_semi")
+    if not outdated.isEmpty():
+        change.append(WITHDRAWN_FILES, outdated.withColumnRenamed("file_path", "source_file"))
+        change.replace(STAGED_FILES, known.join(files, "file_path", "left_anti"))
+
+
+def stage_files(
+    change: Change, folder: str, files: pa.Table, run: int, line_end: str = "\n"
+) -> list[DataFrame]:
+    """Parse and record some listed files; returns their accepted and their rejected lines."""
+    store, outcomes = change.store, [STAGED_LINES, REJECTED_LINES]
+    change.set_mark(_RUN_MARK, run)
+    if not len(files):
+        return [store.read(table).limit(0) for table in outcomes]
+    in_run = {"staged_in_run": F.lit(run)}
+    change.append(STAGED_FILES, store.spark.createDataFrame(files).coalesce(1).withColumns(in_run))
+    lines = read_exchange(store.spark, folder, files["file_path"].to_pylist(), line_end)
+    destination = f"nvl2(reason, '{REJECTED_LINES.name}', '{STAGED_LINES.name}') AS destination"
+    return change.append_divided(outcomes, lines.withColumns(in_run).selectExpr("*", destination))
 
 
 def create_clean_view(staged: DataFrame, name: str = CLEAN.name) -> DataFrame:
@@ -42,10 +127,14 @@ def quarantine_rows(store: TableStore, staged: DataFrame) -> None:
     """Write the clean rows to ``clean_registrations`` and the faulty ones to ``quarantine``."""
     with store.change() as change:
         change.replace(CLEAN, clean_rows(staged))
-        change.replace(QUARANTINE, rejected_rows(staged))
+        change.replace(QUARANTINE, rejected_rows(staged).hint("rebalance", "report_date"))
 
 
 def compact(store: TableStore, staged: DataFrame) -> None:
     """Write a new staging table without superseded copies of files or repeated rows."""
     with store.change() as change:
         change.replace(COMPACTED, compact_staging(staged))
+
+
+def _first_files(listed: DataFrame) -> pa.Table:
+    return listed.orderBy("file_path").limit(FILES_PER_COMMIT).toArrow()

@@ -1,11 +1,14 @@
-"""Unpivoting sheets whose layout is not known, by what their cells hold.
+"""Unpivoting sheets whose layout is not known, by the kinds of their cells.
 
-1. Rows that mix words and figures show what each column is for. The *value zone* starts at the
-   first column of figures that has a column of words to its left; the well-filled columns before
-   it are the id columns.
-2. A row with most of its ids and a figure in the value zone is a data row. The first starts the
-   data, and a line that reads like a footer ends it. Other lone remarks are passed over.
-3. The rows between the last title and the data are the header.
+A row is reduced to its *pattern*, one letter per cell, and the layout is read from the patterns:
+
+1. Rows with a figure to the right of a word show what each column is for. The ids end at the last
+   well-filled column of words before the figures, and the *value zone* is all that follows.
+2. A row with an id and a figure in the value zone is a table row. The first of them is a header,
+   of years or numeric codes, if its ids are not of their columns' kinds.
+3. A remark ends the data only if no regular table row follows it, whatever it says. A worked
+   example is not regular: it calls itself one, or has the same made-up figure in every column.
+4. The header is what stands between the last title and the data.
 
 Each step reduces a sheet to one row and joins that back, so no task holds a sheet's data.
 """
@@ -13,168 +16,268 @@ Each step reduces a sheet to one row and joins that back, so no task holds a she
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import has_content
-from tallyhouse.functions.parsing import is_number, parse_count, report_date_from_path
+from tallyhouse.functions.parsing import parse_count, report_date_from_path
 from tallyhouse.functions.text import strip_white_space
 from tallyhouse.model import SHEET
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import materialise
 
-# What stands in for a withheld count: anything without letters, a formula error, "n/a" or "[c]".
-_PLACEHOLDER = r"(?i)\A(\P{L}+|#\S+|n/?a|\[\w\])\z"
-_FOOTER_OPENING = r"(?i)\A((foot)?notes?\b|sources?\b|\(?[0-9]+[.)]\s|\*)"
-_SEX_WORD = r"(?i)\A((fe)?males?|persons?|(wo)?men|[mf])\z"
-_SITE_CODE = r"\A\p{Lu}[0-9]{2}\S*\z"
-# A lone text with this many words is a title wherever it stands; no region has so long a name.
-_TITLE_WORDS = 7
+# Words for the sexes and for a worked example, in English, French, German, Welsh and Japanese.
+_SEX_WORDS = "(fe)?males?|persons?|(wo)?men|hommes|femmes|männlich|weiblich|dynion|menywod|[男女]性?"
+_EXAMPLE_WORDS = r"\b(example|exemple|(rechen)?beispiel|enghraifft)\b|\A(計算|記入)?例\z"
+
+# The letters of a pattern; the first that fits counts. Any other word is w, and an empty cell ".".
+_CELL_KINDS = {
+    # A year or an age band, which is a figure that may also head a column.
+    "y": r"\A((19|20)[0-9]{2}|[0-9]+ ?[-–] ?[0-9]+|<[0-9]{2}|[0-9]+\+)\z",
+    # Any other figure, or what stands in for one: no letters, a formula error, "n/a" or "[c]".
+    "#": r"(?i)\A(\P{L}+|[-+.0-9]+e[-+]?[0-9]+|#\S+|n/?a|\[\w\])\z",
+    # A site code, and one followed by its description.
+    "c": r"\A\p{Lu}[0-9]{2}\S*\z",
+    "d": r"\A\p{Lu}[0-9]{2}\S*\s",
+    "s": rf"(?iu)\A({_SEX_WORDS})\z",
+    "e": rf"(?iu){_EXAMPLE_WORDS}",
+    # A single letter, such as a chapter, and a phrase.
+    "l": r"\A[A-Z]\z",
+    "p": r"\s",
+}
+_ONE_FIGURE_REPEATED = r"\p{L}[^|\p{L}]*+\|([1-9][0-9]*+)(\|\1)++\z"
+_ROWS_PER_BLOCK = 4096
 
-# The two parts of a row, once its sheet's columns are known.
-_ID_CELLS = "transform(id_cols, i -> get(cells, i))"
-_VALUE_ZONE = "slice(cells, first_value_col + 1, size(cells))"
+# Conditions on a row's pattern, once its sheet's columns are known.
+_VALUES = "substr(pattern, last_id_col + 2)"
+_OWN_KIND = "translate(substr(pattern, c.col_idx + 1, 1), 'y', '#')"
+_IS_FILLED = f"{_OWN_KIND} NOT IN ('', '.')"
+_HAS_ID = f"exists(columns, c -> c.is_dense AND {_IS_FILLED})"
+_HAS_LAST_ID = "substr(pattern, last_id_col + 1, 1) NOT IN ('', '.')"
+_IS_LONE = "length(replace(pattern, '.')) = 1"
+_HAS_FIGURES = f"({_HAS_ID} AND {_VALUES} RLIKE '[#y]')"
+# A row whose counts are all missing is still told from a remark by a code or a sex in its place.
+_IS_TABLE_ROW = f"""({_HAS_FIGURES} OR {_HAS_LAST_ID}
+    AND exists(columns, c -> c.kind IN ('c', 'd', 's') AND c.kind = {_OWN_KIND}))"""
+_HAS_TELLING_IDS = "exists(columns, c -> c.kind != 'w')"
+_IS_REGULAR = f"""({_HAS_FIGURES} AND NOT contains(left(pattern, last_id_col + 1), 'e')
+    AND if({_HAS_TELLING_IDS},
+           exists(columns, c -> c.kind != 'w' AND c.kind = {_OWN_KIND}),
+           {_VALUES} NOT RLIKE '^[^#]*y[^#]*y[^#]*$'))"""
 
 
 def infer_layouts(grid: DataFrame) -> DataFrame:
-    """One row per sheet in which a table is found.
+    """One row per sheet, with a ``reason`` if it has no table: ``no_data`` or ``no_header``.
 
-    Gives ``id_cols``, those of them that hold the code, description and sex (``icd_code_at`` and
-    so on, null if none does), ``first_value_col``, ``first_data_row``, ``footer_row`` (null without
-    a footer) and ``regions``, the value columns with their merged headers.
+    Otherwise ``ids`` describes its id columns, the data lies from ``first_data_row`` until before
+    ``footer_row`` (null without a footer), and ``regions`` are the headed value columns.
     """
-    columns = materialise(_column_roles(grid))
-    extents = materialise(_data_extents(grid, columns))
-    return materialise(extents.join(_region_headers(grid, extents), SHEET))
+    is_uniform = F.array_join("cells", "|").rlike(_ONE_FIGURE_REPEATED).alias("is_uniform")
+    patterns = materialise(grid.select(*SHEET, "row_idx", _pattern(), is_uniform))
+    extents = materialise(_data_extents(patterns, materialise(_id_columns(patterns))))
+    reason = "CASE WHEN columns IS NULL THEN 'no_data' WHEN regions IS NULL THEN 'no_header' END"
+    # A merged id column and a margin with remarks are both sparse, but only the former is headed.
+    is_id = "nvl(c.col_idx >= first_headed_col, c.is_dense OR c.kind = 'c')"
+    return materialise(
+        patterns.select(*SHEET)
+        .distinct()
+        .join(extents, SHEET, "left")
+        .join(_footers(patterns, extents), SHEET, "left")
+        .join(_headers(grid, extents), SHEET, "left")
+        .selectExpr("*", f"array_min(filter(columns, c -> {is_id}).col_idx) AS first_id_col")
+        .selectExpr("*", "filter(columns, c -> c.col_idx >= first_id_col) AS ids")
+        .withColumn("reason", F.expr(reason))
+    )
 
 
-def unpivot_free_layout(grid: DataFrame) -> DataFrame:
+def unpivot_free_layout(grid: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """One record per data row and headed value column, in every sheet that has a table.
 
     ``row_labels`` holds all of the row's id cells, left to right, whatever they turn out to be.
+    Leading ids that were written once for several rows are repeated.
     """
-    rows = lookup(grid, infer_layouts(grid), SHEET).where(
+    layouts = (infer_layouts(grid) if layouts is None else layouts).where("reason IS NULL")
+    rows = lookup(grid, layouts, SHEET).where(
         "row_idx >= first_data_row AND (footer_row IS NULL OR row_idx < footer_row)"
     )
-    # With a single id column, only its values tell a data row from a remark.
-    data = rows.where(_has_ids() & (F.expr("size(id_cols) > 1") | has_content(F.expr(_VALUE_ZONE))))
-    labelled = data.withColumn("row_labels", F.expr(_ID_CELLS))
-    records = labelled.selectExpr("*", "inline(regions)")
-    return records.selectExpr("*", "get(cells, col_idx) AS raw_value").select(
+    has_all_ids = f"size(ids) > 1 AND forall(ids, c -> {_IS_FILLED})"
+    data = rows.select("*", _pattern()).where(f"{_IS_TABLE_ROW} OR {has_all_ids}")
+    labelled = data.selectExpr(
         *SHEET,
         "row_idx",
-        "col_idx",
-        "row_labels",
-        F.expr("get(cells, icd_code_at) AS icd_code"),
-        F.expr("get(cells, icd_description_at) AS icd_description"),
-        F.expr("get(cells, sex_at) AS sex"),
-        "region_label",
-        "raw_value",
-        parse_count("raw_value").alias("registration_totals"),
-        report_date_from_path("file_path").alias("report_date"),
+        "ids",
+        "transform(ids, c -> get(cells, c.col_idx)) AS row_labels",
+        "transform(regions, r -> (r.col_idx, r.region_label, get(cells, r.col_idx))) AS values",
+    )
+    width = layouts.selectExpr("nvl(max(size(ids)), 1)").first()[0]
+    described = "array_max(filter(ids, c -> c.kind IN ('d', 'w')))"
+    return (
+        _repeat_merged_labels(materialise(labelled), width)
+        .withColumns(
+            {
+                "icd_code": _label_of("get(filter(ids, c -> c.kind = 'c'), 0)"),
+                "icd_description": _label_of(described),
+                "sex": _label_of("get(filter(ids, c -> c.kind = 's'), 0)"),
+                "report_date": report_date_from_path("file_path"),
+            }
+        )
+        .selectExpr("*", "inline(values) AS (col_idx, region_label, raw_value)")
+        .select(
+            *SHEET,
+            "row_idx",
+            "col_idx",
+            "row_labels",
+            "icd_code",
+            "icd_description",
+            "sex",
+            "region_label",
+            "raw_value",
+            parse_count("raw_value").alias("registration_totals"),
+            "report_date",
+        )
     )
 
 
-def _is_figure(text: Column) -> Column:
-    return text.rlike(_PLACEHOLDER) | is_number(text)
+def _pattern() -> Column:
+    def kind(text: Column) -> Column:
+        letter = F.when(F.coalesce(text, F.lit("")) == "", ".")
+        for name, form in _CELL_KINDS.items():
+            letter = letter.when(text.rlike(form), name)
+        return letter.otherwise("w")
 
+    kinds = F.transform(F.transform("cells", strip_white_space), kind)
+    return F.array_join(kinds, "").alias("pattern")
 
-def _has_ids() -> Column:
-    filled = F.filter(F.expr(_ID_CELLS), lambda cell: strip_white_space(cell) != "")
-    return 2 * F.size(filled) > F.size("id_cols")
 
-
-def _with_lone_text(rows: DataFrame) -> DataFrame:
-    """Add ``lone_text`` and its ``lone_col`` to the rows that have a single filled cell."""
-    texts = F.transform("cells", strip_white_space)
-    lone_text = "if(size(filter(texts, text -> text != '')) = 1, array_max(texts), NULL)"
-    return (
-        rows.withColumn("texts", texts)
-        .withColumn("lone_text", F.expr(lone_text))
-        .withColumn("lone_col", F.expr("array_position(texts, lone_text) - 1"))
-    )
+def _label_of(column: str) -> Column:
+    return F.expr(f"get(row_labels, int(array_position(ids.col_idx, {column}.col_idx)) - 1)")
 
 
-def _column_roles(grid: DataFrame) -> DataFrame:
-    text = F.col("text")
+def _id_columns(patterns: DataFrame) -> DataFrame:
+    """``last_id_col`` and the ``columns`` in use up to it, which compare by their phrases first."""
     cells = (
-        grid.where(F.exists("cells", is_number))
-        .selectExpr(*SHEET, "posexplode(cells) AS (col_idx, text)")
-        .withColumn("text", strip_white_space(text))
-        .where("text != ''")
+        patterns.where("pattern RLIKE '[^.#y][.]*[#y]' AND NOT contains(pattern, 'e')")
+        .withColumn("kinds", F.split(F.translate("pattern", "y", "#"), ""))
+        .selectExpr(*SHEET, "posexplode(kinds) AS (col_idx, kind)")
+        .where("kind != '.'")
     )
+    commonest = " ".join(f"WHEN 2 * count_if(kind = '{k}') >= count(*) THEN '{k}'" for k in "#cdsl")
     columns = cells.groupBy(*SHEET, "col_idx").agg(
         F.expr("count(*) AS filled"),
-        F.expr("avg(length(text)) AS mean_length"),
-        F.count_if(_is_figure(text)).alias("figures"),
-        F.count_if(text.rlike(_SITE_CODE)).alias("codes"),
-        F.count_if(text.rlike(_SEX_WORD)).alias("sexes"),
+        F.expr("count_if(kind IN ('d', 'p')) AS phrases"),
+        F.expr(f"CASE {commonest} ELSE 'w' END AS kind"),
     )
-    kind = """
-        CASE WHEN 2 * figures > filled THEN 'figure'
-             WHEN 2 * codes > filled THEN 'code'
-             WHEN 2 * sexes > filled THEN 'sex'
-             ELSE 'prose'
-        END"""
-    sheet = Window.partitionBy(*SHEET)
-
-    def leftmost(condition: str) -> Column:
-        return F.min(F.expr(f"if({condition}, col_idx, NULL)"))
-
-    ids = (
-        columns.withColumn("kind", F.expr(kind))
-        .withColumn("is_dense", 2 * F.col("filled") > F.max("filled").over(sheet))
-        .withColumn("first_word_col", leftmost("is_dense AND kind != 'figure'").over(sheet))
-        .withColumn(
-            "first_value_col", leftmost("kind = 'figure' AND col_idx > first_word_col").over(sheet)
-        )
-        .where("is_dense AND col_idx < first_value_col")
+    sheet, is_word = Window.partitionBy(*SHEET), "is_dense AND kind != '#'"
+
+    def place(extreme: str, condition: str) -> Column:
+        return F.expr(f"{extreme}(if({condition}, col_idx, NULL))").over(sheet)
+
+    return (
+        columns.withColumn("is_dense", 2 * F.col("filled") > F.max("filled").over(sheet))
+        .withColumn("first_word_col", place("min", is_word))
+        .withColumn("first_figure_col", place("min", "kind = '#' AND col_idx > first_word_col"))
+        .withColumn("last_id_col", place("max", f"{is_word} AND col_idx < first_figure_col"))
+        .where("col_idx <= last_id_col")
+        .selectExpr("*", "struct(phrases, col_idx, kind, is_dense) AS column")
+        .groupBy(*SHEET, "last_id_col")
+        .agg(F.expr("sort_array(collect_list(struct(col_idx, column))).column AS columns"))
+    )
+
+
+def _data_extents(patterns: DataFrame, columns: DataFrame) -> DataFrame:
+    def first(condition: str, name: str) -> Column:
+        return F.expr(f"min(if({condition}, row_idx, NULL)) AS {name}")
+
+    landmarks = lookup(patterns, columns, SHEET).groupBy(*SHEET)
+    landmarks = landmarks.agg(
+        first(f"{_VALUES} RLIKE '[^.]'", "first_values"),
+        first(f"{_HAS_LAST_ID} AND NOT {_IS_LONE}", "first_ids"),
+        first(_IS_TABLE_ROW, "first_table_row"),
+        first(f"{_IS_TABLE_ROW} AND NOT {_HAS_FIGURES} OR {_IS_REGULAR}", "first_regular"),
+        F.expr(f"max_by(row_idx, if({_IS_REGULAR}, (NOT is_uniform, row_idx), NULL)) last_regular"),
     )
-    longest_prose = "max_by(col_idx, if(kind = 'prose', struct(mean_length, col_idx), NULL))"
-    return ids.groupBy(*SHEET, "first_value_col").agg(
-        F.expr("sort_array(collect_list(col_idx)) AS id_cols"),
-        leftmost("kind = 'code'").alias("icd_code_at"),
-        F.expr(longest_prose).alias("icd_description_at"),
-        leftmost("kind = 'sex'").alias("sex_at"),
+    opens_with_header = f"""
+        greatest(first_values, first_ids) >= first_table_row
+        AND (first_table_row < first_regular
+             OR first_table_row = first_values AND NOT {_HAS_TELLING_IDS})"""
+    extents = columns.join(landmarks, SHEET).selectExpr(
+        *columns.columns,
+        "first_regular",
+        "last_regular",
+        f"first_table_row + int({opens_with_header}) AS first_data_row",
     )
+    return extents.where("first_data_row <= last_regular")
 
 
-def _data_extents(grid: DataFrame, columns: DataFrame) -> DataFrame:
-    rows = lookup(grid, columns, SHEET)
-    has_figure = F.exists(F.expr(_VALUE_ZONE), lambda cell: _is_figure(strip_white_space(cell)))
-    starts = materialise(
-        rows.where(has_figure & _has_ids())
-        .groupBy(*SHEET)
-        .agg(F.expr("min(row_idx) AS first_data_row"))
+def _footers(patterns: DataFrame, extents: DataFrame) -> DataFrame:
+    below = lookup(patterns, extents, SHEET).where("row_idx > last_regular")
+    is_remark = f"contains(pattern, 'e') OR pattern RLIKE '[^.]' AND NOT {_IS_TABLE_ROW}"
+    remarks = below.where(is_remark)
+    return remarks.groupBy(*SHEET).agg(F.expr("min(row_idx) AS footer_row"))
+
+
+def _headers(grid: DataFrame, extents: DataFrame) -> DataFrame:
+    """``regions`` and ``first_headed_col``, from the rows between the titles and the data."""
+    sheet, has_values = Window.partitionBy(*SHEET), f"{_VALUES} RLIKE '[^.]'"
+
+    def row(extreme: str, condition: str) -> Column:
+        found = F.expr(f"{extreme}(if({condition}, row_idx, NULL))").over(sheet)
+        return F.coalesce(found, F.lit(-1))
+
+    margin = "left(pattern, greatest(filter(columns, c -> c.is_dense)[0].col_idx, 1))"
+    is_title = f"{_IS_LONE} AND {margin} RLIKE '[^.]' AND row_idx < last_heading"
+    is_wide = f"{_VALUES} RLIKE '[^.][.]*[^.]' AND row_idx > last_title"
+    header_rows = (
+        lookup(grid, extents, SHEET)
+        .where("row_idx < greatest(first_data_row, first_regular)")
+        .select("*", _pattern())
+        .where(f"row_idx < first_data_row OR NOT {_HAS_ID}")
+        .withColumn("last_heading", row("max", has_values))
+        .withColumn("last_title", row("max", is_title))
+        .withColumn("first_wide", row("min", is_wide))
+        .withColumn("next_row", F.lead("row_idx").over(sheet.orderBy("row_idx")))
+        .withColumn("next_pattern", F.lead("pattern").over(sheet.orderBy("row_idx")))
     )
-    text = F.col("lone_text")
-    is_margin_prose = F.expr("lone_col < id_cols[0]") & text.rlike(r"\s|:")
-    notes = _with_lone_text(rows.where(~has_figure.eqNullSafe(True))).where(
-        text.rlike(_FOOTER_OPENING) | is_margin_prose
+    # A title may also be centred over the values, and then stands apart from the headers below it.
+    stands_apart = "next_row > row_idx + 1 OR next_pattern NOT RLIKE '[^.]'"
+    is_centred_title = f"row_idx < first_wide AND {_IS_LONE} AND ({stands_apart})"
+    pieces = (
+        header_rows.where(f"row_idx > last_title AND NOT ({is_centred_title})")
+        .selectExpr("*", "posexplode(cells) AS (col_idx, text)")
+        .withColumn("text", strip_white_space(F.col("text")))
+        .where(f"text != '' AND (col_idx > last_id_col OR NOT {_IS_LONE})")
     )
-    ends = (
-        lookup(notes, starts, SHEET)
-        .where("row_idx > first_data_row")
+    label = "array_join(sort_array(collect_list(struct(row_idx, text))).text, ' ') AS region_label"
+    region = "if(col_idx > last_id_col, struct(col_idx, region_label), NULL)"
+    return (
+        pieces.groupBy(*SHEET, "last_id_col", "col_idx")
+        .agg(F.expr(label))
         .groupBy(*SHEET)
-        .agg(F.expr("min(row_idx) AS footer_row"))
+        .agg(
+            F.expr(f"sort_array(collect_list({region})) AS regions"),
+            F.expr("min(if(col_idx <= last_id_col, col_idx, NULL)) AS first_headed_col"),
+        )
+        .where("size(regions) > 0")
     )
-    return columns.join(starts, SHEET).join(ends, SHEET, "left")
 
 
-def _region_headers(grid: DataFrame, extents: DataFrame) -> DataFrame:
-    above = _with_lone_text(lookup(grid, extents, SHEET).where("row_idx < first_data_row"))
-    # A lone text right above the data heads the only id column; it is not a title.
-    title_row = f"""
-        if(row_idx < first_data_row - 1
-           AND (lone_col < first_value_col OR size(split(lone_text, ' ')) >= {_TITLE_WORDS}),
-           row_idx, -1)"""
-    pieces = (
-        above.withColumn("last_title", F.max(F.expr(title_row)).over(Window.partitionBy(*SHEET)))
-        .where("row_idx > last_title")
-        .selectExpr("*", "posexplode(texts) AS (col_idx, text)")
-        .where("col_idx >= first_value_col AND text != ''")
+def _repeat_merged_labels(rows: DataFrame, width: int) -> DataFrame:
+    """Fill a row's leading empty labels from above: from its block, or else the blocks before."""
+    block = [*SHEET, "block"]
+    rows = rows.withColumns(
+        {
+            "block": F.expr(f"row_idx DIV {_ROWS_PER_BLOCK}"),
+            "own": F.transform("row_labels", lambda x: F.when(strip_white_space(x) != "", x)),
+        }
     )
-    label = "array_join(sort_array(collect_list(struct(row_idx, text))).text, ' ')"
+    labels = [F.get("own", n) for n in range(width)]
+
+    def latest(window: Window) -> Column:
+        return F.array(*(F.last(label, ignorenulls=True).over(window) for label in labels))
+
+    lowest = (F.max_by(label, F.when(label.isNotNull(), F.col("row_idx"))) for label in labels)
+    ends = rows.groupBy(*block).agg(F.array(*lowest).alias("own"))
+    before = Window.partitionBy(*SHEET).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = """transform(row_labels, (label, n) ->
+        if(size(array_compact(slice(own, 1, n + 1))) = 0, nvl(above[n], carried[n]), label))"""
     return (
-        pieces.groupBy(*SHEET, "col_idx")
-        .agg(F.expr(label).alias("region_label"))
-        .groupBy(*SHEET)
-        .agg(F.expr("sort_array(collect_list(struct(col_idx, region_label))) AS regions"))
+        rows.join(ends.select(*block, latest(before).alias("carried")), block)
+        .withColumn("above", latest(Window.partitionBy(*block).orderBy("row_idx")))
+        .withColumn("row_labels", F.expr(repeated))
     )

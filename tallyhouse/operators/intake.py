@@ -21,6 +21,10 @@ class Conversion:
     outlines: DataFrame
     layout: SheetLayout
 
+    def files(self) -> DataFrame:
+        """The ``file_path`` of every workbook, convertible or not."""
+        return receipts(self.unpacked).select("file_path")
+
     def records(self) -> DataFrame:
         """The records of all convertible workbooks, as ``unpivot_sheets`` gives them."""
         records = unpivot_sheets(sheet_grid(self.unpacked), self.outlines, self.layout)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.conversion import unpivot_grid
-from tallyhouse.model import SHEET_ROWS
+from tallyhouse.jobs.conversion import unpivot_any_layout, unpivot_grid
+from tallyhouse.model import LAYOUT_SHEETS, SHEET_ROWS
 from tallyhouse.operators import sheet_checks
-from tallyhouse.operators.free_layout import unpivot_free_layout
 from tallyhouse.operators.reshape import unpivot
 from tallyhouse.operators.sheets import body_rows, header_columns, outline_sheets, unpivot_sheets
 from tallyhouse.plans.workspace import Workspace
@@ -55,8 +54,15 @@ def sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_free_layout_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records from every sheet that holds a table, found without offsets or header names."""
-    return unpivot_free_layout(_grid(spark, data_dir))
+    """Records from every sheet that holds a table, found without offsets or header names.
+
+    Reads ``layout_sheets`` as well as ``sheet_rows`` where the folder has it.
+    """
+    work = Workspace(spark, data_dir, "sheet_free_layout_unpivot")
+    grid = work.read(SHEET_ROWS)
+    if work.has(LAYOUT_SHEETS):
+        grid = grid.union(work.read(LAYOUT_SHEETS))
+    return unpivot_any_layout(work.store, grid)
 
 
 def matrix_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,12 @@ WITH lines AS (
     SELECT file_path, modified_at, regexp_replace(line, '\r$', '') AS line
     FROM (SELECT *, unnest(string_split(body, chr(10))[2:]) AS line FROM csv_files)
 ), pieces AS (
-    SELECT *, regexp_extract_all(line || ',', '"(?:[^"\\]|\\.)*",|[^,]*,') AS raw
+    SELECT *, regexp_extract_all(line || ',', '"(?:[^"\\]|\\+[^\\])*",|[^,]*,') AS raw
     FROM lines
     WHERE line <> ''
 ), fields AS (
     SELECT *,
-        [if(x LIKE '"%",', regexp_replace(x[2:-3], '\\(["\\])', '\1', 'g'), x[:-2])
-         FOR x IN raw] AS f
+        [if(x LIKE '"%",', replace(x[2:-3], '\"', '"'), x[:-2]) FOR x IN raw] AS f
     FROM pieces
 ), typed AS (
     SELECT *,

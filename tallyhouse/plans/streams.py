@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model import CSV_FILES, STAGED, WORKBOOK_FILES
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sources.files import escape_path
+from tallyhouse.sources.files import escape_path, unescape_path
 from tallyhouse.streaming import ingest, monitors
 from tallyhouse.streaming.warehouse import facts_with_versions, maintain_warehouse
 
@@ -20,8 +20,10 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each CSV file once as it arrives; returns each file's accepted and rejected lines."""
     work = Workspace(spark, data_dir, "stream_csv_ingest")
-    ingest.ingest_csv(work.stream(CSV_FILES), work.store).awaitTermination()
-    return work.store.read(ingest.INGESTED_FILES)
+    names = work.stream(CSV_FILES).select(escape_path("file_path").alias("file_path"))
+    ingest.ingest_csv(names, work.store, work.unpack(CSV_FILES, "exchange")).awaitTermination()
+    figures = work.store.read(ingest.INGESTED_FILES)
+    return figures.withColumn("file_path", unescape_path("file_path"))
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.jobs.end_to_end import build_from_workbooks
 from tallyhouse.model import WORKBOOK_FILES
 from tallyhouse.operators.intake import convert, find_copies
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sources.files import unescape_path
+from tallyhouse.sources.files import spread, unescape_path
 from tallyhouse.sources.tables import DataFolder
 
 
@@ -21,7 +21,8 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each workbook: whether it can be converted or why not, and what it is a copy of."""
     files = DataFolder(spark, data_dir).read(WORKBOOK_FILES)
-    return convert(files).statuses().join(find_copies(files), "file_path", "left")
+    statuses = convert(spread(files, "file_path")).statuses()
+    return statuses.join(find_copies(files), "file_path", "left")
 
 
 def workbook_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

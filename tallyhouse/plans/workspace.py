@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 from tallyhouse.jobs.warehouse import create_warehouse
 from tallyhouse.model import STAR_TABLES, Table
@@ -32,7 +32,7 @@ class Workspace(DataFolder):
         create_warehouse(self.store, {table: self.path(table.name) for table in tables})
         return self.store
 
-    def unpack(self, archive: Table, name: str) -> str:
+    def unpack(self, archive: Table, name: str, which: Column | str = "true") -> str:
         """Restore a table of whole files, with their content last, to a folder and return that."""
-        restore_archive(self.read(archive), self.folder(name), archive.columns[-1])
+        restore_archive(self.read(archive).where(which), self.folder(name), archive.columns[-1])
         return self.folder(name)

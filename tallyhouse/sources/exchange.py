@@ -1,30 +1,37 @@
 """The CSV exchange folder between workbook conversion and the warehouse.
 
-The readers return *judged lines*: the typed staging columns, the ``line`` itself, and a ``reason``
+The reader returns *judged lines*: the typed staging columns, the ``line`` itself, and a ``reason``
 that is null if the line is accepted.
+
+A field may stand in double quotes, inside which a backslash escapes a quote and nothing else.
+Two rare texts need more than that, in reader and writer alike: backslashes that end a text follow
+its closing quote, and the quotes close and open again in the middle of a CRLF.
 """
 
 import re
+import sys
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import WORKBOOK_SUFFIX, parse_count, parse_date
 from tallyhouse.model import DELIVERY, RECORD_FIELDS, STAGING_LIMITS
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.files import relative_path, scan_folder, spread, write_files
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.files import literal_paths, relative_path, spread, write_files
+
+# The task function below travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The header line of a published file.
+# The header line of a published file, and what ends each of its records.
 HEADER = "ICD-10 code,Site description,Sex,Region,registrationTotals,ReportDate"
-# Files up to this size are read whole; larger ones are split among tasks.
-WHOLE_FILE_BYTES = 32 * 2**20
+RECORD_END = "\r\n"
 
-# Lines are shared out for parsing in blocks, so that one long file does not hold up the rest.
-_LINES_PER_BLOCK = 2000
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in [*RECORD_FIELDS, "malformed"])
-_READ_OPTIONS = {"columnNameOfCorruptRecord": "malformed"}
-_WRITE_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_ESCAPES = {'"': '\\"', RECORD_END: '\r""\n'}
+_QUOTED_FIELD = r'"(?:[^"\\\r]++|\\"?+|\r(?:""\n)?+)*+"\\*+'
+_NEXT_FIELD = rf'\G({_QUOTED_FIELD}|(?!")[^,]*+),'
 
 
 def csv_name(workbook_path: Column | str) -> Column:
@@ -42,91 +49,77 @@ def publish_csv(records: DataFrame, folder: str, name: Column) -> None:
     ordered = lines.repartition("file_path").sortWithinPartitions(
         F.xxhash64("file_path"), "file_path", "col_idx", "row_idx"
     )
-    pieces = ordered.select("file_path", F.concat("line", F.lit("\n")).alias("content"))
-    write_files(pieces, folder, first_line=HEADER)
-
+    pieces = ordered.select("file_path", F.concat("line", F.lit(RECORD_END)).alias("content"))
+    write_files(pieces, folder, HEADER + RECORD_END)
 
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the records of files that ``publish_csv`` wrote.
 
-    Their quotes are known to pair up, so a line break inside a cell is read back as part of it.
-    """
-    # Under any other names than the header's, Spark would log a warning for every file.
-    names = dict(zip(HEADER.split(","), RECORD_FIELDS))
-    schema = ", ".join(f"`{name}` string" for name in [*names, "malformed"])
-    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    text = reader.csv(folder, header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
-    fields = text.select(*_origin(spark, folder), "*").withColumnsRenamed(names)
-    return _judge(fields.withColumn("line", _csv_line()))
+def empty_csv(files: DataFrame, folder: str) -> None:
+    """Leave the files named by ``file_path`` with their header alone."""
+    write_files(files.selectExpr("file_path", "'' AS content"), folder, HEADER + RECORD_END)
 
 
 def read_exchange(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, names: Sequence[str] | None = None, line_end: str = "\n"
 ) -> DataFrame:
-    """Judge the lines of all files under ``folder``, whoever wrote them.
+    """Judge the lines of the named files, or of all under ``folder``, but for each one's first.
 
-    Each line stands alone, so a stray quote or a file cut short spoils no other line.
+    Files of any size are read alike: split among tasks, or decompressed if they are compressed.
+    Each line stands alone, so a stray quote or a file cut short spoils no other. For files that
+    ``publish_csv`` wrote, ``RECORD_END`` as the ``line_end`` keeps the line breaks inside cells.
     """
-    files = scan_folder(spark, folder)
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    origin = _origin(spark, folder)
-    lines = _body_lines(files.where(is_small).select(*origin, F.expr("string(content) AS body")))
-    if not files.where(~is_small).isEmpty():
-        text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        lines = lines.unionByName(_split_file_lines(text.where(~is_small), origin))
-    return _judge_lines(lines)
-
-
-def judge_files(files: DataFrame) -> DataFrame:
-    """Judge the lines of files given as ``file_path, modified_at, body`` rows."""
-    named = files.selectExpr(
-        "file_path AS source_file", "modified_at AS arrived_at", "string(body) AS body"
+    paths = literal_paths(folder, [""] if names is None else names)
+    text = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+    piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    # It depends on the row before, so no filter may be moved ahead of it.
+    opens_piece = F.arrow_udf(_differs_from_previous, "boolean").asNondeterministic()(piece)
+    lines = text.select(
+        relative_path(spark, folder).alias("source_file"),
+        F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at"),
+        F.col("value").alias("line"),
+        (opens_piece & F.expr("_metadata.file_block_start = 0")).alias("is_header"),
     )
-    return _judge_lines(_body_lines(named))
+    return _judge_lines(spread(lines.where("NOT is_header"), "line"))
 
 
-def _origin(spark: SparkSession, folder: str) -> list[Column]:
-    return [
-        relative_path(spark, folder).alias("source_file"),
-        F.expr("CAST(_metadata.file_modification_time AS timestamp_ntz) AS arrived_at"),
-    ]
+def _differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    previous = None
+    for batch in batches:
+        values = batch.to_numpy()
+        yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+        previous = values[-1]
 
 
 def _csv_line() -> Column:
-    return F.to_csv(F.struct(*RECORD_FIELDS), _WRITE_OPTIONS)
+    def written(name: str) -> Column:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        escaped = text
+        for plain, spelt in _ESCAPES.items():
+            escaped = F.replace(escaped, F.lit(plain), F.lit(spelt))
+        quoted = F.regexp_replace(escaped, r"(?s)\A(.*[^\\])(\\*)\z", '"$1"$2')
+        return F.when(text.rlike('[",\r\n]'), quoted).otherwise(text)
 
+    return F.concat_ws(",", *map(written, RECORD_FIELDS))
 
-def _body_lines(files: DataFrame) -> DataFrame:
-    lines = F.posexplode(F.split("body", "\n")).alias("n", "line")
-    numbered = files.select(*DELIVERY, lines).where("n > 0")
-    return spread(numbered, "source_file", F.expr(f"n DIV {_LINES_PER_BLOCK}")).drop("n")
 
-
-def _split_file_lines(text: DataFrame, origin: list[Column]) -> DataFrame:
-    """Drop the header of files read in pieces: the first line of the piece that starts at 0."""
-    lines = materialise(
-        text.select(
-            *origin,
-            F.col("value").alias("line"),
-            F.col("_metadata.file_block_start").alias("piece_start"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    openings = lines.where("piece_start = 0").groupBy("source_file")
-    headers = openings.agg(F.min("serial").alias("serial")).select("serial")
-    return lookup(lines, headers, "serial", "left_anti").select(*DELIVERY, "line")
+def _unquoted(field: Column) -> Column:
+    text = F.regexp_replace(field, r'(?s)\A"(.*)"(\\*)\z', "$1$2")
+    for plain, spelt in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(spelt), F.lit(plain))
+    return F.when(field.startswith('"'), text).otherwise(field)
 
 
 def _judge_lines(lines: DataFrame) -> DataFrame:
     ended = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
     filled = lines.where(~F.col("line").isin("", "\r")).withColumn("line", ended)
     # Most lines have no quotes, and splitting those is several times faster than parsing them.
-    pieces = ", ".join(f"get(pieces, {n}) AS {name}" for n, name in enumerate(RECORD_FIELDS))
-    miscounted = f"if(size(pieces) = {len(RECORD_FIELDS)}, NULL, line) AS malformed"
-    fields = F.when(
-        F.col("line").contains('"'), F.from_csv("line", _FIELDS_AS_TEXT, _READ_OPTIONS)
-    ).otherwise(F.expr(f"struct({pieces}, {miscounted})"))
-    split = filled.withColumn("pieces", F.split("line", ","))
+    has_quotes = F.col("line").contains('"')
+    parsed = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(_NEXT_FIELD))
+    split = filled.withColumn("pieces", F.when(has_quotes, parsed).otherwise(F.split("line", ",")))
+    is_whole = ~has_quotes | (F.array_join("pieces", ",") == F.col("line"))
+    fields = F.struct(
+        *(_unquoted(F.get("pieces", n)).alias(name) for n, name in enumerate(RECORD_FIELDS)),
+        (is_whole & (F.size("pieces") == len(RECORD_FIELDS))).alias("has_all_fields"),
+    )
     # ``inline`` keeps later filters from being pushed down into repeated parses of the line.
     return _judge(split.select(*DELIVERY, "line", F.inline(F.array(fields))))
 
@@ -141,7 +134,7 @@ def _judge(fields: DataFrame) -> DataFrame:
     )
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in STAGING_LIMITS.items())
     reason = f"""
-        CASE WHEN malformed IS NOT NULL THEN 'field_count'
+        CASE WHEN NOT has_all_fields THEN 'field_count'
              WHEN has_empty THEN 'empty_field'
              WHEN {too_long} THEN 'too_long'
              WHEN registration_totals IS NULL THEN 'bad_count'

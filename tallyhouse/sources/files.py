@@ -3,9 +3,10 @@
 import functools
 import itertools
 import posixpath
+import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fnmatch import fnmatchcase
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
@@ -24,6 +25,8 @@ from tallyhouse.sources.tables import estimated_bytes, file_stream
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "file_path string, length bigint, modified_ns bigint"
+_UNLISTED = re.compile(r"(^|/)[._]|\._COPYING_$")
 _SPREAD_BYTES_PER_CORE = 128 * 2**20
 
 # What a name must not contain if it is to stay inside its folder and be seen by Spark's listing,
@@ -57,21 +60,40 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(unescape_path(path), F.lit(len(root) + 1))
 
 
-def scan_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Spark's ``binaryFile`` scan of the files under ``folder``. It passes over empty ones."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """``file_path, length, modified_ns`` of every file whose name matches.
+
+    Unlike Spark's own scans, this includes empty files. Like them, it leaves out hidden ones and
+    those still being copied. Subfolders are shared out among the listing tasks.
+    """
+    walk = functools.partial(_list_entries, uri=Folder(spark, folder).uri, pattern=pattern)
+    root = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "bigint(NULL) AS length")
+    top = root.mapInArrow(functools.partial(walk, recursive=False), _LISTING)
+    return top.repartition(_task_count(spark), "file_path").mapInArrow(
+        functools.partial(walk, recursive=True), _LISTING
+    )
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path, modified_at, content`` of every file whose name matches, empty ones too."""
-    filled = _as_files(scan_folder(spark, folder, pattern), folder)
-    return filled.unionByName(_empty_files(spark, folder, pattern))
+    """``file_path, content`` of every file whose name matches, shared evenly among the tasks."""
+    names = list_files(spark, folder, pattern).repartition(_task_count(spark), "file_path")
+    read = functools.partial(_read_partition, uri=Folder(spark, folder).uri)
+    return names.mapInArrow(read, "file_path string, content binary")
+
+
+def literal_paths(folder: str, names: Iterable[str]) -> list[str]:
+    """Paths for Spark's readers, which would take some characters of a name for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{folder}/{name}") for name in names]
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that appear under ``folder`` as a stream: ``file_path, modified_at, content``."""
+    """The files that appear under ``folder`` as a stream: ``file_path, content``.
+
+    A file is opened only if ``content`` is selected. An empty one starts a batch but has no row.
+    """
     reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return _as_files(reader.option("recursiveFileLookup", True).load(folder), folder)
+    files = reader.option("recursiveFileLookup", True).load(folder)
+    return files.select(relative_path(spark, folder).alias("file_path"), "content")
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
@@ -85,7 +107,7 @@ def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     return rows if is_large else rows.repartition(cores, *by)
 
 
-def write_files(pieces: DataFrame, folder: str, first_line: str | None = None) -> None:
+def write_files(pieces: DataFrame, folder: str, opening: str = "") -> None:
     """Write ``file_path, content`` rows as files under ``folder``, replacing their namesakes.
 
     Neighbouring rows of a partition that share a path make up one file, so no file has to fit in
@@ -93,8 +115,7 @@ def write_files(pieces: DataFrame, folder: str, first_line: str | None = None) -
     """
     target = Folder(pieces.sparkSession, folder)
     target.create()
-    opening = f"{first_line}\n".encode() if first_line else b""
-    write = functools.partial(_write_partition, uri=target.uri, opening=opening)
+    write = functools.partial(_write_partition, uri=target.uri, opening=opening.encode())
     rows = pieces.select("file_path", F.col("content").cast("binary"))
     rows.mapInArrow(write, "file_path string").count()
 
@@ -107,51 +128,46 @@ def restore_archive(archive: DataFrame, folder: str, content: str = "content") -
     write_files(files, folder)
 
 
-def _as_files(scan: DataFrame, folder: str) -> DataFrame:
-    return scan.select(
-        relative_path(scan.sparkSession, folder).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
-def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files of no length. The top folder's entries are shared out among the listing tasks."""
-    uri = Folder(spark, folder).uri
-    entries = spark.range(1, numPartitions=1).mapInArrow(lambda _: _list_top(uri), "name string")
-    found = entries.repartition("name").mapInArrow(
-        lambda batches: _list_empty(batches, uri, pattern), "file_path string, micros bigint"
-    )
-    return found.where(~F.col("file_path").rlike("(^|/)[._]")).selectExpr(
-        "file_path",
-        "CAST(timestamp_micros(micros) AS timestamp_ntz) AS modified_at",
-        "X'' AS content",
-    )
-
-
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
     """The storage behind a URI, as tasks reach it, and the path within it."""
     # Arrow knows Hadoop's s3a scheme as s3.
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _list_top(uri: str) -> Iterator[pa.RecordBatch]:
-    storage, root = connect(uri)
-    names = [entry.base_name for entry in storage.get_file_info(fs.FileSelector(root))]
-    yield pa.record_batch({"name": pa.array(names, pa.string())})
+def _task_count(spark: SparkSession) -> int:
+    """Stated outright, or Spark would judge by the few bytes of the names and use a single task."""
+    return spark.sparkContext.defaultParallelism
 
 
-def _list_empty(
-    batches: Iterator[pa.RecordBatch], uri: str, pattern: str
+def _list_entries(
+    batches: Iterator[pa.RecordBatch], uri: str, pattern: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:
+    """Replace the folders, which have no length, by what they hold."""
+    storage, root = connect(uri)
+
+    def entries(folder: str) -> Iterator[dict]:
+        selector = fs.FileSelector(posixpath.join(root, folder), recursive=recursive)
+        for entry in storage.get_file_info(selector):
+            path = posixpath.relpath(entry.path, root)
+            is_wanted = fnmatchcase(entry.base_name, pattern) if entry.is_file else not recursive
+            if is_wanted and not _UNLISTED.search(path):
+                length = entry.size if entry.is_file else None
+                yield {"file_path": path, "length": length, "modified_ns": entry.mtime_ns}
+
+    given = (row for batch in batches for row in batch.to_pylist())
+    rows = itertools.chain.from_iterable(
+        entries(row["file_path"]) if row["length"] is None else [row] for row in given
+    )
+    schema = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified_ns": pa.int64()})
+    while some := list(itertools.islice(rows, 10_000)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _read_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     storage, root = connect(uri)
-    for name in (name for batch in batches for name in batch["name"].to_pylist()):
-        top = storage.get_file_info(posixpath.join(root, name))
-        below = fs.FileSelector(top.path, allow_not_found=True, recursive=True)
-        for entry in [top] if top.is_file else storage.get_file_info(below):
-            if entry.is_file and entry.size == 0 and fnmatchcase(entry.base_name, pattern):
-                path = posixpath.relpath(entry.path, root)
-                yield pa.record_batch({"file_path": [path], "micros": [entry.mtime_ns // 1000]})
+    for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+        with storage.open_input_file(posixpath.join(root, path)) as file:
+            yield pa.record_batch({"file_path": [path], "content": [file.read()]})
 
 
 def _join_neighbours(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:

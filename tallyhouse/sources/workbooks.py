@@ -10,7 +10,6 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 from string import ascii_uppercase, digits
 from xml.etree import ElementTree
@@ -20,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from tallyhouse.model import SHEET_ROWS
-from tallyhouse.sources.files import spread
 
 # The task functions below travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,17 +38,6 @@ _ARROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 10_000
 _CHUNK_BYTES = 2**18
 _LAST_ROW = 2**31 - 1
-# How damage shows: in the archive, in the XML, or as a part, string or address that is not there.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    EOFError,
-    OSError,
-    RuntimeError,
-    ElementTree.ParseError,
-    LookupError,
-    ValueError,
-)
 
 
 def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -60,7 +47,7 @@ def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFra
     null and empty rows are left out. Each file also gives one receipt, a row without cells, whose
     ``problem`` is null, ``unreadable`` or ``no_sheet``. See ``sheet_grid`` and ``receipts``.
     """
-    return spread(files.select("file_path", "content"), "file_path").mapInArrow(
+    return files.select("file_path", "content").mapInArrow(
         lambda batches: _unpack_partition(batches, sheet_name), f"{SHEET_ROWS.ddl}, problem string"
     )
 
@@ -93,7 +80,10 @@ def _unpack_partition(
 def _unpack_file(path: str, content: bytes, sheet_name: str | None) -> Iterator[tuple]:
     try:
         sheets = _read_sheets(content, sheet_name)
-    except _DAMAGE:
+    except MemoryError:
+        raise
+    except Exception:
+        # Every decompressor and parser has errors of its own, and all mean that the file is bad.
         yield path, None, None, None, UNREADABLE
         return
     yield path, None, None, None, None if sheets else NO_SHEET

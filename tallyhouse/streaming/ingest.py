@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.jobs.staging import parse_once
+from tallyhouse.jobs.staging import next_run, stage_files, unstaged_files, withdraw_files
 from tallyhouse.model import (
+    FILE_STATE,
     RECORD_FIELDS,
-    REJECTED_LINES,
     REJECTED_WORKBOOKS,
-    STAGED,
     STANDARD_LAYOUT,
     SheetLayout,
     Table,
 )
 from tallyhouse.operators.intake import convert
 from tallyhouse.operators.snapshots import report_dates
-from tallyhouse.sources.exchange import csv_name, judge_files, publish_csv
+from tallyhouse.sources.exchange import csv_name, publish_csv
+from tallyhouse.sources.files import list_files, spread
 from tallyhouse.sources.store import Change, TableStore
 from tallyhouse.streaming.runner import start_stream
 
@@ -51,14 +51,21 @@ def ingest_workbooks(
     output_folder: str,
     layout: SheetLayout = STANDARD_LAYOUT,
     interval: str | None = None,
+    landing_folder: str | None = None,
 ) -> StreamingQuery:
     """Convert a stream of ``file_path, content`` rows to CSV files, keeping figures per date.
 
     A batch that is cut short writes the same files under the same names when it is repeated.
+    Name the ``landing_folder`` that the stream watches to have its empty files rejected as well.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        conversion = convert(batch, layout)
+        batch = batch.select("file_path", "content")
+        if landing_folder:
+            empty = list_files(store.spark, landing_folder).where("length = 0")
+            unseen = empty.join(store.read(REJECTED_WORKBOOKS), "file_path", "left_anti")
+            batch = batch.union(unseen.selectExpr("file_path", "X''"))
+        conversion = convert(spread(batch, "file_path"), layout)
         records = conversion.records()
         figures = records.groupBy("report_date").agg(
             F.expr("count(DISTINCT file_path) AS workbook_count"),
@@ -75,23 +82,33 @@ def ingest_workbooks(
     return start_stream(files, store, "workbooks", apply, interval)
 
 
-def ingest_csv(files: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of ``file_path, modified_at, body`` rows to staging, accounting for each."""
+def ingest_csv(
+    files: DataFrame, store: TableStore, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Stage the files of ``folder`` that a stream names by ``file_path``, accounting for each.
+
+    Only the names travel in the stream; the files are read as the batch job reads them, in pieces.
+    Empty files, which Spark's folder streams do not name, are accounted for as well.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        lines = parse_once(judge_files(batch))
-        change.append(STAGED, lines.where("reason IS NULL"))
-        change.append(REJECTED_LINES, lines.where("reason IS NOT NULL"))
+        named = batch.distinct().withColumn("is_named", F.lit(True))
+        listed = list_files(store.spark, folder).join(named, "file_path", "left")
+        arrived = listed.where("is_named OR length = 0").select(*FILE_STATE)
+        due = unstaged_files(store, arrived).toArrow()
+        names = store.spark.createDataFrame(due).select("file_path")
+        withdraw_files(change, names)
+        accepted, rejected = stage_files(change, folder, due, next_run(store))
+        lines = accepted.unionByName(rejected, allowMissingColumns=True)
         figures = lines.groupBy(F.col("source_file").alias("file_path")).agg(
             F.expr("count_if(reason IS NULL) AS accepted_lines"),
             F.expr("count(reason) AS rejected_lines"),
-            F.expr("sum(registration_totals) FILTER (WHERE reason IS NULL) AS accepted_total"),
-            F.expr("max(report_date) FILTER (WHERE reason IS NULL) AS latest_date"),
+            F.expr("sum(registration_totals) AS accepted_total"),
+            F.expr("max(report_date) AS latest_date"),
         )
-        every_file = batch.select("file_path").join(figures, "file_path", "left").fillna(0)
-        change.append(INGESTED_FILES, every_file)
+        change.append(INGESTED_FILES, names.join(figures, "file_path", "left").fillna(0))
 
-    return start_stream(files, store, "csv_files", apply, interval)
+    return start_stream(files.select("file_path"), store, "csv_files", apply, interval)
 
 
 def drop_resent_records(

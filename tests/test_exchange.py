@@ -1,18 +1,31 @@
 """Reading and writing the CSV exchange folder."""
 
+import gzip
 import itertools
+import os
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.staging import stage_exchange_folder
-from tallyhouse.model import RECORD_FIELDS, REJECTED_LINES, STAGED, WORKBOOK_FILES
-from tallyhouse.sources.exchange import publish_csv, read_exchange, read_published
+from tallyhouse.jobs import staging
+from tallyhouse.jobs.staging import current_lines, read_staging, stage_exchange_folder
+from tallyhouse.model import (
+    RECORD_FIELDS,
+    REJECTED_LINES,
+    STAGED,
+    STAGED_FILES,
+    STAGED_LINES,
+    WORKBOOK_FILES,
+)
+from tallyhouse.sources.exchange import RECORD_END, publish_csv, read_exchange
 from tallyhouse.sources.files import write_files
+from tallyhouse.sources.store import TableStore
 from tests.builders import day, frame, put_files, staged_row
 from tests.compare import rows_of
+from tests.stops import Stop, stop_before_commit
 
 SOUND_LINE = 'C50,"Breast, \\"all\\"", Males ,London E12000007,12.0,2024-04-01'
 
@@ -35,21 +48,63 @@ def test_every_line_is_staged_or_rejected_with_a_reason(store, tmp_path):
         stage_exchange_folder(store, folder)
 
     record = "feed/a.csv", "C50", 'Breast, "all"', " Males ", "London E12000007", 12, day(1)
-    assert rows_of(store.read(STAGED).drop("arrived_at")) == {record: 2}
+    assert rows_of(read_staging(store).drop("arrived_at")) == {record: 2}
     rejected = Counter(("feed/a.csv", line, reason) for line, reason in faulty.items())
-    assert rows_of(store.read(REJECTED_LINES)) == rejected
+    assert rows_of(store.read(REJECTED_LINES).drop("staged_in_run")) == rejected
 
 
-def test_large_files_are_split_and_lose_only_their_first_line(spark, tmp_path, settings):
+def test_files_split_or_compressed_lose_only_their_first_line(spark, tmp_path, settings):
     lines = [f"C50,Breast,Males,London,{n},2024-04-01" for n in range(300)]
     files = {"big.csv": "\n".join(lines), "blank first.csv": "\r\n".join(["", *lines])}
+    files["packed.csv.gz"] = gzip.compress(files["big.csv"].encode())
     folder = put_files(tmp_path, files | {"small.csv": "\n".join(lines[:3])})
     whole = rows_of(read_exchange(spark, folder))
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    split = read_exchange(spark, folder, whole_file_bytes=1000)
-    assert split.rdd.getNumPartitions() > 10
-    assert rows_of(split) == whole
-    assert whole.total() == 299 + 300 + 2
+    assert spark.read.text(folder).rdd.getNumPartitions() > 10
+    assert rows_of(read_exchange(spark, folder)) == whole
+    assert whole.total() == 299 + 300 + 2 + 299
+
+
+def test_a_backslash_escapes_only_a_quote(spark, tmp_path):
+    fields = {r'"a\\b"': r"a\\b", r"a\\b": r"a\\b", r'"a\\"b"': r'a\"b', r'a\"b': r'a\"b'}
+    lines = [f"C50,{field},Males,London,{n},2024-04-01" for n, field in enumerate(fields)]
+    read = read_exchange(spark, put_files(tmp_path, {"a.csv": "\n".join(["header", *lines])}))
+    texts = dict(read.select("registration_totals", "icd_description").collect())
+    assert texts == dict(enumerate(fields.values()))
+
+
+def csv_body(*counts: object) -> str:
+    return "\n".join(["header", *(f"C50,Breast,Males,London,{n},2024-04-01" for n in counts)])
+
+
+def test_only_new_and_changed_files_are_parsed(spark, store, tmp_path):
+    def staged(table, column: str) -> list[tuple]:
+        lines = current_lines(TableStore(spark, store.root), table)
+        return sorted(map(tuple, lines.select("source_file", column, "staged_in_run").collect()))
+
+    files = {"a[1]": csv_body(1, "*"), "b": csv_body(2, 3, "*"), "gone": csv_body(4), "empty": ""}
+    folder = put_files(tmp_path / "in", files)
+    assert stage_exchange_folder(store, folder) == 4
+    first, stored = staged(STAGED_LINES, "registration_totals"), store.folders(STAGED_LINES)
+
+    put_files(tmp_path / "in", {"b": csv_body(5), "c": csv_body(1, "")})
+    os.remove(f"{folder}/gone")
+    with pytest.raises(Stop), stop_before_commit():
+        stage_exchange_folder(store, folder)
+    assert staged(STAGED_LINES, "registration_totals") == first
+
+    assert [stage_exchange_folder(store, folder) for _ in range(2)] == [2, 0]
+    assert staged(STAGED_LINES, "registration_totals") == [("a[1]", 1, 1), ("b", 5, 2), ("c", 1, 2)]
+    assert staged(REJECTED_LINES, "reason") == [("a[1]", "bad_count", 1), ("c", "empty_field", 2)]
+    assert sorted(row[0] for row in store.read(STAGED_FILES).collect()) == ["a[1]", *"bc", "empty"]
+    assert set(stored) < set(store.folders(STAGED_LINES))
+
+
+def test_a_long_backlog_is_staged_in_several_commits(store, tmp_path):
+    folder = put_files(tmp_path / "in", {f"{n}.csv": csv_body(n) for n in range(3)})
+    with patch.object(staging, "FILES_PER_COMMIT", 2):
+        assert stage_exchange_folder(store, folder, anew=True) == 3
+    assert sorted(row.registration_totals for row in read_staging(store).collect()) == [0, 1, 2]
 
 
 def test_published_text_is_read_back_unchanged(spark, tmp_path):
@@ -59,7 +114,7 @@ def test_published_text_is_read_back_unchanged(spark, tmp_path):
         {"raw_value": F.lit("1"), "row_idx": F.lit(0), "col_idx": F.lit(0)}
     )
     publish_csv(records, str(tmp_path), F.lit("a.csv"))
-    read_back = read_published(spark, str(tmp_path)).where("reason IS NULL")
+    read_back = read_exchange(spark, str(tmp_path), line_end=RECORD_END).where("reason IS NULL")
     assert rows_of(read_back.select(*RECORD_FIELDS)) == rows_of(records.select(*RECORD_FIELDS))
 
 

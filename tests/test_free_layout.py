@@ -1,11 +1,15 @@
 """Finding the table in a sheet without being told where it is."""
 
+import re
 from collections import Counter
 
-from tallyhouse.model import SHEET_ROWS
+import pytest
+
+from tallyhouse.jobs.conversion import unpivot_any_layout
+from tallyhouse.model import LAYOUT_SHEETS, SHEET_ROWS, TABLELESS_SHEETS
 from tallyhouse.operators.free_layout import unpivot_free_layout
 from tallyhouse.plans import sheets
-from tests.builders import frame, published_sheet
+from tests.builders import frame, published_sheet, read_rows
 from tests.compare import rows_of
 
 RECORD = ["icd_code", "icd_description", "sex", "region_label", "raw_value"]
@@ -86,3 +90,83 @@ def test_sample_sheets_agree_with_the_fixed_layout_and_moved_ones_are_recovered(
     extra = [row for row in found - expected if row[0] in standard]
     assert all(row[1] > cut_at[row[0]] and row[4] != "Worked example" for row in extra)
     assert moved and moved <= {row[0] for row in found}
+
+
+IDS = ["Code", "Site", "Sex"]
+BODY = [
+    ["C50", "Breast", "Men", "1", "2"],
+    ["C50", "Breast", "Women", "2001", "2002"],
+    ["C34", "Lung", "Men", "*", None],
+    ["C34", "Lung", "Women", None, None],
+]
+LONG_NAME = "Borough of the Upper and Lower Vale with Cross"
+
+# Each sheet with the headers of its value columns. All stand for the records of BODY.
+HARD_SHEETS = {
+    "years": ([["2024"], [*IDS, "2022", "2023"], *BODY], ["2022", "2023"]),
+    "age bands": ([[*IDS, "0-49", "50+"], *BODY], ["0-49", "50+"]),
+    "numeric codes": (
+        [[None, None, None, "North", "South"], [*IDS, "101", "102"], *BODY],
+        ["North 101", "South 102"],
+    ),
+    "ids on top": (
+        [[*IDS, "North", "North"], [None, None, None, "2022", "2023"], ["1. Organs"], *BODY],
+        ["North 2022", "North 2023"],
+    ),
+    "merged ids": (
+        [[*IDS, "A", "B"], BODY[0], [None, "", *BODY[1][2:]], BODY[2], ["", None, *BODY[3][2:]]],
+        ["A", "B"],
+    ),
+    "sections and remarks": (
+        [[*IDS, "A", "B"], BODY[0], ["* provisional"], BODY[1], ["Notes: see below"], []]
+        + [["2. Chest organs"], *BODY[2:], ["Notes:"], ["1", "Revised"]]
+        + [["C99", "Worked example", "Men", "1", "1"]],
+        ["A", "B"],
+    ),
+    "one long name": (
+        [["Title"], [None, None, None, LONG_NAME], [], [*IDS, "E1"], *(row[:4] for row in BODY)],
+        [f"{LONG_NAME} E1"],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def hard_records(spark) -> Counter:
+    grid = grid_of(spark, {name: rows for name, (rows, _) in HARD_SHEETS.items()})
+    return rows_of(unpivot_free_layout(grid).select("sheet_name", *RECORD))
+
+
+@pytest.mark.parametrize("name", HARD_SHEETS)
+def test_no_record_is_lost_or_invented(hard_records, name):
+    headers = HARD_SHEETS[name][1]
+    expected = [(*row[:3], *cell) for row in BODY for cell in zip(headers, row[3:])]
+    found = (row[1:] for row in hard_records.elements() if row[0] == name)
+    assert Counter(found) == Counter(expected)
+
+
+def test_a_merged_id_reaches_down_any_number_of_rows(spark):
+    body = [[{0: "C50", 9000: "C34"}.get(n), "Men", str(n)] for n in range(9500)]
+    records = unpivot_free_layout(grid_of(spark, {"long": [["Code", "Sex", "North"], *body]}))
+    assert rows_of(records.select("icd_code")) == {("C50",): 9000, ("C34",): 500}
+
+
+def test_sheets_without_a_table_are_listed(spark, store):
+    layouts = {
+        "empty": [[]],
+        "text": [["About"], ["Sender", "the registry"]],
+        "headers": [[*IDS, "2022", "2023"], ["Notes:"], [*["Worked example"] * 3, "1", "1"]],
+        "figures": BODY,
+    }
+    assert unpivot_any_layout(store, grid_of(spark, layouts)).collect() == []
+    reasons = dict(store.read(TABLELESS_SHEETS).select("sheet_name", "reason").collect())
+    assert reasons == dict.fromkeys(layouts, "no_data") | {"figures": "no_header"}
+
+
+def test_the_sample_layouts_give_exactly_their_rows_that_name_a_site_or_sex(spark, sample_data):
+    sexes = "Men|Women|Hommes|Femmes|männlich|weiblich|Dynion|Menywod|男|女"
+    others = "All|Ensemble|zusammen|Unknown"
+    names_a_row = re.compile(rf"[A-Z][0-9]{{2}}\b.*|{sexes}|{others}").fullmatch
+    rows = read_rows(sample_data, LAYOUT_SHEETS)
+    expected = {row[:3] for row in rows if any(names_a_row(cell or "") for cell in row[3])}
+    records = unpivot_free_layout(frame(spark, LAYOUT_SHEETS, rows))
+    assert set(rows_of(records.select("file_path", "sheet_name", "row_idx"))) == expected

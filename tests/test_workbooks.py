@@ -1,12 +1,15 @@
 """Reading workbooks and publishing them as CSV files."""
 
+import io
 import random
+import zipfile
 from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs.conversion import convert_workbooks, extract_cells, intake_store, unpivot_grid
+from tallyhouse.jobs.end_to_end import build_from_workbooks
 from tallyhouse.model import (
     REJECTED_SHEETS,
     REJECTED_WORKBOOKS,
@@ -97,7 +100,11 @@ def test_every_way_of_storing_a_cell(spark, store):
 def test_a_damaged_workbook_gives_no_cells_and_is_listed(spark, store):
     # Deliberately broken files, made up for this test.
     sound = '<row><c r="A1"><v>1</v></c></row>'
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_LZMA) as archive:
+        archive.writestr("xl/workbook.xml", "<workbook/>" * 99)
     damaged = {
+        "bad LZMA stream": packed.getvalue()[:49] + b"\xff" * 9 + packed.getvalue()[58:],
         "open tag": raw_workbook({"first": sound, "second": "<row>"}),
         "no such string": raw_workbook({"s": sound + '<row><c t="s"><v>7</v></c></row>'}),
         "bad address": raw_workbook({"s": '<row><c r="1A"><v>1</v></c></row>'}),
@@ -158,3 +165,33 @@ def test_another_layout_and_the_list_of_incomplete_sheets(spark, store):
     records = unpivot_grid(store, frame(spark, SHEET_ROWS, grid), layout)
     assert list(rows_of(records)) == [("good", 2, 1, "pears", "North", "3", 3, None)]
     assert list(rows_of(store.read(REJECTED_SHEETS))) == [("bad", ("Item",))]
+
+
+def london_workbook(total: int, site: str = "Breast") -> bytes:
+    sheet = published_sheet(["London E12000007"], [["C50", site, "Females", total]])
+    return workbook({"Table 4": sheet})
+
+
+def test_a_workbook_rejected_on_a_rerun_adds_nothing_to_the_reports(spark, store, tmp_path):
+    files = {"a_2024-04-01.xlsx": london_workbook(7, "Breast,\nall")}
+    landing = put_files(tmp_path / "in", files | {"b_2024-04-01.xlsx": london_workbook(100)})
+    stray = "header\nC50,Breast,Females,London E12000007,1000,2024-04-01\r\n"
+    exchange = put_files(tmp_path / "out", {"stray.csv": stray * 2})
+    convert_workbooks(spark, landing, exchange)
+    put_files(tmp_path / "in", {"b_2024-04-01.xlsx": b"no longer a workbook"})
+
+    assert sorted(build_from_workbooks(store, landing, exchange).collect()) == [
+        ("region_totals", "London", 7),
+        ("top_sites", "Breast,\nall", 7),
+    ]
+    assert len((tmp_path / "out/b_2024-04-01.csv").read_text().splitlines()) == 1
+
+
+def test_converting_some_files_keeps_the_rejections_of_the_others(spark, tmp_path):
+    landing = put_files(tmp_path / "in", {"a_2024-04-01.xlsx": b"", "a_2024-04-02.xlsx": b"x"})
+    output = str(tmp_path / "out")
+    convert_workbooks(spark, landing, output)
+    put_files(tmp_path / "in", {"a_2024-04-02.xlsx": london_workbook(1)})
+    convert_workbooks(spark, landing, output, pattern="*-02.xlsx")
+    rejected = intake_store(spark, output).read(REJECTED_WORKBOOKS)
+    assert rows_of(rejected) == {("a_2024-04-01.xlsx", "unreadable"): 1}
