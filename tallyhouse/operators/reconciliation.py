@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import FEMALE, MALE, PERSONS, is_grouped_code, is_total_label
 from tallyhouse.model import DELIVERY
+from tallyhouse.operators.cleaning import clean_rows
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import pivot_sum
 from tallyhouse.sources.scratch import materialise
 
 _MATRIX_ROW = [*DELIVERY, "icd_code", "sex"]
@@ -15,7 +15,8 @@ _CODE_RANGE = r"\A[A-Z][0-9]{2}-[A-Z][0-9]{2}\z"
 
 def national_total_mismatches(staged: DataFrame) -> DataFrame:
     """The matrix rows whose national total is not the sum of their regions."""
-    mismatches = _matrix_rows(staged).where("stated_total != region_total").drop("total_cells")
+    rows = _matrix_rows(staged.dropna(subset=["region_label"]))
+    mismatches = rows.where("stated_total != region_total").drop("total_cells")
     return mismatches.selectExpr("*", "stated_total - region_total AS difference")
 
 
@@ -23,7 +24,7 @@ def recoverable_cells(staged: DataFrame) -> DataFrame:
     """The withheld counts that their row's national total gives away, with the value implied.
 
     Small counts are withheld to protect patients, which fails if a row has only one such cell:
-    it is then the total minus the others. Repeated rows count once here.
+    it is then the total minus the others, those without a label included. Repeated rows count once.
     """
     cells = staged.select(*_MATRIX_ROW, "region_label", "registration_totals")
     withheld = cells.where(F.isnull("registration_totals") & ~is_total_label("region_label"))
@@ -33,24 +34,41 @@ def recoverable_cells(staged: DataFrame) -> DataFrame:
         .where("withheld = last_withheld")
     )
     affected = lookup(cells, lone.select(*_MATRIX_ROW), _MATRIX_ROW, "left_semi").distinct()
-    solved = _matrix_rows(affected).where("total_cells = 1 AND stated_total >= region_total")
+    solved = _matrix_rows(affected).where(
+        "total_cells = 1 AND withheld_cells = 1 AND stated_total >= region_total"
+    )
     return solved.join(lone, _MATRIX_ROW).selectExpr(
         *_MATRIX_ROW, "withheld AS region_label", "stated_total - region_total AS implied_total"
     )
 
 
-def persons_mismatches(clean: DataFrame) -> DataFrame:
-    """The cells whose ``persons`` count is not the sum of the females and males sent beside it."""
+def persons_mismatches(staged: DataFrame) -> DataFrame:
+    """The cells whose ``persons`` count is not the sum of the females and males sent beside it.
+
+    ``withheld_cells`` and ``repeated_rows`` count what may explain a difference: rows without a
+    count, and further rows for one of the three sex values.
+    """
     sexes = {"stated_total": PERSONS, "female_total": FEMALE, "male_total": MALE}
-    columns = {name: F.col("sex") == sex for name, sex in sexes.items()}
+    marked = staged.withColumn("is_withheld", F.isnull("registration_totals"))
+    clean = clean_rows(marked.fillna(0, "registration_totals"))
     # Few feeds send persons, so the others are left out before the shuffle.
-    with_persons = clean.where(columns["stated_total"]).select(*DELIVERY).distinct()
-    rows = lookup(clean, with_persons, DELIVERY, "left_semi")
-    keys = [*DELIVERY, "icd_code", "region_code"]
-    cells = pivot_sum(rows, keys, "registration_totals", columns, otherwise=None).selectExpr(
-        "*", "stated_total - nvl(female_total, 0) - nvl(male_total, 0) AS difference"
+    with_persons = clean.where(F.col("sex") == PERSONS).select(*DELIVERY).distinct()
+    compared = clean.where(F.col("sex").isin(*sexes.values()))
+    rows = lookup(compared, with_persons, DELIVERY, "left_semi")
+    totals = (
+        F.expr(f"sum(registration_totals) FILTER (WHERE sex = '{sex}' AND NOT is_withheld) {name}")
+        for name, sex in sexes.items()
+    )
+    sexes_sent = " + ".join(f"max(int(sex = '{sex}'))" for sex in sexes.values())
+    cells = rows.groupBy(*DELIVERY, "icd_code", "region_code").agg(
+        *totals,
+        F.expr("count_if(is_withheld) AS withheld_cells"),
+        F.expr(f"count(*) - ({sexes_sent}) AS repeated_rows"),
+    )
+    difference = "stated_total - nvl(female_total, 0) - nvl(male_total, 0) AS difference"
+    return cells.selectExpr("*", difference).where(
+        "difference != 0 AND nvl(female_total, male_total) IS NOT NULL"
     )
-    return cells.where("difference != 0 AND nvl(female_total, male_total) IS NOT NULL")
 
 
 def grouped_code_mismatches(staged: DataFrame) -> DataFrame:
@@ -97,9 +115,9 @@ def grouped_code_mismatches(staged: DataFrame) -> DataFrame:
 
 
 def _matrix_rows(staged: DataFrame) -> DataFrame:
-    cells = staged.dropna(subset=["icd_code", "sex", "region_label"])
     return (
-        cells.withColumn("is_total", is_total_label("region_label"))
+        staged.dropna(subset=["icd_code", "sex"])
+        .withColumn("is_total", is_total_label("region_label").eqNullSafe(True))
         .groupBy(*_MATRIX_ROW)
         .agg(
             F.expr("sum(if(is_total, registration_totals, NULL)) AS stated_total"),

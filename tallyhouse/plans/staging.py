@@ -1,10 +1,11 @@
 """Queries that fill, clean and check the staging table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs import staging
 from tallyhouse.jobs.warehouse import dimension_tables
-from tallyhouse.model import CSV_FILES, QUARANTINE, RECORD_FIELDS, STAGED
+from tallyhouse.model import CSV_FILES, QUARANTINE, RECORD_FIELDS, STAGED, STAGED_LINES
 from tallyhouse.operators import reconciliation, staging_checks
 from tallyhouse.operators.cleaning import clean_rows
 from tallyhouse.plans.workspace import Workspace
@@ -16,8 +17,22 @@ def csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage a folder of the files in ``csv_files``; returns the lines that fit the schema."""
     work = Workspace(spark, data_dir, "csv_to_staging")
     staging.stage_exchange_folder(work.store, work.unpack(CSV_FILES, "exchange"))
-    source_file = unescape_path("source_file").alias("source_file")
-    return work.store.read(STAGED).select(source_file, *RECORD_FIELDS)
+    return _staged_lines(work).drop("staged_in_run")
+
+
+def staging_incremental_load(
+    spark: SparkSession, data_dir: str, first_run: str = "2024-04-25 00:00:00"
+) -> DataFrame:
+    """Stage the files that landed before ``first_run``, then all, and then all once more.
+
+    Returns the staged lines, each with the number of the run that wrote it.
+    """
+    work = Workspace(spark, data_dir, "staging_incremental_load")
+    is_early = F.col("modified_at") < F.lit(first_run).cast("timestamp_ntz")
+    for has_landed in (is_early, ~is_early):
+        staging.stage_exchange_folder(work.store, work.unpack(CSV_FILES, "exchange", has_landed))
+    staging.stage_exchange_folder(work.store, work.folder("exchange"))
+    return _staged_lines(work)
 
 
 def staging_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +87,7 @@ def grouped_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persons_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells whose count of persons differs from that of females and males together."""
-    return reconciliation.persons_mismatches(clean_rows(_staged(spark, data_dir)))
+    return reconciliation.persons_mismatches(_staged(spark, data_dir))
 
 
 def withheld_cell_disclosure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +102,9 @@ def delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).read(STAGED)
+
+
+def _staged_lines(work: Workspace) -> DataFrame:
+    lines = staging.current_lines(work.store, STAGED_LINES)
+    source_file = unescape_path("source_file").alias("source_file")
+    return lines.select(source_file, *RECORD_FIELDS, "staged_in_run")
