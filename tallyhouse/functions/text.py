@@ -24,3 +24,9 @@ def join_stripped(texts: Column) -> Column:
 def fold_case(text: Column | str) -> Column:
     """The form in which a case-insensitive SQL collation compares: lower case, no end spaces."""
     return F.lower(F.rtrim(text))
+
+
+def comparable(text: Column | str, ignore_case: bool) -> Column:
+    """The form in which to compare a text, with or without regard to case and end spaces."""
+    text = F.col(text) if isinstance(text, str) else text
+    return fold_case(text) if ignore_case else text

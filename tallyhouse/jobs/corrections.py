@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.dates import after_date, on_dates
-from tallyhouse.jobs.loading import applied_mark, log_load
+from tallyhouse.jobs.loading import applied_mark, forget_checks, log_load
 from tallyhouse.jobs.warehouse import (
     dimension_tables,
     latest_loaded_date,
@@ -15,7 +15,9 @@ from tallyhouse.jobs.warehouse import (
 )
 from tallyhouse.model import (
     FACTS,
+    LATE_ROWS,
     LOAD_LOG,
+    SIGHTINGS,
     TEXT_CONFLICTS,
     TYPE_2_DIMENSIONS,
     UNMATCHED_ROWS,
@@ -31,14 +33,7 @@ from tallyhouse.operators.corrections import (
     with_fact_rows,
 )
 from tallyhouse.operators.dimensions import delivered_members, rebuild_versions
-from tallyhouse.operators.facts import (
-    as_facts,
-    attach_keys,
-    dated_keys,
-    key_usage,
-    repoint_facts,
-    unmatched_rows,
-)
+from tallyhouse.operators.facts import attach_keys, by_outcome, dated_keys, key_usage, repoint_facts
 from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
@@ -54,9 +49,10 @@ def reload_past_dates(store: TableStore, staged: DataFrame) -> list[date]:
     keyed = materialise(attach_keys(past, dated_keys(dimension_tables(store))))
     dates = report_dates(keyed)
     with store.change() as change:
-        change.replace_dates(FACTS, as_facts(keyed), dates)
-        change.replace_dates(UNMATCHED_ROWS, unmatched_rows(keyed), dates)
+        for table in (FACTS, UNMATCHED_ROWS, LATE_ROWS):
+            change.drop_dates(table, dates)
         log_load(change, keyed)
+        change.append_divided([FACTS, UNMATCHED_ROWS], by_outcome(keyed))
     return dates
 
 
@@ -100,7 +96,9 @@ def roll_back_latest(store: TableStore) -> DataFrame:
     undone = store.dates(FACTS)[-1:]
     versions = undo_versions(stored_versions(store, TYPE_2_DIMENSIONS), latest_loaded_date(store))
     with store.change() as change:
-        change.drop_dates(FACTS, undone)
+        for table in filter(store.has, (FACTS, SIGHTINGS)):
+            change.drop_dates(table, undone)
+        forget_checks(change, after=max(store.dates(FACTS)[:-1], default=None))
         write_dimensions(change, versions, TYPE_2_DIMENSIONS)
         for table in filter(store.has, (LOAD_LOG, TEXT_CONFLICTS)):
             change.replace(table, store.read(table).where(~on_dates(undone)))

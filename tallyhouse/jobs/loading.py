@@ -2,9 +2,13 @@
 
 *Pending* rows are the clean rows dated after the latest loaded date. Each job commits all of its
 tables together, so after a stop it is simply run again.
+
+Staging is read once per purpose: one aggregate gives the members, their hot keys and the load log,
+and one write the facts. The daily and catch-up runs also look for the dates that have changed since
+they were last checked, and set aside the faulty and late rows of those dates alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -28,34 +32,42 @@ from tallyhouse.model import (
     UNMATCHED_ROWS,
     Dimension,
 )
-from tallyhouse.operators.cleaning import clean_rows, first_clean_date, rejected_rows
+from tallyhouse.operators.cleaning import clean_and_rejected_rows, clean_rows, rejected_rows
 from tallyhouse.operators.dimensions import (
     daily_texts,
     delivered_members,
     insert_members,
-    member_rows,
+    member_counts,
     merge_versions,
 )
 from tallyhouse.operators.facts import (
+    Tables,
     as_facts,
-    attach_current_keys,
     attach_keys,
+    by_outcome,
+    current_keys,
     dated_keys,
     timeline_keys,
-    unmatched_rows,
 )
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.snapshots import latest_date, report_dates
+from tallyhouse.operators.snapshots import delivery_signatures, latest_date
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
 
+# Holds each date's ``delivery_signatures`` entry as of when its rows were last checked.
+_CHECKED_MARK = "staging checked"
+
+Signatures = Mapping[date | None, str]
+
 
 def load_next_delivery(
-    store: TableStore, staged: DataFrame, report_date: date | None = None
+    store: TableStore, staged: DataFrame, report_date: date | None = None, ignore_case: bool = False
 ) -> date | None:
     """The daily run: load one date, by default the earliest pending, and return it.
 
-    Returns None, and changes nothing, if there is no such date or it is loaded already.
+    Returns None, and leaves the star schema as it is, if there is no such date or it is loaded
+    already. Faulty rows go to ``quarantine``: the date's own, those without a date, and those of
+    any date that is passed over for having no others.
     """
     latest = latest_loaded_date(store)
     if report_date in store.dates(FACTS):
@@ -63,36 +75,28 @@ def load_next_delivery(
     if report_date and latest and report_date < latest:
         raise ValueError(f"{report_date} is late, as {latest} is loaded; use reload_past_dates")
     wanted = on_dates([report_date]) if report_date else after_date(latest)
-    day = first_clean_date(staged.where(wanted))
-    if day:
-        rows = staged.where(on_dates([day]))
-        with store.change() as change:
-            change.replace_dates(QUARANTINE, rejected_rows(rows), [day])
-            _load_dates(change, rows, [day])
-    return day
+    for dates in _unchecked_lots(store, staged.where(wanted | on_dates([None])), size=1):
+        _take_dates(store, staged, dates, ignore_case)
+        if latest_loaded_date(store) != latest:
+            return latest_loaded_date(store)
+    return None
 
 
 def catch_up(
-    store: TableStore, staged: DataFrame, dates_per_commit: int | None = None
+    store: TableStore,
+    staged: DataFrame,
+    dates_per_commit: int | None = None,
+    ignore_case: bool = False,
 ) -> list[date]:
     """Load every pending date as if one by one in order, and return the dates.
 
     By default all dates share one pass and one commit. A smaller ``dates_per_commit`` limits the
     work that a stop can waste; the keys come out the same. Faulty rows go to ``quarantine``, and
-    rows that came too late for their date to ``late_rows``.
+    rows that came too late for their date to ``late_rows``. With nothing new, nothing is written.
     """
     before = store.dates(FACTS)
-    is_pending = after_date(latest_loaded_date(store))
-    dates = report_dates(staged.where(is_pending))
-    step = dates_per_commit or len(dates) or 1
-    with store.change() as change:
-        change.replace_dates(QUARANTINE, rejected_rows(staged))
-        past_rows = clean_rows(staged.where(~is_pending))
-        change.replace(LATE_ROWS, _never_loaded(past_rows, store.read(LOAD_LOG)))
-        _load_dates(change, staged, dates[:step])
-    for start in range(step, len(dates), step):
-        with store.change() as change:
-            _load_dates(change, staged, dates[start : start + step])
+    for dates in _unchecked_lots(store, staged, dates_per_commit):
+        _take_dates(store, staged, dates, ignore_case)
     return store.dates(FACTS)[len(before) :]
 
 
@@ -106,13 +110,14 @@ def load_dimension(
     pending = staged.where(after_date(latest_loaded_date(store)))
     if applied := _applied_through(store, dimension):
         pending = pending.where(on_dates([applied]) | after_date(applied))
-    stored, clean = stored_versions(store, [dimension]), clean_rows(pending)
+    stored = stored_versions(store, [dimension])
+    members = delivered_members(clean_rows(pending), [dimension])
     with store.change() as change:
         if not dimension.keeps_history:
-            versions = insert_members(stored, member_rows(clean, [dimension]))
-            write_dimensions(change, versions, [dimension])
+            write_dimensions(change, insert_members(stored, members, ignore_case), [dimension])
             return
-        texts = _settle_texts(change, clean, [dimension], ignore_case)
+        texts = materialise(daily_texts(members, ignore_case))
+        _list_conflicts(change, texts)
         write_dimensions(change, merge_versions(stored, texts, ignore_case).versions, [dimension])
         if last := latest_date(texts):
             change.set_mark(applied_mark(dimension), last.isoformat())
@@ -126,22 +131,19 @@ def load_facts(store: TableStore, staged: DataFrame, ignore_case: bool = False)
     before = store.dates(FACTS)
     pending = staged.where(after_date(latest_loaded_date(store)))
     with store.change() as change:
-        log_load(change, pending)
-        keyed = attach_current_keys(clean_rows(pending), dimension_tables(store), ignore_case)
-        change.append(FACTS, as_facts(keyed))
         retried = [day for day in store.dates(UNMATCHED_ROWS) if not before or day > before[-1]]
-        change.replace_dates(UNMATCHED_ROWS, unmatched_rows(keyed), retried)
+        change.drop_dates(UNMATCHED_ROWS, retried)
+        _append_facts(change, pending, current_keys(dimension_tables(store)), ignore_case)
     return store.dates(FACTS)[len(before) :]
 
 
 def load_fact_history(store: TableStore, staged: DataFrame) -> None:
     """Build the fact table anew from all dates, each under the versions in force on it."""
     with store.change() as change:
-        change.clear(LOAD_LOG)
-        log_load(change, staged)
-        keyed = attach_keys(clean_rows(staged), dated_keys(dimension_tables(store)))
-        change.replace(FACTS, as_facts(keyed))
-        change.replace(UNMATCHED_ROWS, unmatched_rows(keyed))
+        for table in (FACTS, UNMATCHED_ROWS, LOAD_LOG, LATE_ROWS):
+            change.clear(table)
+        forget_checks(change)
+        _append_facts(change, staged, dated_keys(dimension_tables(store)))
 
 
 def rebuild_dimensions(store: TableStore, staged: DataFrame) -> None:
@@ -157,20 +159,29 @@ def rebuild_dimensions(store: TableStore, staged: DataFrame) -> None:
 def rebuild_warehouse(store: TableStore, staged: DataFrame) -> None:
     """Build dimensions and facts anew from all staged dates. A rerun gives the same tables."""
     with store.change() as change:
-        change.replace(QUARANTINE, rejected_rows(staged))
-        for table in (FACTS, LOAD_LOG, TEXT_CONFLICTS):
+        change.replace(QUARANTINE, rejected_rows(staged).hint("rebalance", "report_date"))
+        for table in (FACTS, LOAD_LOG, LATE_ROWS, TEXT_CONFLICTS):
             change.clear(table)
+        forget_checks(change)
         for dimension in DIMENSIONS:
+            change.clear(dimension.table)
             change.set_mark(applied_mark(dimension), None)
-        _load(change, stored_versions(store).limit(0), staged)
+        _load(change, stored_versions(store).limit(0), staged, anew=True)
 
 
 def log_load(change: Change, rows: DataFrame) -> None:
-    """Record in ``load_log`` that the dates of these staged rows have been taken."""
+    """Record in ``load_log`` that the dates of these rows, or of their members, have been taken."""
     dates = rows.where("report_date IS NOT NULL").groupBy("report_date")
     change.append(LOAD_LOG, dates.agg(F.expr("max(arrived_at) AS last_arrival")))
 
 
+def forget_checks(change: Change, after: date | None = None) -> None:
+    """Have the next load look again at the dates later than ``after``, by default at all."""
+    checked = change.store.mark(_CHECKED_MARK) or {}
+    kept = {day: signature for day, signature in checked.items() if after and day <= str(after)}
+    change.set_mark(_CHECKED_MARK, kept)
+
+
 def applied_mark(dimension: Dimension) -> str:
     """The name under which ``load_dimension`` records how far it got."""
     return f"{dimension.table.name} applied through"
@@ -181,36 +192,87 @@ def _applied_through(store: TableStore, dimension: Dimension) -> date | None:
     return date.fromisoformat(mark) if mark else None
 
 
-def _load_dates(change: Change, staged: DataFrame, dates: list[date]) -> None:
-    if not dates:
-        return
-    for dimension in TYPE_2_DIMENSIONS:
-        if (_applied_through(change.store, dimension) or date.min) > dates[0]:
-            raise ValueError(f"{dimension.table.name} is ahead of the facts; run load_facts first")
-    _load(change, stored_versions(change.store), staged.where(on_dates(dates)))
+def _pending(store: TableStore, dates: Signatures) -> list[date]:
+    latest = latest_loaded_date(store)
+    return sorted(day for day in dates if day and (not latest or day > latest))
 
 
-def _load(change: Change, stored: DataFrame, staged: DataFrame) -> None:
-    """One scan of the rows gives the dimensions and their conflicts, and a second the facts."""
-    log_load(change, staged)
+def _unchecked_lots(store: TableStore, staged: DataFrame, size: int | None) -> list[Signatures]:
+    """The dates with news, in lots of ``size`` pending ones. All others go with the first lot."""
+    checked = store.mark(_CHECKED_MARK) or {}
+    signatures = delivery_signatures(staged).items()
+    news = {day: signature for day, signature in signatures if checked.get(str(day)) != signature}
+    pending = _pending(store, news)
+    size = size or len(pending) or 1
+    later = [pending[start : start + size] for start in range(size, len(pending), size)]
+    later_lots = [{day: news.pop(day) for day in dates} for dates in later]
+    return [news, *later_lots] if news else []
+
+
+def _take_dates(store: TableStore, staged: DataFrame, dates: Signatures, ignore_case: bool) -> None:
+    """In one commit, load those of the dates that are pending and check the rows of all."""
+    with store.change() as change:
+        if pending := _pending(store, dates):
+            for dimension in TYPE_2_DIMENSIONS:
+                if (_applied_through(store, dimension) or date.min) > pending[0]:
+                    name = dimension.table.name
+                    raise ValueError(f"{name} is ahead of the facts; run load_facts first")
+            _load(change, stored_versions(store), staged.where(on_dates(pending)), ignore_case)
+        _set_aside(change, staged, dates)
+        checked = {str(day): signature for day, signature in dates.items()}
+        change.set_mark(_CHECKED_MARK, (store.mark(_CHECKED_MARK) or {}) | checked)
+
+
+def _load(
+    change: Change,
+    stored: DataFrame,
+    staged: DataFrame,
+    ignore_case: bool = False,
+    anew: bool = False,
+) -> None:
     clean = clean_rows(staged)
-    merge = merge_versions(stored, _settle_texts(change, clean, DIMENSIONS))
+    members = materialise(member_counts(clean, DIMENSIONS))
+    if members.isEmpty():
+        return
+    log_load(change, members)
+    texts = daily_texts(members, ignore_case)
+    _list_conflicts(change, texts, anew)
+    merge = merge_versions(stored, texts, ignore_case)
     write_dimensions(change, merge.versions)
-    change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(merge.timeline))))
+    keyed = attach_keys(clean, timeline_keys(merge.timeline), ignore_case, members)
+    change.append(FACTS, as_facts(keyed))
 
 
-def _settle_texts(
-    change: Change, clean: DataFrame, dimensions: Sequence[Dimension], ignore_case: bool = False
-) -> DataFrame:
-    """Choose one text per code and date, and list in ``text_conflicts`` where several competed."""
-    texts = materialise(daily_texts(delivered_members(clean, dimensions), ignore_case))
-    conflicts = texts.where("text_count > 1").withColumnRenamed("member_text", "kept_text")
-    listed = change.store.read(TEXT_CONFLICTS)
-    change.append(TEXT_CONFLICTS, conflicts.join(listed, TEXT_CONFLICTS.columns, "left_anti"))
-    return texts
+def _append_facts(
+    change: Change, staged: DataFrame, keys: Tables, ignore_case: bool = False
+) -> None:
+    clean = clean_rows(staged)
+    members = materialise(member_counts(clean, DIMENSIONS))
+    log_load(change, members)
+    keyed = attach_keys(clean, keys, ignore_case, members)
+    change.append_divided([FACTS, UNMATCHED_ROWS], by_outcome(keyed))
 
 
-def _never_loaded(past_rows: DataFrame, log: DataFrame) -> DataFrame:
-    loaded = log.groupBy("report_date").agg(F.expr("max(last_arrival) AS last_arrival"))
-    logged = lookup(past_rows, loaded, "report_date", "left")
-    return logged.where("last_arrival IS NULL OR arrived_at > last_arrival")
+def _list_conflicts(change: Change, texts: DataFrame, anew: bool = False) -> None:
+    """Add to ``text_conflicts`` the codes and dates on which several texts competed."""
+    conflicts = texts.where("text_count > 1").withColumnRenamed("member_text", "kept_text")
+    if not anew:
+        listed = change.store.read(TEXT_CONFLICTS)
+        conflicts = conflicts.join(listed, TEXT_CONFLICTS.columns, "left_anti")
+    change.append(TEXT_CONFLICTS, conflicts)
+
+
+def _set_aside(change: Change, staged: DataFrame, dates: Signatures) -> None:
+    """Replace these dates in ``quarantine`` and ``late_rows``, from a single scan."""
+    log = change.store.read(LOAD_LOG).groupBy("report_date")
+    loaded = log.agg(F.expr("max(last_arrival) AS last_arrival"))
+    rows = clean_and_rejected_rows(staged.where(on_dates(dates)))
+    is_past = ~after_date(latest_loaded_date(change.store))
+    is_late = is_past & F.expr("last_arrival IS NULL OR arrived_at > last_arrival")
+    aside = lookup(rows, loaded, "report_date", "left").where(F.isnotnull("reason") | is_late)
+    destination = f"nvl2(reason, '{QUARANTINE.name}', '{LATE_ROWS.name}') AS destination"
+    for table in (QUARANTINE, LATE_ROWS):
+        change.drop_dates(table, dates)
+    change.append_divided(
+        [QUARANTINE, LATE_ROWS], aside.selectExpr("*", destination).hint("rebalance", "report_date")
+    )

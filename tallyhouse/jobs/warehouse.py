@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.jobs.staging import create_clean_view
+from tallyhouse.jobs.staging import create_clean_view, read_staging
 from tallyhouse.model import DIMENSIONS, FACTS, STAGED, STAR_TABLES, Dimension, Table
 from tallyhouse.operators.dimensions import as_table, as_versions
 from tallyhouse.operators.facts import Tables
@@ -33,11 +33,13 @@ def create_warehouse(store: TableStore, existing: Mapping[Table, str] | None = N
                 change.create(table)
 
 
-def create_views(source: Source) -> None:
-    """Offer the star schema, staging and the cleaning view to Spark SQL under their own names."""
-    for table in (*STAR_TABLES, STAGED):
-        source.read(table).createOrReplaceTempView(table.name)
-    create_clean_view(source.read(STAGED))
+def create_views(store: TableStore) -> None:
+    """Offer the star schema, staging and the cleaning view to this session's SQL by their names."""
+    staged = read_staging(store)
+    for table in STAR_TABLES:
+        store.read(table).createOrReplaceTempView(table.name)
+    staged.createOrReplaceTempView(STAGED.name)
+    create_clean_view(staged)
 
 
 def dimension_tables(source: Source, dimensions: Sequence[Dimension] = DIMENSIONS) -> Tables:
@@ -52,9 +54,9 @@ def read_star(source: Source, dimensions: Sequence[Dimension] = DIMENSIONS) -> S
     return Star(source.read(FACTS), dimension_tables(source, dimensions))
 
 
-def read_latest_star(store: TableStore) -> Star:
+def read_latest_star(store: TableStore, ignore_case: bool = False) -> Star:
     """The star with only the latest date's facts, found without opening any other date's files."""
-    return Star(store.read(FACTS, store.dates(FACTS)[-1:]), dimension_tables(store))
+    return Star(store.read(FACTS, store.dates(FACTS)[-1:]), dimension_tables(store), ignore_case)
 
 
 def latest_loaded_date(store: TableStore) -> date | None:

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import on_dates
 from tallyhouse.functions.labels import (
+    RANGE_MARK,
+    SEX_SPELLINGS,
+    TOTAL_LABEL,
     is_grouped_code,
     is_total_label,
     label_code,
     label_name,
     normalise_sex,
 )
-from tallyhouse.model import ICD_CODE_LIMIT, RECORD_FIELDS, REGION_CODE_LENGTH, STAGING_LIMITS
+from tallyhouse.model import (
+    ICD_CODE_LIMIT,
+    RECORD_FIELDS,
+    REGION_CODE_LENGTH,
+    STAGING_LIMITS,
+    Table,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.snapshots import report_dates
 
@@ -72,6 +81,42 @@ def clean_rows(staged: DataFrame) -> DataFrame:
     )
 
 
+def clean_rows_sql(staged: Table) -> str:
+    """``clean_rows`` as a Spark SQL statement, for sessions that do not have this library."""
+    carried = [column for column in staged.columns if column not in RECORD_FIELDS]
+    sex, label, width = "lower(sex)", "rtrim(region_label)", REGION_CODE_LENGTH
+    for published, stored in SEX_SPELLINGS.items():
+        sex = f"replace({sex}, '{published}', '{stored}')"
+    limits = STAGING_LIMITS | {"icd_code": ICD_CODE_LIMIT}
+    conditions = [
+        *(f"{column} IS NOT NULL" for column in staged.columns),
+        *(f"length({column}) <= {limit}" for column, limit in limits.items()),
+        f"NOT contains(icd_code, '{RANGE_MARK}')",
+        f"lower({label}) != '{TOTAL_LABEL}'",
+        f"length({label}) > {width}",
+    ]
+    return (
+        f"SELECT {', '.join(carried)}, icd_code, icd_description,\n  {sex} AS sex,\n"
+        f"  trim(right({label}, {width})) AS region_code,\n"
+        f"  trim(left({label}, length({label}) - {width})) AS region_name,\n"
+        f"  registration_totals, report_date\nFROM {staged.name}\nWHERE "
+    ) + "\n  AND ".join(conditions)
+
+
+def clean_and_rejected_rows(staged: DataFrame) -> DataFrame:
+    """Both from one scan: the columns of ``clean_rows`` apply where ``reason`` is null."""
+    judged = with_status(staged, "reason").where(F.col("reason") != EXCLUDED_STATUS)
+    is_clean = F.col("reason") == CLEAN_STATUS
+    return judged.withColumns(
+        {
+            "sex": F.when(is_clean, normalise_sex("sex")).otherwise(F.col("sex")),
+            "region_code": label_code("region_label"),
+            "region_name": label_name("region_label"),
+            "reason": F.when(~is_clean, F.col("reason")),
+        }
+    )
+
+
 def first_clean_date(staged: DataFrame) -> date | None:
     """The earliest date with a clean row. Only the date column of the later ones is read."""
     candidates = report_dates(staged)

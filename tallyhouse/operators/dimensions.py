@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold_case
-from tallyhouse.functions.validity import is_open
+from tallyhouse.functions.text import comparable
+from tallyhouse.functions.validity import is_in_force, is_open
 from tallyhouse.model import Dimension
 from tallyhouse.operators.ordering import number_rows
+from tallyhouse.sources.scratch import materialise
 
 MEMBER = ["dimension", "code"]
 SIGHTING = ["dimension", "code", "member_text", "report_date"]
@@ -77,6 +78,15 @@ def delivered_members(clean: DataFrame, dimensions: Sequence[Dimension]) -> Data
     return member_rows(clean, dimensions).select(*SIGHTING).distinct()
 
 
+def member_counts(clean: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """``delivered_members`` with the ``count`` of their rows and the latest ``arrived_at``.
+
+    This one aggregate tells a load its dates, its members and its hot keys.
+    """
+    members = member_rows(clean, dimensions).groupBy(*SIGHTING)
+    return members.agg(F.expr("count(*) AS count"), F.expr("max(arrived_at) AS arrived_at"))
+
+
 def daily_texts(members: DataFrame, ignore_case: bool = False) -> DataFrame:
     """One text per code and date, the smallest delivered, and ``text_count``, how many competed."""
     return (
@@ -112,21 +122,33 @@ def assign_keys(spells: DataFrame, stored: DataFrame) -> DataFrame:
 
     Keys count on from each dimension's highest stored key, without gaps, by start date and code.
     """
-    highest = stored.groupBy("dimension").agg(F.expr("max(version_key) AS highest_key"))
+    spells = materialise(spells.withColumn("is_new", F.isnull("version_key")))
+    numbered = number_rows(spells.where("is_new"), ["start_date", "code"], "number", ["dimension"])
     # One row per dimension is broadcast.
-    flagged = spells.join(F.broadcast(highest), "dimension", "left").selectExpr(
-        "*", "version_key IS NULL AS is_new"
+    highest = F.broadcast(stored.groupBy("dimension").agg(F.expr("max(version_key) AS highest")))
+    keyed = numbered.join(highest, "dimension", "left").withColumn(
+        "version_key", F.expr("nvl(highest, 0) + number")
     )
-    numbered = number_rows(flagged, ["start_date", "code"], "number", ["dimension", "is_new"])
-    key = F.expr("nvl(version_key, nvl(highest_key, 0) + number)")
-    return numbered.withColumn("version_key", key).drop("number", "highest_key")
+    return spells.where("NOT is_new").union(materialise(keyed.select(spells.columns)))
+
 
+def insert_members(stored: DataFrame, members: DataFrame, ignore_case: bool = False) -> DataFrame:
+    """The insert-only load: the stored members, and each delivered code that they lack.
 
-def insert_members(stored: DataFrame, members: DataFrame) -> DataFrame:
-    """The insert-only load: the stored members, and each delivered code that they lack."""
-    first_seen = members.groupBy(*MEMBER).agg(F.expr("min(report_date) AS start_date"))
-    new = first_seen.join(stored, MEMBER, "left_anti").selectExpr(
-        "*", "code AS member_text", "bigint(NULL) AS version_key", "date(NULL) AS end_date"
+    With ``ignore_case``, equal codes are inserted once, in their first date's smallest spelling.
+    """
+    matching = _matching(ignore_case)
+    first_seen = (
+        members.withColumns(matching)
+        .groupBy(*_MATCHED_MEMBER)
+        .agg(F.expr("min(struct(report_date AS start_date, code)) AS first"))
+    )
+    new = first_seen.join(stored.withColumns(matching), _MATCHED_MEMBER, "left_anti").selectExpr(
+        "dimension",
+        "first.*",
+        "first.code AS member_text",
+        "bigint(NULL) AS version_key",
+        "date(NULL) AS end_date",
     )
     return stored.unionByName(assign_keys(new, stored).select(*VERSION_COLUMNS))
 
@@ -140,6 +162,7 @@ def close_versions(stored: DataFrame, spells: DataFrame, ignore_case: bool = Fal
         "end_date AS change_date",
     )
     end_date = F.expr("nvl(end_date, if(match_text = first_text, change_date, first_date))")
+    first = first.distinct() if ignore_case else first
     joined = stored.withColumns(_matching(ignore_case)).join(first, _MATCHED_MEMBER, "left")
     return joined.withColumn("end_date", end_date).select(*VERSION_COLUMNS)
 
@@ -148,18 +171,19 @@ def merge_versions(stored: DataFrame, texts: DataFrame, ignore_case: bool = Fals
     """Apply ``daily_texts`` that follow the stored history: close changed versions, open new ones.
 
     Stored versions change only in ``end_date``. With ``ignore_case``, codes and texts that differ
-    only in case or trailing spaces are the same, as under a case-insensitive SQL collation.
+    only in case or trailing spaces are the same, as under a case-insensitive SQL collation. The
+    timeline then has a row for each stored spelling of a code that stays open.
     """
     # Only a code's first spell can carry on an open version; any later one follows a change.
     carried_on = [*_MATCHED_MEMBER, "match_text", "is_first"]
     open_keys = (
         stored.where(is_open())
         .withColumns({**_matching(ignore_case), "is_first": F.lit(True)})
-        .groupBy(*carried_on)
+        .groupBy(*carried_on, F.expr("code AS stored_code"))
         .agg(F.expr("max(version_key) AS version_key"))
     )
     spells = text_spells(texts, ignore_case).join(open_keys, carried_on, "left")
-    timeline = assign_keys(spells, stored)
+    timeline = assign_keys(spells.withColumn("code", F.coalesce("stored_code", "code")), stored)
     opened = timeline.where("is_new").select(*VERSION_COLUMNS)
     return Merge(close_versions(stored, timeline, ignore_case).union(opened), timeline)
 
@@ -186,6 +210,14 @@ def rebuild_versions(stored: DataFrame, texts: DataFrame) -> Merge:
     return Merge(timeline.select(*VERSION_COLUMNS).unionByName(untouched), timeline)
 
 
+def disputed_codes(stored: DataFrame, late: DataFrame) -> DataFrame:
+    """The stored codes with a ``late`` sighting that differs from the version then in force."""
+    versions = stored.where("start_date IS NOT NULL").withColumnRenamed("member_text", "held_text")
+    agrees = F.bool_or(is_in_force() & F.expr("held_text = member_text")).alias("agrees")
+    sightings = late.join(versions, MEMBER).groupBy(*SIGHTING).agg(agrees)
+    return sightings.where("NOT agrees").select(*MEMBER).distinct()
+
+
 def preview_merge(stored: DataFrame, members: DataFrame) -> DataFrame:
     """What merging one date's members would do to each code that is delivered or open."""
     delivered = members.groupBy(*MEMBER).agg(F.expr("min(member_text) AS new_text"))
@@ -209,5 +241,7 @@ def preview_merge(stored: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _matching(ignore_case: bool) -> dict[str, Column]:
-    comparable = fold_case if ignore_case else F.col
-    return {"match_code": comparable("code"), "match_text": comparable("member_text")}
+    return {
+        "match_code": comparable("code", ignore_case),
+        "match_text": comparable("member_text", ignore_case),
+    }

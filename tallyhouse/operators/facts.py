@@ -1,14 +1,13 @@
 """Between business codes and surrogate keys."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold_case
+from tallyhouse.functions.text import comparable
 from tallyhouse.functions.validity import is_in_force, is_open
-from tallyhouse.model import DIMENSIONS, FACTS, Dimension
+from tallyhouse.model import DIMENSIONS, FACTS, UNMATCHED_ROWS, Dimension
 from tallyhouse.operators.dimensions import as_table
 from tallyhouse.operators.joins import lookup
 
@@ -40,31 +39,37 @@ def timeline_keys(timeline: DataFrame) -> Tables:
     return {dimension: as_table(timeline, dimension) for dimension in DIMENSIONS}
 
 
-def attach_keys(clean: DataFrame, keys: Tables) -> DataFrame:
+def attach_keys(
+    clean: DataFrame, keys: Tables, ignore_case: bool = False, counts: DataFrame | None = None
+) -> DataFrame:
     """Add each dimension's key, null where there is none. No row is lost or multiplied.
 
-    ``keys`` comes from ``current_keys``, ``dated_keys`` or ``timeline_keys``.
+    ``keys`` comes from ``current_keys``, ``dated_keys`` or ``timeline_keys``. With ``ignore_case``,
+    which is not for dated keys, a code without a key of its own takes that of the oldest member
+    equal to it but for case and end spaces. The rows' ``member_counts`` spare a large dimension's
+    join the search for its hot keys.
     """
     for dimension, table in keys.items():
         period = [name for name in ("start_date", "end_date") if name in table.columns]
-        slim = table.selectExpr(dimension.code, dimension.key, *period)
+        match = comparable(dimension.code, ignore_case).alias("match_code")
+        if ignore_case:
+            spellings = F.map_from_entries(F.collect_list(F.struct(dimension.code, dimension.key)))
+            choice = F.struct(spellings.alias("exact"), F.min(dimension.key).alias("oldest"))
+            choices = table.groupBy(match, *period).agg(choice.alias("choice"))
+            key = F.expr(f"nvl(choice.exact[{dimension.code}], choice.oldest)")
+        else:
+            choices = table.select(match, *period, F.col(dimension.key).alias("choice"))
+            key = F.col("choice")
+        own_counts = counts and counts.where(F.col("dimension") == dimension.name).withColumn(
+            "match_code", comparable("code", ignore_case)
+        )
         condition = is_in_force() if period else None
-        clean = lookup(clean, slim, dimension.code, "left", condition).drop(*period)
+        rows = clean.select("*", match)
+        found = lookup(rows, choices, "match_code", "left", condition, own_counts)
+        clean = found.withColumn(dimension.key, key).drop("match_code", "choice", *period)
     return clean
 
 
-def attach_current_keys(clean: DataFrame, tables: Tables, ignore_case: bool = False) -> DataFrame:
-    """``attach_keys`` with the current keys; ``ignore_case`` overlooks case and end spaces."""
-    if not ignore_case:
-        return attach_keys(clean, current_keys(tables))
-    folded = {}
-    for dimension, table in tables.items():
-        code = f"folded_{dimension.code}"
-        folded[replace(dimension, code=code)] = table.withColumn(code, fold_case(dimension.code))
-        clean = clean.withColumn(code, fold_case(dimension.code))
-    return attach_keys(clean, current_keys(folded)).drop(*(each.code for each in folded))
-
-
 def as_facts(keyed: DataFrame) -> DataFrame:
     """The rows that have all their keys, as facts."""
     matched = keyed.dropna(subset=[dimension.key for dimension in DIMENSIONS])
@@ -72,12 +77,19 @@ def as_facts(keyed: DataFrame) -> DataFrame:
     return renamed.selectExpr(*FACTS.columns)
 
 
-def unmatched_rows(keyed: DataFrame) -> DataFrame:
-    """The rows that lack a key, with the dimensions they are ``missing_in``."""
+def by_outcome(keyed: DataFrame) -> DataFrame:
+    """Each row with its ``destination``: the facts, or the unmatched rows if it lacks a key.
+
+    ``missing_in`` lists the dimensions that had none for it.
+    """
     names = ", ".join(f"if({each.key} IS NULL, '{each.name}', NULL)" for each in DIMENSIONS)
-    lacking = keyed.where(" OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS))
-    listed = lacking.withColumn("missing_in", F.expr(f"array_compact(array({names}))"))
-    return listed.drop(*(dimension.key for dimension in DIMENSIONS))
+    lacks_key = " OR ".join(f"{dimension.key} IS NULL" for dimension in DIMENSIONS)
+    return keyed.selectExpr(
+        "*",
+        "registration_totals AS cumulative_totals",
+        f"split(concat_ws(' ', {names}), ' ') AS missing_in",
+        f"if({lacks_key}, '{UNMATCHED_ROWS.name}', '{FACTS.name}') AS destination",
+    )
 
 
 def attach_members(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.labels import FEMALE, MALE, chapter_of
+from tallyhouse.functions.text import comparable, fold_case
 from tallyhouse.functions.validity import is_current
 from tallyhouse.model import GENDER, ICD, REGION, Dimension
 from tallyhouse.operators.facts import Tables, attach_members
@@ -26,15 +27,32 @@ NOTICEABLE_Z = 1.96
 
 @dataclass(frozen=True)
 class Star:
-    """A fact table with its dimension tables."""
+    """A fact table with its dimension tables.
+
+    With ``ignore_case``, the three standing reports overlook case and trailing spaces in every
+    filter and group, and call each group by its smallest spelling.
+    """
 
     facts: DataFrame
     tables: Tables
+    ignore_case: bool = False
+
+    def is_one_of(self, column: str, *texts: str) -> Column:
+        wanted = (comparable(F.lit(text), self.ignore_case) for text in texts)
+        return comparable(column, self.ignore_case).isin(*wanted)
+
+    def merge_spellings(self, sums: DataFrame) -> DataFrame:
+        """Add up the rows whose first column is the same text to this star."""
+        if not self.ignore_case:
+            return sums
+        name, *measures = sums.columns
+        totals = (F.sum(measure).alias(measure) for measure in measures)
+        return sums.groupBy(fold_case(name)).agg(F.min(name).alias(name), *totals)[sums.columns]
 
     def only(self, dimension: Dimension, *members: str, by_code: bool = False) -> "Star":
         """The same star with one dimension narrowed to some members, given by text or by code."""
-        column = F.col(dimension.code if by_code else dimension.text)
-        narrowed = self.tables[dimension].where(column.isin(*members))
+        column = dimension.code if by_code else dimension.text
+        narrowed = self.tables[dimension].where(self.is_one_of(column, *members))
         return replace(self, tables={**self.tables, dimension: narrowed})
 
     def joined(self, *dimensions: Dimension, validity: Column | None = None) -> DataFrame:
@@ -64,7 +82,8 @@ def region_totals(star: Star, sexes: Sequence[str] = ()) -> DataFrame:
         totals = attach_members(totals, {GENDER: star.only(GENDER, *sexes).tables[GENDER]})
     else:
         totals = _region_sums(star)
-    return total_by(totals, "region_name").orderBy(F.desc("total_incidence"), "region_name")
+    by_name = star.merge_spellings(total_by(totals, "region_name"))
+    return by_name.orderBy(F.desc("total_incidence"), "region_name")
 
 
 def top_sites(
@@ -75,7 +94,8 @@ def top_sites(
     With ``by_code`` the region is given by its code, and so is still found after a rename.
     """
     facts = star.only(REGION, region, by_code=by_code).only(GENDER, sex).latest(REGION, GENDER, ICD)
-    return top_k(total_by(facts, "icd_description"), count, "total_incidence", "icd_description")
+    totals = star.merge_spellings(total_by(facts, "icd_description"))
+    return top_k(totals, count, "total_incidence", "icd_description")
 
 
 def region_gap(star: Star, first: str = NORTH_EAST, second: str = SOUTH_WEST) -> DataFrame:
@@ -86,7 +106,8 @@ def region_gap(star: Star, first: str = NORTH_EAST, second: str = SOUTH_WEST) ->
 
 def standing_reports(star: Star) -> DataFrame:
     """The three reports above in one table, ``report, name, amount``, in no order."""
-    totals = total_by(_region_sums(star), "region_name").selectExpr("'region_totals'", "*")
+    by_name = star.merge_spellings(total_by(_region_sums(star), "region_name"))
+    totals = by_name.selectExpr("'region_totals'", "*")
     top = top_sites(star).selectExpr("'top_sites'", "*")
     pair = _site_pair(star, NORTH_EAST, SOUTH_WEST)
     gap = pair.selectExpr("'region_gap'", "icd_description", "abs(a - b)")
@@ -209,9 +230,9 @@ def _region_sums(star: Star, *by: str) -> DataFrame:
 def _site_pair(star: Star, first: str, second: str) -> DataFrame:
     """Per site, the totals ``a`` and ``b`` of two regions."""
     facts = star.only(REGION, first, second).latest(REGION, ICD)
-    name = F.col("region_name")
-    columns = {"a": name == first, "b": name == second}
-    return pivot_sum(facts, ["icd_description"], "cumulative_totals", columns)
+    a, b = (star.is_one_of("region_name", name) for name in (first, second))
+    sums = pivot_sum(facts, ["icd_description"], "cumulative_totals", {"a": a, "b": b})
+    return star.merge_spellings(sums)
 
 
 def _name_pair(pair: DataFrame, first: str, second: str) -> DataFrame:

@@ -26,3 +26,13 @@ def report_dates(rows: DataFrame) -> list[date]:
     """The distinct report dates, ascending. Their number is bounded by the calendar."""
     distinct = rows.select("report_date").where("report_date IS NOT NULL").distinct()
     return sorted(row.report_date for row in distinct.collect())
+
+
+def delivery_signatures(staged: DataFrame) -> dict[date | None, str]:
+    """Per report date, a text that changes when rows arrive or go. Reads two narrow columns.
+
+    Unlike the time of the latest arrival, it also shows a file that comes with an old time.
+    """
+    arrivals = staged.groupBy("report_date", "arrived_at").count()
+    signature = F.expr("hex(bit_xor(xxhash64(arrived_at, count)))")
+    return dict(arrivals.groupBy("report_date").agg(signature).collect())

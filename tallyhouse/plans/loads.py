@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.dates import after_date, on_dates
 from tallyhouse.jobs import loading
 from tallyhouse.jobs.end_to_end import build_from_csv
-from tallyhouse.jobs.warehouse import dimension_tables, read_star, stored_versions
+from tallyhouse.jobs.warehouse import dimension_tables, read_latest_star, read_star, stored_versions
 from tallyhouse.model import (
     CSV_FILES,
     DIMENSIONS,
@@ -20,6 +20,7 @@ from tallyhouse.model import (
 from tallyhouse.operators.cleaning import clean_rows, first_clean_date
 from tallyhouse.operators.dimensions import delivered_members, preview_merge
 from tallyhouse.operators.facts import attach_members
+from tallyhouse.operators.reports import standing_reports
 from tallyhouse.operators.snapshots import latest_date
 from tallyhouse.plans.workspace import Workspace
 from tallyhouse.sources.tables import DataFolder
@@ -97,6 +98,14 @@ def warehouse_catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACTS)
 
 
+def warehouse_case_blind_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every pending date and answer the three reports, ignoring case and trailing spaces."""
+    work = Workspace(spark, data_dir, "warehouse_case_blind_run")
+    store = work.warehouse()
+    loading.catch_up(store, work.read(STAGED), ignore_case=True)
+    return standing_reports(read_latest_star(store, ignore_case=True))
+
+
 def csv_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new warehouse from ``csv_files``; returns its facts with their codes and texts."""
     work = Workspace(spark, data_dir, "csv_to_star_schema")

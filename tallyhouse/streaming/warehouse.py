@@ -3,29 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import after_date
 from tallyhouse.functions.validity import is_in_force
 from tallyhouse.jobs.corrections import move_facts
 from tallyhouse.jobs.warehouse import (
     create_warehouse,
     dimension_tables,
+    latest_loaded_date,
     stored_versions,
     write_dimensions,
 )
-from tallyhouse.model import DIMENSIONS, FACTS, QUARANTINE, TYPE_2_DIMENSIONS, Table
+from tallyhouse.model import DIMENSIONS, FACTS, QUARANTINE, SIGHTINGS, TYPE_2_DIMENSIONS
 from tallyhouse.operators.cleaning import clean_rows, rejected_rows
 from tallyhouse.operators.corrections import key_moves
-from tallyhouse.operators.dimensions import MEMBER, daily_texts, delivered_members, rebuild_versions
+from tallyhouse.operators.dimensions import (
+    MEMBER,
+    SIGHTING,
+    daily_texts,
+    disputed_codes,
+    member_counts,
+    merge_versions,
+    rebuild_versions,
+)
 from tallyhouse.operators.facts import as_facts, attach_keys, attach_members, timeline_keys
+from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import Change, TableStore
 from tallyhouse.streaming.runner import start_stream
 
-# Which text each code had on each date. The versions alone cannot say where a late row's text ends.
-SIGHTINGS = Table(
-    "member_sightings",
-    {"dimension": "string", "code": "string", "member_text": "string", "report_date": "date"},
-)
-
 
 def maintain_warehouse(
     staged: DataFrame, store: TableStore, interval: str | None = None
@@ -34,6 +39,7 @@ def maintain_warehouse(
 
     After every batch the dimensions hold what a rebuild from all rows so far would give. A late row
     may split or move a version; the facts of the dates concerned then follow in the same commit.
+    Only such a row makes a batch read older sightings, and an unchanged dimension is not written.
     """
     if store.dates(FACTS) and not store.has(SIGHTINGS):
         raise ValueError("this warehouse holds facts that did not come from the stream")
@@ -62,16 +68,40 @@ def facts_with_versions(store: TableStore) -> DataFrame:
 
 def _load_batch(change: Change, batch: DataFrame) -> None:
     store = change.store
-    change.append(QUARANTINE, rejected_rows(batch))
+    change.append(QUARANTINE, rejected_rows(batch).hint("rebalance", "report_date"))
     clean = clean_rows(batch)
-    arrived = materialise(delivered_members(clean, DIMENSIONS))
-    earlier = store.read(SIGHTINGS).join(arrived.select(*MEMBER).distinct(), MEMBER, "left_semi")
-    change.append(SIGHTINGS, arrived.subtract(earlier))
+    members = materialise(member_counts(clean, DIMENSIONS))
+    arrived = members.select(*SIGHTING)
+    unseen = arrived.subtract(store.read(SIGHTINGS, report_dates(arrived)))
+    change.append(SIGHTINGS, unseen.hint("rebalance", "report_date"))
+
+    versions, is_in_order = stored_versions(store), after_date(latest_loaded_date(store))
+    late = arrived.where(~is_in_order)
+    disputed = materialise(disputed_codes(versions, late))
+    # A late row of an unknown code has no history to disturb, and one that agrees changes nothing.
+    additions = arrived.where(is_in_order).unionByName(late.join(versions, MEMBER, "left_anti"))
+    if changed := _dimension_names(disputed):
+        versions = _rebuild_codes(change, versions, arrived, disputed)
+        additions = additions.join(disputed, MEMBER, "left_anti")
+    merge = merge_versions(versions, daily_texts(additions))
+    changed |= _dimension_names(merge.timeline.where("is_new"))
+    write_dimensions(change, merge.versions, [each for each in DIMENSIONS if each.name in changed])
+
+    needed = materialise(merge.versions.join(arrived, MEMBER, "left_semi"))
+    change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(needed), counts=members)))
+
+
+def _rebuild_codes(
+    change: Change, stored: DataFrame, arrived: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Rewrite some codes' histories from all their sightings, and let their stored facts follow."""
+    earlier = change.store.read(SIGHTINGS).join(codes, MEMBER, "left_semi")
+    sightings = earlier.unionByName(arrived.join(codes, MEMBER, "left_semi"))
+    merge = rebuild_versions(stored, daily_texts(sightings))
+    loaded = earlier.drop("member_text").distinct().join(stored, MEMBER).where(is_in_force())
+    move_facts(change, key_moves(loaded, merge.timeline), TYPE_2_DIMENSIONS)
+    return materialise(merge.versions)
+
 
-    stored = stored_versions(store)
-    merge = rebuild_versions(stored, daily_texts(arrived.unionByName(earlier)))
-    write_dimensions(change, merge.versions)
-    change.append(FACTS, as_facts(attach_keys(clean, timeline_keys(merge.timeline))))
-    if store.dates(FACTS):
-        loaded = earlier.drop("member_text").distinct().join(stored, MEMBER).where(is_in_force())
-        move_facts(change, key_moves(loaded, merge.timeline), TYPE_2_DIMENSIONS)
+def _dimension_names(members: DataFrame) -> set[str]:
+    return {row.dimension for row in members.select("dimension").distinct().collect()}

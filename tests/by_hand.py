@@ -3,7 +3,7 @@
 import io
 import re
 import zipfile
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date
 from decimal import Decimal
@@ -150,3 +150,53 @@ def _merge(versions: list[tuple], members: list[tuple], day: date) -> dict[str,
     for code in sorted(set(delivered) - {row[1] for row in versions if row[4] is None}):
         versions.append((max(versions, default=[0])[0] + 1, code, delivered[code], day, None))
     return {row[1]: row[0] for row in sorted(versions) if row[4] is None}
+
+
+def case_blind_reports(tables: list[list[tuple]], rows: list[tuple]) -> list[tuple]:
+    """Load clean rows day by day into sites, sexes, regions and facts, and answer the reports."""
+
+    def fold(text: str) -> str:
+        return text.rstrip(" ").lower()
+
+    def merge(versions: list[list], delivered: list[tuple], today: date) -> dict[str, int]:
+        chosen = {fold(code): (code, text) for text, code in sorted(delivered, reverse=True)}
+        for code, text in sorted(chosen.values()):
+            held = [v for v in versions if v[4] is None and fold(v[1]) == fold(code)]
+            for version in held:
+                version[4] = None if fold(version[2]) == fold(text) else today
+            if all(version[4] for version in held):
+                key = max((version[0] for version in versions), default=0) + 1
+                versions.append([key, code, text, today, None])
+        exact = {v[1]: v[0] for v in sorted(versions) if v[4] is None}
+        oldest = {fold(code): key for code, key in sorted(exact.items(), key=lambda x: -x[1])}
+        return {code: exact.get(code, oldest[fold(code)]) for _, code in delivered}
+
+    sites, regions = ([list(row) for row in tables[n]] for n in (0, 2))
+    sexes, facts = [[key, sex, sex, date.min, None] for key, sex in tables[1]], list(tables[3])
+    latest = max(fact[4] for fact in facts)
+    for latest in sorted({row[6] for row in rows if row[6] > latest}):
+        own = [row for row in rows if row[6] == latest]
+        site = merge(sites, [(row[1], row[0]) for row in own], latest)
+        sex = merge(sexes, [(row[2], row[2]) for row in own], latest)
+        region = merge(regions, [(row[4], row[3]) for row in own], latest)
+        facts += [(site[row[0]], sex[row[2]], region[row[3]], row[5], latest) for row in own]
+
+    site, sex, region = (
+        {v[0]: v[2] for v in versions if v[4] is None and v[3] <= latest}
+        for versions in (sites, sexes, regions)
+    )
+    entries = defaultdict(list)
+    for site_key, sex_key, region_key, total, _ in (fact for fact in facts if fact[4] == latest):
+        if (name := region.get(region_key)) is None:
+            continue
+        entries["region_totals", fold(name)].append((name, total))
+        if (text := site.get(site_key)) is None:
+            continue
+        if (fold(name), fold(sex.get(sex_key, ""))) == ("london", "female"):
+            entries["top_sites", fold(text)].append((text, total))
+        if sign := {"north east": 1, "south west": -1}.get(fold(name)):
+            entries["region_gap", fold(text)].append((text, sign * total))
+    sums = [(key[0], min(own)[0], sum(n for _, n in own)) for key, own in entries.items()]
+    top = sorted((row for row in sums if row[0] == "top_sites"), key=lambda r: (-r[2], r[1]))
+    gaps = [(*row[:2], abs(row[2])) for row in sums if row[0] == "region_gap"]
+    return [row for row in sums if row[0] == "region_totals"] + top[:3] + gaps

@@ -1,11 +1,12 @@
 """Loads against a day-by-day warehouse in plain Python, and what happens on reruns and stops."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs import loading, staging
-from tallyhouse.jobs.warehouse import create_warehouse
+from tallyhouse.jobs.warehouse import create_warehouse, read_latest_star
 from tallyhouse.model import (
     CLEAN,
     DIM_GENDER,
@@ -21,9 +22,11 @@ from tallyhouse.model import (
     TEXT_CONFLICTS,
     UNMATCHED_ROWS,
 )
+from tallyhouse.operators.reports import top_sites
+from tallyhouse.plans.loads import warehouse_case_blind_run
 from tallyhouse.sources.store import TableStore
 from tests import awkward, by_hand
-from tests.builders import day, frame, staged_row
+from tests.builders import day, frame, read_rows, staged_row
 from tests.compare import rows_of, star_contents
 from tests.stops import Stop, stop_before_commit
 
@@ -164,3 +167,91 @@ def test_facts_and_unmatched_rows_add_up_to_the_clean_rows(awkward_warehouse, aw
 def test_the_clean_view_answers_sql(spark, staged):
     staging.create_clean_view(staged)
     assert spark.sql("SELECT * FROM clean_registrations WHERE sex = 'Female'").count() == 3
+
+
+def test_the_daily_run_quarantines_undated_rows_and_dates_without_a_clean_row(spark, store):
+    faulty = [staged_row(on=None), staged_row(on=1, total=None), staged_row(on=3, sex=None)]
+    staged = frame(spark, STAGED, [*faulty, staged_row(on=2)])
+    assert [loading.load_next_delivery(store, staged) for _ in range(3)] == [day(2), None, None]
+    assert rows_of(store.read(QUARANTINE).drop("reason")) == Counter(faulty)
+
+
+def test_a_catch_up_looks_again_only_at_dates_that_have_changed(spark, store, staged):
+    loading.catch_up(store, staged)
+    files, quarantined = set(Path(store.root).rglob("*")), store.folders(QUARANTINE)
+    assert loading.catch_up(store, staged) == []
+    assert set(Path(store.root).rglob("*")) == files
+
+    # It bears an earlier time than everything that has been checked.
+    overdue = staged_row(on=1, total=None, hour=1)
+    loading.catch_up(store, staged.union(frame(spark, STAGED, [overdue])))
+    assert set(quarantined) < set(store.folders(QUARANTINE))
+    assert store.read(QUARANTINE).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (loading.load_facts, 2),
+        (loading.load_fact_history, 2),
+        (loading.load_next_delivery, 4),
+        (loading.catch_up, 4),
+    ],
+)
+def test_how_often_staging_is_read_when_nothing_can_be_broadcast(
+    spark, awkward_warehouse, as_if_large, job, scans
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    staged = frame(spark, STAGED, [staged_row(), staged_row("C18"), staged_row(total=None)])
+    job(awkward_warehouse, staged.mapInArrow(count, STAGED.ddl))
+    assert rows_read.value == 3 * scans
+
+
+def load_stepwise(store: TableStore, staged, ignore_case: bool) -> None:
+    for dimension in DIMENSIONS:
+        loading.load_dimension(store, staged, dimension, ignore_case)
+    loading.load_facts(store, staged, ignore_case)
+
+
+@pytest.mark.parametrize("job", [load_stepwise, loading.load_next_delivery, loading.catch_up])
+def test_case_blind_loads_keep_the_members_and_the_reports(spark, store, job):
+    sites = [(1, "C50", "Breast", day(1), None), (2, "c50", "BREAST", day(1), None)]
+    start = {
+        DIM_ICD: sites,
+        DIM_GENDER: [(1, "Female"), (2, "female ")],
+        DIM_REGION: [(7, "E12000007", "LONDON", day(1), None)],
+    }
+    with store.change() as change:
+        for table, rows in start.items():
+            change.replace(table, frame(spark, table, rows))
+    rows = [
+        staged_row("C50", "breast", 2, 1, "Females"),
+        staged_row("c50", "Breast ", 2, 2, "FEMALE ", "london e12000007"),
+        staged_row("C50 ", "Breast", 2, 4, "female"),
+        staged_row("c18", "colon", 2, 8, "Females "),
+        staged_row("C18", "Colon", 2, 16, "male"),
+        staged_row("C18", "Colon", 2, 32, "Males"),
+    ]
+    job(store, frame(spark, STAGED, rows), ignore_case=True)
+
+    contents = {name: sorted(rows.elements()) for name, rows in star_contents(store).items()}
+    assert contents[DIM_ICD.name] == [*sites, (3, "C18", "Colon", day(2), None)]
+    assert contents[DIM_GENDER.name] == [*start[DIM_GENDER], (3, "Male")]
+    assert contents[DIM_REGION.name] == start[DIM_REGION]
+    keys = {total: (site, sex) for site, sex, _, total, _ in contents[FACTS.name]}
+    assert keys == {1: (1, 1), 2: (2, 2), 4: (1, 1), 8: (3, 1), 16: (3, 3), 32: (3, 3)}
+    star = read_latest_star(store, ignore_case=True)
+    assert top_sites(star).collect() == [("Colon", 8), ("BREAST", 7)]
+
+
+def test_the_case_blind_run_equals_loading_day_by_day(spark, data_dir):
+    tables = [read_rows(data_dir, table) for table in (DIM_ICD, DIM_GENDER, DIM_REGION, FACTS)]
+    rows = by_hand.clean([row[2:] for row in read_rows(data_dir, STAGED)])
+    expected = Counter(by_hand.case_blind_reports(tables, rows))
+    assert rows_of(warehouse_case_blind_run(spark, data_dir)) == expected

@@ -3,26 +3,33 @@
 import json
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.jobs.corrections import roll_back_latest
+from tallyhouse.jobs.staging import read_staging
 from tallyhouse.jobs.warehouse import dimension_tables, stored_versions
 from tallyhouse.model import (
     CSV_FILES,
     DIM_GENDER,
+    DIM_ICD,
+    DIM_REGION,
     FACTS,
     QUARANTINE,
     REJECTED_LINES,
     REJECTED_WORKBOOKS,
+    SIGHTINGS,
     STAGED,
     TYPE_2_DIMENSIONS,
     Table,
 )
 from tallyhouse.operators.warehouse_checks import fact_problems
 from tallyhouse.plans.sql import equivalent_sql
-from tallyhouse.sources.files import watch_files
+from tallyhouse.plans.workspace import Workspace
+from tallyhouse.sources.files import escape_path, unescape_path, watch_files
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming import ingest, monitors
@@ -93,11 +100,19 @@ def test_staged_row_streams(run_with_stops, stated, job, result, name):
     assert_same_table(run_with_stops(job, STAGED).read(result).toArrow(), stated(name))
 
 
-def test_csv_lines_are_neither_lost_nor_doubled(run_with_stops, stated):
-    store = run_with_stops(ingest.ingest_csv, CSV_FILES)
+def test_csv_lines_are_neither_lost_nor_doubled(spark, awkward_data, run_with_stops, stated):
+    folder = Workspace(spark, awkward_data, "watched").unpack(CSV_FILES, "exchange")
+    store = run_with_stops(
+        lambda files, store: ingest.ingest_csv(
+            files.withColumn("file_path", escape_path("file_path")), store, folder
+        ),
+        CSV_FILES,
+    )
     files = stated("stream_csv_ingest")
-    assert_same_table(store.read(ingest.INGESTED_FILES).toArrow(), files)
-    assert_same_table(store.read(STAGED).drop("arrived_at").toArrow(), stated("csv_to_staging"))
+    figures = store.read(ingest.INGESTED_FILES).withColumn("file_path", unescape_path("file_path"))
+    lines = read_staging(store).withColumn("source_file", unescape_path("source_file"))
+    assert_same_table(figures.toArrow(), files)
+    assert_same_table(lines.drop("arrived_at").toArrow(), stated("csv_to_staging"))
     assert store.read(REJECTED_LINES).count() == sum(files["rejected_lines"].to_pylist())
 
 
@@ -111,13 +126,41 @@ def test_the_warehouse_follows_late_rows(run_with_stops, stated, order):
     assert set(rows_of(store.read(DIM_GENDER).select("sex")).values()) == {1}
 
 
-def test_a_late_row_rewrites_only_the_dates_it_moves(spark, store, tmp_path):
-    def deliver(*rows: tuple) -> set[str]:
+@pytest.fixture
+def deliver(spark, store, tmp_path):
+    """Stream some rows into the store as one batch; gives the folders of the facts."""
+
+    def run(*rows: tuple) -> set[str]:
         write_batches(tmp_path / "in", STAGED, [list(rows)])
         staged = stream_table(spark, STAGED, str(tmp_path / "in"))
         maintain_warehouse(staged, store).awaitTermination()
         return set(store.folders(FACTS))
 
+    return run
+
+
+def test_a_batch_in_order_reads_no_old_sightings_and_spares_unchanged_dimensions(store, deliver):
+    deliver(staged_row(on=1), staged_row(on=2))
+    before = {table: store.version(table) for table in (DIM_ICD, DIM_GENDER, DIM_REGION)}
+    with patch.object(store, "read", wraps=store.read) as read:
+        deliver(staged_row(on=2), staged_row("C18", on=2), staged_row(description="Chest", on=3))
+    sighting_reads = [call.args[1:] for call in read.call_args_list if call.args[0] is SIGHTINGS]
+    assert sighting_reads == [([day(2), day(3)],)]
+    assert [table for table in before if store.version(table) != before[table]] == [DIM_ICD]
+    assert rows_of(store.read(FACTS).select("icd_key")) == {(1,): 3, (2,): 1, (3,): 1}
+
+
+def test_a_rollback_stays_undone(store, deliver):
+    deliver(staged_row(on=2), staged_row(description="Mistake", on=3))
+    roll_back_latest(store)
+    deliver(staged_row(description="Earlier", on=1), staged_row(on=4))
+    assert sorted(rows_of(store.read(DIM_ICD).drop("icd_key", "icd_code")).elements()) == [
+        ("Breast", day(2), None),
+        ("Earlier", day(1), day(2)),
+    ]
+
+
+def test_a_late_row_rewrites_only_the_dates_it_moves(store, deliver):
     first = deliver(staged_row(on=1), staged_row(on=3))
     second = deliver(staged_row(description="Renamed", on=4))
     third = deliver(staged_row(description="Interlude", on=2))
@@ -140,10 +183,12 @@ def test_a_watched_folder_converts_each_workbook_once(spark, tmp_path):
     def run() -> TableStore:
         store = TableStore(spark, str(tmp_path / "tables"))
         files = watch_files(spark, str(landing))
-        ingest.ingest_workbooks(files, store, str(output)).awaitTermination()
+        stream = ingest.ingest_workbooks(files, store, str(output), landing_folder=str(landing))
+        stream.awaitTermination()
         return store
 
     put_files(landing, {"a/r_2024-04-01.xlsx": sound, "a/cut_2024-04-01.xlsx": sound[:50]})
+    put_files(landing, {"a/empty.xlsx": b""})
     with pytest.raises(StreamingQueryException, match="Stop"), stop_after_commit():
         run()
     written = (output / "a/r_2024-04-01.csv").stat().st_mtime_ns
@@ -152,6 +197,20 @@ def test_a_watched_folder_converts_each_workbook_once(spark, tmp_path):
     os.utime(landing / "b/r_2024-04-01.xlsx", (1, 1))
     store = run()
     assert rows_of(store.read(ingest.CONVERSION_FIGURES)) == {(day(1), 2, 2, 2, 14): 1}
-    assert rows_of(store.read(REJECTED_WORKBOOKS)) == {("a/cut_2024-04-01.xlsx", "unreadable"): 1}
+    assert rows_of(store.read(REJECTED_WORKBOOKS)) == {
+        ("a/cut_2024-04-01.xlsx", "unreadable"): 1,
+        ("a/empty.xlsx", "unreadable"): 1,
+    }
     assert (output / "a/r_2024-04-01.csv").stat().st_mtime_ns == written
     assert (output / "b/r_2024-04-01.csv").exists()
+
+
+def test_a_watched_folder_accounts_for_empty_csv_files(spark, store, tmp_path):
+    for files in ({"a.csv": "", "b.csv": "h\nC50,Breast,Males,London,7,2024-04-01"}, {"c.csv": ""}):
+        folder = put_files(tmp_path / "in", files)
+        ingest.ingest_csv(watch_files(spark, folder), store, folder).awaitTermination()
+    assert sorted(rows_of(store.read(ingest.INGESTED_FILES)).elements()) == [
+        ("a.csv", 0, 0, 0, None),
+        ("b.csv", 1, 0, 7, day(1)),
+        ("c.csv", 0, 0, 0, None),
+    ]
