@@ -1,14 +1,18 @@
 """The command line: one command per job."""
 
 import argparse
+import itertools
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import model
 from tallyhouse.jobs import conversion, corrections, end_to_end, exports, loading, staging
-from tallyhouse.jobs.warehouse import create_warehouse, create_views, read_latest_star, read_star
-from tallyhouse.model import DIMENSIONS, STAGED, STANDARD_LAYOUT, STAR_TABLES, SheetLayout
+from tallyhouse.jobs.compaction import TARGET_FILE_BYTES, compact_files
+from tallyhouse.jobs.publishing import publish_warehouse
+from tallyhouse.jobs.warehouse import create_views, create_warehouse, read_latest_star, read_star
+from tallyhouse.model import DIMENSIONS, STAGED, STANDARD_LAYOUT, STAR_TABLES, SheetLayout, Table
 from tallyhouse.operators import reports
 from tallyhouse.plans.catalogue import QUERIES
 from tallyhouse.session import build_session
@@ -20,6 +24,8 @@ from tallyhouse.streaming.warehouse import maintain_warehouse
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 _HISTORIES = [dimension.name for dimension in DIMENSIONS if dimension.keeps_history]
+_DECLARED = [*vars(model).values(), *vars(ingest).values()]
+_TABLES = {table.name: table for table in _DECLARED if isinstance(table, Table)}
 
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the warehouse's tables"},
@@ -46,13 +52,17 @@ _OPTIONS = {
     "name": {"required": True, "choices": sorted(QUERIES), "metavar": "NAME"},
     "statement": {"required": True, "help": "a SELECT statement"},
     "data": {"required": True, "help": "folder with one TABLE.parquet per input table"},
-    "save": {"help": "write the whole result here as Parquet instead of showing its first rows"},
+    "save": {"help": "write the result here as Parquet instead of printing it"},
+    "limit": {"type": int, "help": "print no more rows of a result than this; by default all"},
+    "table": {"default": model.FACTS.name, "choices": sorted(_TABLES), "metavar": "TABLE"},
+    "target_mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size of a file"},
     **{table.name: {"help": f"Parquet that {table.name} starts from"} for table in STAR_TABLES},
 }
 _STAR_OPTIONS = [table.name for table in STAR_TABLES]
+_RESULT_OPTIONS = ["save", "limit"]
 
 Arguments = argparse.Namespace
-Command = Callable[[SparkSession, Arguments], DataFrame | str | None]
+Command = Callable[[SparkSession, Arguments], DataFrame | list[DataFrame] | str | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -78,22 +88,24 @@ def convert(spark: SparkSession, args: Arguments) -> None:
 
 
 @_command("exchange", "warehouse")
-def stage(spark: SparkSession, args: Arguments) -> None:
-    """Read the CSV files into the staging table."""
-    staging.stage_exchange_folder(_warehouse(spark, args), args.exchange)
+def stage(spark: SparkSession, args: Arguments) -> str:
+    """Read the new and changed CSV files into the staging table."""
+    return f"parsed {staging.stage_exchange_folder(_warehouse(spark, args), args.exchange)} files"
 
 
-@_command("warehouse", "staging", "report_date", *_STAR_OPTIONS)
+@_command("warehouse", "staging", "report_date", "ignore_case", *_STAR_OPTIONS)
 def daily_load(spark: SparkSession, args: Arguments) -> str:
     """Load one date into the dimensions and the facts."""
-    day = loading.load_next_delivery(*_warehouse_and_staging(spark, args), args.report_date)
+    store, staged = _warehouse_and_staging(spark, args)
+    day = loading.load_next_delivery(store, staged, args.report_date, args.ignore_case)
     return _loaded([day] if day else [])
 
 
-@_command("warehouse", "staging", "dates_per_commit")
+@_command("warehouse", "staging", "dates_per_commit", "ignore_case")
 def catch_up(spark: SparkSession, args: Arguments) -> str:
     """Load all pending dates in order."""
-    return _loaded(loading.catch_up(*_warehouse_and_staging(spark, args), args.dates_per_commit))
+    store, staged = _warehouse_and_staging(spark, args)
+    return _loaded(loading.catch_up(store, staged, args.dates_per_commit, args.ignore_case))
 
 
 @_command("warehouse", "staging", "dimension", "ignore_case")
@@ -139,27 +151,31 @@ def build_from_csv(spark: SparkSession, args: Arguments) -> None:
     end_to_end.build_from_csv(_warehouse(spark, args), args.exchange)
 
 
-@_command("landing", "exchange", "warehouse", "sheet", "save")
-def build_from_workbooks(spark: SparkSession, args: Arguments) -> DataFrame:
+@_command("landing", "exchange", "warehouse", "sheet", *_RESULT_OPTIONS)
+def build_from_workbooks(spark: SparkSession, args: Arguments) -> DataFrame | list[DataFrame]:
     """Build the warehouse anew from all workbooks and answer the three reports."""
     store, layout = _warehouse(spark, args), SheetLayout(args.sheet)
-    return end_to_end.build_from_workbooks(store, args.landing, args.exchange, layout)
+    in_one_table = end_to_end.build_from_workbooks(store, args.landing, args.exchange, layout)
+    if args.save:
+        return in_one_table
+    star = read_latest_star(store)
+    return [reports.region_totals(star), reports.top_sites(star), reports.region_gap(star)]
 
 
-@_command("warehouse", "sexes", "save")
+@_command("warehouse", "sexes", "ignore_case", *_RESULT_OPTIONS)
 def region_totals(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report every region's total at the latest date."""
     return reports.region_totals(_latest_star(spark, args), args.sexes)
 
 
-@_command("warehouse", "region", "by_code", "sex", "count", "save")
+@_command("warehouse", "region", "by_code", "sex", "count", "ignore_case", *_RESULT_OPTIONS)
 def top_sites(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report the leading sites of one region and sex."""
     star = _latest_star(spark, args)
     return reports.top_sites(star, args.region, args.sex, args.count, args.by_code)
 
 
-@_command("warehouse", "regions", "save")
+@_command("warehouse", "regions", "ignore_case", *_RESULT_OPTIONS)
 def region_gap(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare two regions site by site."""
     return reports.region_gap(_latest_star(spark, args), *args.regions)
@@ -167,9 +183,8 @@ def region_gap(spark: SparkSession, args: Arguments) -> DataFrame:
 
 @_command("warehouse", "output")
 def export_flat(spark: SparkSession, args: Arguments) -> str:
-    """Export all facts with their texts, and list the folder of each date."""
-    star = read_star(TableStore(spark, args.warehouse))
-    return "\n".join(exports.export_flat(TableStore(spark, args.output), star))
+    """Export all facts with their texts, and say where."""
+    return exports.export_flat(read_star(TableStore(spark, args.warehouse)), args.output)
 
 
 @_command("warehouse", "output")
@@ -178,20 +193,36 @@ def export_matrix(spark: SparkSession, args: Arguments) -> None:
     exports.export_matrix(_latest_star(spark, args), args.output)
 
 
+@_command("warehouse", "staging", "output")
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Offer the current tables and the cleaning view to readers without this library."""
+    publish_warehouse(*_warehouse_and_staging(spark, args), args.output)
+
+
+@_command("warehouse", "table", "target_mb")
+def compact(spark: SparkSession, args: Arguments) -> str:
+    """Merge a table's small files, and list the folders that no table needs any more."""
+    store = TableStore(spark, args.warehouse)
+    compact_files(store, _TABLES[args.table], args.target_mb << 20)
+    return "\n".join(store.unused_folders())
+
+
 @_command("landing", "exchange", "sheet", "interval", "files_per_batch")
 def watch_workbooks(spark: SparkSession, args: Arguments) -> None:
     """Convert each workbook once as it lands."""
     files = watch_files(spark, args.landing, args.files_per_batch)
     store, layout = conversion.intake_store(spark, args.exchange), SheetLayout(args.sheet)
-    ingest.ingest_workbooks(files, store, args.exchange, layout, args.interval).awaitTermination()
+    ingest.ingest_workbooks(
+        files, store, args.exchange, layout, args.interval, args.landing
+    ).awaitTermination()
 
 
 @_command("exchange", "output", "interval", "files_per_batch")
 def watch_csv(spark: SparkSession, args: Arguments) -> None:
     """Append each CSV file once to a staging store, which loads then name as --staging."""
     files = watch_files(spark, args.exchange, args.files_per_batch)
-    files = files.withColumnRenamed("content", "body")
-    ingest.ingest_csv(files, TableStore(spark, args.output), args.interval).awaitTermination()
+    store = TableStore(spark, args.output)
+    ingest.ingest_csv(files, store, args.exchange, args.interval).awaitTermination()
 
 
 @_command("source", "warehouse", "interval", "files_per_batch")
@@ -201,7 +232,7 @@ def watch_staging(spark: SparkSession, args: Arguments) -> None:
     maintain_warehouse(staged, _warehouse(spark, args), args.interval).awaitTermination()
 
 
-@_command("warehouse", "statement", "save")
+@_command("warehouse", "statement", *_RESULT_OPTIONS)
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run Spark SQL on the star schema, staging and the view clean_registrations."""
     create_views(TableStore(spark, args.warehouse))
@@ -214,7 +245,7 @@ def unused_folders(spark: SparkSession, args: Arguments) -> str:
     return "\n".join(TableStore(spark, args.warehouse).unused_folders())
 
 
-@_command("name", "data", "save")
+@_command("name", "data", *_RESULT_OPTIONS)
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
     return QUERIES[args.name](spark, args.data)
@@ -236,7 +267,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     elif result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:
-        result.show(100, truncate=False)
+        for report in result if isinstance(result, list) else [result]:
+            _print_table(report if args.limit is None else report.limit(args.limit))
+
+
+def _print_table(rows: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    for row in itertools.chain([rows.columns], rows.toLocalIterator()):
+        print("|", " | ".join("NULL" if value is None else str(value) for value in row), "|")
+    print()
 
 
 def _warehouse(spark: SparkSession, args: Arguments) -> TableStore:
@@ -249,13 +288,13 @@ def _warehouse(spark: SparkSession, args: Arguments) -> TableStore:
 def _warehouse_and_staging(spark: SparkSession, args: Arguments) -> tuple[TableStore, DataFrame]:
     store = _warehouse(spark, args)
     holder = TableStore(spark, args.staging) if args.staging else store
-    if args.staging and not holder.has(STAGED):
+    if args.staging and not (holder.has(STAGED) or holder.has(model.STAGED_FILES)):
         return store, read_table(spark, STAGED, args.staging)
-    return store, holder.read(STAGED)
+    return store, staging.read_staging(holder)
 
 
 def _latest_star(spark: SparkSession, args: Arguments) -> reports.Star:
-    return read_latest_star(TableStore(spark, args.warehouse))
+    return read_latest_star(TableStore(spark, args.warehouse), getattr(args, "ignore_case", False))
 
 
 def _loaded(dates: Sequence[date]) -> str:

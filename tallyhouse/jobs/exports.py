@@ -13,6 +13,7 @@ from tallyhouse.operators.cell_totals import (
 )
 from tallyhouse.operators.facts import attach_members, with_current_text
 from tallyhouse.operators.reports import NAMED_REGIONS, Star, published_matrix
+from tallyhouse.sources.outlet import Outlet
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
 
@@ -44,27 +45,34 @@ CURRENT_TOTALS = Table(
 )
 
 
-def export_flat(store: TableStore, star: Star) -> list[str]:
+def export_flat(star: Star, folder: str) -> str:
     """Write every fact with its members' texts, both as they were and as they are now.
 
-    The export takes the place of the store's previous one. Returns its folders, one per date.
+    The export is plain Parquet, divided by date, in the subfolder ``flat_registrations``, where it
+    takes the place of the last one. Returns that location.
     """
     tables = {
         **star.tables,
         ICD: with_current_text(star.tables[ICD], ICD, "current_description"),
         REGION: with_current_text(star.tables[REGION], REGION, "current_region_name"),
     }
-    with store.change() as change:
-        change.replace(FLAT_EXPORT, attach_members(star.facts, tables, how="left"))
-    return store.folders(FLAT_EXPORT)
+    rows = attach_members(star.facts, tables, how="left").select(FLAT_EXPORT.columns)
+    outlet = Outlet(rows.sparkSession, folder)
+    with outlet.draft() as draft:
+        rows.write.parquet(draft, partitionBy="report_date")
+        outlet.put(draft, FLAT_EXPORT.name)
+    return outlet.path(FLAT_EXPORT.name)
 
 
 def export_matrix(star: Star, folder: str, regions: Sequence[str] = NAMED_REGIONS) -> DataFrame:
-    """Write the latest date in its published shape as CSV, into a new folder."""
+    """Write the latest date in its published shape as CSV, replacing the subfolder ``matrix``."""
     matrix = materialise(published_matrix(star, regions))
-    matrix.write.csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    outlet = Outlet(matrix.sparkSession, folder)
+    with outlet.draft() as draft:
+        matrix.write.csv(
+            draft, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
+        outlet.put(draft, "matrix")
     return matrix
 
 

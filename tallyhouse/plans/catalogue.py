@@ -13,12 +13,15 @@ from tallyhouse.plans import (
     sheets,
     staging,
     streams,
+    upkeep,
     workbooks,
 )
 
+_MODULES = (workbooks, sheets, staging, loads, corrections, upkeep, reports, analysis, streams)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (workbooks, sheets, staging, loads, corrections, reports, analysis, streams)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -9,7 +9,7 @@ from tallyhouse.model import DIMENSIONS, GENDER, ICD, REGION, STAGED, Dimension
 from tallyhouse.operators import reports, trends
 from tallyhouse.operators.reports import LONDON, NORTH_EAST, SOUTH_WEST, Star
 from tallyhouse.plans.workspace import Workspace
-from tallyhouse.sources.tables import DataFolder
+from tallyhouse.sources.tables import DataFolder, read_table
 
 
 def report_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +91,14 @@ def report_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest facts as a CSV matrix with a column per named region, and return it."""
     work = Workspace(spark, data_dir, "report_matrix_export")
-    return exports.export_matrix(read_star(work), work.folder("matrix"))
+    return exports.export_matrix(read_star(work), work.folder("export"))
 
 
 def star_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all facts as one flat table with past and present texts, and return it."""
     work = Workspace(spark, data_dir, "star_flat_export")
-    exports.export_flat(work.store, read_star(work))
-    return work.store.read(exports.FLAT_EXPORT)
+    location = exports.export_flat(read_star(work), work.folder("export"))
+    return read_table(spark, exports.FLAT_EXPORT, location).select(exports.FLAT_EXPORT.columns)
 
 
 def current_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

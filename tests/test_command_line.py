@@ -1,13 +1,21 @@
 """Two deliveries, worked out by hand, taken from workbooks to reports by the commands."""
 
-from collections import Counter
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.model import DIM_GENDER, DIM_ICD, DIM_REGION, FACTS, REJECTED_LINES, STAR_TABLES
+from tallyhouse.model import (
+    DIM_GENDER,
+    DIM_ICD,
+    DIM_REGION,
+    FACTS,
+    LOAD_LOG,
+    REJECTED_LINES,
+    STAR_TABLES,
+)
+from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.plans.catalogue import QUERIES
 from tallyhouse.sources.store import TableStore
 from tests.builders import published_sheet, put_files, workbook
@@ -58,8 +66,9 @@ def run(command: str, **options) -> None:
 
 
 def shown_rows(capsys) -> list[tuple]:
-    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
-    cells = ([cell.strip() for cell in line.strip("|").split("|")] for line in lines[1:])
+    tables = capsys.readouterr().out.split("\n\n")
+    lines = (line for table in tables for line in table.splitlines()[1:])
+    cells = ([cell.strip() for cell in line.strip("|").split("|")] for line in lines)
     return [tuple(int(cell) if cell.isdigit() else cell for cell in row) for row in cells]
 
 
@@ -128,15 +137,10 @@ def test_reports_come_in_order(loaded, capsys, command, options, expected):
 
 
 def test_the_whole_run_in_one_command_twice(spark, landing, loaded, tmp_path, capsys):
-    expected = Counter(
-        [("region_totals", *row) for row in REGION_TOTALS]
-        + [("top_sites", *row) for row in TOP_SITES]
-        + [("region_gap", row[0], row[-1]) for row in REGION_GAP]
-    )
     folders = {"exchange": tmp_path / "exchange", "warehouse": tmp_path / "warehouse"}
     for _ in range(2):
         run("build-from-workbooks", landing=landing, **folders)
-        assert Counter(shown_rows(capsys)) == expected
+        assert shown_rows(capsys) == REGION_TOTALS + TOP_SITES + REGION_GAP
     assert star_contents(TableStore(spark, str(folders["warehouse"]))) == star_contents(loaded)
 
 
@@ -165,9 +169,9 @@ def test_correcting_and_exporting(spark, awkward_warehouse, awkward_data, tmp_pa
 
     run("roll-back", warehouse=warehouse)
     run("export-flat", warehouse=warehouse, output=tmp_path / "flat")
-    exported = [line.rpartition("=")[2] for line in capsys.readouterr().out.splitlines()]
-    assert exported == sorted(["2024-01-20", *map(str, dates[:-1])])
-    run("export-matrix", warehouse=warehouse, output=tmp_path / "matrix")
+    exported = spark.read.parquet(capsys.readouterr().out.strip())
+    assert report_dates(exported) == sorted([date(2024, 1, 20), *dates[:-1]])
+    run("export-matrix", warehouse=warehouse, output=tmp_path)
     assert list((tmp_path / "matrix").glob("*.csv"))
     run("unused-folders", warehouse=warehouse)
     assert capsys.readouterr().out.count("/dim_icd/") == 2
@@ -194,3 +198,17 @@ def test_the_readme_describes_every_named_query():
 def test_a_named_query_is_saved_whole(spark, awkward_data, tmp_path):
     run("query", name="matrix_unpivot", data=awkward_data, save=tmp_path / "result")
     assert spark.read.parquet(str(tmp_path / "result")).count() == 6
+
+
+def test_results_are_printed_whole_unless_a_limit_is_asked_for(loaded, capsys):
+    run("sql", warehouse=loaded.root, statement="SELECT * FROM range(250)")
+    assert shown_rows(capsys) == [(n,) for n in range(250)]
+    run("region-totals", warehouse=loaded.root, limit=2)
+    assert shown_rows(capsys) == REGION_TOTALS[:2]
+
+
+def test_publishing_and_compacting_by_command(spark, loaded, tmp_path):
+    run("compact", warehouse=loaded.root, table="load_log")
+    assert len(TableStore(spark, loaded.root).folders(LOAD_LOG)) == 1
+    run("publish", warehouse=loaded.root, output=tmp_path)
+    assert spark.read.parquet(str(tmp_path / FACTS.name)).count() == 51

@@ -10,7 +10,7 @@ from tallyhouse.jobs.warehouse import dimension_tables, read_star, stored_versio
 from tallyhouse.model import DIM_REGION, FACTS, LATE_ROWS, LOAD_LOG, REGION, STAGED, UNMATCHED_ROWS
 from tallyhouse.operators.warehouse_checks import fact_problems, history_problems
 from tallyhouse.sources.store import TableStore
-from tests.builders import day, frame, staged_row
+from tests.builders import day, frame, put_files, staged_row
 from tests.compare import rows_of, star_contents
 from tests.stops import Stop, stop_before_commit
 
@@ -96,17 +96,19 @@ def test_upserting_again_changes_nothing(awkward_warehouse, awkward_staged):
     assert rows_of(store.read(exports.CURRENT_TOTALS)) == once
 
 
-def test_a_flat_export_takes_the_place_of_the_last(awkward_warehouse):
-    store = awkward_warehouse
-    exports.export_flat(store, read_star(store))
+def test_a_flat_export_takes_the_place_of_the_last(spark, awkward_warehouse, tmp_path):
+    store, folder = awkward_warehouse, put_files(tmp_path / "out", {"readme.txt": "not ours"})
+    location = exports.export_flat(read_star(store), folder)
     corrections.roll_back_latest(store)
-    exports.export_flat(store, read_star(store))
-    assert store.dates(exports.FLAT_EXPORT) == store.dates(FACTS)
-    assert store.read(exports.FLAT_EXPORT).count() == store.read(FACTS).count()
+    assert exports.export_flat(read_star(store), folder) == location
+    figures = ["report_date", "cumulative_totals"]
+    assert rows_of(spark.read.parquet(location)[figures]) == rows_of(store.read(FACTS)[figures])
+    assert (tmp_path / "out/readme.txt").exists()
 
 
-def test_the_matrix_is_written_as_csv_with_a_header(awkward_warehouse, tmp_path):
-    matrix = exports.export_matrix(read_star(awkward_warehouse), str(tmp_path / "matrix"))
+def test_the_matrix_is_written_as_csv_with_a_header_also_twice(awkward_warehouse, tmp_path):
+    for _ in range(2):
+        matrix = exports.export_matrix(read_star(awkward_warehouse), str(tmp_path))
     written = Counter()
     for path in (tmp_path / "matrix").glob("*.csv"):
         header, *lines = csv.reader(path.read_text().splitlines())
