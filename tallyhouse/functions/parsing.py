@@ -12,11 +12,6 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BIGINT_DIGITS = 19
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is a decimal number; sign, point, exponent and outer spaces are allowed."""
-    return text.rlike(_DECIMAL_NUMBER)
-
-
 def parse_count(column: str) -> Column:
     """The value of a decimal number if it is whole and fits a bigint.
 
