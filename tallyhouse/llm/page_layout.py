@@ -25,8 +25,8 @@ _EMPTY_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]|\S*?\d[A-Z
 def find_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
     """For each block, whether it is in a menu, footer, advert, form, comment or the like.
 
-    An element so marked that wraps the page itself does not count, nor does an article's own
-    header for the headline.
+    An element so marked that wraps the page itself does not count, nor does an article, or its own
+    header, that holds a headline.
     """
     text_in = _totals(len(block.text) for block in blocks)
     headlines_in = _totals(block.element.tag == "h1" for block in blocks)
@@ -35,7 +35,8 @@ def find_furniture(blocks: list[Block], elements: list[Element]) -> list[bool]:
     for element in filter(_is_furniture, elements):
         has_headline = headlines_in(element) > 0
         most = 0.5 if has_headline else 0.9 if element.tag == "form" else 1
-        if text_in(element) > most * page_text or has_headline and _is_content(element.parent):
+        is_of_article = element.tag in ("article", "main") or _is_content(element.parent)
+        if text_in(element) > most * page_text or has_headline and is_of_article:
             continue
         depth_changes[element.start] += 1
         depth_changes[element.end] -= 1
@@ -51,7 +52,8 @@ def find_article(blocks: list[Block], elements: list[Element], prose: list[int])
     prose_in, blocks_in = _totals(prose), _totals(map(bool, prose))
     page_prose = sum(prose)
     titles = (n for n, block in enumerate(blocks) if prose[n] and block.element.tag == "h1")
-    headline = next(titles, None)
+    # A site's name may be a headline too, but is followed by menus and not by prose.
+    headline = max(titles, key=lambda n: sum(prose[n + 1 : n + 5]), default=None)
     around = [] if headline is None else _ancestors(blocks[headline].element)
     around = [element for element in around if blocks_in(element) > 1]
 
@@ -68,15 +70,24 @@ def find_article(blocks: list[Block], elements: list[Element], prose: list[int])
     ]
     if not choices:
         return None
-    # An article may come in several parts, which then are alike and stand side by side.
-    chosen = choices[0]
-    likeness = (chosen.parent, chosen.tag, chosen.names)
-    parts = [part for part in elements if (part.parent, part.tag, part.names) == likeness]
-    first, last = (parts[0], parts[-1]) if chosen.names else (chosen, chosen)
+    parts = [part for part in elements if _is_part_of(choices[0], part, blocks, prose)]
+    first, last = parts[0], parts[-1]
     follows_headline = headline is not None and not any(prose[headline + 1 : first.start])
     return range(min(headline, first.start) if follows_headline else first.start, last.end)
 
 
+def _is_part_of(chosen: Element, other: Element, blocks: list[Block], prose: list[int]) -> bool:
+    """An article may go on in siblings: those named like it, or later ones of paragraphs alone."""
+    if (other.parent, other.tag) != (chosen.parent, chosen.tag):
+        return False
+    if other is chosen or other.names and other.names == chosen.names:
+        return True
+    inside = [blocks[n].element for n in range(other.start, other.end) if prose[n]]
+    paragraphs = sum(each.tag == "p" and each.parent is other for each in inside)
+    is_later = other.start > chosen.start and not _is_content(chosen)
+    return is_later and paragraphs >= max(2, 0.75 * (other.end - other.start))
+
+
 def _totals(values: Iterable[int]) -> Callable[[Element], int]:
     running = [0, *accumulate(values)]
     return lambda element: running[element.end] - running[element.start]

@@ -42,6 +42,10 @@ LAYOUTS = {
         <p>{FIRST}<div class="ad">{OTHER}</div><p>{SHORT}<form><p>Sign up</p><input></form>
         <p>{SECOND}<p hidden>{OTHER}<p style="display: none">{OTHER}<p>The end.
         <h3>More</h3>{MENU}</article>""",
+    "in unnamed parts, under the site's name": f"""<div><h1>Gazette</h1>{MENU}{MENU}
+        <div><h1>{TITLE}</h1><p>{FIRST}</p><p>{SHORT}</p></div>{MENU}
+        <div><p>{SECOND}</p><p>The end.</p></div><div><p>{OTHER[:99]}</p></div></div>""",
+    "open for comments": f'<article class="comments-open">{BODY}</article><aside>{OTHER * 9}',
     "in parts": f"""{MENU}<div class="k"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SHORT}</p></div>{MENU}
         <div class="k"><p>{SECOND}</p><p>The end.</p></div><div class="m"><p>{OTHER}</p></div>""",
 }
