@@ -49,10 +49,11 @@ def exact_duplicates(
     """
     rows = _normalised(documents, id_column, text_column)
     shares = [n / batches for n in range(1, batches)]
-    bounds = sorted(set(rows.approxQuantile("doc_id", shares, 0.01))) if shares else []
+    quantiles = rows.approxQuantile("doc_id", shares, 0.01) if shares else []
+    bounds = sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles})
     with scratch_space(documents.sparkSession, "exact-dedup") as scratch:
         snapshots, verdicts, rest = [], [], rows
-        for is_due in [*(F.col("doc_id") <= int(bound) for bound in bounds), F.lit(True)]:
+        for is_due in [*(F.col("doc_id") <= bound for bound in bounds), F.lit(True)]:
             snapshot = _seal(rest.where(is_due), scratch.new_path())
             verdicts.append(_judge_texts(snapshot, snapshots, scratch))
             snapshots.append(snapshot)

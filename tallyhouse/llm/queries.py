@@ -18,7 +18,7 @@ from tallyhouse.llm.mixing import Recipe, mix
 from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.top_k import quantise, top_inner_products
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tallyhouse.sources.scratch import run_folder
 from tallyhouse.sources.tables import DataFolder
 
@@ -56,6 +56,12 @@ def standing_mixture(documents: DataFrame) -> DataFrame:
     return mix(documents.withColumn("domain", domain), STANDING_RECIPE)
 
 
+def standing_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of four fifths of the labels, which leaves the others to measure it on."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and markup."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -112,10 +118,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and number of toxic passages, from four fifths of the labels."""
+    """Every document's toxicity and number of toxic passages, by the standing model."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(0, of=5)
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    scored = score_toxicity(documents, train_toxicity_model(documents, labels))
+    scored = score_toxicity(documents, standing_toxicity_model(spark, data_dir))
     passages = F.size("passages").alias("n_passages")
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", passages)
 
