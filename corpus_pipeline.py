@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.llm import bpe
 from tallyhouse.llm.exact_dedup import exact_duplicates
 from tallyhouse.llm.near_dedup import near_duplicates
-from tallyhouse.llm.queries import read_corpus_table, standing_mixture, standing_vocabulary
+from tallyhouse.llm.queries import (
+    read_corpus_table,
+    standing_mixture,
+    standing_toxicity_model,
+    standing_vocabulary,
+)
 from tallyhouse.llm.selection import keep_documents, repeat_documents
-from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tallyhouse.llm.toxicity import score_toxicity
 from tallyhouse.sources.scratch import materialise_as_table, scratch_space
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Empty texts stay."""
-    labelled = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     # Packed away, the documents' own columns cannot clash with those that scoring adds.
     packed = docs.selectExpr("text", "struct(*) AS row")
-    scored = score_toxicity(packed, train_toxicity_model(*labelled))
+    scored = score_toxicity(packed, standing_toxicity_model(spark, data_dir))
     return scored.where("predicted = 0").select("row.*")
 
 
