@@ -85,8 +85,9 @@ def _rare_postings(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     """
     postings = sets.select("doc_id", "n_shingles", F.explode("sketch").alias("value"))
     lengths = scratch.table(postings.groupBy("value").count().where("count > 1"))
+    # The shared values grow with the corpus, so they are not broadcast even while they are few.
     shared = (
-        salted_join(postings, lengths, "value", key_counts=lengths)
+        salted_join(postings, lengths.hint("merge"), "value", key_counts=lengths)
         .groupBy("doc_id", "n_shingles")
         .agg(
             F.expr("sort_array(collect_list(struct(count, value))).value AS by_rarity"),
@@ -117,7 +118,7 @@ def _link(
 ) -> DataFrame:
     """The components of all near copies that share a neighbourhood."""
     sizes = members.groupBy("pivot").agg(F.ceil(F.sum("weight") / room).alias("blocks"))
-    seated = scratch.table(salted_join(members, sizes, "pivot").join(texts, "doc_id"))
+    seated = scratch.table(salted_join(members, sizes, "pivot").join(texts.hint("merge"), "doc_id"))
     components = connected_components(_compare(_own_blocks(seated), similarity), scratch)
     crowded = seated.where("blocks > 1")
     if crowded.isEmpty():
