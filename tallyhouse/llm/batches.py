@@ -18,7 +18,8 @@ CHUNK_SIZE = 2 * 2**20
 
 
 def text_or_empty(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A column as text, empty for null, with U+FFFD for any bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def annotate(

@@ -106,6 +106,9 @@ class _Splitter(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        """End the page. A tag or comment in which it was cut off is not text."""
+        if re.match("<[!/?A-Za-z]", self.rawdata):
+            self.rawdata = ""
         super().close()
         self.handle_endtag("")
 

@@ -81,7 +81,8 @@ def test_short_blocks_take_after_their_neighbours():
 
 def test_references_white_space_and_inline_markup():
     page = "<article><p>\n A&amp;B&nbsp;&#233;&#x1F600;\t<b>wo</b>rd<br>next<!-- no --> &lt;p&gt; "
-    assert main_text(page) == "A&B é😀 word next <p>"
+    for cut_off in ("", '<a href="', "<!-- never closed"):
+        assert main_text(page + cut_off) == "A&B é😀 word next <p>"
 
 
 @pytest.mark.parametrize("page", ["", "<", MENU, f"<footer>{OTHER}</footer>", "<![x y", "</p>"])
@@ -113,6 +114,11 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark):
     assert extract_main_text(table(spark, schema, [])).collect() == []
 
 
+def test_bytes_that_are_not_utf_8_stop_nothing(spark):
+    pages = table(spark, "html binary", [(b"<article>caf\xe9 au lait",)])
+    assert extract_main_text(pages).first().text == "caf\ufffd au lait"
+
+
 def test_sample_pages_give_exactly_their_article(spark, sample_data):
     expected = {}
     for page in pq.read_table(f"{sample_data}/pages.parquet").to_pylist():
