@@ -1,17 +1,14 @@
 """Toxic passages as the maximal-scoring segments of a text's token log-odds.
 
-Only whole documents are labelled. A *term* is a word, or a stem that longer words start with, which
-carries what is learned over to unseen inflections. The terms that are clearly commoner in toxic
-documents get their log-odds under a Dirichlet prior, and all others share one, slightly negative.
-Segments are weighed against those that clean text of the same length gives by chance, and the
-surprise of the significant ones is added up and turned into a probability.
+Only whole documents are labelled. The terms that are clearly commoner in toxic documents get their
+log-odds under a Dirichlet prior, and all others share one, slightly negative. Segments are weighed
+against those that clean text of the same length gives by chance, and the surprise of the
+significant ones is added up and turned into a probability.
 """
 
 import functools
 import math
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,16 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import annotate, text_or_empty
-from tallyhouse.llm.segments import ExtremeValueLaw, Segment, fit_extreme_values, maximal_segments
+from tallyhouse.llm.lexicon import STEM_MARK, Lexicon, count_terms, token_spans
+from tallyhouse.llm.segments import ExtremeValueLaw, fit_extreme_values
 from tallyhouse.llm.shingles import Similarity, shingle_sets
 from tallyhouse.llm.training import labelled_sample
+from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.scratch import Scratch, scratch_space
 
-_TOKEN = re.compile(r"[^\W_]+")
-_STEM_MARK = "-"
 # The pseudo-term under which a document's number of distinct words is counted.
 _ALL_WORDS = ""
 _FOLDS = 5
+# A term's counts: in the clean and in the toxic documents of each fold.
+_CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
 # Documents that agree in one of this many smallest shingle hashes count as one in training.
 _COPY_HASHES = 4
 _PASSAGE = "struct<start: int, end: int, log_odds: double, p_value: double>"
@@ -53,27 +52,6 @@ class ToxicitySettings:
     max_rows: int = 50_000
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """The log-odds of the telling terms, and those of any other token."""
-
-    log_odds: Mapping[str, float]
-    background: float
-    stem_lengths: tuple[int, ...]
-
-    def token_score(self, token: str) -> float:
-        word = token.lower()
-        terms = self.log_odds.keys() & {word, *_stems([word], self.stem_lengths)}
-        return max(map(self.log_odds.__getitem__, terms), default=self.background)
-
-    def scan(self, texts: Iterable[str]) -> Iterator[tuple[int, list[Segment]]]:
-        """Each text's number of tokens and its maximal-scoring segments."""
-        score = functools.cache(self.token_score)
-        for text in texts:
-            scores = np.fromiter(map(score, _TOKEN.findall(text)), float)
-            yield len(scores), maximal_segments(scores)
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """``slope`` and ``intercept`` turn a text's evidence into the log-odds that it is toxic."""
@@ -84,15 +62,15 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def judge(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[tuple]]]:
+    def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[tuple]]]:
         """Each text's probability of being toxic, its predicted label and its passages."""
-        texts, evidence, passages = values.to_pylist(), [], []
+        evidence, passages = [], []
         for text, (n_tokens, segments) in zip(texts, self.lexicon.scan(texts)):
             sums = [score for _, _, score in segments]
             evidence.append(_evidence(sums, n_tokens, self.law, self.significance))
             rated = ((*each, self.law.p_value(each[2], n_tokens)) for each in segments)
             found = [passage for passage in rated if passage[3] <= self.significance]
-            spans = [token.span() for token in _TOKEN.finditer(text)] if found else []
+            spans = token_spans(text.as_py()) if found else []
             passages.append([(spans[a][0], spans[b - 1][1], *rest) for a, b, *rest in found])
         scores = _sigmoid(self.slope * np.array(evidence) + self.intercept)
         return scores, (scores >= 0.5).astype(np.int32), passages
@@ -144,37 +122,35 @@ def score_toxicity(
     return annotate(documents, text_or_empty(text_column), model.judge, fields)
 
 
-def _stems(words: Iterable[str], lengths: Sequence[int]) -> list[str]:
-    return [word[:n] + _STEM_MARK for n in lengths for word in words if n < len(word)]
-
-
 def _without_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Thin out copies and near copies, or every word of a much-copied text would seem telling."""
 
     def smallest(texts: pa.Array) -> tuple[list[np.ndarray]]:
         return ([each[:_COPY_HASHES] for each in shingle_sets(texts, Similarity.shingle_words)],)
 
-    sample = scratch.table(annotate(rows, F.col("text"), smallest, "hashes array<bigint>"))
-    marks = sample.select("draw", "label", F.explode("hashes").alias("hash"))
-    # Both broadcasts hold a few numbers for each row of the bounded sample.
-    firsts = F.broadcast(marks.groupBy("label", "hash").agg(F.expr("min(draw) AS first")))
-    copies = marks.join(firsts, ["label", "hash"]).where("draw > first").select("draw")
-    return sample.drop("hashes").join(F.broadcast(scratch.table(copies)), "draw", "left_anti")
+    hashed = annotate(rows, F.col("text"), smallest, "hashes array<bigint>")
+    # The serial number only tells apart rows that are repeated whole.
+    sample = scratch.table(hashed.withColumn("serial", F.monotonically_increasing_id()))
+    marks = sample.selectExpr("struct(draw, serial) AS place", "label", "explode(hashes) AS hash")
+    firsts = marks.groupBy("label", "hash").agg(F.expr("min(place) AS first")).hint("merge")
+    later = salted_join(marks, firsts, ["label", "hash"]).where("place > first")
+    # At most one number for each row of the bounded sample is broadcast.
+    copies = later.select("place.serial").distinct()
+    return sample.join(F.broadcast(scratch.table(copies)), "serial", "left_anti")[rows.columns]
 
 
 def _count_terms(
     sample: DataFrame, settings: ToxicitySettings, scratch: Scratch
 ) -> tuple[list[str], np.ndarray]:
     """The terms that lean towards toxic documents, after ``_ALL_WORDS``, by fold and label."""
-    cells = [f"n{cell}" for cell in range(2 * _FOLDS)]
     count = functools.partial(_count_partition, stem_lengths=settings.stem_lengths)
-    partial = sample.mapInArrow(count, "term string, cell bigint, n bigint")
-    sums = (F.expr(f"sum(if(cell = {n}, n, 0)) AS {cell}") for n, cell in enumerate(cells))
-    clean, toxic = F.expr(" + ".join(cells[::2])), F.expr(" + ".join(cells[1::2]))
+    partial = sample.mapInArrow(count, ", ".join(["term string", *(f"{n} bigint" for n in _CELLS)]))
+    sums = (F.sum(cell).alias(cell) for cell in _CELLS)
+    clean, toxic = F.expr(" + ".join(_CELLS[::2])), F.expr(" + ".join(_CELLS[1::2]))
     is_total = F.col("term") == _ALL_WORDS
     counts = scratch.table(partial.groupBy("term").agg(*sums).where(is_total | (toxic > 2)))
 
-    totals = counts.where(is_total).first() or (_ALL_WORDS, *[0] * len(cells))
+    totals = counts.where(is_total).first() or (_ALL_WORDS, *[0] * len(_CELLS))
     odds = (sum(totals[2::2]) + 1) / (sum(totals[1::2]) + 1)
     # Half the required log-odds, as a term may reach them only without one of the folds.
     excess = toxic - clean * odds * math.exp(settings.min_log_odds / 2)
@@ -188,16 +164,10 @@ def _count_partition(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-        for cell in np.unique(cells):
-            counts = Counter()
-            for text in set(batch["text"].filter(cells == cell).to_pylist()):
-                words = set(map(str.lower, _TOKEN.findall(text)))
-                stems = Counter(_stems(words, stem_lengths))
-                # A stem counts twice if it has several endings, but no more, lest one text decide.
-                counts.update([*words, *stems, *(stem for stem, n in stems.items() if n > 1)])
-                counts[_ALL_WORDS] += len(words)
-            columns = [list(counts), np.full(len(counts), cell), list(counts.values())]
-            yield pa.record_batch(columns, names=["term", "cell", "n"])
+        counted = list(count_terms(batch["text"], cells, len(_CELLS), stem_lengths))
+        _, word_counts = counted[0]
+        for terms, counts in [*counted, ([_ALL_WORDS], word_counts.sum(axis=0, keepdims=True))]:
+            yield pa.record_batch([terms, *counts.T], names=["term", *_CELLS])
 
 
 def _lexicon(terms: list[str], counts: np.ndarray, settings: ToxicitySettings) -> Lexicon:
@@ -211,12 +181,12 @@ def _lexicon(terms: list[str], counts: np.ndarray, settings: ToxicitySettings) -
     is_telling = (log_odds >= settings.min_log_odds) & (support >= settings.min_support)
     telling = np.flatnonzero(is_telling)
 
-    words = [n for n in telling if not terms[n].endswith(_STEM_MARK)]
+    words = [n for n in telling if not terms[n].endswith(STEM_MARK)]
     other_rates = 1 - counts[words].sum(axis=0) / totals
     # Segments stay local only if ordinary text loses ground.
     background = min(math.log(other_rates[1] / other_rates[0]), -0.01)
-    scores = {terms[n]: float(log_odds[n]) for n in telling}
-    return Lexicon(scores, background, settings.stem_lengths)
+    chosen = pa.array([terms[n] for n in telling], pa.string())
+    return Lexicon(chosen, log_odds[telling], background, settings.stem_lengths)
 
 
 def _scan_out_of_fold(
@@ -226,7 +196,7 @@ def _scan_out_of_fold(
         folds = batch["fold"].to_numpy()
         for fold in np.unique(folds):
             own = batch.filter(folds == fold)
-            lengths, segments = zip(*lexicons[fold].scan(own["text"].to_pylist()))
+            lengths, segments = zip(*lexicons[fold].scan(own["text"]))
             sums = [[score for _, _, score in each] for each in segments]
             yield pa.record_batch(
                 [own["label"].cast(pa.int64()), lengths, pa.array(sums, pa.list_(pa.float64()))],
