@@ -6,8 +6,8 @@ A row is reduced to its *pattern*, one letter per cell, and the layout is read f
    well-filled column of words before the figures, and the *value zone* is all that follows.
 2. A row with an id and a figure in the value zone is a table row. The first of them is a header,
    of years or numeric codes, if its ids are not of their columns' kinds.
-3. A remark ends the data only if no regular table row follows it, whatever it says. A worked
-   example is not regular: it calls itself one, or has the same made-up figure in every column.
+3. A remark ends the data only if no table row follows it, whatever it says. A worked example does
+   not count: it calls itself one, or has a made-up 1 in every column.
 4. The header is what stands between the last title and the data.
 
 Each step reduces a sheet to one row and joins that back, so no task holds a sheet's data.
@@ -41,7 +41,7 @@ _CELL_KINDS = {
     "l": r"\A[A-Z]\z",
     "p": r"\s",
 }
-_ONE_FIGURE_REPEATED = r"\p{L}[^|\p{L}]*+\|([1-9][0-9]*+)(\|\1)++\z"
+_ONLY_ONES = r"\p{L}[^|\p{L}]*+\|1(\|1)++\z"
 _ROWS_PER_BLOCK = 4096
 
 # Conditions on a row's pattern, once its sheet's columns are known.
@@ -56,7 +56,8 @@ _HAS_FIGURES = f"({_HAS_ID} AND {_VALUES} RLIKE '[#y]')"
 _IS_TABLE_ROW = f"""({_HAS_FIGURES} OR {_HAS_LAST_ID}
     AND exists(columns, c -> c.kind IN ('c', 'd', 's') AND c.kind = {_OWN_KIND}))"""
 _HAS_TELLING_IDS = "exists(columns, c -> c.kind != 'w')"
-_IS_REGULAR = f"""({_HAS_FIGURES} AND NOT contains(left(pattern, last_id_col + 1), 'e')
+_HAS_REAL_FIGURES = f"{_HAS_FIGURES} AND NOT contains(left(pattern, last_id_col + 1), 'e')"
+_IS_REGULAR = f"""({_HAS_REAL_FIGURES}
     AND if({_HAS_TELLING_IDS},
            exists(columns, c -> c.kind != 'w' AND c.kind = {_OWN_KIND}),
            {_VALUES} NOT RLIKE '^[^#]*y[^#]*y[^#]*$'))"""
@@ -68,8 +69,8 @@ def infer_layouts(grid: DataFrame) -> DataFrame:
     Otherwise ``ids`` describes its id columns, the data lies from ``first_data_row`` until before
     ``footer_row`` (null without a footer), and ``regions`` are the headed value columns.
     """
-    is_uniform = F.array_join("cells", "|").rlike(_ONE_FIGURE_REPEATED).alias("is_uniform")
-    patterns = materialise(grid.select(*SHEET, "row_idx", _pattern(), is_uniform))
+    only_ones = F.array_join("cells", "|").rlike(_ONLY_ONES).alias("only_ones")
+    patterns = materialise(grid.select(*SHEET, "row_idx", _pattern(), only_ones))
     extents = materialise(_data_extents(patterns, materialise(_id_columns(patterns))))
     reason = "CASE WHEN columns IS NULL THEN 'no_data' WHEN regions IS NULL THEN 'no_header' END"
     # A merged id column and a margin with remarks are both sparse, but only the former is headed.
@@ -184,29 +185,31 @@ def _data_extents(patterns: DataFrame, columns: DataFrame) -> DataFrame:
     def first(condition: str, name: str) -> Column:
         return F.expr(f"min(if({condition}, row_idx, NULL)) AS {name}")
 
-    landmarks = lookup(patterns, columns, SHEET).groupBy(*SHEET)
-    landmarks = landmarks.agg(
+    # A row of ones is the last only in a sheet that has no others.
+    lateness = f"if({_HAS_REAL_FIGURES}, (NOT only_ones, row_idx), NULL)"
+    sheets = lookup(patterns, columns, SHEET).groupBy(*SHEET)
+    landmarks = sheets.agg(
         first(f"{_VALUES} RLIKE '[^.]'", "first_values"),
         first(f"{_HAS_LAST_ID} AND NOT {_IS_LONE}", "first_ids"),
         first(_IS_TABLE_ROW, "first_table_row"),
         first(f"{_IS_TABLE_ROW} AND NOT {_HAS_FIGURES} OR {_IS_REGULAR}", "first_regular"),
-        F.expr(f"max_by(row_idx, if({_IS_REGULAR}, (NOT is_uniform, row_idx), NULL)) last_regular"),
+        F.max_by("row_idx", F.expr(lateness)).alias("last_figures"),
     )
     opens_with_header = f"""
         greatest(first_values, first_ids) >= first_table_row
-        AND (first_table_row < first_regular
+        AND (nvl(first_table_row < first_regular, true)
              OR first_table_row = first_values AND NOT {_HAS_TELLING_IDS})"""
     extents = columns.join(landmarks, SHEET).selectExpr(
         *columns.columns,
         "first_regular",
-        "last_regular",
+        "last_figures",
         f"first_table_row + int({opens_with_header}) AS first_data_row",
     )
-    return extents.where("first_data_row <= last_regular")
+    return extents.where("first_data_row <= last_figures")
 
 
 def _footers(patterns: DataFrame, extents: DataFrame) -> DataFrame:
-    below = lookup(patterns, extents, SHEET).where("row_idx > last_regular")
+    below = lookup(patterns, extents, SHEET).where("row_idx > last_figures")
     is_remark = f"contains(pattern, 'e') OR pattern RLIKE '[^.]' AND NOT {_IS_TABLE_ROW}"
     remarks = below.where(is_remark)
     return remarks.groupBy(*SHEET).agg(F.expr("min(row_idx) AS footer_row"))

@@ -150,6 +150,12 @@ def test_a_merged_id_reaches_down_any_number_of_rows(spark):
     assert rows_of(records.select("icd_code")) == {("C50",): 9000, ("C34",): 500}
 
 
+def test_a_last_row_with_unusual_ids_counts_even_after_a_remark(spark):
+    rows = [[*IDS, "A", "B"], *BODY[:2], ["Notes:"], [None, None, "All", "7", "8"]]
+    records = unpivot_free_layout(grid_of(spark, {"s": rows})).where("row_idx = 4")
+    assert rows_of(records.select("row_labels")) == {(("C50", "Breast", "All"),): 2}
+
+
 def test_sheets_without_a_table_are_listed(spark, store):
     layouts = {
         "empty": [[]],
