@@ -34,6 +34,7 @@ from tallyhouse.model import (
 )
 from tallyhouse.operators.cleaning import clean_and_rejected_rows, clean_rows, rejected_rows
 from tallyhouse.operators.dimensions import (
+    VERSION_COLUMNS,
     daily_texts,
     delivered_members,
     insert_members,
@@ -49,9 +50,9 @@ from tallyhouse.operators.facts import (
     dated_keys,
     timeline_keys,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import is_surely_small, lookup
 from tallyhouse.operators.snapshots import delivery_signatures, latest_date
-from tallyhouse.sources.scratch import materialise
+from tallyhouse.sources.scratch import Scratch, materialise, scratch_space
 from tallyhouse.sources.store import Change, TableStore
 
 # Holds each date's ``delivery_signatures`` entry as of when its rows were last checked.
@@ -158,7 +159,7 @@ def rebuild_dimensions(store: TableStore, staged: DataFrame) -> None:
 
 def rebuild_warehouse(store: TableStore, staged: DataFrame) -> None:
     """Build dimensions and facts anew from all staged dates. A rerun gives the same tables."""
-    with store.change() as change:
+    with scratch_space(store.spark, "load") as scratch, store.change() as change:
         change.replace(QUARANTINE, rejected_rows(staged).hint("rebalance", "report_date"))
         for table in (FACTS, LOAD_LOG, LATE_ROWS, TEXT_CONFLICTS):
             change.clear(table)
@@ -166,7 +167,7 @@ def rebuild_warehouse(store: TableStore, staged: DataFrame) -> None:
         for dimension in DIMENSIONS:
             change.clear(dimension.table)
             change.set_mark(applied_mark(dimension), None)
-        _load(change, stored_versions(store).limit(0), staged, anew=True)
+        _load(change, scratch, staged, ignore_case=False, anew=True)
 
 
 def log_load(change: Change, rows: DataFrame) -> None:
@@ -211,25 +212,22 @@ def _unchecked_lots(store: TableStore, staged: DataFrame, size: int | None) -> l
 
 def _take_dates(store: TableStore, staged: DataFrame, dates: Signatures, ignore_case: bool) -> None:
     """In one commit, load those of the dates that are pending and check the rows of all."""
-    with store.change() as change:
+    with scratch_space(store.spark, "load") as scratch, store.change() as change:
         if pending := _pending(store, dates):
             for dimension in TYPE_2_DIMENSIONS:
                 if (_applied_through(store, dimension) or date.min) > pending[0]:
                     name = dimension.table.name
                     raise ValueError(f"{name} is ahead of the facts; run load_facts first")
-            _load(change, stored_versions(store), staged.where(on_dates(pending)), ignore_case)
+            _load(change, scratch, staged.where(on_dates(pending)), ignore_case)
         _set_aside(change, staged, dates)
         checked = {str(day): signature for day, signature in dates.items()}
         change.set_mark(_CHECKED_MARK, (store.mark(_CHECKED_MARK) or {}) | checked)
 
 
 def _load(
-    change: Change,
-    stored: DataFrame,
-    staged: DataFrame,
-    ignore_case: bool = False,
-    anew: bool = False,
+    change: Change, scratch: Scratch, staged: DataFrame, ignore_case: bool, anew: bool = False
 ) -> None:
+    stored = stored_versions(change.store)
     clean = clean_rows(staged)
     members = materialise(member_counts(clean, DIMENSIONS))
     if members.isEmpty():
@@ -237,18 +235,21 @@ def _load(
     log_load(change, members)
     texts = daily_texts(members, ignore_case)
     _list_conflicts(change, texts, anew)
-    merge = merge_versions(stored, texts, ignore_case)
+    merge = merge_versions(stored.limit(0) if anew else stored, texts, ignore_case)
     write_dimensions(change, merge.versions)
-    keyed = attach_keys(clean, timeline_keys(merge.timeline), ignore_case, members)
-    change.append(FACTS, as_facts(keyed))
+    # As a table its size is known, and need not be measured for each of the three lookups.
+    keys = timeline_keys(scratch.table(merge.timeline.select(*VERSION_COLUMNS)))
+    change.append(FACTS, as_facts(attach_keys(clean, keys, ignore_case, members)))
 
 
 def _append_facts(
     change: Change, staged: DataFrame, keys: Tables, ignore_case: bool = False
 ) -> None:
     clean = clean_rows(staged)
-    members = materialise(member_counts(clean, DIMENSIONS))
-    log_load(change, members)
+    # Hot keys matter only to a dimension that may be too large to broadcast.
+    are_small = all(map(is_surely_small, keys.values()))
+    members = None if are_small else materialise(member_counts(clean, DIMENSIONS))
+    log_load(change, clean if are_small else members)
     keyed = attach_keys(clean, keys, ignore_case, members)
     change.append_divided([FACTS, UNMATCHED_ROWS], by_outcome(keyed))
 

@@ -129,7 +129,7 @@ def assign_keys(spells: DataFrame, stored: DataFrame) -> DataFrame:
     keyed = numbered.join(highest, "dimension", "left").withColumn(
         "version_key", F.expr("nvl(highest, 0) + number")
     )
-    return spells.where("NOT is_new").union(materialise(keyed.select(spells.columns)))
+    return spells.where("NOT is_new").union(keyed.select(spells.columns))
 
 
 def insert_members(stored: DataFrame, members: DataFrame, ignore_case: bool = False) -> DataFrame:

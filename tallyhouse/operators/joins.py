@@ -67,18 +67,26 @@ def salted_join(
     return _join(salted, repeated, [*keys, "_salt"], how, condition).drop("_salt")
 
 
+def is_surely_small(table: DataFrame) -> bool:
+    """Whether Spark's estimate alone shows that ``lookup`` will broadcast the table."""
+    return estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= _broadcast_limit(table)
+
+
 def _as_list(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _check_size(table: DataFrame) -> tuple[DataFrame, bool]:
     """Whether the table may be broadcast. It is measured if the estimate does not settle that."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if estimated_bytes(table) * _COMPRESSION_ALLOWANCE <= limit:
+    if is_surely_small(table):
         return table, True
     table = materialise(table)
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return table, (size or 0) <= limit
+    return table, (size or 0) <= _broadcast_limit(table)
 
 
 def _salts_by_hash(key_counts: DataFrame, keys: list[str]) -> dict[int, int]:
