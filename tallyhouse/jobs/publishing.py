@@ -28,6 +28,8 @@ def publish_warehouse(store: TableStore, staged: DataFrame, folder: str) -> None
     Dimensions go first, so that new facts never name a key that is not there yet.
     """
     outlet = Outlet(store.spark, folder)
+    if outlet.root == Folder(store.spark, store.root).location:
+        raise ValueError("publish to another folder than the warehouse's own")
     for table in (dimension.table for dimension in DIMENSIONS):
         if outlet.version(table.name) != store.version(table):
             with outlet.draft() as draft:

@@ -44,6 +44,11 @@ def test_a_session_without_the_library_reads_the_current_rows(
     assert first < publish() < second
 
 
+def test_a_warehouse_is_not_published_over_itself(awkward_warehouse, awkward_staged):
+    with pytest.raises(ValueError, match="another folder"):
+        publish_warehouse(awkward_warehouse, awkward_staged, awkward_warehouse.root + "/")
+
+
 def append_facts(store: TableStore, rows: list[tuple]) -> None:
     with store.change() as change:
         change.append(FACTS, frame(store.spark, FACTS, rows).coalesce(1))
