@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)``. What it returns is written as Parquet and read again
 as the next stage's ``docs``, so no stage is computed twice and a lost executor costs little.
+
+Texts of any length are taken whole. Further columns of any name pass through, with their nulls,
+and no documents give no rows. Repeated rows last until exact dedup, where ties go to the smallest
+id, and rows without an id until mixing, which cannot name them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
