@@ -44,7 +44,7 @@ def exact_duplicates(
     """Judge a whole corpus, taken in as ``batches`` ranges of ids, so that the smallest id stays.
 
     Gives ``doc_id, keep_id, group_size, kept, text_sha256`` for every row. Texts are compared
-    whole, and null counts as empty. Repeated rows each count and get the same verdict. A row
+    whole, and null counts as empty. Repeated rows each count and get the same decision. A row
     without an id is kept only if none of its copies has one. No rows give no rows.
     """
     rows = _normalised(documents, id_column, text_column)
@@ -52,13 +52,13 @@ def exact_duplicates(
     quantiles = rows.approxQuantile("doc_id", shares, 0.01) if shares else []
     bounds = sorted({min(int(quantile), 2**63 - 1) for quantile in quantiles})
     with scratch_space(documents.sparkSession, "exact-dedup") as scratch:
-        snapshots, verdicts, rest = [], [], rows
+        snapshots, decisions, rest = [], [], rows
         for is_due in [*(F.col("doc_id") <= bound for bound in bounds), F.lit(True)]:
             snapshot = _seal(rest.where(is_due), scratch.new_path())
-            verdicts.append(_judge_texts(snapshot, snapshots, scratch))
+            decisions.append(_judge_texts(snapshot, snapshots, scratch))
             snapshots.append(snapshot)
             rest = rows.where(~is_due | F.isnull("doc_id"))
-        groups = reduce(DataFrame.union, verdicts).groupBy("text_sha256", "keep_id")
+        groups = reduce(DataFrame.union, decisions).groupBy("text_sha256", "keep_id")
         return _judge_rows(rows, groups.agg(F.expr("max(group_size) AS group_size")), scratch)
 
 

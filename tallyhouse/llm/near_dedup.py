@@ -43,7 +43,7 @@ def near_duplicates(
     """``doc_id, n_shingles, component_id, kept`` for every row; a group's smallest id is kept.
 
     Texts are read whole. One that is null or without words is linked with nothing. Repeated rows
-    get the same verdict. A row without an id links no others: it joins a document with the same
+    get the same decision. A row without an id links no others: it joins a document with the same
     set, or else is kept with a null component. No rows give no rows. ``block_shingles`` bounds
     the memory of a task and does not change the result.
     """

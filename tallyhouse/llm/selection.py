@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_documents(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is ``kept``, with a repeated id and text left once.
 
-    No verdict can name a row without an id, so such rows stay.
+    No decision can name a row without an id, so such rows stay.
     """
-    kept_ids = verdicts.where("kept").select("doc_id").hint("merge")
+    kept_ids = decisions.where("kept").select("doc_id").hint("merge")
     kept = documents.join(kept_ids, "doc_id", "left_semi")
     nameless = documents.where(F.isnull("doc_id"))
     return nameless.dropDuplicates(["text"]).unionByName(kept.dropDuplicates(["doc_id", "text"]))

@@ -52,8 +52,8 @@ def test_odd_rows_in_any_number_of_batches(spark, batches):
 def test_texts_with_equal_digests_are_told_apart_by_their_bytes(spark):
     texts = ["one", "two", "six", "ten", "two", "one"]
     with patch.object(F, "xxhash64", lambda column: F.length(column).cast("bigint")):
-        verdicts = exact_duplicates(corpus(spark, texts))
-    assert rows_of(verdicts) == by_hand(list(enumerate(texts)))
+        decisions = exact_duplicates(corpus(spark, texts))
+    assert rows_of(decisions) == by_hand(list(enumerate(texts)))
 
 
 def test_no_rows(spark):
@@ -63,8 +63,8 @@ def test_no_rows(spark):
 def test_a_text_stays_with_its_first_snapshot(spark, tmp_path, as_if_large):
     def add(name: str, earlier: str, *rows: tuple) -> list[tuple]:
         batch = table(spark, "doc_id bigint, text string", rows)
-        verdicts = add_batch(batch, f"{tmp_path}/{name}", [f"{tmp_path}/{e}" for e in earlier])
-        return sorted(row[:4] for row in verdicts.collect())
+        decisions = add_batch(batch, f"{tmp_path}/{name}", [f"{tmp_path}/{e}" for e in earlier])
+        return sorted(row[:4] for row in decisions.collect())
 
     assert add("a", "", (7, "x"), (8, "x")) == [(7, 7, 2, True), (8, 7, 2, False)]
     sealed = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}

@@ -54,3 +54,15 @@ def test_the_mixture_meets_the_weights_of_its_domains(measure):
     statement = f"SELECT domain, 100 * sum(tokens_taken) / ({words}) FROM result GROUP BY domain"
     shares = dict(measure(queries.source_mixture, statement))
     assert shares == pytest.approx(queries.STANDING_RECIPE.weights["domain"], abs=0.01)
+
+
+@pytest.mark.parametrize(
+    ("query", "condition", "python_steps"),
+    [(queries.page_main_text, "n_chars > 0", 1), (queries.token_digests, "n_tokens > 0", 2)],
+)
+def test_row_by_row_work_is_done_once_and_in_place(
+    spark, sample_data, capsys, query, condition, python_steps
+):
+    query(spark, sample_data).where(condition).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == python_steps

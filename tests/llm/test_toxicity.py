@@ -4,10 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm.lexicon import count_terms, token_spans
 from tallyhouse.llm.segments import fit_extreme_values, maximal_segments
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.builders import by_id, corpus, prose, table, words
@@ -49,6 +51,18 @@ def test_p_values_hold_for_texts_of_another_length():
     assert (p_values < 0.1).mean() == pytest.approx(0.1, abs=0.04)
 
 
+def test_tokens_their_places_and_their_counts():
+    texts = ["Grump, grumpo_GRUMPY grumps “İé”!", "", "grumpo grumpo 😀"]
+    spans = token_spans(texts[0])
+    assert [texts[0][start:end] for start, end in spans] == "Grump grumpo GRUMPY grumps İé".split()
+    whole, stems = (
+        dict(zip(terms.to_pylist(), counts.tolist()))
+        for terms, counts in count_terms(pa.array(texts), np.array([0, 0, 1]), 2, [5])
+    )
+    assert whole == dict.fromkeys(["grump", "grumpy", "grumps", "ié"], [1, 0]) | {"grumpo": [1, 1]}
+    assert stems == {"grump-": [2, 1]}
+
+
 def examples(seed: int) -> tuple[list[str], list[int]]:
     rng, texts, labels = random.Random(seed), [], [1, 0, 0, 0, 0] * 60
     for label in labels:

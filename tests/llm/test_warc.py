@@ -132,6 +132,14 @@ def test_what_is_read_can_be_written_again_in_files_of_bounded_size(spark, archi
     assert rows_of(copied) == rows_of(original)
 
 
+def test_a_failed_write_shows_no_records(spark, tmp_path):
+    date = "if(id < 99, '2024-04-01T00:00:00Z', NULL) AS date"
+    rows = spark.range(100, numPartitions=4).selectExpr("'a' record_type", "'b' record_id", date)
+    with pytest.raises(PythonException, match="needs a date"):
+        write_warc(rows, str(tmp_path))
+    assert read_warc(spark, str(tmp_path)).collect() == []
+
+
 PAGES = "page_id bigint, url string, html string, payload string, identity string"
 
 
