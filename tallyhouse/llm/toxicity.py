@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import annotate, text_or_empty
+from tallyhouse.llm.batches import annotate, chunks, text_or_empty
 from tallyhouse.llm.lexicon import STEM_MARK, Lexicon, count_terms, token_spans
 from tallyhouse.llm.segments import ExtremeValueLaw, fit_extreme_values
 from tallyhouse.llm.shingles import Similarity, shingle_sets
@@ -162,9 +162,9 @@ def _count_terms(
 def _count_partition(
     batches: Iterator[pa.RecordBatch], stem_lengths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        cells = 2 * batch["fold"].to_numpy() + batch["label"].to_numpy()
-        counted = list(count_terms(batch["text"], cells, len(_CELLS), stem_lengths))
+    for part in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
+        cells = 2 * part["fold"].to_numpy() + part["label"].to_numpy()
+        counted = list(count_terms(part["text"], cells, len(_CELLS), stem_lengths))
         _, word_counts = counted[0]
         for terms, counts in [*counted, ([_ALL_WORDS], word_counts.sum(axis=0, keepdims=True))]:
             yield pa.record_batch([terms, *counts.T], names=["term", *_CELLS])
