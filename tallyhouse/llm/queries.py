@@ -19,6 +19,7 @@ from tallyhouse.llm.near_dedup import near_duplicates
 from tallyhouse.llm.quality import score_quality, train_quality_model
 from tallyhouse.llm.top_k import quantise, top_inner_products
 from tallyhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from tallyhouse.sources.files import spread
 from tallyhouse.sources.scratch import run_folder
 from tallyhouse.sources.tables import DataFolder
 
@@ -40,7 +41,9 @@ STANDING_RECIPE = Recipe(
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(DataFolder(spark, data_dir).path(name))
+    """A table of the folder. A lone file, often one row group, is shared out among the cores."""
+    rows = spark.read.parquet(DataFolder(spark, data_dir).path(name))
+    return spread(rows) if len(rows.inputFiles()) == 1 else rows
 
 
 def standing_vocabulary(folder: str | None = None) -> bpe.Vocabulary:

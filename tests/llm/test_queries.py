@@ -61,8 +61,11 @@ def test_the_mixture_meets_the_weights_of_its_domains(measure):
     [(queries.page_main_text, "n_chars > 0", 1), (queries.token_digests, "n_tokens > 0", 2)],
 )
 def test_row_by_row_work_is_done_once_and_in_place(
-    spark, sample_data, capsys, query, condition, python_steps
+    spark, tmp_path, capsys, query, condition, python_steps
 ):
-    query(spark, sample_data).where(condition).explain()
+    columns = ["id AS doc_id", "id AS page_id", "'' AS url", "'' AS html", "'' AS text"]
+    for name in ("documents", "pages"):
+        spark.range(0, 2, 1, 2).selectExpr(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    query(spark, str(tmp_path)).where(condition).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == python_steps
