@@ -107,9 +107,11 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
 
 def _commonest(counts: DataFrame, max_entries: int, scratch: Scratch) -> DataFrame:
     """Cut at a count per language. No key outnumbers its shorter ones, so these stay with it."""
-    tally = scratch.table(counts.groupBy("lang", "n").count())
+    # Bands of nearly equal counts leave a language a few hundred rows, however large the corpus.
+    bands = counts.groupBy("lang", F.floor(8 * F.log2("n")).alias("band"))
+    tally = scratch.table(bands.agg(F.expr("count(*) AS entries"), F.expr("min(n) AS least")))
     room = max_entries // max(tally.select("lang").distinct().count(), 1)
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    so_far = F.sum("entries").over(Window.partitionBy("lang").orderBy(F.desc("band")))
     fitting = tally.withColumn("so_far", so_far).where(F.col("so_far") <= room)
-    floors = scratch.table(fitting.groupBy("lang").agg(F.expr("min(n) AS floor")))
+    floors = scratch.table(fitting.groupBy("lang").agg(F.expr("min(least) AS floor")))
     return lookup(counts, floors, "lang").where("n >= floor").drop("floor")
