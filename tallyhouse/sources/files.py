@@ -55,8 +55,10 @@ def unescape_path(path: Column | str) -> Column:
 
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """For rows scanned from files under ``folder``: the file's path below that folder."""
-    root = unquote(urlsplit(Folder(spark, folder).uri).path).rstrip("/") + "/"
-    path = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    location = urlsplit(Folder(spark, folder).uri)
+    root = f"{unquote(location.netloc + location.path).rstrip('/')}/".lstrip("/")
+    after_scheme = "substr(_metadata.file_path, instr(_metadata.file_path, ':') + 1)"
+    path = F.expr(f"trim(LEADING '/' FROM {after_scheme})")
     return F.substr(unescape_path(path), F.lit(len(root) + 1))
 
 
