@@ -1,8 +1,9 @@
 """Web archives as a Spark data source, for reading and writing.
 
-Each record's headers are parsed first and tested against the query's filters. Content is read only
-for the records that pass, and only if a column needs it. A plain file is sought past the rest; a
-gzipped one has to be inflated to find the next record, but nothing of it is kept or decoded.
+The query's filters are tested as early as each can be: on a file's path before it is opened, on a
+record's headers, and then on its HTTP head. A payload is read only for the records that pass, and
+only if it is asked for. A plain file is sought past the rest; a gzipped one has to be inflated to
+find the next record, but nothing of it is kept or decoded.
 """
 
 import gzip
@@ -26,17 +27,19 @@ from tallyhouse.sources.files import connect
 from tallyhouse.sources.folder import Folder
 
 # ``headers`` holds the fields that have no column of their own, by lower-case name.
+# ``http_content_type`` is read from ``http_headers``: the media type alone, in lower case.
 COLUMNS = {
     "file_path": "string",
     **dict.fromkeys(HEADER_COLUMNS, "string"),
     "content_length": "bigint",
     "headers": "map<string, string>",
     "http_status": "int",
+    "http_content_type": "string",
     "http_headers": "map<string, string>",
     "payload": "binary",
 }
 
-_CONTENT_COLUMNS = {"http_status", "http_headers", "payload"}
+_FILTER_COLUMNS = {"file_path", *HEADER_COLUMNS, "http_status", "http_content_type"}
 _FILE_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
 _HEADER_ALLOWANCE = 512
@@ -59,7 +62,7 @@ def read_warc(
     """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     Spark does not tell a Python source which columns a query uses, so name them in ``columns``.
-    Filters on ``file_path`` and the header columns are pushed down. Spark keeps one set of them per
+    Filters on all but the maps and the payload are pushed down. Spark keeps one set of them per
     call, so call this anew for each branch of a join or union. A damaged file fails the read.
     """
     spark.dataSource.register(WarcSource)
@@ -110,10 +113,10 @@ class WarcReader(ds.DataSourceReader):
     def __init__(self, uri: str, schema: StructType, min_partitions: int):
         self.uri, self.min_partitions = uri, min_partitions
         self.schema = to_arrow_schema(schema)
-        self.filters: list[ds.Filter] = []
+        self.filters: list[tuple[str, ds.Filter]] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> list[ds.Filter]:
-        self.filters = [each for each in filters if _is_about_headers(each)]
+        self.filters = [(_column(each), each) for each in filters if _is_about_headers(each)]
         return [each for each in filters if not _is_about_headers(each)]
 
     def partitions(self) -> list[ds.InputPartition]:
@@ -123,6 +126,7 @@ class WarcReader(ds.DataSourceReader):
         if not files[0].is_file:
             listed = storage.get_file_info(fs.FileSelector(root, recursive=True))
             files = [each for each in listed if each.is_file and _is_archive(each.path, root)]
+        files = [each for each in files if self._may_pass({"file_path": each.path})]
         room = min(_FILE_BYTES, sum(each.size for each in files) / self.min_partitions)
         groups, filled = [[]], 0
         for each in sorted(files, key=lambda each: (-each.size, each.path)):
@@ -143,18 +147,19 @@ class WarcReader(ds.DataSourceReader):
                 rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _read_file(self, path: str) -> Iterator[dict]:
-        def is_wanted(record: dict) -> bool:
-            record["file_path"] = path
-            return all(_holds(each, record) for each in self.filters)
+    def _may_pass(self, known: dict) -> bool:
+        """Whether the filters on the columns known so far all hold."""
+        return all(_holds(each, known[column]) for column, each in self.filters if column in known)
 
+    def _read_file(self, path: str) -> Iterator[dict]:
         storage, _ = connect(self.uri)
-        with_content = not _CONTENT_COLUMNS.isdisjoint(self.schema.names)
+        columns = {*self.schema.names, *(column for column, _ in self.filters)}
         with storage.open_input_file(path) as file:
             is_gzip = path.endswith(".gz")
             stream = gzip.GzipFile(fileobj=file, mode="rb") if is_gzip else io.BufferedReader(file)
             try:
-                yield from read_records(stream, is_wanted, with_content)
+                for record in read_records(stream, self._may_pass, columns):
+                    yield record | {"file_path": path}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
@@ -201,19 +206,24 @@ def _is_archive(path: str, root: str) -> bool:
     return path.endswith((".warc", ".warc.gz")) and not any(part[0] in "._" for part in parts)
 
 
+def _column(condition: ds.Filter) -> str:
+    if isinstance(condition, ds.Not):
+        return _column(condition.child)
+    return ".".join(condition.attribute)
+
+
 def _is_about_headers(condition: ds.Filter) -> bool:
     if isinstance(condition, ds.Not):
         return _is_about_headers(condition.child)
     is_known = isinstance(condition, (*_COMPARISONS, ds.EqualNullSafe, ds.IsNull, ds.IsNotNull))
-    return is_known and ".".join(condition.attribute) in ("file_path", *HEADER_COLUMNS)
+    return is_known and _column(condition) in _FILTER_COLUMNS
 
 
-def _holds(condition: ds.Filter, record: dict) -> bool | None:
+def _holds(condition: ds.Filter, value: str | int | None) -> bool | None:
     """Evaluate as SQL does, where a comparison with null is neither true nor false."""
     if isinstance(condition, ds.Not):
-        inner = _holds(condition.child, record)
+        inner = _holds(condition.child, value)
         return None if inner is None else not inner
-    value = record[condition.attribute[0]]
     if isinstance(condition, (ds.IsNull, ds.IsNotNull)):
         return (value is None) == isinstance(condition, ds.IsNull)
     if isinstance(condition, ds.EqualNullSafe):

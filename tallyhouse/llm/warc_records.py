@@ -3,7 +3,8 @@
 import base64
 import hashlib
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
+from dataclasses import dataclass
 from http.client import responses
 from typing import BinaryIO
 
@@ -18,31 +19,67 @@ HEADER_COLUMNS = {
     "content_type": "Content-Type",
     "content_length": "Content-Length",
 }
+# The columns that come from the head of an HTTP response, which opens a record's content.
+HTTP_COLUMNS = ("http_status", "http_content_type", "http_headers")
 HTTP_RESPONSE = "application/http; msgtype=response"
 
 _COLUMN_OF_HEADER = {header.lower(): column for column, header in HEADER_COLUMNS.items()}
-_LONGEST_LINE = 2**24
+_LONGEST_READ = 2**24
+# A record that claims to be longer is damaged, and seeking that far could fail in any way.
+_LONGEST_CONTENT = 2**42
 _END_OF_RECORD = b"\r\n\r\n"
 
 
+@dataclass
+class _Content:
+    """The ``left`` bytes of a stream that still belong to the current record."""
+
+    stream: BinaryIO
+    left: int
+
+    def readline(self, size: int) -> bytes:
+        line = self.stream.readline(min(size, self.left))
+        self.left -= len(line)
+        return line
+
+    def read(self) -> bytes:
+        """Reads in parts, so that a false length claims no more memory than the file has bytes."""
+        parts = []
+        while self.left and (part := self.stream.read(min(self.left, _LONGEST_READ))):
+            parts.append(part)
+            self.left -= len(part)
+        return b"".join(parts)
+
+    def skip(self) -> None:
+        if self.left:
+            self.stream.seek(self.left, io.SEEK_CUR)
+
+
 def read_records(
-    stream: BinaryIO, is_wanted: Callable[[dict], bool], with_content: bool
+    stream: BinaryIO, is_wanted: Callable[[dict], bool], columns: Collection[str]
 ) -> Iterator[dict]:
-    """The records whose headers are wanted. The content of all others is skipped, not read.
+    """The wanted records, each read only as far as ``columns`` need: headers, HTTP head or payload.
 
-    Raises ValueError at anything that is not a whole record.
+    ``is_wanted`` is asked after the headers and again after the HTTP head, and what follows a
+    refusal is skipped, not read. Raises ValueError at anything that is not a whole record.
     """
-    while line := stream.readline(_LONGEST_LINE):
+    with_payload = "payload" in columns
+    with_http = with_payload or any(column in columns for column in HTTP_COLUMNS)
+    while line := stream.readline(_LONGEST_READ):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no WARC record starts before byte {stream.tell()}")
         record = _header_columns(_read_headers(stream))
+        content = _Content(stream, record["content_length"])
         is_kept = is_wanted(record)
-        if is_kept and with_content:
-            record |= _content_columns(record, stream.read(record["content_length"]))
-        else:
-            stream.seek(record["content_length"], io.SEEK_CUR)
+        if is_kept and with_http:
+            opening = content.readline(_LONGEST_READ) if _is_http(record) else b""
+            record |= _http_columns(opening, content)
+            is_kept = is_wanted(record)
+            if is_kept and with_payload:
+                record["payload"] = _payload(record["http_headers"], opening, content)
+        content.skip()
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise ValueError(f"record {record['record_id']} does not end where it says")
         if is_kept:
@@ -85,10 +122,10 @@ def _format_head(first_line: str, fields: list[tuple]) -> bytes:
     return "\r\n".join([first_line, *safe, "", ""]).encode()
 
 
-def _read_headers(stream: BinaryIO) -> dict[str, str]:
+def _read_headers(stream: BinaryIO | _Content) -> dict[str, str]:
     """Fields up to a blank line, by lower-case name. Repeated ones are joined by commas."""
     fields, name = {}, None
-    while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):
+    while line := stream.readline(_LONGEST_READ).decode(errors="replace").rstrip("\r\n"):
         if name is not None and line[0] in " \t":
             fields[name] += " " + line.strip(" \t")
         else:
@@ -100,26 +137,36 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
 
 def _header_columns(headers: dict[str, str]) -> dict:
     record = {column: headers.pop(name, None) for name, column in _COLUMN_OF_HEADER.items()}
-    if not (record["content_length"] or "").isdecimal():
+    length = record["content_length"] or ""
+    if not length.isdecimal() or int(length) > _LONGEST_CONTENT:
         raise ValueError(f"record {record['record_id']} has no valid Content-Length")
-    return record | {"content_length": int(record["content_length"]), "headers": headers}
+    return record | {"content_length": int(length), "headers": headers}
+
+
+def _is_http(record: dict) -> bool:
+    return (record["content_type"] or "").lower().startswith("application/http")
 
 
-def _content_columns(record: dict, content: bytes) -> dict:
-    is_http = (record["content_type"] or "").lower().startswith("application/http")
-    if not (is_http and content.startswith(b"HTTP/")):
-        return {"payload": content}
-    message = io.BytesIO(content)
-    status = b"".join(message.readline().split()[1:2])
-    headers, body = _read_headers(message), message.read()
-    is_chunked = "chunked" in headers.get("transfer-encoding", "").lower()
+def _http_columns(opening: bytes, content: _Content) -> dict:
+    """Read the rest of an HTTP head. All columns are null unless ``opening`` is a status line."""
+    if not opening.startswith(b"HTTP/"):
+        return dict.fromkeys(HTTP_COLUMNS)
+    status, headers = b"".join(opening.split()[1:2]), _read_headers(content)
+    media_type = headers.get("content-type", "").partition(";")[0].strip().lower()
     return {
         "http_status": int(status) if status.isdigit() and len(status) == 3 else None,
+        "http_content_type": media_type or None,
         "http_headers": headers,
-        "payload": _join_chunks(body) if is_chunked else body,
     }
 
 
+def _payload(http_headers: dict[str, str] | None, opening: bytes, content: _Content) -> bytes:
+    if http_headers is None:
+        return opening + content.read()
+    is_chunked = "chunked" in http_headers.get("transfer-encoding", "").lower()
+    return _join_chunks(content.read()) if is_chunked else content.read()
+
+
 def _join_chunks(body: bytes) -> bytes:
     """Undo chunked transfer. Some crawlers have done so already and left the header standing."""
     stream, parts = io.BytesIO(body), []

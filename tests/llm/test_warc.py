@@ -24,7 +24,7 @@ def record(kind: str, name: str, content: bytes, *more: str) -> bytes:
 
 HTTP = "Content-Type: application/http; msgtype=response"
 NESTED = record("resource", "inner", b"not a record of the file")
-PLAIN = b"HTTP/1.1 200 OK\r\n\r\n" + NESTED
+PLAIN = b"HTTP/1.1 200 OK\r\nContent-Type: Text/HTML ; charset=utf-8\r\n\r\n" + NESTED
 CHUNKED = b"HTTP/1.1 404 Gone\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
 RECORDS = [
     record("warcinfo", "a", b"software: none", "X-Note: one", "\ttwo", "X-Note: three"),
@@ -61,26 +61,32 @@ def test_headers_and_payloads(spark, archives):
 
 def test_pushed_filters_keep_their_meaning_and_do_not_linger(spark, archives):
     columns = ["record_id", "record_type", "target_uri", "content_length"]
-    records = read_warc(spark, archives, columns)
+    records = read_warc(spark, archives, [*columns, "http_status", "http_content_type"])
     for condition, expected in {
         "record_type = 'response' AND target_uri LIKE '%/2'": "c",
         "record_type IN ('warcinfo', 'resource') AND content_length > 0": "a",
         "target_uri NOT LIKE 'http://x%'": "b",
         "NOT target_uri <=> 'http://x/2'": "abd",
         "target_uri IS NULL AND length(record_type) = 8 AND record_id >= 'b'": "d",
+        "http_status = 200 AND http_content_type = 'text/html'": "b",
+        "http_status != 200": "c",
+        "http_content_type IS NULL": "acd",
         "true": "abcd",
     }.items():
         found = records.where(condition).collect()
         assert "".join(sorted(row.record_id for row in found)) == expected, condition
 
 
-@pytest.mark.parametrize(("column", "is_pushed"), [("record_type", True), ("http_status", False)])
+@pytest.mark.parametrize(
+    ("column", "is_pushed"), [("record_type", True), ("http_status", True), ("payload", False)]
+)
 def test_only_header_filters_are_taken_over_by_the_scan(spark, archives, capsys, column, is_pushed):
     read_warc(spark, archives).where(f"{column} = '200'").explain()
     assert (" Filter " not in capsys.readouterr().out) == is_pushed
 
 
-def test_unwanted_content_is_never_read():
+@pytest.mark.parametrize(("column", "value"), [("record_id", "c"), ("http_status", 404)])
+def test_unwanted_content_is_never_read(column, value):
     sizes = []
 
     class Watched(io.BytesIO):
@@ -88,22 +94,45 @@ def test_unwanted_content_is_never_read():
             sizes.append(size)
             return super().read(size)
 
-    def read(with_content: bool) -> list[dict]:
+    def read(*columns: str) -> list[dict]:
         stream = Watched(b"".join(RECORDS))
-        return list(read_records(stream, lambda row: row["record_id"] == "c", with_content))
+        return list(read_records(stream, lambda row: row.get(column, value) == value, columns))
 
-    assert len(read(with_content=False)) == 1 and sizes == []
-    assert len(read(with_content=True)) == 1 and sizes == [len(CHUNKED)]
+    assert len(read(column)) == 1 and sizes == []
+    assert len(read("payload")) == 1 and sizes == [len(CHUNKED.partition(b"\r\n\r\n")[2])]
 
 
-# Deliberately broken archives, made up for this test.
 @pytest.mark.parametrize(
-    "data", [RECORDS[1][:-9], RECORDS[0][:30], b"junk\r\n", RECORDS[0].replace(b": 14", b": 3")]
+    ("content", "status", "payload"),
+    [
+        (b"GET / HTTP/1.1\r\nHost: x\r\n\r\n", None, b"GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+        (b"HTTP/1.1 204 No Content\r\nServer: cut of", 204, b""),
+        (b"", None, b""),
+    ],
 )
-@pytest.mark.parametrize("with_content", [False, True])
-def test_damage_is_noticed_also_where_content_is_skipped(data, with_content):
+def test_an_http_head_never_reaches_into_the_next_record(content, status, payload):
+    stream = io.BytesIO(record("response", "a", content, HTTP) * 2)
+    rows = read_records(stream, bool, ["payload"])
+    assert [(row["http_status"], row["payload"]) for row in rows] == [(status, payload)] * 2
+
+
+def test_a_file_that_its_path_rules_out_is_not_opened(spark, tmp_path):
+    folder = put_files(tmp_path, {"may/a.warc": RECORDS[0], "june/b.warc": b"not an archive"})
+    records = read_warc(spark, folder, ["record_id", "file_path"])
+    assert [row[0] for row in records.where("file_path LIKE '%/may/%'").collect()] == ["a"]
+    assert records.where("file_path LIKE '%/july/%'").collect() == []
+
+
+# Deliberately broken archives, made up for these tests.
+FALSE_LENGTHS = [RECORDS[0].replace(b": 14", b": %d" % length) for length in (3, 10**12, 10**30)]
+BROKEN = [RECORDS[1][:-9], RECORDS[0][:30], b"junk\r\n", *FALSE_LENGTHS]
+
+
+@pytest.mark.parametrize("data", BROKEN)
+@pytest.mark.parametrize("column", ["record_id", "http_status", "payload"])
+def test_damage_is_noticed_also_where_content_is_skipped(data, column):
     with pytest.raises(ValueError):
-        list(read_records(io.BytesIO(data), bool, with_content))
+        list(read_records(io.BufferedReader(io.BytesIO(data)), bool, [column]))
 
 
 def test_a_damaged_file_is_named(spark, tmp_path):
