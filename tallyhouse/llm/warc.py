@@ -39,6 +39,9 @@ COLUMNS = {
     "payload": "binary",
 }
 
+# The record type of the row that stands for the unreadable rest of a file.
+DAMAGED = "damaged"
+
 _FILTER_COLUMNS = {"file_path", *HEADER_COLUMNS, "http_status", "http_content_type"}
 _FILE_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
@@ -57,19 +60,28 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, location: str, columns: Sequence[str] = tuple(COLUMNS)
+    spark: SparkSession,
+    location: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    report_damage: bool = False,
 ) -> DataFrame:
     """The records of one archive, or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     Spark does not tell a Python source which columns a query uses, so name them in ``columns``.
     Filters on all but the maps and the payload are pushed down. Spark keeps one set of them per
-    call, so call this anew for each branch of a join or union. A damaged file fails the read.
+    call, so call this anew for each branch of a join or union.
+
+    A damaged file fails the read. With ``report_damage`` it gives its records up to the damage, and
+    then one row of the type ``DAMAGED`` whose ``error`` header says what is wrong. Errors of the
+    storage always fail the task, so that Spark tries it again.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     fields = (f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, "content_length"]))
     reader = spark.read.format(WarcSource.name()).schema(", ".join(fields))
-    reader = reader.option("min_partitions", spark.sparkContext.defaultParallelism)
+    reader = reader.options(
+        min_partitions=spark.sparkContext.defaultParallelism, report_damage=report_damage
+    )
     # A query without any filter would be given the filters of the query before it.
     return reader.load(Folder(spark, location).uri).where("content_length >= 0").select(*columns)
 
@@ -100,7 +112,9 @@ class WarcSource(ds.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("min_partitions", 1)))
+        min_partitions = int(self.options.get("min_partitions", 1))
+        report_damage = self.options.get("report_damage", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema, min_partitions, report_damage)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -110,8 +124,8 @@ class WarcSource(ds.DataSource):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, uri: str, schema: StructType, min_partitions: int):
-        self.uri, self.min_partitions = uri, min_partitions
+    def __init__(self, uri: str, schema: StructType, min_partitions: int, report_damage: bool):
+        self.uri, self.min_partitions, self.report_damage = uri, min_partitions, report_damage
         self.schema = to_arrow_schema(schema)
         self.filters: list[tuple[str, ds.Filter]] = []
 
@@ -141,7 +155,7 @@ class WarcReader(ds.DataSourceReader):
         rows, size = [], 0
         for record in (record for path in partition.value for record in self._read_file(path)):
             rows.append(record)
-            size += _HEADER_ALLOWANCE + len(record.get("payload", b""))
+            size += _HEADER_ALLOWANCE + len(record.get("payload") or b"")
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, size = [], 0
@@ -161,7 +175,12 @@ class WarcReader(ds.DataSourceReader):
                 for record in read_records(stream, self._may_pass, columns):
                     yield record | {"file_path": path}
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{path} is damaged: {error}") from error
+                if not self.report_damage:
+                    raise ValueError(f"{path} is damaged: {error}") from error
+                report = dict.fromkeys(COLUMNS) | {"file_path": path, "record_type": DAMAGED}
+                report |= {"content_length": 0, "headers": {"error": str(error)}}
+                if self._may_pass(report):
+                    yield report
 
 
 @dataclass

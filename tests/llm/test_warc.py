@@ -141,6 +141,20 @@ def test_a_damaged_file_is_named(spark, tmp_path):
         read_warc(spark, folder).collect()
 
 
+def test_damage_can_be_reported_beside_the_records_that_it_spared(spark, tmp_path):
+    files = {f"broken{n}.warc": RECORDS[3] + data for n, data in enumerate(BROKEN)}
+    files["cut.warc.gz"] = gzip.compress(RECORDS[3]) + gzip.compress(RECORDS[1])[:-30]
+    folder = put_files(tmp_path, files | {"sound.warc": RECORDS[2]})
+    records = read_warc(spark, folder, report_damage=True)
+
+    named = records.selectExpr("substring_index(file_path, '/', -1)", "record_type")
+    expected = [(name, kind) for name in files for kind in ("resource", "damaged")]
+    assert rows_of(named) == Counter([*expected, ("sound.warc", "response")])
+    reports = records.where("record_type = 'damaged'").collect()
+    assert len(reports) == len(files) and all(row.headers["error"] for row in reports)
+    assert [row.record_id for row in records.where("http_status > 0").collect()] == ["c"]
+
+
 def test_a_record_as_it_is_written():
     row = {"record_type": "resource", "record_id": "<urn:x>", "date": "2024-04-01T00:00:00Z"}
     assert format_record(row | {"target_uri": "a\r\nB: c", "payload": b"abc"}) == (
