@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import annotate, chunks, text_or_empty
 from tallyhouse.llm.components import LINKS, connected_components
+from tallyhouse.llm.selection import merge_hot_repeats
 from tallyhouse.llm.shingles import Similarity, merge_similar, shingle_sets
 from tallyhouse.operators.joins import salted_join
 from tallyhouse.sources.scratch import Scratch, materialise_as_table, scratch_space
@@ -57,7 +58,8 @@ def near_duplicates(
         )
         sets = scratch.table(same_set.agg(F.expr("min(doc_id) doc_id"), F.expr("count(*) count")))
         members = _neighbourhoods(_rare_postings(sets, similarity, scratch), scratch)
-        components = _link(members, texts, similarity, block_shingles, scratch)
+        thinned = merge_hot_repeats(texts, sketches)
+        components = _link(members, thinned, similarity, block_shingles, scratch)
 
         groups = _with_component(sets, components).select("fingerprint", "component")
         rows = salted_join(sketches.drop("sketch"), groups, "fingerprint", "left", key_counts=sets)
@@ -186,6 +188,8 @@ def _compare_tiles(
 
 
 def _tile_links(rows: Iterator[tuple], similarity: Similarity) -> list[tuple[int, int]]:
-    _, leads, labels, sets = zip(*rows)
-    merged = merge_similar(list(sets), np.array(labels), similarity, leaders=sum(leads))
+    # A block has room for each document once, however often its row is repeated.
+    sets = {(leads, label, shingles.tobytes()): shingles for _, leads, label, shingles in rows}
+    leads, labels, _ = zip(*sets)
+    merged = merge_similar(list(sets.values()), np.array(labels), similarity, leaders=sum(leads))
     return sorted({(old, new) for old, new in zip(labels, merged.tolist()) if old != new})

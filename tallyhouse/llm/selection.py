@@ -6,14 +6,19 @@ There is a decision for every document, so they are never broadcast. Texts are s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import HOT_KEY_BOUND
+
+# An id with fewer rows than this is no burden to the task that gets them all.
+HOT_ID_ROWS = 1000
+
 
 def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is ``kept``, with a repeated id and text left once.
 
     No decision can name a row without an id, so such rows stay.
     """
-    kept_ids = decisions.where("kept").select("doc_id").hint("merge")
-    kept = documents.join(kept_ids, "doc_id", "left_semi")
+    kept_ids = decisions.where("kept").select("doc_id").distinct().hint("merge")
+    kept = merge_hot_repeats(documents, decisions).join(kept_ids, "doc_id", "left_semi")
     nameless = documents.where(F.isnull("doc_id"))
     return nameless.dropDuplicates(["text"]).unionByName(kept.dropDuplicates(["doc_id", "text"]))
 
@@ -26,3 +31,19 @@ def repeat_documents(documents: DataFrame, draws: DataFrame) -> DataFrame:
     epochs = draws.groupBy("doc_id").agg(F.max("epoch").alias("last_epoch")).hint("merge")
     drawn = documents.select("doc_id", F.struct("*").alias("row")).join(epochs, "doc_id")
     return drawn.selectExpr("row", "explode(sequence(0, last_epoch))").select("row.*")
+
+
+def merge_hot_repeats(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave each text once under the commonest ids, whose rows a join would send to one task.
+
+    ``ids`` has every row's ``doc_id`` and is cheaper to read. Tasks merge their own repeats first,
+    and only those rows are shuffled. Without a hot id, the documents are returned as they are.
+    """
+    counts = ids.where("doc_id IS NOT NULL").groupBy("doc_id").count()
+    commonest = counts.where(F.col("count") >= HOT_ID_ROWS).orderBy(F.desc("count"), "doc_id")
+    hot_ids = [row.doc_id for row in commonest.limit(HOT_KEY_BOUND).collect()]
+    if not hot_ids:
+        return documents
+    is_hot = F.col("doc_id").isin(hot_ids)
+    merged = documents.where(is_hot).dropDuplicates(["doc_id", "text"])
+    return documents.where(~is_hot | F.isnull("doc_id")).union(merged)
