@@ -69,12 +69,11 @@ def train_quality_model(
         documents, labels, label_column, settings.max_rows, id_column, text_column
     )
     with scratch_space(documents.sparkSession, "quality") as scratch:
-        sample = scratch.table(rows.where(F.octet_length("text") <= settings.max_bytes).distinct())
-        sizes = sample.groupBy("draw").agg(F.expr("sum(octet_length(text)) AS size"))
-        sizes = sizes.toArrow().sort_by("draw")
+        sample = scratch.table(rows.where(F.octet_length("text") <= settings.max_bytes))
+        sizes = sample.selectExpr("draw", "octet_length(text) AS size").toArrow().sort_by("draw")
         too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) > settings.max_bytes]
         fitting = sample.where(F.col("draw") < int(too_many[0])) if len(too_many) else sample
-        examples = fitting.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
+        examples = fitting.toArrow().sort_by("draw")
     return fit_embeddings(examples["text"].combine_chunks(), examples["label"].to_numpy(), settings)
 
 

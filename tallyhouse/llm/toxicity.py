@@ -128,15 +128,13 @@ def _without_copies(rows: DataFrame, scratch: Scratch) -> DataFrame:
     def smallest(texts: pa.Array) -> tuple[list[np.ndarray]]:
         return ([each[:_COPY_HASHES] for each in shingle_sets(texts, Similarity.shingle_words)],)
 
-    hashed = annotate(rows, F.col("text"), smallest, "hashes array<bigint>")
-    # The serial number only tells apart rows that are repeated whole.
-    sample = scratch.table(hashed.withColumn("serial", F.monotonically_increasing_id()))
-    marks = sample.selectExpr("struct(draw, serial) AS place", "label", "explode(hashes) AS hash")
-    firsts = marks.groupBy("label", "hash").agg(F.expr("min(place) AS first")).hint("merge")
-    later = salted_join(marks, firsts, ["label", "hash"]).where("place > first")
+    sample = scratch.table(annotate(rows, F.col("text"), smallest, "hashes array<bigint>"))
+    marks = sample.selectExpr("draw", "label", "explode(hashes) AS hash")
+    firsts = marks.groupBy("label", "hash").agg(F.expr("min(draw) AS first")).hint("merge")
+    later = salted_join(marks, firsts, ["label", "hash"]).where("draw > first")
     # At most one number for each row of the bounded sample is broadcast.
-    copies = later.select("place.serial").distinct()
-    return sample.join(F.broadcast(scratch.table(copies)), "serial", "left_anti")[rows.columns]
+    copies = scratch.table(later.select("draw").distinct())
+    return sample.join(F.broadcast(copies), "draw", "left_anti").drop("hashes")
 
 
 def _count_terms(

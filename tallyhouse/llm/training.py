@@ -17,7 +17,8 @@ def labelled_sample(
     """``draw, label, text`` of up to ``max_rows`` documents, chosen by ``draw``, a hash of the id.
 
     Labels are 0 or 1; null and other values, null ids and ids without a document are passed over.
-    An id with both labels counts as 1. Only the chosen ids are broadcast and no text is shuffled.
+    An id with both labels counts as 1, and one with several rows gives the last of their texts in
+    byte order. Only the chosen ids are broadcast, and only the texts of repeated ids are shuffled.
     """
     draw = F.xxhash64(F.col(id_column).cast("bigint")).alias("draw")
     has_id = F.col(id_column).isNotNull()
@@ -27,8 +28,12 @@ def labelled_sample(
         marks.where("label IN (0, 1)")
         .groupBy("draw")
         .agg(F.expr("max(label) AS label"))
-        .join(texts.select("draw"), "draw", "left_semi")
+        .join(texts.groupBy("draw").count(), "draw")
         .orderBy("draw")
         .limit(max_rows)
     )
-    return texts.join(F.broadcast(chosen), "draw").select("draw", "label", "text")
+    single, repeated = (
+        texts.join(F.broadcast(chosen.where(which)), "draw").select("draw", "label", "text")
+        for which in ("count = 1", "count > 1")
+    )
+    return single.union(repeated.groupBy("draw", "label").agg(F.max("text")))
