@@ -42,6 +42,7 @@ COLUMNS = {
 # The record type of the row that stands for the unreadable rest of a file.
 DAMAGED = "damaged"
 
+_READABLE = COLUMNS | {"payload_text": "string"}
 _FILTER_COLUMNS = {"file_path", *HEADER_COLUMNS, "http_status", "http_content_type"}
 _FILE_BYTES = 128 * 2**20
 _BATCH_BYTES = 4 * 2**20
@@ -71,13 +72,16 @@ def read_warc(
     Filters on all but the maps and the payload are pushed down. Spark keeps one set of them per
     call, so call this anew for each branch of a join or union.
 
+    ``payload`` is the body as it was sent. Name ``payload_text`` to get it decompressed and decoded
+    from its charset; that is empty for a revisit, and null if it cannot be decompressed.
+
     A damaged file fails the read. With ``report_damage`` it gives its records up to the damage, and
     then one row of the type ``DAMAGED`` whose ``error`` header says what is wrong. Errors of the
     storage always fail the task, so that Spark tries it again.
     """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
-    fields = (f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, "content_length"]))
+    fields = (f"{name} {_READABLE[name]}" for name in dict.fromkeys([*columns, "content_length"]))
     reader = spark.read.format(WarcSource.name()).schema(", ".join(fields))
     reader = reader.options(
         min_partitions=spark.sparkContext.defaultParallelism, report_damage=report_damage
@@ -156,6 +160,7 @@ class WarcReader(ds.DataSourceReader):
         for record in (record for path in partition.value for record in self._read_file(path)):
             rows.append(record)
             size += _HEADER_ALLOWANCE + len(record.get("payload") or b"")
+            size += len(record.get("payload_text") or "")
             if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, size = [], 0

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from http.client import responses
 from typing import BinaryIO
 
+from tallyhouse.llm.payloads import payload_text
+
 # The columns that hold a header of the record, with that header's name.
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
@@ -63,7 +65,8 @@ def read_records(
     ``is_wanted`` is asked after the headers and again after the HTTP head, and what follows a
     refusal is skipped, not read. Raises ValueError at anything that is not a whole record.
     """
-    with_payload = "payload" in columns
+    with_text = "payload_text" in columns
+    with_payload = with_text or "payload" in columns
     with_http = with_payload or any(column in columns for column in HTTP_COLUMNS)
     while line := stream.readline(_LONGEST_READ):
         if not line.strip():
@@ -83,7 +86,7 @@ def read_records(
         if stream.readline(2) not in (b"\r\n", b"\n"):
             raise ValueError(f"record {record['record_id']} does not end where it says")
         if is_kept:
-            yield record
+            yield record | {"payload_text": _text(record)} if with_text else record
 
 
 def format_record(record: dict) -> bytes:
@@ -167,6 +170,12 @@ def _payload(http_headers: dict[str, str] | None, opening: bytes, content: _Cont
     return _join_chunks(content.read()) if is_chunked else content.read()
 
 
+def _text(record: dict) -> str | None:
+    head = record["http_headers"] or {"content-type": record["content_type"] or ""}
+    content_type, coding = head.get("content-type", ""), head.get("content-encoding", "")
+    return payload_text(record["payload"], content_type, coding)
+
+
 def _join_chunks(body: bytes) -> bytes:
     """Undo chunked transfer. Some crawlers have done so already and left the header standing."""
     stream, parts = io.BytesIO(body), []
