@@ -38,6 +38,9 @@ _ARROW_SCHEMA = pa.schema(
 _ROWS_PER_BATCH = 10_000
 _CHUNK_BYTES = 2**18
 _LAST_ROW = 2**31 - 1
+# Rows wait until their whole file has proved sound, each as one text, which takes far less memory
+# than an object per cell. This separates the cells; XML cannot hold it.
+_CELL_BREAK = "\0"
 
 
 def unpack_workbooks(files: DataFrame, sheet_name: str | None = None) -> DataFrame:
@@ -88,11 +91,11 @@ def _unpack_file(path: str, content: bytes, sheet_name: str | None) -> Iterator[
         return
     yield path, None, None, None, None if sheets else NO_SHEET
     for name, rows in sheets.items():
-        for row_idx, cells in rows.items():
-            yield path, name, row_idx, [cells.get(i) for i in range(max(cells) + 1)], None
+        for row_idx, packed in rows.items():
+            yield path, name, row_idx, [text or None for text in packed.split(_CELL_BREAK)], None
 
 
-def _read_sheets(content: bytes, wanted: str | None) -> dict[str, dict[int, dict[int, str]]]:
+def _read_sheets(content: bytes, wanted: str | None) -> dict[str, dict[int, str]]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book_part = dict(_links(archive, "").values()).get("officeDocument", "xl/workbook.xml")
         book = ElementTree.fromstring(archive.read(book_part))
@@ -153,11 +156,9 @@ def _string_text(item: ElementTree.Element) -> str:
     return text
 
 
-def _read_cells(
-    archive: zipfile.ZipFile, part: str, strings: list[str]
-) -> dict[int, dict[int, str]]:
-    """Non-empty cells by row and column. A row or cell without an address follows the last."""
-    rows: dict[int, dict[int, str]] = {}
+def _read_cells(archive: zipfile.ZipFile, part: str, strings: list[str]) -> dict[int, str]:
+    """The non-empty rows by number, packed. A row or cell without an address follows the last."""
+    rows: dict[int, str] = {}
     column_number = functools.cache(_column_number)
     row_number = 0
     for row in _children(archive, part, "*/{*}sheetData"):
@@ -173,10 +174,16 @@ def _read_cells(
         if not 0 < row_number <= _LAST_ROW:
             raise ValueError("row number out of range")
         if cells:
-            rows.setdefault(row_number - 1, {}).update(cells)
+            rows[row_number - 1] = _pack_row(cells, rows.get(row_number - 1, ""))
     return rows
 
 
+def _pack_row(cells: dict[int, str], earlier: str) -> str:
+    """Cells by column as one text, laid over what an ``earlier`` part of the same row held."""
+    cells = dict(enumerate(earlier.split(_CELL_BREAK))) | cells
+    return _CELL_BREAK.join([cells.get(column, "") for column in range(max(cells) + 1)])
+
+
 def _column_number(letters: str) -> int:
     """``A`` is 0 and ``AB`` is 27."""
     if not re.fullmatch("[A-Z]{1,3}", letters):

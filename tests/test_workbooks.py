@@ -97,6 +97,16 @@ def test_every_way_of_storing_a_cell(spark, store):
     ]
 
 
+def test_a_row_written_in_two_parts_is_put_together(spark, store):
+    rows = """
+        <row><c r="B1"><v>1</v></c><c r="E1"><v>2</v></c></row>
+        <row><c r="C2"><v>3</v></c></row>
+        <row><c r="B1"><v>4</v></c><c r="C1"><v>5</v></c></row>"""
+    files = frame(spark, WORKBOOK_FILES, [("f", None, raw_workbook({"s": rows}))])
+    cells = sorted(row[2:] for row in extract_cells(store, files).collect())
+    assert cells == [(0, 1, "4"), (0, 2, "5"), (0, 4, "2"), (1, 2, "3")]
+
+
 def test_a_damaged_workbook_gives_no_cells_and_is_listed(spark, store):
     # Deliberately broken files, made up for this test.
     sound = '<row><c r="A1"><v>1</v></c></row>'
@@ -108,6 +118,7 @@ def test_a_damaged_workbook_gives_no_cells_and_is_listed(spark, store):
         "open tag": raw_workbook({"first": sound, "second": "<row>"}),
         "no such string": raw_workbook({"s": sound + '<row><c t="s"><v>7</v></c></row>'}),
         "bad address": raw_workbook({"s": '<row><c r="1A"><v>1</v></c></row>'}),
+        "null character": raw_workbook({"s": '<row><c t="str"><v>a&#0;b</v></c></row>'}),
         "row zero": raw_workbook({"s": '<row><c r="A0"><v>1</v></c></row>'}),
     }
     files = frame(spark, WORKBOOK_FILES, [(name, None, data) for name, data in damaged.items()])
