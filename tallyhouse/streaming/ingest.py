@@ -14,6 +14,8 @@ from tallyhouse.model import (
     Table,
 )
 from tallyhouse.operators.intake import convert
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import group_within_files
 from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.sources.exchange import csv_name, publish_csv
 from tallyhouse.sources.files import list_files, spread
@@ -117,15 +119,21 @@ def drop_resent_records(
     """Append each staged record to ``distinct_records`` once, however often its file is resent.
 
     A repeat may come at any time, so streaming state could never be let go of and would grow into
-    a second copy of the output. The output itself is consulted instead, for the batch's dates only.
+    a second copy of the output. The output itself is consulted instead, for the batch's dates and
+    files only.
     """
+    columns = DISTINCT_RECORDS.columns
+    # Unlike the name itself, its hash also matches where it is null.
+    file_hash = F.xxhash64("source_file").alias("file_hash")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        records = batch.select(*DISTINCT_RECORDS.columns).distinct()
+        records = batch.selectExpr(*columns, "true AS is_new")
         if store.has(DISTINCT_RECORDS):
             seen = store.read(DISTINCT_RECORDS, [*report_dates(batch), None])
-            same = [records[name].eqNullSafe(seen[name]) for name in records.columns]
-            records = records.join(seen, same, "left_anti")
-        change.append(DISTINCT_RECORDS, records)
+            files = batch.select(file_hash).distinct()
+            seen = lookup(seen.select("*", file_hash), files, "file_hash", "left_semi")
+            records = records.union(seen.selectExpr(*columns, "false AS is_new"))
+        distinct = group_within_files(records, columns, F.expr("every(is_new) AS is_new"))
+        change.append(DISTINCT_RECORDS, distinct.where("is_new"))
 
     return start_stream(staged, store, "resends", apply, interval)
