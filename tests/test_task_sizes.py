@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import STAGED
+from tallyhouse.operators.cleaning import compact_staging
 from tallyhouse.operators.partitions import TASK_ROWS_SETTING, group_within_files, task_count
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.ingest import DISTINCT_RECORDS, drop_resent_records
@@ -51,3 +52,10 @@ def test_a_resent_file_without_a_name_is_recognised(send, as_if_large):
     send([nameless, staged_row()])
     records = send([nameless, corrected]).select("source_file", "registration_totals")
     assert rows_of(records) == {(None, 1): 1, (None, 2): 1, ("feed/1.csv", 1): 1}
+
+
+def test_compaction_keeps_the_rows_of_a_file_together(spark, as_if_large):
+    compacted = compact_staging(frame(spark, STAGED, ROWS + ROWS))
+    places = rows_of(compacted.select("source_file", F.spark_partition_id()))
+    assert list(places.values()) == [len(ROWS) // FILES] * FILES
+    assert rows_of(compacted) == {(*row, 2): 1 for row in ROWS}
