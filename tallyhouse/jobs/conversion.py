@@ -15,7 +15,7 @@ from tallyhouse.operators.free_layout import infer_layouts, unpivot_free_layout
 from tallyhouse.operators.intake import Conversion, convert
 from tallyhouse.operators.sheets import incomplete_sheets, outline_sheets, unpivot_sheets
 from tallyhouse.sources.exchange import csv_name, empty_csv, publish_csv
-from tallyhouse.sources.files import list_files, read_files, spread
+from tallyhouse.sources.files import list_files, share_files, spread
 from tallyhouse.sources.folder import Folder
 from tallyhouse.sources.scratch import materialise
 from tallyhouse.sources.store import TableStore
@@ -43,7 +43,7 @@ def convert_workbooks(
     """
     store = store or intake_store(spark, output_folder)
     is_rerun = bool(Folder(spark, output_folder).names())
-    conversion = convert(read_files(spark, landing_folder, pattern), layout)
+    conversion = convert(share_files(spark, landing_folder, pattern), layout, landing_folder)
     unseen = store.read(REJECTED_WORKBOOKS).join(conversion.files(), "file_path", "left_anti")
     with store.change() as change:
         change.replace(REJECTED_WORKBOOKS, conversion.rejected().union(unseen))

@@ -61,9 +61,11 @@ class Conversion:
         return self.statuses().where("status != 'ok'").selectExpr("file_path", "status AS reason")
 
 
-def convert(files: DataFrame, layout: SheetLayout = STANDARD_LAYOUT) -> Conversion:
-    """Parse the matrix sheet of workbooks given as ``file_path, content`` rows."""
-    unpacked = materialise(unpack_workbooks(files, layout.sheet_name))
+def convert(
+    files: DataFrame, layout: SheetLayout = STANDARD_LAYOUT, folder: str | None = None
+) -> Conversion:
+    """Parse the matrix sheet of workbooks: ``file_path, content`` rows, or paths in ``folder``."""
+    unpacked = materialise(unpack_workbooks(files, layout.sheet_name, folder))
     return Conversion(unpacked, materialise(outline_sheets(sheet_grid(unpacked), layout)), layout)
 
 

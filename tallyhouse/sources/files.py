@@ -6,7 +6,7 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fnmatch import fnmatchcase
 from operator import itemgetter
 from urllib.parse import unquote, urlsplit
@@ -76,11 +76,25 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_path, content`` of every file whose name matches, shared evenly among the tasks."""
-    names = list_files(spark, folder, pattern).repartition(_task_count(spark), "file_path")
-    read = functools.partial(_read_partition, uri=Folder(spark, folder).uri)
-    return names.mapInArrow(read, "file_path string, content binary")
+def share_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``file_path`` of every file whose name matches, shared evenly among the tasks."""
+    names = list_files(spark, folder, pattern).select("file_path")
+    return names.repartition(_task_count(spark), "file_path")
+
+
+def read_files(
+    names: DataFrame,
+    folder: str,
+    parse: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+    schema: str = "file_path string, content binary",
+) -> DataFrame:
+    """``file_path, content`` of the named files under ``folder``, or what ``parse`` makes of that.
+
+    ``parse`` gets one file at a time, in the Python process that read it. As a step of its own it
+    would take a second process for each task, and be handed the contents by the thousand.
+    """
+    uri = Folder(names.sparkSession, folder).uri
+    return names.mapInArrow(lambda batches: parse(_read_partition(batches, uri)), schema)
 
 
 def literal_paths(folder: str, names: Iterable[str]) -> list[str]:
@@ -173,9 +187,11 @@ def _read_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.
 
 
 def _join_neighbours(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+    """Joins the rows of one file at a time, so that the batch is never copied whole."""
     runs = pc.run_end_encode(batch["file_path"])
     contents = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["content"])
-    return zip(runs.values.to_pylist(), pc.binary_join(contents, b"").to_pylist())
+    for number, path in enumerate(runs.values.to_pylist()):
+        yield path, pc.binary_join(contents.slice(number, 1), b"")[0].as_py()
 
 
 def _write_partition(

@@ -3,9 +3,11 @@
 import gzip
 import itertools
 import os
+import tracemalloc
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from tallyhouse.model import (
     WORKBOOK_FILES,
 )
 from tallyhouse.sources.exchange import RECORD_END, publish_csv, read_exchange
-from tallyhouse.sources.files import write_files
+from tallyhouse.sources.files import _write_partition, write_files
 from tallyhouse.sources.store import TableStore
 from tests.builders import day, frame, put_files, staged_row
 from tests.compare import rows_of
@@ -123,3 +125,16 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out"):
         write_files(files, str(tmp_path / "out"))
     assert not (tmp_path / "escaped").exists()
+
+
+def test_writing_files_does_not_copy_their_whole_batch(tmp_path):
+    files = {f"{number}.bin": bytes([number]) * 100_000 for number in range(100)}
+    batch = pa.record_batch({"file_path": list(files), "content": list(files.values())})
+    tracemalloc.start()
+    try:
+        list(_write_partition(iter([batch]), tmp_path.as_uri(), b""))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < batch.nbytes / 4
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == files

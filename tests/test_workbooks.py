@@ -5,6 +5,7 @@ import random
 import zipfile
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -17,6 +18,7 @@ from tallyhouse.model import (
     WORKBOOK_FILES,
     SheetLayout,
 )
+from tallyhouse.operators import intake
 from tallyhouse.plans import streams, workbooks
 from tests import by_hand
 from tests.builders import frame, published_sheet, put_files, raw_workbook, read_rows, workbook
@@ -206,3 +208,13 @@ def test_converting_some_files_keeps_the_rejections_of_the_others(spark, tmp_pat
     convert_workbooks(spark, landing, output, pattern="*-02.xlsx")
     rejected = intake_store(spark, output).read(REJECTED_WORKBOOKS)
     assert rows_of(rejected) == {("a_2024-04-01.xlsx", "unreadable"): 1}
+
+
+def test_one_python_step_reads_and_parses_a_landed_workbook(spark, tmp_path, capsys):
+    landing = put_files(tmp_path / "landing", {"a.xlsx": workbook({"Cover": [["Title"]]})})
+    with patch.object(intake, "materialise", wraps=intake.materialise) as saved:
+        conversion = convert_workbooks(spark, landing, str(tmp_path / "exchange"))
+    saved.call_args_list[0].args[0].explain()
+    parsing_stage = capsys.readouterr().out.partition("Exchange")[0]
+    assert parsing_stage.count("MapInArrow") == 1
+    assert rows_of(conversion.rejected()) == {("a.xlsx", "no_sheet"): 1}
