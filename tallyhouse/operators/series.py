@@ -2,6 +2,9 @@
 
 A series is one feed's figure for one cell. It is reduced to a row per date first, so the windows
 and lists that follow are bounded by the calendar however often a file is repeated.
+
+Each step that sorts first divides its rows among a number of ``tasks`` that grows with them.
+A caller who knows the ``task_count`` saves the pass that counts the rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import feed_from_path
 from tallyhouse.model import CELL
+from tallyhouse.operators.partitions import task_count
 
 SERIES = ["feed", *CELL]
 
@@ -16,18 +20,19 @@ SERIES = ["feed", *CELL]
 _SERIES_KEY = SERIES[::-1]
 
 
-def running_totals(clean: DataFrame) -> DataFrame:
+def running_totals(clean: DataFrame, tasks: int | None = None) -> DataFrame:
     """One ``running_total`` per series and date: the last to arrive, the highest on a tie."""
     rows = clean.withColumn("feed", feed_from_path("source_file"))
+    rows = _divide(rows, tasks, *_SERIES_KEY, "report_date")
     last = "max(struct(arrived_at, registration_totals)).registration_totals"
     totals = rows.groupBy(*_SERIES_KEY, "report_date").agg(F.expr(last).alias("running_total"))
     return totals.select(*SERIES, "report_date", "running_total")
 
 
-def increments(totals: DataFrame) -> DataFrame:
+def increments(totals: DataFrame, tasks: int | None = None) -> DataFrame:
     """Add the series' ``previous_date`` and the ``increment`` since then, which may be negative."""
     by_date = Window.partitionBy(*_SERIES_KEY).orderBy("report_date")
-    return totals.withColumns(
+    return _divide(totals, tasks, *_SERIES_KEY).withColumns(
         {
             "previous_date": F.lag("report_date").over(by_date),
             "increment": F.col("running_total") - F.lag("running_total").over(by_date),
@@ -64,9 +69,13 @@ def outliers(steps: DataFrame, tolerance: float = 5, min_steps: int = 5) -> Data
     return judged.where("kind IS NOT NULL")
 
 
-def trend_forecast(totals: DataFrame, days_ahead: int = 7, min_points: int = 3) -> DataFrame:
+def trend_forecast(
+    totals: DataFrame, days_ahead: int = 7, min_points: int = 3, tasks: int | None = None
+) -> DataFrame:
     """A least-squares line through each series, read ``days_ahead`` after its last date."""
-    fits = totals.groupBy(*_SERIES_KEY).agg(
+    # Summed in date order, a fit is rounded alike whatever the number of tasks.
+    points = _divide(totals, tasks, *_SERIES_KEY).sortWithinPartitions("report_date")
+    fits = points.groupBy(*_SERIES_KEY).agg(
         F.expr("count(*) AS point_count"),
         F.expr("max(report_date) AS last_date"),
         F.expr("regr_slope(running_total, unix_date(report_date)) AS daily_rate"),
@@ -84,6 +93,10 @@ def trend_forecast(totals: DataFrame, days_ahead: int = 7, min_points: int = 3)
     )
 
 
+def _divide(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(tasks or task_count(rows.sparkSession, rows.count()), *keys)
+
+
 def _median(ascending: str) -> str:
     low, high = f"int((size({ascending}) - 1) / 2)", f"int(size({ascending}) / 2)"
     return f"(double({ascending}[{low}]) + {ascending}[{high}]) / 2"

@@ -8,12 +8,14 @@ from tallyhouse.operators import estimates, peers, series
 from tallyhouse.operators.cleaning import clean_rows
 from tallyhouse.operators.dimensions import MEMBER, member_rows
 from tallyhouse.operators.lineage import code_families
+from tallyhouse.operators.partitions import task_count
 from tallyhouse.sources.tables import DataFolder
 
 
 def series_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's running totals, with the new registrations since its previous delivery."""
-    return series.increments(series.running_totals(_clean(spark, data_dir)))
+    tasks = _staging_tasks(spark, data_dir)
+    return series.increments(series.running_totals(_clean(spark, data_dir), tasks), tasks)
 
 
 def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +25,9 @@ def series_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rate of every running total and its forecast a week after its last date."""
-    return series.trend_forecast(series.running_totals(_clean(spark, data_dir)))
+    tasks = _staging_tasks(spark, data_dir)
+    totals = series.running_totals(_clean(spark, data_dir), tasks)
+    return series.trend_forecast(totals, tasks=tasks)
 
 
 def approx_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +56,8 @@ def region_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(DataFolder(spark, data_dir).read(STAGED))
+
+
+def _staging_tasks(spark: SparkSession, data_dir: str) -> int:
+    """Parquet knows how many rows it holds, whereas counting the clean ones would take a scan."""
+    return task_count(spark, DataFolder(spark, data_dir).read(STAGED).count())

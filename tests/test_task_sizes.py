@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.model import STAGED
 from tallyhouse.operators.cleaning import compact_staging
 from tallyhouse.operators.partitions import TASK_ROWS_SETTING, group_within_files, task_count
+from tallyhouse.plans import analysis
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.ingest import DISTINCT_RECORDS, drop_resent_records
-from tests.builders import frame, staged_row
+from tests.builders import frame, staged_row, write_tables
 from tests.compare import rows_of
 
 FILES = 20
@@ -59,3 +60,25 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark, as_if_large):
     places = rows_of(compacted.select("source_file", F.spark_partition_id()))
     assert list(places.values()) == [len(ROWS) // FILES] * FILES
     assert rows_of(compacted) == {(*row, 2): 1 for row in ROWS}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analysis.series_increments,
+        analysis.series_outliers,
+        analysis.series_trend_forecast,
+    ],
+)
+def test_series_never_sort_a_whole_scan(spark, tmp_path, capsys, query):
+    query(spark, write_tables(tmp_path, {STAGED: ROWS})).explain()
+    scanning_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scanning_stage
+    assert "Sort" not in scanning_stage
+
+
+def test_the_tasks_of_increments_grow_with_the_rows(spark, tmp_path, settings):
+    settings({TASK_ROWS_SETTING: "20"})
+    steps = analysis.series_increments(spark, write_tables(tmp_path, {STAGED: ROWS}))
+    assert steps.rdd.getNumPartitions() >= len(ROWS) / 20
+    assert steps.count() == len(ROWS)
