@@ -82,3 +82,11 @@ def test_the_tasks_of_increments_grow_with_the_rows(spark, tmp_path, settings):
     steps = analysis.series_increments(spark, write_tables(tmp_path, {STAGED: ROWS}))
     assert steps.rdd.getNumPartitions() >= len(ROWS) / 20
     assert steps.count() == len(ROWS)
+
+
+def test_the_tasks_of_outliers_grow_with_the_rows(spark, tmp_path, settings):
+    settings({TASK_ROWS_SETTING: "20"})
+    rows = [*ROWS, staged_row("C7", on=FILES + 1, total=0)]
+    flagged = analysis.series_outliers(spark, write_tables(tmp_path, {STAGED: rows}))
+    assert flagged.rdd.getNumPartitions() >= len(rows) / 20
+    assert rows_of(flagged.select("icd_code", "increment", "kind")) == {("C7", -1, "fall"): 1}
