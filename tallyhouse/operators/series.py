@@ -1,7 +1,7 @@
 """Each feed's running totals as time series.
 
 A series is one feed's figure for one cell. It is reduced to a row per date first, so the windows
-and lists that follow are bounded by the calendar however often a file is repeated.
+that follow are bounded by the calendar however often a file is repeated.
 
 Each step that sorts first divides its rows among a number of ``tasks`` that grows with them.
 A caller who knows the ``task_count`` saves the pass that counts the rows.
@@ -47,25 +47,23 @@ def outliers(steps: DataFrame, tolerance: float = 5, min_steps: int = 5) -> Data
     exceeds the usual step by ``tolerance`` spreads for every day it covers, and is looked for only
     in series with ``min_steps`` increments.
     """
-    step = "struct(increment, report_date, datediff(report_date, previous_date) AS days)"
-    distances = "sort_array(transform(sizes, size -> abs(size - usual_step)))"
-    series = (
+    # Increments come sorted by series, so a window holds one series at a time. Grouping them into
+    # lists would sort all of a task's rows twice more.
+    series = Window.partitionBy(*_SERIES_KEY)
+    distance = F.abs(F.col("increment") - F.col("usual_step"))
+    measured = (
         steps.where("increment IS NOT NULL")
-        .groupBy(*_SERIES_KEY)
-        .agg(F.expr(f"collect_list({step}) AS steps"))
-        .selectExpr("*", "sort_array(steps.increment) AS sizes")
-        .selectExpr("*", f"{_median('sizes')} AS usual_step")
-        .selectExpr("*", f"{distances} AS distances")
-        .selectExpr("*", f"{_median('distances')} AS spread", "size(steps) AS step_count")
+        .withColumn("step_count", F.count("*").over(series))
+        .withColumn("usual_step", F.median("increment").over(series))
+        .withColumn("spread", F.median(distance).over(series))
     )
-    ceiling = f"days * (usual_step + {float(tolerance)}D * greatest(spread, 1))"
+    days = "datediff(report_date, previous_date)"
+    ceiling = f"{days} * (usual_step + {float(tolerance)}D * greatest(spread, 1))"
     kind = f"""
         CASE WHEN increment < 0 THEN 'fall'
              WHEN step_count >= {int(min_steps)} AND increment > {ceiling} THEN 'spike'
         END AS kind"""
-    judged = series.selectExpr("*", "inline(steps)").selectExpr(
-        *SERIES, "report_date", "increment", "usual_step", "spread", kind
-    )
+    judged = measured.selectExpr(*SERIES, "report_date", "increment", "usual_step", "spread", kind)
     return judged.where("kind IS NOT NULL")
 
 
@@ -95,8 +93,3 @@ def trend_forecast(
 
 def _divide(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks or task_count(rows.sparkSession, rows.count()), *keys)
-
-
-def _median(ascending: str) -> str:
-    low, high = f"int((size({ascending}) - 1) / 2)", f"int(size({ascending}) / 2)"
-    return f"(double({ascending}[{low}]) + {ascending}[{high}]) / 2"

@@ -90,3 +90,14 @@ def test_the_tasks_of_outliers_grow_with_the_rows(spark, tmp_path, settings):
     flagged = analysis.series_outliers(spark, write_tables(tmp_path, {STAGED: rows}))
     assert flagged.rdd.getNumPartitions() >= len(rows) / 20
     assert rows_of(flagged.select("icd_code", "increment", "kind")) == {("C7", -1, "fall"): 1}
+
+
+def test_outliers_hold_no_more_rows_than_their_increments(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, {STAGED: ROWS})
+
+    def holding_steps(query) -> dict[str, int]:
+        query(spark, data_dir).explain()
+        plan = capsys.readouterr().out
+        return {step: plan.count(step) for step in ("Exchange", "Sort [", "HashAggregate")}
+
+    assert holding_steps(analysis.series_outliers) == holding_steps(analysis.series_increments)
