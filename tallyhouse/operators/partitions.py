staging_load_audit: find repeated rows file by file

Symptom: The audit spills to disk on large staging tables, and its scan tasks hold the most memory.
Evidence: Grouping by every column ahead of the shuffle kept 8,230,897 of 8,269,456 rows, so each scan task held its whole split, up to 336 MB, and saved nothing.
Fix: Divide the rows by file among tasks sized by row count and group them afterwards; a large file is shared among all tasks. This adds a scan of the file name column.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 819 -> 447 s, shuffle 6.34 -> 2.59 GB, spill 2.16 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 50 -> 8 s, peak JVM execution memory of a task 885 -> 269 MB; at 6 GB of input CPU 3534 -> 1939 s, shuffle 40.37 -> 15.59 GB, spill 13.40 -> 0.00 GB, read 1.82 -> 1.95 GB, longest task 193 -> 35 s, peak JVM execution memory of a task 3643 -> 1510 MB; with hot keys, at 1 GB of input CPU 757 -> 456 s, shuffle 6.32 -> 2.93 GB, spill 2.36 -> 0.00 GB, read 0.38 -> 0.40 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 885 -> 302 MB.

@@ -28,11 +28,14 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(math.ceil(tasks), spark.sparkContext.defaultParallelism)
 
 
-def group_within_files(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+def group_within_files(
+    rows: DataFrame, keys: Sequence[str], *figures: Column, small_tasks: bool = False
+) -> DataFrame:
     """``rows.groupBy(*keys).agg(*figures)`` for ``keys`` that include ``source_file``.
 
     A file's rows repeat its few texts, so they are kept together: shuffled or written, they take
     a fraction of the room of scattered ones. A file too large for that is shared among all tasks.
+    ``small_tasks`` is for groups that are not written as they are, where more tasks cost no files.
     """
     spark, file_hash = rows.sparkSession, F.xxhash64("source_file")
     sizes = rows.groupBy("source_file").count()
@@ -40,10 +43,17 @@ def group_within_files(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     if_large = F.when(F.col("count") * 8 > _task_rows(spark), file_hash)
     row_count, large = sizes.select(F.sum("count"), F.collect_list(if_large)).first()
     share = F.when(file_hash.isin(large), F.xxhash64(*keys)).otherwise(file_hash)
-    tasks = task_count(spark, row_count or 0)
+    count_tasks = _small_task_count if small_tasks else task_count
+    tasks = count_tasks(spark, row_count or 0)
     divided = rows.withColumn("_share", share).repartition(tasks, "_share")
     return divided.groupBy("_share", *keys).agg(*figures).drop("_share")
 
 
+def _small_task_count(spark: SparkSession, row_count: int) -> int:
+    """Up to twice the usual tasks, since Spark groups in two steps that each hold the groups."""
+    tasks = task_count(spark, row_count)
+    return max(tasks, min(2 * tasks, _UNBUFFERED_PARTITIONS))
+
+
 def _task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

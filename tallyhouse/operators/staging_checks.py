@@ -10,13 +10,15 @@ from tallyhouse.operators.cleaning import CLEAN_STATUS, EXCLUDED_STATUS, with_st
 from tallyhouse.operators.dimensions import MEMBER, as_versions, delivered_members, member_rows
 from tallyhouse.operators.facts import Tables
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.partitions import group_within_files
 from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.sources.scratch import materialise
 
 
 def audit_deliveries(staged: DataFrame) -> DataFrame:
     """Per delivery, how many rows were read, rejected, excluded, clean and repeated."""
-    distinct = with_status(staged.groupBy(*staged.columns).agg(F.expr("count(*) AS copies")))
+    copies = F.expr("count(*) AS copies")
+    distinct = with_status(group_within_files(staged, staged.columns, copies, small_tasks=True))
     is_clean, is_excluded = f"status = '{CLEAN_STATUS}'", f"status = '{EXCLUDED_STATUS}'"
     return distinct.groupBy("source_file", "arrived_at").agg(
         F.expr("sum(copies) AS rows_read"),

@@ -1,12 +1,15 @@
 """What a task holds, shuffles and writes must stay small however large staging grows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.model import STAGED
 from tallyhouse.operators.cleaning import compact_staging
 from tallyhouse.operators.partitions import TASK_ROWS_SETTING, group_within_files, task_count
-from tallyhouse.plans import analysis
+from tallyhouse.operators.staging_checks import audit_deliveries
+from tallyhouse.plans import analysis, staging
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.ingest import DISTINCT_RECORDS, drop_resent_records
 from tests.builders import frame, staged_row, write_tables
@@ -62,6 +65,32 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark, as_if_large):
     assert rows_of(compacted) == {(*row, 2): 1 for row in ROWS}
 
 
+def test_the_audit_never_groups_a_whole_scan(spark, tmp_path, capsys, settings):
+    settings({TASK_ROWS_SETTING: "20"})
+    staging.staging_load_audit(spark, write_tables(tmp_path, {STAGED: ROWS})).explain()
+    scanning_stage = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in scanning_stage
+    assert "Aggregate" not in scanning_stage
+    assert int(re.search(r", (\d+)\), REPARTITION", scanning_stage)[1]) >= len(ROWS) / 20
+
+
+@pytest.mark.parametrize("task_rows", ["8", "1000"])
+def test_the_audit_counts_odd_rows_in_whole_and_shared_files(spark, settings, task_rows):
+    settings({TASK_ROWS_SETTING: task_rows})
+    row, resent = staged_row(total=5), staged_row(total=5, hour=7)
+    faulty = [staged_row(total=None), staged_row(description=None), (*row[:2], *[None] * 6)]
+    unplaced = [(None, *row[1:]), (row[0], None, *row[2:])]
+    once = [resent, staged_row(description="", total=5), staged_row("C00-C97")]
+    audit = audit_deliveries(frame(spark, STAGED, [row, *faulty, *unplaced] * 2 + once))
+    assert rows_of(audit) == {
+        (*row[:2], 10, 6, 1, 3, 4, 15): 1,
+        (*resent[:2], 1, 0, 0, 1, 0, 5): 1,
+        (None, row[1], 2, 2, 0, 0, 1, 0): 1,
+        (row[0], None, 2, 2, 0, 0, 1, 0): 1,
+    }
+    assert audit_deliveries(frame(spark, STAGED, [])).isEmpty()
+
+
 @pytest.mark.parametrize(
     "query",
     [
