@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import on_dates
+from tallyhouse.functions.labels import label_code
 from tallyhouse.model import CELL
 from tallyhouse.operators.cleaning import clean_rows, keep_latest_arrival
 from tallyhouse.operators.facts import Tables, attach_members
+from tallyhouse.operators.partitions import divide_for_sum, with_bucket
 from tallyhouse.operators.snapshots import report_dates
 from tallyhouse.sources.scratch import materialise
 
@@ -17,15 +19,16 @@ _DATED_CELL = ["report_date", *CELL]
 
 def loaded_totals(facts: DataFrame, tables: Tables) -> DataFrame:
     """The ``total`` per date and cell of the facts whose keys are all known."""
-    named = attach_members(facts, tables)
-    return named.groupBy(*_DATED_CELL).agg(F.expr("sum(cumulative_totals) AS total"))
+    source = with_bucket(facts, *(dimension.key for dimension in tables))
+    return _dated_totals(attach_members(source, tables), "cumulative_totals", source)
 
 
 def staged_totals(staged: DataFrame, dates: list[date] | None = None) -> DataFrame:
     """The ``total`` per date and cell of the clean rows in the last copy of each file."""
     chosen = staged if dates is None else staged.where(on_dates(dates))
-    rows = keep_latest_arrival(clean_rows(chosen), staged)
-    return rows.groupBy(*_DATED_CELL).agg(F.expr("sum(registration_totals) AS total"))
+    source = with_bucket(chosen, "icd_code", "sex", label_code("region_label"))
+    rows = keep_latest_arrival(clean_rows(source), staged)
+    return _dated_totals(rows, "registration_totals", source)
 
 
 def latest_totals(totals: DataFrame, origin: str) -> DataFrame:
@@ -61,3 +64,9 @@ def restatement_changes(staged: DataFrame, facts: DataFrame, tables: Tables) ->
              ELSE 'changed'
         END AS change"""
     return both.where("loaded_total IS DISTINCT FROM staged_total").selectExpr("*", change)
+
+
+def _dated_totals(rows: DataFrame, value: str, source: DataFrame) -> DataFrame:
+    """All dates of a cell are summed in one task, which spares ``latest_totals`` a shuffle."""
+    divided = divide_for_sum(rows, CELL, _DATED_CELL, value, source)
+    return divided.groupBy(*_DATED_CELL).agg(F.sum(value).alias("total"))

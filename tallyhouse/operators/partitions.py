@@ -20,6 +20,9 @@ DEFAULT_TASK_ROWS = 500_000
 _UNBUFFERED_PARTITIONS = 200
 _MOST_OVERLOAD = 5
 
+# Keys are counted in this many buckets, a power of two, so that counting never holds them all.
+_BUCKETS = 2**14
+
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to occupy all cores, and to bound the rows of each however many there are."""
@@ -49,6 +52,29 @@ def group_within_files(
     return divided.groupBy("_share", *keys).agg(*figures).drop("_share")
 
 
+def with_bucket(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Add the column by which ``divide_for_sum`` finds the ``keys`` that have very many rows."""
+    return rows.withColumn("_bucket", F.hash(*keys).bitwiseAND(_BUCKETS - 1))
+
+
+def divide_for_sum(
+    rows: DataFrame, by: Sequence[str], keys: Sequence[str], value: str, source: DataFrame
+) -> DataFrame:
+    """Divide ``rows`` among tasks ``by`` some of the ``keys`` per which ``value`` is to be summed.
+
+    ``source`` is the table ``with_bucket`` that the rows came from, which is cheaper to count. A
+    bucket with enough rows to fill a task, as a much-reported key has, is summed before it moves.
+    """
+    spark, bucket = rows.sparkSession, F.col("_bucket")
+    sizes = source.groupBy(bucket).count()
+    if_crowded = F.when(F.col("count") > _task_rows(spark), bucket)
+    row_count, crowded = sizes.select(F.sum("count"), F.collect_list(if_crowded)).first()
+    addends = rows.where(~bucket.isin(crowded)).select(*keys, value)
+    if crowded:
+        addends = addends.union(rows.where(bucket.isin(crowded)).groupBy(*keys).sum(value))
+    return addends.repartition(_small_task_count(spark, row_count or 0), *by)
+
+
 def _small_task_count(spark: SparkSession, row_count: int) -> int:
     """Up to twice the usual tasks, since Spark groups in two steps that each hold the groups."""
     tasks = task_count(spark, row_count)

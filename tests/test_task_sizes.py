@@ -5,18 +5,50 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model import STAGED
+from tallyhouse.jobs.warehouse import read_star
+from tallyhouse.model import DIM_GENDER, DIM_ICD, DIM_REGION, FACTS, STAGED
+from tallyhouse.operators.cell_totals import latest_totals, loaded_totals, staged_totals
 from tallyhouse.operators.cleaning import compact_staging
-from tallyhouse.operators.partitions import TASK_ROWS_SETTING, group_within_files, task_count
+from tallyhouse.operators.partitions import (
+    TASK_ROWS_SETTING,
+    divide_for_sum,
+    group_within_files,
+    task_count,
+    with_bucket,
+)
 from tallyhouse.operators.staging_checks import audit_deliveries
-from tallyhouse.plans import analysis, staging
-from tallyhouse.sources.tables import stream_table
+from tallyhouse.plans import analysis, reports, staging
+from tallyhouse.sources.tables import DataFolder, stream_table
 from tallyhouse.streaming.ingest import DISTINCT_RECORDS, drop_resent_records
-from tests.builders import frame, staged_row, write_tables
+from tests.builders import day, frame, staged_row, write_tables
 from tests.compare import rows_of
 
 FILES = 20
 ROWS = [staged_row(f"C{code}", on=on) for on in range(1, FILES + 1) for code in range(30)]
+# Cells under several keys and spellings, with repeats, unknown keys, nulls and a resent file.
+CELL_TABLES = {
+    DIM_ICD: [(key, code, "Site", day(1), None) for key, code in enumerate(["C1", "C1", "C2"])],
+    DIM_GENDER: [(1, "Female")],
+    DIM_REGION: [(1, "E12000007", "London", day(1), None)],
+    FACTS: [
+        *[(0, 1, 1, 10, day(5))] * 3,
+        (1, 1, 1, 1, day(5)),
+        (1, 1, 1, 99, day(4)),
+        (0, 1, 7, 99, day(9)),
+        (None, 1, 1, 99, day(9)),
+        (2, 1, 1, 99, day(5)),
+    ],
+    STAGED: [
+        staged_row("C1", on=4, total=99),
+        *[staged_row("C2", on=5, total=20)] * 3,
+        staged_row("C2", on=5, total=2, sex="FEMALES"),
+        staged_row("C2", on=5, total=99, hour=5),
+        staged_row("C2", on=6, total=None),
+        staged_row("C2", on=None),
+        staged_row(None, label=None),
+        staged_row("C3", total=3),
+    ],
+}
 
 
 @pytest.fixture
@@ -91,6 +123,39 @@ def test_the_audit_counts_odd_rows_in_whole_and_shared_files(spark, settings, ta
     assert audit_deliveries(frame(spark, STAGED, [])).isEmpty()
 
 
+def test_cell_totals_are_shuffled_once_and_never_group_a_whole_scan(spark, tmp_path, capsys):
+    data = DataFolder(spark, write_tables(tmp_path, CELL_TABLES))
+    star = read_star(data)
+    for totals in (loaded_totals(star.facts, star.tables), staged_totals(data.read(STAGED))):
+        latest_totals(totals, "any").explain()
+        up_to_the_lookups = capsys.readouterr().out.partition("Join")[0]
+        _, scanning_stage = up_to_the_lookups.split("Exchange")
+        assert "Aggregate" not in scanning_stage
+
+
+def test_a_much_reported_key_is_summed_before_it_moves(spark, settings):
+    settings({TASK_ROWS_SETTING: "400"})
+    key = "CASE id % 5 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END"
+    rows = with_bucket(spark.range(8000).selectExpr(f"{key} AS key", "id % 3 AS day", "id"), "key")
+    divided = divide_for_sum(rows, ["key"], ["key", "day"], "id", rows)
+    sums, expected = (each.groupBy("key", "day").sum("id") for each in (divided, rows))
+    assert rows_of(sums) == rows_of(expected)
+    assert max(rows_of(divided.select(F.spark_partition_id())).values()) < 400
+
+
+@pytest.mark.parametrize("task_rows", ["2", "1000"])
+def test_current_totals_of_odd_rows_in_crowded_and_other_cells(
+    spark, tmp_path, settings, as_if_large, task_rows
+):
+    settings({TASK_ROWS_SETTING: task_rows})
+    totals = reports.current_totals_upsert(spark, write_tables(tmp_path, CELL_TABLES))
+    assert rows_of(totals.drop("sex", "region_code")) == {
+        ("C1", day(5), 31, "loaded"): 1,
+        ("C2", day(5), 62, "staged"): 1,
+        ("C3", day(1), 3, "staged"): 1,
+    }
+
+
 @pytest.mark.parametrize(
     "query",
     [
