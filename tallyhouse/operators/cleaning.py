staging_latest_arrival: look up only the replaced copies of files

Symptom: The lookup of latest arrivals has a row for every file, and once it passes the broadcast limit all staged rows are shuffled a second time to join it.
Evidence: On 8.3 million rows it is an 8.4 MB broadcast that keeps 8,007,877 of 8,269,456 rows, since few files are ever resent.
Fix: List the replaced deliveries instead and leave their rows out, under the same size check. Rows without a file name or arrival time are still dropped. current_totals_upsert, restatement_diff and fact_replace_dates share this lookup.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 897 -> 877 s, shuffle 2.51 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.34 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 319 -> 101 MB; at 6 GB of input CPU 4996 -> 4960 s, shuffle 30.85 -> 19.34 GB, spill 0.33 -> 0.00 GB, read 4.55 -> 6.38 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 2153 -> 1443 MB; with hot keys, at 1 GB of input CPU 750 -> 842 s, shuffle 2.83 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.65 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 319 -> 101 MB.

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import on_dates
@@ -17,6 +17,7 @@ from tallyhouse.functions.labels import (
     normalise_sex,
 )
 from tallyhouse.model import (
+    DELIVERY,
     ICD_CODE_LIMIT,
     RECORD_FIELDS,
     REGION_CODE_LENGTH,
@@ -126,13 +127,16 @@ def first_clean_date(staged: DataFrame) -> date | None:
 
 
 def keep_latest_arrival(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Those of ``rows`` that came with the last copy of their file in ``staged``.
+    """Those of ``rows``, which stem from ``staged``, that came with the last copy of their file.
 
     A resent file replaces its earlier copies whole, even if cleaning has left nothing of it, which
-    is why the arrival times are taken from the uncleaned table.
+    is why the arrival times are taken from the uncleaned table. Only the replaced copies are looked
+    up: a list of all files would be too long to broadcast much sooner, and every row would move.
     """
-    latest = staged.groupBy("source_file").agg(F.max("arrived_at").alias("arrived_at"))
-    return lookup(rows, latest, ["source_file", "arrived_at"], "left_semi")
+    last_arrival = F.max("arrived_at").over(Window.partitionBy("source_file"))
+    deliveries = staged.select(*DELIVERY).distinct().withColumn("last_arrival", last_arrival)
+    replaced = deliveries.where("arrived_at < last_arrival").select(*DELIVERY)
+    return lookup(rows.dropna(subset=DELIVERY), replaced, DELIVERY, "left_anti")
 
 
 def compact_staging(staged: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.warehouse import read_star
 from tallyhouse.model import DIM_GENDER, DIM_ICD, DIM_REGION, FACTS, STAGED
 from tallyhouse.operators.cell_totals import latest_totals, loaded_totals, staged_totals
-from tallyhouse.operators.cleaning import compact_staging
+from tallyhouse.operators.cleaning import compact_staging, keep_latest_arrival
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.operators.partitions import (
     TASK_ROWS_SETTING,
     divide_for_sum,
@@ -97,6 +98,24 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark, as_if_large):
     assert rows_of(compacted) == {(*row, 2): 1 for row in ROWS}
 
 
+def test_files_sent_once_take_no_room_in_the_lookup(spark, settings, capsys):
+    settings({BROADCAST_LIMIT_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    staged = frame(spark, STAGED, [*ROWS, staged_row(hour=5)])
+    latest = keep_latest_arrival(staged, staged)
+    latest.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert rows_of(latest) == dict.fromkeys(ROWS, 1)
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_rows_without_a_file_or_an_arrival_are_never_the_latest(spark, settings, limit):
+    settings({BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    row = staged_row()
+    unplaced = [(None, *row[1:]), (row[0], None, *row[2:]), ("other.csv", None, *row[2:])]
+    staged = frame(spark, STAGED, [staged_row(hour=4), row, *unplaced, staged_row(hour=5), row])
+    assert rows_of(keep_latest_arrival(staged, staged)) == {row: 2}
+
+
 def test_the_audit_never_groups_a_whole_scan(spark, tmp_path, capsys, settings):
     settings({TASK_ROWS_SETTING: "20"})
     staging.staging_load_audit(spark, write_tables(tmp_path, {STAGED: ROWS})).explain()
