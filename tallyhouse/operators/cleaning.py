staging_latest_arrival: shuffle row hashes instead of whole rows

Symptom: Compacting staging shuffles about eight times what it reads.
Evidence: All 8,007,877 kept rows crossed a 248 MB shuffle to have their copies counted, and 7,970,476 came out of it.
Fix: Shuffle a hash of each row, write rows whose hash occurs once from where they lie, and compare only the others in full. The recurring hashes are measured and broadcast only under the fixed limit; above it, or with more dates than a task can write unsorted, all rows are grouped as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 897 -> 877 s, shuffle 2.51 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.34 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 319 -> 101 MB; at 6 GB of input CPU 4996 -> 4960 s, shuffle 30.85 -> 19.34 GB, spill 0.33 -> 0.00 GB, read 4.55 -> 6.38 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 2153 -> 1443 MB; with hot keys, at 1 GB of input CPU 750 -> 842 s, shuffle 2.83 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.65 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 319 -> 101 MB.

@@ -25,7 +25,7 @@ from tallyhouse.model import (
     Table,
 )
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.partitions import group_within_files
+from tallyhouse.operators.repeats import count_copies
 from tallyhouse.operators.snapshots import report_dates
 
 CLEAN_STATUS = "clean"
@@ -141,5 +141,4 @@ def keep_latest_arrival(rows: DataFrame, staged: DataFrame) -> DataFrame:
 
 def compact_staging(staged: DataFrame) -> DataFrame:
     """The last copy of each file, each distinct row once with its number of ``copies``."""
-    latest = keep_latest_arrival(staged, staged)
-    return group_within_files(latest, staged.columns, F.expr("count(*) AS copies"))
+    return keep_latest_arrival(count_copies(staged), staged)

@@ -98,6 +98,37 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark, as_if_large):
     assert rows_of(compacted) == {(*row, 2): 1 for row in ROWS}
 
 
+def test_compaction_leaves_unrepeated_rows_where_they_are(spark):
+    staged = frame(spark, STAGED, [*ROWS, ROWS[0]]).coalesce(1)
+    places = compact_staging(staged).select("copies", F.spark_partition_id())
+    assert rows_of(places)[1, 0] == len(ROWS) - 1
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_compaction_counts_odd_rows_with_and_without_a_broadcast(spark, settings, limit):
+    settings({BROADCAST_LIMIT_SETTING: limit, TASK_ROWS_SETTING: "16"})
+    copies = {
+        staged_row(): 3,
+        staged_row(description=None): 2,
+        staged_row(description=""): 1,
+        # Hashing passes over nulls, so these two have the same hash.
+        staged_row("C1", None): 1,
+        staged_row(None, "C1"): 1,
+        (*staged_row()[:2], *[None] * 6): 2,
+    }
+    rows = [row for row, count in copies.items() for _ in range(count)]
+    dropped = [staged_row(hour=5), (None, *staged_row()[1:])] * 2
+    compacted = compact_staging(frame(spark, STAGED, rows + dropped))
+    assert rows_of(compacted) == {(*row, count): 1 for row, count in copies.items()}
+    assert compact_staging(frame(spark, STAGED, [])).isEmpty()
+
+
+def test_compaction_divides_a_scan_with_more_dates_than_open_files(spark, settings):
+    settings({"spark.sql.maxConcurrentOutputFileWriters": str(FILES), TASK_ROWS_SETTING: "60"})
+    compacted = compact_staging(frame(spark, STAGED, ROWS).coalesce(1))
+    assert max(rows_of(compacted.select(F.spark_partition_id())).values()) < 120
+
+
 def test_files_sent_once_take_no_room_in_the_lookup(spark, settings, capsys):
     settings({BROADCAST_LIMIT_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     staged = frame(spark, STAGED, [*ROWS, staged_row(hour=5)])
